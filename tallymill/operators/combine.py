@@ -1,0 +1,21 @@
+"""Map-side de-duplication for streams."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie near it in its partition, without a shuffle.
+
+    A streaming ``dropDuplicates`` has no partial step, so all copies of a hot row would meet in
+    one task. After this, each Arrow batch contributes at most one of them.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)

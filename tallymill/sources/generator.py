@@ -1,0 +1,30 @@
+"""Synthetic ``letter,number`` messages, for putting load on the stream jobs."""
+
+import string
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A message is one of these letters, a comma, and a number from 0 to 25.
+LETTERS = string.ascii_lowercase
+NUMBERS = 26
+
+
+def with_generated_value(slots: DataFrame, identity: Sequence[str], seed: int = 0) -> DataFrame:
+    """Set ``value`` to one of the 676 messages, drawn evenly by a hash of the seed and ``identity``.
+
+    The same slot always gets the same message, so retried tasks and replayed batches agree. Given
+    a captured topic as ``slots``, the result has real traffic's timing and none of its content.
+    """
+    digest = F.md5(F.concat_ws(":", F.lit(seed), *identity))
+    draw = F.conv(digest.substr(1, 12), 16, 10).cast("bigint")
+    letter = F.substr(F.lit(LETTERS), (draw % len(LETTERS) + 1).cast("int"), F.lit(1))
+    return slots.withColumn("value", F.concat_ws(",", letter, F.floor(draw / len(LETTERS)) % NUMBERS))
+
+
+def generated_stream(spark: SparkSession, messages_per_second: int, seed: int = 0) -> DataFrame:
+    """An endless topic of generated messages."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", messages_per_second).load()
+    slots = ticks.selectExpr("0L AS shard_id", "value AS msg_offset", "timestamp AS arrived_at", "timestamp AS sent_at")
+    return with_generated_value(slots, ["shard_id", "msg_offset"], seed)
