@@ -3,43 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.reuse import cached
+from tallymill.operators.skew import SALT, Salting
 from tallymill.scratch import ScratchTable
 
+_VOTES_PER_WRITE = 3
+
 
 def label_communities(
-    nodes: DataFrame, edges: DataFrame, max_passes: int = 20, settled_share: float = 0.99
+    nodes: DataFrame, edges: DataFrame, most_votes: int = 21, settled_share: float = 0.99
 ) -> DataFrame:
     """``nodes`` with a ``community`` number, which densely linked nodes come to share.
 
-    Every node starts alone and repeatedly takes the label with the most votes among its
-    neighbours. A vote is weaker the more edges its node has, so hubs do not pull everything
-    together. A node also votes for its own label and ties go to the smaller label, which keeps
+    Every node starts alone and repeatedly takes the label with the most support among its
+    neighbours. A voice is weaker the more edges its node has, so hubs do not pull everything
+    together. A node also backs its own label and ties go to the smaller label, which keeps
     neighbours from swapping labels for ever. It ends once ``settled_share`` of the nodes stay put.
     """
-    ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, voter)")
-    ballots = ScratchTable(ends.union(nodes.select("node", "node")).distinct())
-    degrees = ballots.rows.groupBy("node").count()
-    labels = ScratchTable(degrees.selectExpr("node", "node AS community", "count AS degree"))
-
-    for _ in range(max_passes):
-        # Whole-number weights add up the same in any order, which keeps ties reproducible.
-        voters = labels.rows.selectExpr("node AS voter", "community", "ceil(1e6 / sqrt(degree)) AS weight")
-        votes = (
-            ballots.rows.join(voters, "voter")
-            .groupBy("node", "community")
-            .agg(F.expr("sum(weight) AS votes"), F.expr("count(*) AS voters"), F.expr("bool_or(node = voter) AS is_own"))
-        )
-        chosen = votes.groupBy("node").agg(
-            F.expr("min(struct(-votes, community, is_own)) AS best"), F.expr("sum(voters) AS degree")
-        )
-        earlier = labels
-        labels = ScratchTable(
-            chosen.select("node", "best.community", "degree", "best.is_own"),
-            stayed=F.count_if("is_own"),
-            nodes=F.count("*"),
-        )
-        earlier.discard()
-        if labels.measured["stayed"] >= settled_share * labels.measured["nodes"]:
-            break
-    ballots.discard()
-    return nodes.join(labels.rows.select("node", "community"), "node")
+    ballots = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, voter)").union(nodes.select("node", "node"))
+    salting = Salting(ballots, "voter")
+    with cached(salting.deal(ballots).repartition("voter", SALT).distinct()) as ballots:
+        labels = ballots.groupBy("node").agg(F.count("*").alias("degree")).withColumn("community", F.col("node"))
+        stored = None
+        for _ in range(0, most_votes, _VOTES_PER_WRITE):
+            for _ in range(_VOTES_PER_WRITE):
+                labels = _vote(labels, ballots, salting)
+            earlier, stored = stored, ScratchTable(labels, stayed=F.count_if("stayed"), nodes=F.count("*"))
+            labels = stored.rows
+            if earlier:
+                earlier.discard()
+            if stored.measured["stayed"] >= settled_share * stored.measured["nodes"]:
+                break
+    return nodes.join(labels.select("node", "community"), "node")
+
+
+def _vote(labels: DataFrame, ballots: DataFrame, salting: Salting) -> DataFrame:
+    # Whole-number weights add up the same in any order, which keeps ties reproducible.
+    voters = labels.selectExpr("node AS voter", "community", "ceil(1e6 / sqrt(degree)) AS weight")
+    support = (
+        ballots.join(salting.copy(voters), ["voter", SALT])
+        .groupBy("node", "community")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("count(*) AS voters"), F.expr("bool_or(node = voter) AS stayed"))
+    )
+    chosen = support.groupBy("node").agg(
+        F.expr("min(struct(-weight, community, stayed)) AS best"), F.expr("sum(voters) AS degree")
+    )
+    return chosen.select("node", "degree", "best.community", "best.stayed")

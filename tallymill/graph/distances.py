@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.reuse import cached
-from tallymill.scratch import ScratchTable, read_together
+from tallymill.scratch import ScratchTable
 
-_EDGES_PER_PASS = 2
+_JUMPS_PER_PASS = 3
+_EDGES_PER_PASS = 3
 
 
 def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Each reachable ``node`` and the fewest ``hops`` to it from any node of ``sources``, at any depth.
 
-    A breadth-first search needs a pass per hop, and thin chains make a graph very deep. Nodes with
-    a single edge in are therefore folded into the junction they hang from, and the search covers
-    only the junctions, with each chain as one long edge.
+    A breadth-first search needs a shuffle per hop, and thin chains make a graph very deep. Nodes
+    with a single edge in are therefore folded into the junction they hang from, and the search
+    covers only the junctions, with each chain as one long edge.
     """
     chains = _chains(sources, edges)
     shortcuts = (
@@ -22,7 +23,9 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
         .join(chains.withColumnRenamed("node", "src"), "src", "left")
         .selectExpr("coalesce(anchor, src) AS src", "dst", "coalesce(depth, 0) + 1 AS length")
     )
-    with cached(shortcuts.repartition("src")) as between_junctions:
+    # A loop of length 0 keeps a reached node in the frontier for the rest of its pass.
+    loops = edges.join(chains.selectExpr("node AS dst"), "dst", "left_anti").selectExpr("dst", "dst", "0").distinct()
+    with cached(shortcuts.union(loops).repartition("src")) as between_junctions:
         junctions = _search(sources, between_junctions)
     hanging = chains.join(junctions.toDF("anchor", "hops"), "anchor").selectExpr("node", "hops + depth")
     return junctions.union(hanging).selectExpr("node", "int(hops) AS hops")
@@ -31,20 +34,22 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
 def _chains(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node`` that is no source and has one edge in, its junction (``anchor``) and ``depth`` below it.
 
-    Pointer jumping doubles the depth covered in each pass. A ring of such nodes has no junction
-    and is unreachable; the passes end once none brings a further node to its junction.
+    Pointer jumping multiplies the depth covered in each pass. A ring of such nodes has no junction
+    and is unreachable, so the passes also end once none brings a further node to its junction.
     """
-    ways_in = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("depth"), F.min("src").alias("anchor"))
-    pointers = ScratchTable(ways_in.where("depth = 1").join(sources, "node", "left_anti"), jumped=F.count("*"))
-    while pointers.measured["jumped"]:
+    ways_in = edges.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("anchor"), F.count("*").alias("depth"))
+    pointers = ScratchTable(ways_in.where("depth = 1").join(sources, "node", "left_anti"), climbing=F.count("*"))
+    while pointers.measured["climbing"]:
         above = pointers.rows.selectExpr("node AS anchor", "anchor AS next_anchor", "depth AS next_depth")
-        jumps = pointers.rows.join(above, "anchor", "left").selectExpr(
-            "node",
-            "coalesce(next_anchor, anchor) AS anchor",
-            "depth + coalesce(next_depth, 0) AS depth",
-            "next_anchor IS NOT NULL AS jumped",
-        )
-        earlier, pointers = pointers, ScratchTable(jumps, jumped=F.count_if("jumped"))
+        climbed = pointers.rows
+        for _ in range(_JUMPS_PER_PASS):
+            climbed = climbed.join(above, "anchor", "left").selectExpr(
+                "node",
+                "coalesce(next_anchor, anchor) AS anchor",
+                "depth + coalesce(next_depth, 0) AS depth",
+                "next_anchor IS NOT NULL AS jumped",
+            )
+        earlier, pointers = pointers, ScratchTable(climbed, climbing=F.count_if("jumped"))
         earlier.discard()
         if pointers.measured == earlier.measured:
             break
@@ -53,11 +58,15 @@ def _chains(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _search(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Distances over edges with a ``length``. Each pass goes on from the nodes that the last one improved."""
-    passes = [ScratchTable(sources.selectExpr("node", "0L AS hops"), improved=F.count("*"))]
-    while passes[-1].measured["improved"]:
-        reached = edges.join(passes[-1].rows, F.expr("src = node"))
-        offers = reached.groupBy(F.expr("dst AS node")).agg(F.expr("min(hops + length) AS hops"))
-        known = read_together(passes).toDF("known_node", "known_hops")
-        better = offers.join(known, F.expr("node = known_node AND hops >= known_hops"), "left_anti")
-        passes.append(ScratchTable(better, improved=F.count("*")))
-    return read_together(passes).groupBy("node").agg(F.min("hops").alias("hops"))
+    known = ScratchTable(sources.selectExpr("node", "0L AS hops", "true AS improved"), improved=F.count("*"))
+    while known.measured["improved"]:
+        reached = known.rows.where("improved")
+        for _ in range(_EDGES_PER_PASS):
+            followed = edges.join(reached.hint("shuffle_hash"), F.expr("src = node"))
+            reached = followed.groupBy(F.expr("dst AS node")).agg(F.expr("min(hops + length) AS hops"))
+        updated = known.rows.join(reached.toDF("node", "offered"), "node", "full").selectExpr(
+            "node", "least(hops, offered) AS hops", "least(hops, offered) IS DISTINCT FROM hops AS improved"
+        )
+        earlier, known = known, ScratchTable(updated, improved=F.count_if("improved"))
+        earlier.discard()
+    return known.rows.select("node", "hops")

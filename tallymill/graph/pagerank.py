@@ -15,41 +15,52 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     """Each ``node`` and its ``score``. Scores add up to 1; nodes without edges out pass theirs to all.
 
     An iteration moves scores along edges and then gives every node the same top-up, which depends
-    on a sum over the whole graph. Rather than wait for that sum each time, this follows one unit
-    per node along the edges, step by step. The result is a weighted sum of those walks: the walk
-    of ``k`` steps counts with the top-up of ``k`` iterations ago. Edges are partitioned once, so a
-    step is a single shuffle.
+    on a sum over the whole graph. Rather than wait for that sum each time, this sends one unit of
+    mass from every node along the edges, step by step. The scores are a weighted sum of where the
+    mass has been: its place after ``k`` steps counts with the top-up of ``k`` iterations ago.
+    Edges are partitioned once, so a step is a single shuffle.
     """
     size = nodes.count()
-    walk = nodes.select("node", F.lit(1.0).alias("mass"))
-    walks, totals = [walk.withColumn("steps", F.lit(0))], [float(size)]
-    with cached(edges.withColumn("share", damping / F.count("*").over(Window.partitionBy("src")))) as shares:
+    walk = nodes.select("node", F.lit(1.0).alias(_mass(0)))
+    legs, totals = [(walk, range(1))], [float(size)]
+
+    # A loop at each node moves no mass, but carries the node's earlier columns through a step.
+    others = F.count("*").over(Window.partitionBy("src")) - 1
+    share = F.when(F.expr("src = dst"), 0.0).otherwise(damping / others)
+    with cached(edges.union(nodes.select("node", "node")).withColumn("share", share)) as moves:
         for first in range(1, iterations + 1, _STEPS_PER_WRITE):
-            lengths = range(first, min(first + _STEPS_PER_WRITE, iterations + 1))
-            stored = _walk_on(walk, shares, lengths)
-            walks.append(stored.rows)
-            totals += [stored.measured[f"after_{steps}"] or 0.0 for steps in lengths]
-            walk = stored.rows.where(F.col("steps") == lengths[-1])
+            steps = range(first, min(first + _STEPS_PER_WRITE, iterations + 1))
+            stored = ScratchTable(_walk_on(walk, moves, steps), **{_mass(step): F.sum(_mass(step)) for step in steps})
+            walk = stored.rows
+            legs.append((walk, steps))
+            totals += [stored.measured[_mass(step)] or 0.0 for step in steps]
+
+    top_ups = _top_ups(totals, max(size, 1))
+    parts = [
+        leg.select("node", sum(F.col(_mass(step)) * top_ups[iterations - step] for step in steps).alias("part"))
+        for leg, steps in legs
+    ]
+    return reduce(DataFrame.union, parts).groupBy("node").agg(F.sum("part").alias("score"))
+
 
-    weights = F.lit(_top_ups(totals)[::-1])
-    return reduce(DataFrame.unionByName, walks).groupBy("node").agg(F.sum(F.col("mass") * weights[F.col("steps")]).alias("score"))
+def _mass(step: int) -> str:
+    return f"mass_{step}"
 
 
-def _walk_on(walk: DataFrame, shares: DataFrame, lengths: range) -> ScratchTable:
-    """Store the next few walks, and measure the total mass of each."""
-    longer = []
-    for steps in lengths:
-        moved = shares.join(walk.hint("shuffle_hash"), F.expr("src = node"))
-        walk = moved.groupBy(F.expr("dst AS node")).agg(F.expr("sum(mass * share) AS mass"))
-        longer.append(walk.withColumn("steps", F.lit(steps)))
-    totals = {f"after_{steps}": F.expr(f"sum(if(steps = {steps}, mass, 0))") for steps in lengths}
-    return ScratchTable(reduce(DataFrame.union, longer), **totals)
+def _walk_on(walk: DataFrame, moves: DataFrame, steps: range) -> DataFrame:
+    """Each ``node`` with a column for its mass after each of ``steps``."""
+    for step in steps:
+        kept = [F.expr(f"sum(if(src = dst, {name}, 0)) AS {name}") for name in map(_mass, range(steps.start, step))]
+        arrived = F.expr(f"sum({_mass(step - 1)} * share) AS {_mass(step)}")
+        moved = moves.join(walk.hint("shuffle_hash"), F.expr("src = node"))
+        walk = moved.groupBy(F.expr("dst AS node")).agg(*kept, arrived)
+    return walk
 
 
-def _top_ups(totals: list[float]) -> list[float]:
+def _top_ups(totals: list[float], nodes: int) -> list[float]:
     """What each node is given at the start and in each iteration: its share of what is missing from 1."""
     top_ups: list[float] = []
     for now in range(len(totals)):
         still_walking = sum(top_up * totals[now - then] for then, top_up in enumerate(top_ups))
-        top_ups.append((1 - still_walking) / max(totals[0], 1))
+        top_ups.append((1 - still_walking) / nodes)
     return top_ups

@@ -1,0 +1,28 @@
+"""Storing the result of a ready-made query."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.plans import links, messages, quarantine, sales, users, videos, words
+from tallymill.sinks.versions import publish
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of ``tallymill.plans``, as ``module.function``."""
+    return {
+        f"{module.__name__.rpartition('.')[2]}.{name}": query
+        for module in (links, messages, quarantine, sales, users, videos, words)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+    """Run a query such as videos.uploader_profiles over a folder of tables, and store its result as Parquet."""
+    queries = available_queries()
+    if name not in queries:
+        raise ValueError(f"unknown query {name!r}; choose from {', '.join(queries)}")
+    result = queries[name](spark, data_dir)
+    return spark.read.schema(result.schema).parquet(publish(spark, output, result.write.parquet))

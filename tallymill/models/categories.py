@@ -3,56 +3,60 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.analytics.links import link_graph
 from tallymill.models.evaluation import Evaluated, is_held_out
 from tallymill.models.logistic import fit_log_odds
 from tallymill.operators.ranking import top_n_per_group
 from tallymill.operators.skew import salted_join
-from tallymill.scratch import materialize
-from tallymill.sources.videos import with_counts
+from tallymill.scratch import ScratchTable, materialize
+from tallymill.sources.videos import related_ids, with_counts
 
-# What the model knows about one candidate category of one video.
+# What the model knows about one candidate category of one video. Each takes few distinct values.
 _FEATURES = (
-    "ln(1 + link_votes)",
-    "link_votes / (1 + all_link_votes)",
-    "ln(1 + uploader_votes)",
-    "uploader_votes / (1 + all_uploader_votes)",
-    "ln(category_videos)",
-    "coalesce(least(pow(log_length - usual_log_length, 2), 9 + 0 * log_length), 0)",
+    "round(ln(1 + link_votes), 1)",
+    "round(link_votes / (1 + all_link_votes), 1)",
+    "round(uploader_share, 1)",
+    "round(ln(category_videos), 1)",
+    "least(pow(round(2 * coalesce(log_length - usual_log_length, 0)), 2), 36)",
 )
 
 
 def classify_categories(videos: DataFrame) -> Evaluated:
     """A ``predicted`` category for every video that has none or is held out.
 
-    The categories of those videos are hidden from the start. Every category of a linked video, or
-    of another video by the same uploader, is a candidate. A logistic regression learns on the
-    other videos which candidate is right, so the number of categories does not matter. A video
-    without candidates gets the commonest category, which is also the baseline of the scores.
+    The categories of those videos are hidden from the start. The candidates for a video are the
+    categories of the videos linked with it and its uploader's main category. A logistic regression
+    learns on the other videos which candidate is right, so the number of categories does not
+    matter. Without a candidate, the commonest category is taken, which is also the scores' baseline.
     """
     is_target = is_held_out() | (F.col("category") == "")
-    prepared = with_counts(videos, "length").withColumns(
-        {"known": F.when(~is_target, F.col("category")), "log_length": F.log1p("length")}
+    described = materialize(
+        with_counts(videos, "length").select(
+            "line_id",
+            "video_id",
+            "uploader",
+            "category",
+            F.when(~is_target, F.col("category")).alias("known"),
+            F.log1p("length").alias("log_length"),
+            related_ids().alias("links"),
+        )
     )
-    nodes, edges = link_graph(prepared, "uploader", "category", "known", "log_length")
-    categories = materialize(
-        nodes.where("known IS NOT NULL")
+    categories = ScratchTable(
+        described.where("known IS NOT NULL")
         .groupBy(F.col("known").alias("candidate"))
-        .agg(F.count("*").alias("category_videos"), F.avg("log_length").alias("usual_log_length"))
+        .agg(F.count("*").alias("category_videos"), F.avg("log_length").alias("usual_log_length")),
+        commonest=F.expr("min_by(candidate, struct(-category_videos, candidate))"),
     )
-    commonest = F.lit(categories.selectExpr("min(struct(-category_videos, candidate)).candidate").first()[0])
+    commonest = F.lit(categories.measured["commonest"])
 
-    candidates = materialize(
-        _votes(nodes, edges).join(nodes.select("node", "known", "log_length"), "node").join(categories, "candidate")
-    )
     features = [F.expr(feature) for feature in _FEATURES]
+    candidates = materialize(_candidates(described)).join(categories.rows, "candidate")
     log_odds = fit_log_odds(candidates.where("known IS NOT NULL"), features, F.expr("candidate = known"))
-    scored = candidates.where("known IS NULL").select("node", "candidate", log_odds.alias("log_odds"))
-    best = top_n_per_group(scored, 1, ["node"], [F.desc("log_odds"), "candidate"])
+    scored = candidates.where("known IS NULL").select("line_id", "candidate", log_odds.alias("log_odds"))
+    best = top_n_per_group(scored, 1, ["line_id"], [F.desc("log_odds"), "candidate"])
 
     predictions = materialize(
-        nodes.where("known IS NULL")
-        .join(best, "node", "left")
+        described.where("known IS NULL")
+        .join(best, "line_id", "left")
         .select("video_id", "category", F.coalesce("candidate", commonest).alias("predicted"))
     )
     scores = predictions.where("category != ''").agg(
@@ -63,18 +67,38 @@ def classify_categories(videos: DataFrame) -> Evaluated:
     return Evaluated(predictions, scores)
 
 
-def _votes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per ``node`` and ``candidate``, the linked videos and the uploader's other videos known to be in it."""
-    known = nodes.where("known IS NOT NULL").withColumnRenamed("known", "candidate")
-    neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-    by_links = salted_join(neighbours, known.selectExpr("node AS neighbour", "candidate"), "neighbour")
-    by_uploader = salted_join(nodes.select("node", "uploader", "known"), known.groupBy("uploader", "candidate").count(), "uploader")
-    votes = (
-        by_links.selectExpr("node", "candidate", "1 AS link_votes", "0 AS uploader_votes")
-        .union(by_uploader.selectExpr("node", "candidate", "0", "count - int(known <=> candidate)"))
-        .where("link_votes + uploader_votes > 0")
-        .groupBy("node", "candidate")
-        .agg(F.sum("link_votes").alias("link_votes"), F.sum("uploader_votes").alias("uploader_votes"))
+def _candidates(videos: DataFrame) -> DataFrame:
+    """Per video and ``candidate`` category, the evidence for it from links and from the uploader."""
+    evidence = _link_votes(videos).unionByName(_uploader_votes(videos), allowMissingColumns=True)
+    of_video = Window.partitionBy("line_id")
+    return (
+        evidence.groupBy("line_id", "candidate")
+        .agg(F.count("is_link").alias("link_votes"), F.expr("coalesce(max(uploader_share), 0) AS uploader_share"))
+        .withColumn("all_link_votes", F.sum("link_votes").over(of_video))
+        .join(videos.select("line_id", "known", "log_length"), "line_id")
+    )
+
+
+def _link_votes(videos: DataFrame) -> DataFrame:
+    """Each end of a link votes, with its own category, on the other end."""
+    links = videos.selectExpr("line_id AS src", "known AS src_known", "explode(links) AS video_id")
+    resolved = salted_join(links, videos.selectExpr("video_id", "line_id AS dst", "known AS dst_known"), "video_id")
+    both_ways = "stack(2, src, dst_known, dst, src_known) AS (line_id, candidate)"
+    return resolved.selectExpr(both_ways, "true AS is_link").dropna()
+
+
+def _uploader_votes(videos: DataFrame) -> DataFrame:
+    """The uploader's main category, with its share of their videos other than the one in question."""
+    uploaders = (
+        videos.where("known IS NOT NULL")
+        .groupBy("uploader", "known")
+        .count()
+        .groupBy("uploader")
+        .agg(F.max(F.struct("count", "known")).alias("main"), F.sum("count").alias("total"))
+    )
+    share = "(main.count - int(known <=> main.known)) / (1 + total - int(known IS NOT NULL))"
+    return (
+        salted_join(videos.select("line_id", "uploader", "known"), uploaders, "uploader")
+        .selectExpr("line_id", "main.known AS candidate", f"{share} AS uploader_share")
+        .where("uploader_share > 0")
     )
-    of_video = Window.partitionBy("node")
-    return votes.withColumns({f"all_{name}": F.sum(name).over(of_video) for name in ("link_votes", "uploader_votes")})

@@ -7,17 +7,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.scratch import ScratchTable
+
 
 def fit_log_odds(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Fit a boolean ``outcome`` on non-null ``features``, and return the model as an expression.
 
-    Without any training row the odds are even.
+    Equal examples are merged into one with a weight, so coarse features make every iteration cheap
+    however many rows there are. Without any training row the odds are even.
     """
-    if training.isEmpty():
+    named = {f"feature_{place}": feature.cast("double") for place, feature in enumerate(features)}
+    merged = training.withColumns({**named, "label": outcome.cast("double")}).groupBy(*named, "label").count()
+    examples = ScratchTable(merged, size=F.count("*"))
+    if not examples.measured["size"]:
         return F.lit(0.0)
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), outcome.cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
-    return sum((float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features)), F.lit(model.intercept))
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4)
+    model = learner.fit(examples.rows.withColumn("features", array_to_vector(F.array(*named))))
+    examples.discard()
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())]
+    return sum(terms, F.lit(model.intercept))
 
 
 def probability(log_odds: Column) -> Column:

@@ -1,41 +1,51 @@
-"""A join that spreads hot keys over many tasks."""
+"""Joins that spread hot keys over many tasks."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALT = "_salt"
 ROWS_PER_TASK = 250_000
 # A key outside the thousand commonest holds under a thousandth of the rows, so it needs no salt.
 MOST_SALTED_KEYS = 1000
 _SAMPLED_ROWS_PER_TASK = 1000
 
 
+class Salting:
+    """Into how many parts each hot key of ``facts`` is split: one for every ``rows_per_task`` of its rows.
+
+    Hot keys are found in a sample. The sample only shapes the plan; every row takes part in a join.
+    """
+
+    def __init__(self, facts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK):
+        sampled_per_task = min(rows_per_task, _SAMPLED_ROWS_PER_TASK)
+        counts = facts.select(key).dropna().sample(sampled_per_task / rows_per_task, seed=0).groupBy(key).count()
+        hot = counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
+
+        self._parts = F.lit(1)
+        if hot:
+            keys = F.lit([value for value, _ in hot]).cast(f"array<{facts.schema[key].dataType.simpleString()}>")
+            parts = F.lit([math.ceil(count / sampled_per_task) for _, count in hot])
+            self._parts = F.coalesce(F.try_element_at(F.map_from_arrays(keys, parts), key), F.lit(1))
+
+    def deal(self, facts: DataFrame) -> DataFrame:
+        """Put each fact into one part of its key, by a hash of the row that a retried task repeats exactly."""
+        return facts.withColumn(SALT, F.pmod(F.hash(*facts.columns), self._parts))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Put each lookup row into every part of its key."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts - 1)))
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """An inner or left join of ``facts``, where a key may be hot, to ``lookup``, where none is.
 
-    A sample finds the keys with more than ``rows_per_task`` facts. Their facts are dealt into
-    several parts by a hash of the row, which a retried task repeats exactly, and their lookup rows
-    are copied to each part. The sample only shapes the plan; every row takes part in the join.
     ``facts`` is read twice, so it should be cheap to compute.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot = _parts_per_hot_key(facts, key, rows_per_task)
-    if not hot:
-        return facts.join(lookup, key, how)
-
-    hot_keys = F.lit(list(hot)).cast(f"array<{facts.schema[key].dataType.simpleString()}>")
-    parts = F.coalesce(F.try_element_at(F.map_from_arrays(hot_keys, F.lit(list(hot.values()))), key), F.lit(1))
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), parts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
-
-
-def _parts_per_hot_key(facts: DataFrame, key: str, rows_per_task: int) -> dict:
-    sampled_per_task = min(rows_per_task, _SAMPLED_ROWS_PER_TASK)
-    counts = facts.select(key).dropna().sample(sampled_per_task / rows_per_task, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
-    return {value: math.ceil(count / sampled_per_task) for value, count in hottest}
+    salting = Salting(facts, key, rows_per_task)
+    return salting.deal(facts).join(salting.copy(lookup), [key, SALT], how).drop(SALT)

@@ -3,34 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import links
-from tallymill.plans.videos import read_videos
+from tallymill.sources.tables import read_table
+from tallymill.sources.videos import latest_videos, video_records
+
+
+def _videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_videos(video_records(read_table(spark, data_dir, "video_lines")))
 
 
 def inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many videos and uploaders link to each id, crawled or not."""
-    return links.inlinks(read_videos(spark, data_dir))
+    return links.inlinks(_videos(spark, data_dir))
 
 
 def category_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where links lead, from each category to each category."""
-    return links.category_flows(read_videos(spark, data_dir))
+    return links.category_flows(_videos(spark, data_dir))
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's PageRank."""
-    return links.video_pagerank(read_videos(spark, data_dir))
+    return links.video_pagerank(_videos(spark, data_dir))
 
 
 def components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands into which links divide the crawled videos."""
-    return links.video_components(read_videos(spark, data_dir))
+    return links.video_components(_videos(spark, data_dir))
 
 
 def hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's distance in clicks from the five most viewed."""
-    return links.hops_from_most_viewed(read_videos(spark, data_dir))
+    return links.hops_from_most_viewed(_videos(spark, data_dir))
 
 
 def communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's link community, compared with its declared category."""
-    return links.video_communities(read_videos(spark, data_dir))
+    return links.video_communities(_videos(spark, data_dir))

@@ -26,7 +26,7 @@ def _top_distinct(users: str) -> str:
 def _board(table: str) -> str:
     return f"""(
         SELECT user_id, (row_number() OVER (ORDER BY reputation DESC, user_id))::INT AS place
-        FROM {latest_users(table)} QUALIFY place <= 10)"""
+        FROM {latest_users(table)} ORDER BY 2 LIMIT 10)"""
 
 
 def _profiles(table: str) -> str:

@@ -16,22 +16,22 @@ def _crawl(data_dir: str) -> str:
     return table_path(data_dir, "video_lines")
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return video_records(read_table(spark, data_dir, "video_lines"))
 
 
-def read_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_videos(read_records(spark, data_dir))
+def _videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_videos(_records(spark, data_dir))
 
 
 def long_enough_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl lines that have at least six fields."""
-    return read_records(spark, data_dir).select("line_id", "crawl_date", "value")
+    return _records(spark, data_dir).select("line_id", "crawl_date", "value")
 
 
 def guarded_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's age, views, views per day and rating, as the reports count them."""
-    measured = with_guarded_measures(read_records(spark, data_dir))
+    measured = with_guarded_measures(_records(spark, data_dir))
     return measured.select("line_id", "video_id", "guard_ok", "age", "views", "view_rate", "rating")
 
 
@@ -52,17 +52,17 @@ def guarded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in each category."""
-    return videos.report(read_records(spark, data_dir), "category_uploads")
+    return videos.report(_records(spark, data_dir), "category_uploads")
 
 
 def uploads_by_uploader(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records of each uploader."""
-    return videos.report(read_records(spark, data_dir), "uploader_uploads")
+    return videos.report(_records(spark, data_dir), "uploader_uploads")
 
 
 def avg_views_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean guarded views of each category."""
-    return videos.report(read_records(spark, data_dir), "avg_views")
+    return videos.report(_records(spark, data_dir), "avg_views")
 
 
 def most_viewed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,62 +72,62 @@ def most_viewed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guard_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two-character guard moves each category's mean views."""
-    return videos.guard_effect(read_records(spark, data_dir))
+    return videos.guard_effect(_records(spark, data_dir))
 
 
 def ratings_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's plain and weighted mean rating."""
-    return videos.ratings_by_category(read_records(spark, data_dir))
+    return videos.ratings_by_category(_records(spark, data_dir))
 
 
 def crawl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, videos, uploaders and mean views by crawl and category, with all subtotals."""
-    return videos.crawl_rollup(read_records(spark, data_dir))
+    return videos.crawl_rollup(_records(spark, data_dir))
 
 
 def view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views each video gained from one crawl that saw it to the next."""
-    return videos.view_growth(read_records(spark, data_dir))
+    return videos.view_growth(_records(spark, data_dir))
 
 
 def fastest_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five videos with the most views per day of age."""
-    return videos.fastest_videos(read_videos(spark, data_dir))
+    return videos.fastest_videos(_videos(spark, data_dir))
 
 
 def busiest_uploaders_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five uploaders with the most distinct videos."""
-    return videos.busiest_uploaders_per_category(read_videos(spark, data_dir))
+    return videos.busiest_uploaders_per_category(_videos(spark, data_dir))
 
 
 def uploader_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploader's videos, categories, views and best video."""
-    return videos.uploader_profiles(read_videos(spark, data_dir))
+    return videos.uploader_profiles(_videos(spark, data_dir))
 
 
 def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category's views belongs to a few hits."""
-    return videos.view_concentration(read_videos(spark, data_dir))
+    return videos.view_concentration(_videos(spark, data_dir))
 
 
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how far every two categories share their uploaders."""
-    return sketches.category_overlap(read_records(spark, data_dir))
+    return sketches.category_overlap(_records(spark, data_dir))
 
 
 def view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and upper percentiles of each category's views."""
-    return sketches.view_quantiles(read_records(spark, data_dir))
+    return sketches.view_quantiles(_records(spark, data_dir))
 
 
 def views_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how views grow with a video's age and length."""
-    return views.views_regression(read_videos(spark, data_dir))
+    return views.views_regression(_videos(spark, data_dir))
 
 
 def uploader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaders in five segments by output, video length and audience."""
-    return segments.uploader_segments(read_videos(spark, data_dir))
+    return segments.uploader_segments(_videos(spark, data_dir))
 
 
 def typed_videos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ content is ever removed.
 """
 
 import tempfile
-from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -63,9 +62,3 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
     return ScratchTable(rows).rows
-
-
-def read_together(tables: Sequence[ScratchTable]) -> DataFrame:
-    """The rows of several tables of one schema, as a single scan rather than a long union."""
-    first = tables[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*[table.path for table in tables])

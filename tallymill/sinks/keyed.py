@@ -13,6 +13,8 @@ from tallymill.operators.reuse import cached
 from tallymill.sinks.versions import Version, VersionedFolder
 
 MOST_LIVE_VERSIONS = 12
+# From this size on, a lookup first finds the range of its keys, so that the scan can skip row groups.
+RANGE_LOOKUP_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,11 @@ class KeyedTable:
         live = self._folder.live()
         if not live:
             return self.read()
-        matching = self._scan(live).join(wanted.select(*self.keys), self.keys, "left_semi")
+        stored = self._scan(live)
+        if sum(self._sizes(live)) >= RANGE_LOOKUP_BYTES:
+            leading = self.keys[0]
+            stored = stored.where(F.col(leading).between(*wanted.agg(F.min(leading), F.max(leading)).first()))
+        matching = stored.join(wanted.select(*self.keys), self.keys, "left_semi")
         return self._present(self._newest(matching) if len(live) > 1 else matching)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -106,11 +112,14 @@ class KeyedTable:
 
         A large table is therefore rewritten only once its changes have grown as large as itself.
         """
-        sizes = [Location(self._spark, self._folder.path_of(version)).size() for version in live]
+        sizes = self._sizes(live)
         first = next((i for i in range(len(live) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(live) - 2)
         merged = self._newest(self._scan(live[first:]))
         self._folder.add((merged if first else self._present(merged)).write.parquet, live[first].since)
 
+    def _sizes(self, versions: list[Version]) -> list[int]:
+        return [Location(self._spark, self._folder.path_of(version)).size() for version in versions]
+
     def _scan(self, versions: list[Version]) -> DataFrame:
         """Stored rows. A full copy has no ``_version`` or ``_deleted``, so they read as null there."""
         if not versions:

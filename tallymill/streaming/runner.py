@@ -77,6 +77,8 @@ def _defaults_for_streams(spark: SparkSession, pace: Pace) -> Iterator[None]:
         # State grows with the keys, so it is kept off the heap and checkpointed as changes.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # Counting state rows for the progress report would cost a read before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
         # No output waits for a watermark, so a run that is about to end can leave eviction to the next.
         "spark.sql.streaming.noDataMicroBatches.enabled": pace.follow,
     }
