@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics.sketches import crawl_sketches, distinct_estimates
 from tallymill.filesystem import Location
-from tallymill.sinks.keyed import Layout
+from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sinks.quarantine import write_checked
 from tallymill.sources.lines import read_numbered_lines
 from tallymill.sources.tables import VIDEO_LINES
@@ -49,7 +49,7 @@ def merge_crawls(spark: SparkSession, source: str, target: str, crawls_per_commi
     for start in range(0, len(pending), crawls_per_commit):
         chosen = pending[start : start + crawls_per_commit]
         records = video_records(lines.where(F.col("crawl_date").isin([crawls[marker] for marker in chosen])))
-        table.merge(_merge_states(_as_states(records)), lambda seen, stored: _merge_states(seen.unionByName(stored)))
+        _upsert_videos(table, records)
         for marker in chosen:
             markers.touch(marker)
     table.create_if_missing()
@@ -72,19 +72,17 @@ def _read_crawls(spark: SparkSession, source: str) -> DataFrame:
     return lines.withColumn("crawl_date", F.coalesce("crawl_date", undated)) if "file_name" in lines.columns else lines
 
 
-def _as_states(records: DataFrame) -> DataFrame:
-    return with_counts(records, "views").selectExpr(
-        "video_id",
-        "uploader",
-        "category",
-        "views",
-        "crawl_date AS first_crawl",
-        "crawl_date AS last_crawl",
-        "line_id AS last_line_id",
+def _upsert_videos(table: KeyedTable, records: DataFrame) -> None:
+    state = ["last_crawl", "last_line_id", "uploader", "category", "views"]
+    seen = (
+        with_counts(records, "views")
+        .withColumnsRenamed({"crawl_date": "last_crawl", "line_id": "last_line_id"})
+        .groupBy("video_id")
+        .agg(F.min("last_crawl").alias("first_crawl"), F.max(F.struct(*state)).alias("latest"))
     )
-
-
-def _merge_states(states: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_crawl", "last_line_id", "uploader", "category", "views"))
-    merged = states.groupBy("video_id").agg(F.min("first_crawl").alias("first_crawl"), latest.alias("latest"))
-    return merged.select("video_id", "first_crawl", "latest.*")
+    merged = {
+        "first_crawl": F.least("first_crawl", "stored.first_crawl"),
+        "latest": F.greatest("latest", F.struct(*[f"stored.{name}" for name in state])),
+    }
+    with table.matched(seen) as videos:
+        table.upsert(videos.withColumns(merged).select("video_id", "first_crawl", "latest.*"))

@@ -1,12 +1,15 @@
 """How views depend on a video's age and length."""
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.sources.videos import with_counts
 
+_MEASURES = ["age", "length", "views"]
 # Age and length count as collinear when 1 - correlation**2 is no more than rounding error.
-_COLLINEAR = 1e-12
+_COLLINEAR = 1e-10
 
 
 def views_regression(videos: DataFrame, least_videos: int = 30) -> DataFrame:
@@ -15,28 +18,28 @@ def views_regression(videos: DataFrame, least_videos: int = 30) -> DataFrame:
     With two predictors the normal equations have a closed form in the covariances, so all
     categories are fitted by one aggregation. The fit is null where it is not unique.
     """
-    measures = ["age", "length", "views"]
-    logs = with_counts(videos, *measures).dropna(subset=measures).withColumns({m: F.log1p(m) for m in measures})
-    products = {"aa": ("age", "age"), "al": ("age", "length"), "ll": ("length", "length")}
-    products |= {"av": ("age", "views"), "lv": ("length", "views"), "vv": ("views", "views")}
+    logs = with_counts(videos, *_MEASURES).dropna(subset=_MEASURES).withColumns({m: F.log1p(m) for m in _MEASURES})
     moments = logs.groupBy("category").agg(
         F.count("*").alias("videos"),
-        *[F.avg(measure).alias(f"mean_{measure}") for measure in measures],
-        *[F.covar_pop(*pair).alias(name) for name, pair in products.items()],
-    )
-    determinant = F.expr("aa * ll - al * al")
-    is_unique = determinant > F.expr("aa * ll") * _COLLINEAR
-    fitted = moments.where(F.col("videos") >= least_videos).withColumns(
-        {
-            "age_weight": F.when(is_unique, F.expr("av * ll - lv * al") / determinant),
-            "length_weight": F.when(is_unique, F.expr("lv * aa - av * al") / determinant),
-        }
+        F.expr("min(age) < max(age) AND min(length) < max(length)").alias("both_vary"),
+        *[F.avg(measure).alias(f"mean_{measure}") for measure in _MEASURES],
+        *[F.covar_pop(x, y).alias(f"{x}_{y}") for x, y in combinations_with_replacement(_MEASURES, 2)],
     )
-    return fitted.selectExpr(
-        "category",
-        "videos",
-        "mean_views - age_weight * mean_age - length_weight * mean_length AS intercept",
-        "age_weight",
-        "length_weight",
-        "sqrt(abs(vv - age_weight * av - length_weight * lv)) AS rmse",
+    determinant = F.expr("age_age * length_length - age_length * age_length")
+    is_unique = F.col("both_vary") & (determinant > F.expr("age_age * length_length") * _COLLINEAR)
+    numerators = {
+        "age_weight": "age_views * length_length - length_views * age_length",
+        "length_weight": "length_views * age_age - age_views * age_length",
+    }
+    return (
+        moments.where(F.col("videos") >= least_videos)
+        .withColumns({name: F.when(is_unique, F.expr(above) / determinant) for name, above in numerators.items()})
+        .selectExpr(
+            "category",
+            "videos",
+            "mean_views - age_weight * mean_age - length_weight * mean_length AS intercept",
+            "age_weight",
+            "length_weight",
+            "sqrt(abs(views_views - age_weight * age_views - length_weight * length_views)) AS rmse",
+        )
     )

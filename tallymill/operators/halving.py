@@ -12,6 +12,11 @@ from tallymill.operators.ranking import top_n_per_group
 MEMORY = 448
 
 
+def halve(average: Column, value: Column) -> Column:
+    """The average after one more value. Before the first value, it is null."""
+    return F.coalesce((average + value) / 2, value.cast("double"))
+
+
 def with_halving_average(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add, as ``name``, each key's halving average after every one of its rows.
 
@@ -44,8 +49,3 @@ def deciding_values(rows: DataFrame, key: str, order: Sequence[str], value: str)
     recent = top_n_per_group(rows, MEMORY, [key], [F.desc(column) for column in order])
     oldest_first = F.sort_array(F.collect_list(F.struct("rank", value)), asc=False)
     return recent.groupBy(key).agg(oldest_first[value].alias("values"))
-
-
-def halve_in(values: Column, average: Column) -> Column:
-    """Apply an array of values to an ``average``, which is null for a key not seen before."""
-    return F.aggregate(values, average, lambda state, value: F.coalesce((state + value) / 2, value.cast("double")))

@@ -1,20 +1,20 @@
 """Parquet tables with one row per key, where an upsert writes only the rows that change."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.filesystem import Location
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.reuse import cached
 from tallymill.sinks.versions import Version, VersionedFolder
 
-MOST_LIVE_VERSIONS = 12
-# From this size on, a lookup first finds the range of its keys, so that the scan can skip row groups.
-RANGE_LOOKUP_BYTES = 64 * 2**20
+MOST_LIVE_VERSIONS = 8
+# From this size on, a table is narrowed to the keys of incoming rows before it is joined to them.
+LARGE_TABLE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._stored_schema = f"{layout.schema}, _version bigint, _deleted boolean"
         self._schema = StructType.fromDDL(layout.schema)
+        self._change_schema = StructType.fromDDL(f"{layout.schema}, _version bigint, _deleted boolean")
         self.keys = list(layout.keys)
         self.columns = self._schema.fieldNames()
 
@@ -59,24 +59,28 @@ class KeyedTable:
             rows = rows.join(changes, self.keys, "left_anti").unionByName(self._newest(changes))
         return self._present(rows)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. Other rows are filtered out as they are scanned."""
+    @contextmanager
+    def matched(self, incoming: DataFrame) -> Iterator[DataFrame]:
+        """``incoming``, which has one row per key, with the table's row for each as the struct ``stored``.
+
+        It is null for a new key. Of a large table, only row groups within the range of the first
+        key column are read, and only rows with an incoming key get past the scan.
+        """
         live = self._folder.live()
-        if not live:
-            return self.read()
-        stored = self._scan(live)
-        if sum(self._sizes(live)) >= RANGE_LOOKUP_BYTES:
-            leading = self.keys[0]
-            stored = stored.where(F.col(leading).between(*wanted.agg(F.min(leading), F.max(leading)).first()))
-        matching = stored.join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._present(self._newest(matching) if len(live) > 1 else matching)
+        if sum(self._sizes(live)) < LARGE_TABLE_BYTES:
+            yield self._with_stored(incoming, self._scan(live))
+            return
+        with cached(incoming):
+            leading = F.col(self.keys[0])
+            in_range = self._scan(live).where(leading.between(*incoming.agg(F.min(leading), F.max(leading)).first()))
+            yield self._with_stored(incoming, in_range.join(incoming.select(*self.keys), self.keys, "left_semi"))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         live = self._folder.live()
-        retried = label and live and live[-1].label == label
-        version = live[-1] if retried else self._folder.add(rows.to(self._schema).write.parquet, 0, label)
-        return self._present(self._scan([version]))
+        if _is_retry(live, label):
+            return self._rows_of(live[-1])
+        return self._rows_of(self._folder.add(rows.to(self._schema).write.parquet, since=0, label=label))
 
     def upsert(self, rows: DataFrame, label: str = "", delete_where: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored.
@@ -84,28 +88,15 @@ class KeyedTable:
         The keys of rows that meet ``delete_where`` are deleted instead.
         """
         live = self._folder.live()
-        if label and live and live[-1].label == label:
-            return self._present(self._scan(live[-1:]))
+        if _is_retry(live, label):
+            return self._rows_of(live[-1])
         marked = rows.withColumn("_deleted", F.lit(False) if delete_where is None else delete_where)
         if not live:
             return self.replace(self._present(marked), label)
         if len(live) >= MOST_LIVE_VERSIONS:
             self._compact(live)
-        changes = marked.withColumn("_version", F.lit(live[-1].number)).to(StructType.fromDDL(self._stored_schema))
-        return self._present(self._scan([self._folder.add(changes.write.parquet, None, label)]))
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str = "",
-        delete_where: Column | None = None,
-    ) -> DataFrame:
-        """Upsert what ``combine`` makes of ``incoming`` and the stored rows that share a key with it."""
-        if not self.exists():
-            return self.upsert(combine(incoming, self.read()), label, delete_where)
-        with cached(incoming):
-            return self.upsert(combine(incoming, self.lookup(incoming)), label, delete_where)
+        changes = marked.withColumn("_version", F.lit(live[-1].number)).to(self._change_schema)
+        return self._rows_of(self._folder.add(changes.write.parquet, since=None, label=label))
 
     def _compact(self, live: list[Version]) -> None:
         """Merge the newest versions into one, leaving out older ones that outweigh all that follow them.
@@ -115,19 +106,30 @@ class KeyedTable:
         sizes = self._sizes(live)
         first = next((i for i in range(len(live) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(live) - 2)
         merged = self._newest(self._scan(live[first:]))
-        self._folder.add((merged if first else self._present(merged)).write.parquet, live[first].since)
+        self._folder.add((merged if first else self._present(merged)).write.parquet, since=live[first].since)
 
     def _sizes(self, versions: list[Version]) -> list[int]:
-        return [Location(self._spark, self._folder.path_of(version)).size() for version in versions]
+        return [self._folder.size_of(version) for version in versions]
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         """Stored rows. A full copy has no ``_version`` or ``_deleted``, so they read as null there."""
         if not versions:
-            return self._spark.createDataFrame([], self._stored_schema).limit(0)
-        return self._spark.read.schema(self._stored_schema).parquet(*map(self._folder.path_of, versions))
+            return self._spark.range(0).to(self._change_schema).limit(0)
+        return self._spark.read.schema(self._change_schema).parquet(*map(self._folder.path_of, versions))
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         return latest_per_key(stored, self.keys, ["_version"])
 
     def _present(self, stored: DataFrame) -> DataFrame:
-        return stored.where("_deleted IS NOT TRUE").select(*self.columns)
+        return stored.where("_deleted IS NOT TRUE").selectExpr(*self.columns)
+
+    def _rows_of(self, version: Version) -> DataFrame:
+        return self._present(self._scan([version]))
+
+    def _with_stored(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        rows = self._present(self._newest(stored)).selectExpr(*self.keys, "struct(*) AS stored")
+        return incoming.join(rows, self.keys, "left")
+
+
+def _is_retry(live: list[Version], label: str) -> bool:
+    return bool(label and live) and live[-1].label == label

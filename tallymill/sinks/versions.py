@@ -3,7 +3,7 @@
 Overwriting a folder deletes the old result before the new one exists, and deletes whatever else a
 mistyped path holds. Instead, each write goes into a new numbered subfolder, which counts only once
 it has a ``_SUCCESS`` marker. A job that stops halfway leaves the previous result in force.
-A folder must have one writer at a time.
+A folder may have any number of readers, but only one writer at a time.
 """
 
 import re
@@ -37,16 +37,20 @@ class VersionedFolder:
         self._spark = spark
         self._path = path.rstrip("/")
         self._location = Location(spark, path)
-        self._written: list[Version] = []
+        # The versions that this object wrote and that still exist, with their sizes.
+        self._written: dict[Version, int] = {}
 
     def path_of(self, version: Version) -> str:
         return f"{self._path}/{version.name}"
 
+    def size_of(self, version: Version) -> int:
+        return self._written.get(version) or Location(self._spark, self.path_of(version)).size()
+
     def live(self) -> list[Version]:
         """The finished versions that no later one supersedes, oldest first."""
         live: list[Version] = []
         for version in reversed(self._started()):
-            if (not live or version.number < live[0].since) and self._location.holds(f"{version.name}/{_MARKER}"):
+            if (not live or version.number < live[0].since) and self._is_finished(version):
                 live.insert(0, version)
         return live
 
@@ -65,22 +69,25 @@ class VersionedFolder:
         version = Version(number, since, label, name)
         write(self.path_of(version))
         self._location.touch(f"{name}/{_MARKER}")
-        self._written.append(version)
+        self._written[version] = self.size_of(version)
         return version
 
     def _started(self) -> list[Version]:
         matches = filter(None, map(_NAME.fullmatch, self._location.names()))
         return sorted(Version(int(m["number"]), int(m["since"] or 0), m["label"] or "", m.string) for m in matches)
 
+    def _is_finished(self, version: Version) -> bool:
+        return version in self._written or self._location.holds(f"{version.name}/{_MARKER}")
+
     def _remove_own_superseded(self) -> None:
         """Keep a long-running stream from filling the disk, touching only what this object wrote.
 
         This runs before a superseding write, so readers have until the next one to finish.
         """
         live = self.live() if self._written else []
-        for version in [version for version in self._written if version not in live]:
+        for version in self._written.keys() - live:
             Location(self._spark, self.path_of(version)).remove()
-            self._written.remove(version)
+            del self._written[version]
 
 
 def publish(spark: SparkSession, output: str, write: Write) -> str:

@@ -1,8 +1,8 @@
 """Halving averages over a message stream.
 
 The average depends on order, so it is no aggregate that Spark could keep. Its state is a keyed
-table under the checkpoint, advanced by the same DataFrame operators as in batch. Compared with a
-Python state function, a hot word is counted before the shuffle and no key pays for a Python call.
+table under the checkpoint, which each delivery is joined to. Compared with a Python state function,
+a hot word is counted before the shuffle and no key pays for a Python call.
 
 Messages are expected in order of arrival. One that turns up after its word has moved on to a later
 batch is counted in that later batch; none is dropped.
@@ -10,17 +10,17 @@ batch is counted in that later batch; none is dropped.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics.messages import batch_counts
-from tallymill.operators.halving import deciding_values, halve_in, with_halving_average
-from tallymill.operators.reuse import cached
+from tallymill.operators.halving import deciding_values, halve
+from tallymill.operators.reuse import cached, with_computed
 from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sources.messages import pairs_of
 from tallymill.sources.streams import stream_messages
 from tallymill.sources.tables import AVERAGES
-from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, run
+from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, keep_current
 
 WORD_AVERAGES = Layout(AVERAGES, keys=("word",))
 KEY_AVERAGES = Layout("pair_key string, average double, pairs bigint", keys=("pair_key",))
@@ -29,12 +29,14 @@ RUNS = Layout(
     "word string, first_batch_id bigint, last_batch_id bigint, occurrences bigint, average double",
     keys=("word", "first_batch_id"),
 )
-# A word's latest batch stays open, since the next delivery may hold more of it.
-_WORD_STATE = Layout(
-    "word string, batch_id bigint, occurrences bigint, average double, "
-    "previous_average double, first_batch_id bigint, earlier_occurrences bigint",
-    keys=("word",),
+
+# One batch of a word, with the average before it and the start and earlier occurrences of its run.
+_BATCH = (
+    "struct<batch_id bigint, occurrences bigint, "
+    "previous_average double, first_batch_id bigint, earlier_occurrences bigint>"
 )
+# A word's latest batch stays open, since the next delivery may hold more of it.
+_WORD_STATE = Layout(f"word string, open {_BATCH}", keys=("word",))
 
 
 def average_word_counts(
@@ -45,12 +47,15 @@ def average_word_counts(
     What the target held beforehand never feeds an average, and words that do not occur stay in it.
     """
     table, state = WORD_AVERAGES.at(spark, target), _WORD_STATE.at(spark, f"{checkpoint}/words")
+    advanced = F.aggregate("batches", F.col("stored.open"), _advance)
+    average = _average(F.col("open"))
 
     def deliver(messages: DataFrame, label: str) -> None:
-        changed = state.merge(batch_counts(messages), lambda new, old: _steps(new, old).where("is_latest"), label)
-        table.upsert(changed.withColumnRenamed("average", "count"), label)
+        with state.matched(_batches_by_word(messages)) as words:
+            changed = state.upsert(words.withColumn("open", advanced), label)
+        table.upsert(changed.withColumn("count", average), label)
 
-    return _keep_current(spark, source, table, checkpoint, pace, deliver)
+    return _consume(spark, source, table, checkpoint, pace, deliver)
 
 
 def alert_on_bursts(
@@ -67,16 +72,18 @@ def alert_on_bursts(
     An alert is raised as soon as the count suffices; if its batch goes on, the count is corrected.
     """
     table, state = ALERTS.at(spark, target), _WORD_STATE.at(spark, f"{checkpoint}/words")
-    count = F.col("occurrences")
-    is_burst = (count >= least_count) & (count >= least_ratio * F.col("previous_average"))
+
+    def is_burst(batch: Column) -> Column:
+        return (batch.occurrences >= least_count) & (batch.occurrences >= least_ratio * batch.previous_average)
+
+    progress = _progress(_advance, is_reported=lambda closed, _: is_burst(closed))
 
     def deliver(messages: DataFrame, label: str) -> None:
-        with cached(batch_counts(messages)) as counts:
-            with cached(_steps(counts, state.lookup(counts)).where(is_burst | F.col("is_latest"))) as steps:
-                table.upsert(steps.where(is_burst), label)
-                state.upsert(steps.where("is_latest"), label)
+        with state.matched(_batches_by_word(messages)) as words, cached(_apply(words, progress)) as advanced:
+            table.upsert(_reported(advanced).where(is_burst(F.col("batch"))).select("word", "batch.*"), label)
+            state.upsert(advanced, label)
 
-    return _keep_current(spark, source, table, checkpoint, pace, deliver)
+    return _consume(spark, source, table, checkpoint, pace, deliver)
 
 
 def record_word_runs(
@@ -84,19 +91,30 @@ def record_word_runs(
 ) -> DataFrame:
     """Keep a halving average per run of a word, forgetting the word after ``silent_batches`` without it.
 
-    The target has every run, finished or not. The state has only words that may still go on.
+    The target has every run, finished or not. The state has only the words whose run may still go on.
     """
     table, state = RUNS.at(spark, target), _WORD_STATE.at(spark, f"{checkpoint}/words")
-    as_run = {"last_batch_id": F.col("batch_id"), "occurrences": F.expr("earlier_occurrences + occurrences")}
+
+    def advance_or_restart(latest: Column, counted: Column) -> Column:
+        return _advance(F.when(counted.batch_id - latest.batch_id <= silent_batches, latest), counted)
+
+    progress = _progress(advance_or_restart, is_reported=lambda _, gap: gap > silent_batches)
+    run_columns = {
+        "first_batch_id": F.col("batch.first_batch_id"),
+        "last_batch_id": F.col("batch.batch_id"),
+        "occurrences": F.expr("batch.earlier_occurrences + batch.occurrences"),
+        "average": _average(F.col("batch")),
+    }
 
     def deliver(messages: DataFrame, label: str) -> None:
-        # Every remembered word takes part, so that those which have fallen silent can be left out.
-        with cached(_steps(batch_counts(messages), state.read(), silent_batches).where("ends_run")) as runs:
-            table.upsert(runs.where("is_changed").withColumns(as_run), label)
-            now = F.lit(runs.agg(F.max("batch_id")).first()[0])
-            state.replace(runs.where(F.col("batch_id") >= now - silent_batches), label)
+        with state.matched(_batches_by_word(messages)) as words, cached(_apply(words, progress)) as advanced:
+            table.upsert(_reported(advanced).withColumns(run_columns), label)
+            now = advanced.agg(F.max("open.batch_id")).first()[0]
+            if now is not None:
+                all_words = state.read().join(advanced, "word", "left_anti").union(advanced.select("word", "open"))
+                state.replace(all_words.where(F.col("open.batch_id") >= now - silent_batches), label)
 
-    return _keep_current(spark, source, table, checkpoint, pace, deliver)
+    return _consume(spark, source, table, checkpoint, pace, deliver)
 
 
 def average_pair_numbers(
@@ -107,26 +125,25 @@ def average_pair_numbers(
     Messages count in order of arrival, shard and offset, and the pairs of each from left to right.
     """
     table, state = KEY_AVERAGES.at(spark, target), KEY_AVERAGES.at(spark, f"{checkpoint}/keys")
-
-    def advanced(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        return arrived.join(stored, "pair_key", "left").select(
-            "pair_key",
-            halve_in(F.col("values"), F.col("average")).alias("average"),
-            F.expr("coalesce(pairs, 0) + count").alias("pairs"),
-        )
+    # With "copy", a redelivered message follows its first copy as a whole instead of word by word.
+    order = ["arrived_at", "shard_id", "msg_offset", "copy", "word_no"]
+    advanced = {
+        "average": F.aggregate("values", F.col("stored.average"), halve),
+        "pairs": F.expr("coalesce(stored.pairs, 0) + count"),
+    }
 
     def deliver(messages: DataFrame, label: str) -> None:
-        # A redelivered message follows its first copy as a whole, instead of word by word.
-        order = ["arrived_at", "shard_id", "msg_offset", "copy", "word_no"]
         numbered = messages.withColumn("copy", F.monotonically_increasing_id())
         with cached(pairs_of(numbered).select("pair_key", "number", *order)) as pairs:
-            arrived = deciding_values(pairs, "pair_key", order, "number").join(pairs.groupBy("pair_key").count(), "pair_key")
-            table.upsert(state.merge(arrived, advanced, label), label)
+            counts = pairs.groupBy("pair_key").count()
+            with state.matched(deciding_values(pairs, "pair_key", order, "number").join(counts, "pair_key")) as keys:
+                changed = state.upsert(keys.withColumns(advanced), label)
+        table.upsert(changed, label)
 
-    return _keep_current(spark, source, table, checkpoint, pace, deliver)
+    return _consume(spark, source, table, checkpoint, pace, deliver)
 
 
-def _keep_current(
+def _consume(
     spark: SparkSession,
     source: str,
     table: KeyedTable,
@@ -134,48 +151,51 @@ def _keep_current(
     pace: Pace,
     deliver: Callable[[DataFrame, str], None],
 ) -> DataFrame:
-    run(spark, pace, each_delivery(stream_messages(spark, source, pace.max_files), f"{checkpoint}/progress", deliver))
-    table.create_if_missing()
-    return table.read()
+    messages = stream_messages(spark, source, pace.max_files).drop("sent_at")
+    return keep_current(spark, table, pace, each_delivery(messages, f"{checkpoint}/progress", deliver))
 
 
-def _steps(counts: DataFrame, stored: DataFrame, silent_batches: int | None = None) -> DataFrame:
-    """The ``_WORD_STATE`` of each word after each of its batches, from its stored open batch on.
+def _batches_by_word(messages: DataFrame) -> DataFrame:
+    """Each ``word`` with its counts as ``batches``, in order: one for every two seconds, however hot the word."""
+    batches = F.expr("sort_array(collect_list(struct(batch_id, occurrences))) AS batches")
+    return batch_counts(messages).groupBy("word").agg(batches)
 
-    ``is_changed`` marks batches that ``counts`` adds to, ``ends_run`` the last batch so far of each
-    run, and ``is_latest`` the last of each word. Without ``silent_batches`` a word has one run.
-    """
-    open_batch = F.max(F.when(F.col("first_batch_id").isNotNull(), F.col("batch_id"))).over(Window.partitionBy("word"))
-    batches = (
-        counts.unionByName(stored, allowMissingColumns=True)
-        .withColumn("batch_id", F.greatest("batch_id", open_batch))
-        .groupBy("word", "batch_id")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.bool_or(F.col("first_batch_id").isNull()).alias("is_changed"),
-            *[F.max(name).alias(name) for name in ("previous_average", "first_batch_id", "earlier_occurrences")],
-        )
-    )
 
-    of_word = Window.partitionBy("word").orderBy("batch_id")
-    since_previous = F.col("batch_id") - F.lag("batch_id").over(of_word)
-    goes_on = since_previous.isNotNull() if silent_batches is None else since_previous <= silent_batches
-    run_start = F.when(goes_on, None).otherwise(F.coalesce("first_batch_id", "batch_id"))
-    in_runs = batches.withColumns(
-        {
-            "first_batch_id": F.max(run_start).over(of_word),
-            "is_latest": F.lead("batch_id").over(of_word).isNull(),
-            "value": F.expr("coalesce((previous_average + occurrences) / 2, occurrences)"),
-        }
-    )
+def _average(batch: Column) -> Column:
+    return halve(batch.previous_average, batch.occurrences)
 
-    run_key = ["word", "first_batch_id"]
-    of_run = Window.partitionBy(*run_key).orderBy("batch_id")
-    so_far = F.sum(F.expr("coalesce(earlier_occurrences, 0) + occurrences")).over(of_run)
-    return with_halving_average(in_runs, run_key, "batch_id", "value", "average").withColumns(
-        {
-            "previous_average": F.coalesce(F.lag("average").over(of_run), "previous_average"),
-            "earlier_occurrences": so_far - F.col("occurrences"),
-            "ends_run": F.lead("batch_id").over(of_run).isNull(),
-        }
+
+def _advance(latest: Column, counted: Column) -> Column:
+    """A word's open ``_BATCH`` after one more count, given the ``latest`` one, which is null for a new word."""
+    first = F.struct(counted.batch_id, counted.occurrences, F.lit(None), counted.batch_id, F.lit(0))
+    so_far = latest.earlier_occurrences + latest.occurrences
+    following = F.struct(counted.batch_id, counted.occurrences, _average(latest), latest.first_batch_id, so_far)
+    return (
+        F.when(latest.isNull(), first.cast(_BATCH))
+        .when(counted.batch_id > latest.batch_id, following.cast(_BATCH))
+        .otherwise(latest.withField("occurrences", latest.occurrences + counted.occurrences))
     )
+
+
+def _progress(advance: Callable[[Column, Column], Column], is_reported: Callable[[Column, Column], Column]) -> Column:
+    """A word's ``open`` batch after all its ``batches``, and those ``closed`` on the way that are reported.
+
+    ``is_reported`` is given a batch that closes and how many batches later the next one lies.
+    """
+
+    def step(so_far: Column, counted: Column) -> Column:
+        gap = counted.batch_id - so_far.open.batch_id
+        closed = F.when((gap > 0) & is_reported(so_far.open, gap), F.array_append(so_far.closed, so_far.open))
+        return F.struct(advance(so_far.open, counted).alias("open"), closed.otherwise(so_far.closed).alias("closed"))
+
+    return F.aggregate("batches", F.struct("stored.open", F.array().cast(f"array<{_BATCH}>").alias("closed")), step)
+
+
+def _apply(words: DataFrame, progress: Column) -> DataFrame:
+    return with_computed(words, "progress", progress).selectExpr("word", "progress.*", "stored.open AS was_open")
+
+
+def _reported(advanced: DataFrame) -> DataFrame:
+    """Each word's closed and open batches as rows of ``batch``, except one that the delivery did not change."""
+    batches = advanced.selectExpr("word", "was_open", "explode(array_append(closed, open)) AS batch")
+    return batches.where("batch IS DISTINCT FROM was_open")

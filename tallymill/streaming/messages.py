@@ -12,7 +12,7 @@ from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sources.messages import pairs_of, with_status, words_of
 from tallymill.sources.streams import stream_messages
 from tallymill.sources.tables import MESSAGES
-from tallymill.streaming.runner import CATCH_UP, Pace, appending, each_update, run
+from tallymill.streaming.runner import CATCH_UP, Pace, appending, each_update, keep_current, run
 
 # How far, in arrival time, one shard's deliveries may trail another's. State older than this is released.
 SHARD_LAG_SECONDS = 600
@@ -47,9 +47,7 @@ def count_message_words(
     """Keep each word's count over the whole stream in a keyed table."""
     table = WORD_TOTALS.at(spark, target)
     counts = words_of(stream_messages(spark, source, pace.max_files)).groupBy("word").count()
-    run(spark, pace, each_update(counts, checkpoint, table.upsert))
-    table.create_if_missing()
-    return table.read()
+    return keep_current(spark, table, pace, each_update(counts, checkpoint, table.upsert))
 
 
 def count_batches(spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -61,9 +59,7 @@ def count_batches(spark: SparkSession, source: str, target: str, checkpoint: str
         .agg(F.count("*").alias("occurrences"))
         .withColumn("batch_id", batch_id(F.col("window.start")))
     )
-    run(spark, pace, each_update(counts, checkpoint, table.upsert))
-    table.create_if_missing()
-    return table.read()
+    return keep_current(spark, table, pace, each_update(counts, checkpoint, table.upsert))
 
 
 def mean_by_key(spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -84,9 +80,7 @@ def mean_by_key(spark: SparkSession, source: str, target: str, checkpoint: str,
             F.max("number").alias("highest"),
         )
     )
-    run(spark, pace, each_update(means, checkpoint, table.upsert))
-    table.create_if_missing()
-    return table.read()
+    return keep_current(spark, table, pace, each_update(means, checkpoint, table.upsert))
 
 
 def window_means(
@@ -107,14 +101,8 @@ def window_means(
         .agg(F.count("*").alias("pairs"), F.avg("number").alias("mean"))
         .withColumn("window_start", F.col("window.start"))
     )
-    run(
-        spark,
-        pace,
-        each_update(means, f"{checkpoint}/means", table.upsert),
-        appending(messages.where(~on_time), f"{checkpoint}/untimely", untimely),
-    )
-    table.create_if_missing()
-    return table.read()
+    side_output = appending(messages.where(~on_time), f"{checkpoint}/untimely", untimely)
+    return keep_current(spark, table, pace, each_update(means, f"{checkpoint}/means", table.upsert), side_output)
 
 
 def archive_messages(
@@ -143,9 +131,7 @@ def estimate_distinct_words(
         .agg(F.count("*").alias("words"), distinct_sketch("word").alias("sketch"))
         .select(F.col("window.start").alias("minute_start"), "words", "sketch")
     )
-    run(spark, pace, each_update(minutes, checkpoint, lambda changed: _store_minutes(table, changed)))
-    table.create_if_missing()
-    return table.read().drop("sketch", "sketch_so_far")
+    return keep_current(spark, table, pace, each_update(minutes, checkpoint, lambda changed: _store_minutes(table, changed))).drop("sketch", "sketch_so_far")
 
 
 def _in_arrival_order(messages: DataFrame) -> DataFrame:

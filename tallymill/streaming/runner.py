@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.clock import BATCH_SECONDS
+from tallymill.sinks.keyed import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -70,6 +71,13 @@ def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def keep_current(spark: SparkSession, table: KeyedTable, pace: Pace, *writers: DataStreamWriter) -> DataFrame:
+    """Run streams that feed ``table``, and return what it holds afterwards. It is created even if nothing arrived."""
+    run(spark, pace, *writers)
+    table.create_if_missing()
+    return table.read()
+
+
 @contextmanager
 def _defaults_for_streams(spark: SparkSession, pace: Pace) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream copies its settings when it starts."""

@@ -8,7 +8,7 @@ from tallymill.sources.sales import sale_date, sale_versions
 from tallymill.sources.streams import stream_table
 from tallymill.sources.tables import CELLS
 from tallymill.streaming.corrections import add_to_totals, record_latest
-from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, run
+from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, keep_current
 
 DAILY_SALES = Layout("sale_date string, total bigint, receipts bigint", keys=("sale_date",))
 RECEIPTS = Layout("row_key string, version bigint, amount bigint, previous bigint", keys=("row_key",))
@@ -33,6 +33,4 @@ def track_daily_sales(
         add_to_totals(table, differences, "receipts", label)
 
     versions = sale_versions(stream_table(spark, source, CELLS, pace.max_files)).select("row_key", "version", "amount")
-    run(spark, pace, each_delivery(versions, checkpoint, deliver))
-    table.create_if_missing()
-    return table.read()
+    return keep_current(spark, table, pace, each_delivery(versions, checkpoint, deliver))

@@ -13,7 +13,7 @@ from tallymill.sources.streams import stream_table
 from tallymill.sources.tables import USER_LINES
 from tallymill.sources.users import user_records
 from tallymill.streaming.corrections import record_latest
-from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, run
+from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, keep_current
 
 TOP_REPUTATIONS = Layout("rank int, reputation bigint, user_id bigint", keys=("rank",))
 REPUTATIONS = Layout("user_id bigint, dump int, line_id bigint, reputation bigint, previous bigint", keys=("user_id",))
@@ -40,6 +40,4 @@ def track_top_reputations(
     tables = [stream_table(spark, path, USER_LINES, pace.max_files) for path in dumps]
     lines = reduce(DataFrame.union, [table.withColumn("dump", F.lit(age)) for age, table in enumerate(tables)])
     arrivals = user_records(lines).select("user_id", "dump", "line_id", "reputation")
-    run(spark, pace, each_delivery(arrivals, checkpoint, deliver))
-    top.create_if_missing()
-    return top.read()
+    return keep_current(spark, top, pace, each_delivery(arrivals, checkpoint, deliver))

@@ -83,7 +83,7 @@ def test_a_load_stores_every_line_as_accepted_or_rejected(spark, awkward_dir, ou
 def test_crawls_merge_in_any_order_resume_and_take_late_lines(spark, tmp_path, output, monkeypatch):
     newest_first = sorted(AWKWARD_ROWS["video_lines"], key=lambda line: line[1], reverse=True)
     source = add_file(tmp_path, "video_lines", newest_first[:2])
-    merge, merges = KeyedTable.merge, []
+    merge, merges = KeyedTable.upsert, []
 
     def stop_at_the_second(*arguments):
         merges.append(arguments)
@@ -91,7 +91,7 @@ def test_crawls_merge_in_any_order_resume_and_take_late_lines(spark, tmp_path, o
             raise RuntimeError("made-up stop")
         return merge(*arguments)
 
-    monkeypatch.setattr(KeyedTable, "merge", stop_at_the_second)
+    monkeypatch.setattr(KeyedTable, "upsert", stop_at_the_second)
     with pytest.raises(RuntimeError):
         video_tables.merge_crawls(spark, source, output, crawls_per_commit=1)
     video_tables.merge_crawls(spark, source, output, crawls_per_commit=1)

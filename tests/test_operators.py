@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.cells import apply_puts, family_rows, to_cells
 from tallymill.operators.combine import thin_out_copies
-from tallymill.operators.halving import MEMORY, deciding_values, halve_in, with_halving_average
+from tallymill.operators.halving import MEMORY, deciding_values, halve, with_halving_average
 from tallymill.operators.ranking import top_distinct_scores, top_n_by_metric, with_top_rank
 from tallymill.operators.running import with_running_totals
 from tallymill.operators.skew import SALT, Salting, salted_join
@@ -70,7 +70,7 @@ def test_halving_averages_equal_a_loop_to_the_last_bit(spark):
     assert sorted(map(tuple, got)) == sorted((*row, average) for row, average in zip(rows, averages))
 
     recent = deciding_values(table, "key", ["place"], "value")
-    final = recent.select("key", halve_in(F.col("values"), F.lit(None).cast("double")))
+    final = recent.select("key", F.aggregate("values", F.lit(None).cast("double"), halve))
     assert dict(final.collect()) == {key: _halved(values)[-1] for key, values in series.items()}
 
 

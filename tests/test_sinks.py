@@ -84,12 +84,13 @@ def test_a_retried_write_is_skipped_and_returns_what_was_stored(spark, tmp_path)
     assert_rows(table.read(), [(1, 1), (2, 5)])
 
 
-@pytest.mark.parametrize("range_lookup_bytes", [0, 2**30])
-def test_a_lookup_finds_the_newest_live_rows(spark, tmp_path, monkeypatch, range_lookup_bytes):
-    monkeypatch.setattr(keyed, "RANGE_LOOKUP_BYTES", range_lookup_bytes)
-    table, wanted = COUNTS.at(spark, str(tmp_path)), _counts(spark, [(2, 0), (3, 0), (5, 0), (6, 0)])
-    assert_rows(table.lookup(wanted), [])
+@pytest.mark.parametrize("large_table_bytes", [1, 2**30])
+def test_incoming_rows_are_matched_with_the_newest_live_row(spark, tmp_path, monkeypatch, large_table_bytes):
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", large_table_bytes)
+    table, incoming = COUNTS.at(spark, str(tmp_path)), _counts(spark, [(2, 0), (3, 0), (5, 0), (6, 0)])
     table.upsert(_counts(spark, [(key, 1) for key in range(1, 6)]))
     table.upsert(_counts(spark, [(2, 7), (3, 0)]), delete_where=F.col("n") == 0)
-    assert_rows(table.lookup(wanted), [(2, 7), (5, 1)])
-    assert_rows(table.lookup(wanted.limit(0)), [])
+    with table.matched(incoming) as rows:
+        assert_rows(rows.select("key", "stored.n"), [(2, 7), (3, None), (5, 1), (6, None)])
+    with table.matched(incoming.limit(0)) as rows:
+        assert_rows(rows, [])
