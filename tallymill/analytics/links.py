@@ -26,7 +26,8 @@ def link_graph(videos: DataFrame, *kept_columns: str) -> LinkGraph:
 
     A video's ``line_id`` serves as its node number, so iterations shuffle numbers instead of text.
     """
-    nodes = materialize(videos.select(F.col("line_id").alias("node"), "video_id", *kept_columns, related_ids().alias("links")))
+    numbered = videos.withColumns({"node": F.col("line_id"), "links": related_ids()})
+    nodes = materialize(numbered.select("node", "video_id", *kept_columns, "links"))
     links = nodes.selectExpr("node AS src", "explode(links) AS video_id")
     edges = salted_join(links, nodes.selectExpr("video_id", "node AS dst"), "video_id").select("src", "dst")
     return LinkGraph(nodes.drop("links"), materialize(edges))
@@ -105,8 +106,10 @@ def video_communities(videos: DataFrame) -> DataFrame:
             F.expr("max(videos) / sum(videos)").alias("purity"),
         )
     )
-    return salted_join(members, communities, "community").selectExpr(
-        "video_id", "category", "name AS community", "size", "main_category", "purity", "category = main_category AS agrees"
+    return (
+        salted_join(members, communities, "community")
+        .selectExpr("video_id", "category", "name AS community", "size", "main_category", "purity")
+        .withColumn("agrees", F.col("category") == F.col("main_category"))
     )
 
 

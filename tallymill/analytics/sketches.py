@@ -93,11 +93,9 @@ def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("part")
         .agg(F.count("*").alias("words"), F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"))
     )
-    whole = parts.agg(
+    # With a grouping key, a task that has no summary to merge gives no row instead of failing.
+    whole = parts.groupBy(F.lit("whole")).agg(
         F.sum("words").alias("total_words"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
-    return (
-        whole.where("total_words > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (word, occurrences)", "total_words")
-        .where(F.col("occurrences") >= F.col("total_words") * (0.75 * share))
-    )
+    estimates = f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (word, occurrences)"
+    return whole.selectExpr(estimates, "total_words").where(F.col("occurrences") >= 0.75 * share * F.col("total_words"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.reuse import cached
-from tallymill.operators.skew import SALT, Salting
+from tallymill.operators.reuse import cached_by
+from tallymill.operators.skew import Salting
 from tallymill.scratch import ScratchTable
 
 _VOTES_PER_WRITE = 3
@@ -22,7 +22,7 @@ def label_communities(
     """
     ballots = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, voter)").union(nodes.select("node", "node"))
     salting = Salting(ballots, "voter")
-    with cached(salting.deal(ballots).repartition("voter", SALT).distinct()) as ballots:
+    with cached_by(salting.deal(ballots.distinct()), salting.columns) as ballots:
         labels = ballots.groupBy("node").agg(F.count("*").alias("degree")).withColumn("community", F.col("node"))
         stored = None
         for _ in range(0, most_votes, _VOTES_PER_WRITE):
@@ -41,7 +41,7 @@ def _vote(labels: DataFrame, ballots: DataFrame, salting: Salting) -> DataFrame:
     # Whole-number weights add up the same in any order, which keeps ties reproducible.
     voters = labels.selectExpr("node AS voter", "community", "ceil(1e6 / sqrt(degree)) AS weight")
     support = (
-        ballots.join(salting.copy(voters), ["voter", SALT])
+        salting.join(ballots, voters)
         .groupBy("node", "community")
         .agg(F.expr("sum(weight) AS weight"), F.expr("count(*) AS voters"), F.expr("bool_or(node = voter) AS stayed"))
     )

@@ -37,7 +37,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
     lowest = ends.groupBy("node").agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS neighbour"))
-    return lowest.selectExpr("node", f"if(xxhash64({seed}, neighbour) < xxhash64({seed}, node), neighbour, node) AS into")
+    is_lower = f"xxhash64({seed}, neighbour) < xxhash64({seed}, node)"
+    return lowest.selectExpr("node", f"if({is_lower}, neighbour, node) AS into")
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:

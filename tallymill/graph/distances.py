@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.reuse import cached
-from tallymill.scratch import ScratchTable
+from tallymill.operators.reuse import cached_by
+from tallymill.operators.skew import Salting
+from tallymill.scratch import ScratchTable, materialize
 
 _JUMPS_PER_PASS = 3
 _EDGES_PER_PASS = 3
@@ -17,28 +18,36 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     with a single edge in are therefore folded into the junction they hang from, and the search
     covers only the junctions, with each chain as one long edge.
     """
-    chains = _chains(sources, edges)
+    ways_in = materialize(
+        edges.unionByName(sources.selectExpr("node AS dst"), allowMissingColumns=True)
+        .groupBy("dst")
+        .agg(F.expr("if(count(*) = 1, min(src), NULL) AS src"))
+    )
+    chain_edges = ways_in.where("src IS NOT NULL")
+    chains = _chains(chain_edges)
     shortcuts = (
-        edges.join(chains.selectExpr("node AS dst"), "dst", "left_anti")
+        edges.join(chain_edges, ["src", "dst"], "left_anti")
         .join(chains.withColumnRenamed("node", "src"), "src", "left")
-        .selectExpr("coalesce(anchor, src) AS src", "dst", "coalesce(depth, 0) + 1 AS length")
+        .selectExpr("coalesce(anchor, src) AS anchor", "dst", "coalesce(depth, 0) + 1 AS length")
     )
-    # A loop of length 0 keeps a reached node in the frontier for the rest of its pass.
-    loops = edges.join(chains.selectExpr("node AS dst"), "dst", "left_anti").selectExpr("dst", "dst", "0").distinct()
-    with cached(shortcuts.union(loops).repartition("src")) as between_junctions:
-        junctions = _search(sources, between_junctions)
-    hanging = chains.join(junctions.toDF("anchor", "hops"), "anchor").selectExpr("node", "hops + depth")
-    return junctions.union(hanging).selectExpr("node", "int(hops) AS hops")
+    # A loop of length 0 keeps a reached junction in the frontier for the rest of its pass.
+    loops = ways_in.where("src IS NULL").selectExpr("dst", "dst", "0")
+    # A large tree may hang from a single junction.
+    salting = Salting(chains, "anchor")
+    with cached_by(salting.deal(shortcuts.union(loops)), salting.columns) as routes:
+        junctions = _search(sources, routes, salting)
+    hanging = salting.join(salting.deal(chains), junctions.toDF("anchor", "hops"))
+    return junctions.union(hanging.selectExpr("node", "hops + depth")).selectExpr("node", "int(hops) AS hops")
 
 
-def _chains(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``node`` that is no source and has one edge in, its junction (``anchor``) and ``depth`` below it.
+def _chains(chain_edges: DataFrame) -> DataFrame:
+    """For each ``node`` that a chain edge leads to, its junction (``anchor``) and its ``depth`` below that.
 
-    Pointer jumping multiplies the depth covered in each pass. A ring of such nodes has no junction
+    Pointer jumping multiplies the depth covered in each pass. A ring of chain edges has no junction
     and is unreachable, so the passes also end once none brings a further node to its junction.
     """
-    ways_in = edges.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("anchor"), F.count("*").alias("depth"))
-    pointers = ScratchTable(ways_in.where("depth = 1").join(sources, "node", "left_anti"), climbing=F.count("*"))
+    parents = chain_edges.selectExpr("dst AS node", "src AS anchor", "1L AS depth")
+    pointers = ScratchTable(parents, climbing=F.count("*"))
     while pointers.measured["climbing"]:
         above = pointers.rows.selectExpr("node AS anchor", "anchor AS next_anchor", "depth AS next_depth")
         climbed = pointers.rows
@@ -56,14 +65,14 @@ def _chains(sources: DataFrame, edges: DataFrame) -> DataFrame:
     return pointers.rows.select("node", "anchor", "depth")
 
 
-def _search(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """Distances over edges with a ``length``. Each pass goes on from the nodes that the last one improved."""
+def _search(sources: DataFrame, routes: DataFrame, salting: Salting) -> DataFrame:
+    """Distances over routes that have a ``length``. Each pass goes on from the nodes that the last one improved."""
     known = ScratchTable(sources.selectExpr("node", "0L AS hops", "true AS improved"), improved=F.count("*"))
     while known.measured["improved"]:
-        reached = known.rows.where("improved")
+        reached = known.rows.where("improved").select("node", "hops")
         for _ in range(_EDGES_PER_PASS):
-            followed = edges.join(reached.hint("shuffle_hash"), F.expr("src = node"))
-            reached = followed.groupBy(F.expr("dst AS node")).agg(F.expr("min(hops + length) AS hops"))
+            followed = salting.join(routes, reached.toDF("anchor", "hops"))
+            reached = followed.groupBy("dst").agg(F.expr("min(hops + length)"))
         updated = known.rows.join(reached.toDF("node", "offered"), "node", "full").selectExpr(
             "node", "least(hops, offered) AS hops", "least(hops, offered) IS DISTINCT FROM hops AS improved"
         )

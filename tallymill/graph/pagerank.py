@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.reuse import cached
+from tallymill.operators.reuse import cached_by
 from tallymill.scratch import ScratchTable
 
 _STEPS_PER_WRITE = 5
@@ -27,7 +27,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # A loop at each node moves no mass, but carries the node's earlier columns through a step.
     others = F.count("*").over(Window.partitionBy("src")) - 1
     share = F.when(F.expr("src = dst"), 0.0).otherwise(damping / others)
-    with cached(edges.union(nodes.select("node", "node")).withColumn("share", share)) as moves:
+    with cached_by(edges.union(nodes.select("node", "node")).withColumn("share", share), ["src"]) as moves:
         for first in range(1, iterations + 1, _STEPS_PER_WRITE):
             steps = range(first, min(first + _STEPS_PER_WRITE, iterations + 1))
             stored = ScratchTable(_walk_on(walk, moves, steps), **{_mass(step): F.sum(_mass(step)) for step in steps})
@@ -52,7 +52,7 @@ def _walk_on(walk: DataFrame, moves: DataFrame, steps: range) -> DataFrame:
     for step in steps:
         kept = [F.expr(f"sum(if(src = dst, {name}, 0)) AS {name}") for name in map(_mass, range(steps.start, step))]
         arrived = F.expr(f"sum({_mass(step - 1)} * share) AS {_mass(step)}")
-        moved = moves.join(walk.hint("shuffle_hash"), F.expr("src = node"))
+        moved = moves.join(walk, F.expr("src = node"))
         walk = moved.groupBy(F.expr("dst AS node")).agg(*kept, arrived)
     return walk
 

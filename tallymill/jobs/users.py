@@ -45,8 +45,9 @@ def top_ten_users(spark: SparkSession, dump: str, target: str, rejects: str) ->
     write_rejects(tallied, rejects)
 
     winners = top_distinct_scores(accepted(tallied), BOARD_SIZE, "reputation", "user_id")
+    cells = to_cells(winners, "reputation", FAMILY, {"id": F.col("user_id"), "rep": F.col("reputation")})
     table = USER_CELLS.at(spark, target)
-    written = table.upsert(to_cells(winners, "reputation", FAMILY, {"id": F.col("user_id"), "rep": F.col("reputation")}))
+    written = table.upsert(cells)
     ranks = written.selectExpr(*CELL_KEY, "dense_rank() OVER (PARTITION BY family ORDER BY row_key DESC) AS rank")
     return table.read().join(F.broadcast(ranks), list(CELL_KEY), "left")
 

@@ -20,8 +20,9 @@ def forecast_store_sales(sales: DataFrame, horizon_days: int = 14) -> Evaluated:
     sales to show a pattern and swings less than a large one. Everything is a median, so mistyped
     amounts and one-off days do not matter. The scores are mean absolute errors.
     """
-    daily = ScratchTable(on_real_dates(totals_by_store(sales)).drop("receipts"), last_day=F.max(F.unix_date("sale_date")))
-    days_ahead = F.unix_date("sale_date") - F.lit(daily.measured["last_day"]) + horizon_days
+    day = F.unix_date("sale_date")
+    daily = ScratchTable(on_real_dates(totals_by_store(sales)).drop("receipts"), last_day=F.max(day))
+    days_ahead = day - F.lit(daily.measured["last_day"]) + horizon_days
     totals = daily.rows.withColumns({"days_ahead": days_ahead, "weekday": F.dayofweek("sale_date")})
 
     # A store has one total per calendar day, so its exact median is cheap.

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.scratch import materialize
+from tallymill.scratch import ScratchTable
 from tallymill.sources.videos import with_counts
 
 
@@ -14,14 +14,16 @@ def uploader_segments(videos: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
     The three are clustered as ln(1 + x), which keeps a few giants from taking a segment each.
     """
-    uploaders = materialize(
+    uploaders = ScratchTable(
         with_counts(videos, "length", "views")
         .dropna(subset=["length", "views"])
         .groupBy("uploader")
         .agg(F.count("*").alias("videos"), F.avg("length").alias("avg_length"), F.avg("views").alias("avg_views"))
+        .withColumn("point", F.expr("array(log1p(videos), log1p(avg_length), log1p(avg_views))")),
+        differ=F.min("point") != F.max("point"),
     )
-    if uploaders.isEmpty():
-        return uploaders.withColumn("segment", F.lit(0))
-    points = uploaders.withColumn("point", array_to_vector(F.array(*map(F.log1p, uploaders.columns[1:]))))
+    if not uploaders.measured["differ"]:
+        return uploaders.rows.withColumn("segment", F.lit(0)).drop("point")
+    points = uploaders.rows.withColumn("point", array_to_vector(F.col("point")))
     means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01)
     return means.fit(points).transform(points).drop("point")

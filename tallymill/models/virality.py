@@ -47,10 +47,11 @@ def area_under_curve(predictions: DataFrame, score: str, outcome: str) -> DataFr
     levels = predictions.groupBy(score).agg(
         F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
+    wins = "sum(positives * (negatives_so_far - negatives / 2))"
     return with_running_totals(levels, [score], {"negatives": F.col("negatives")}).selectExpr(
         "sum(positives) AS positives",
         "sum(negatives) AS negatives",
-        "try_divide(sum(positives * (negatives_so_far - negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc",
+        f"try_divide({wins}, double(sum(positives)) * sum(negatives)) AS auc",
     )
 
 

@@ -1,11 +1,13 @@
 """Ways to keep Spark from doing the same work twice."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.session import pinned_partitions
+
 
 def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
@@ -24,3 +26,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache ``rows`` partitioned and sorted, so that no join on ``keys`` in a block shuffles or sorts them again."""
+    with pinned_partitions(rows.sparkSession), cached(rows.repartition(*keys).sortWithinPartitions(*keys)) as placed:
+        yield placed.hint("merge")

@@ -2,50 +2,58 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
 ROWS_PER_TASK = 250_000
 # A key outside the thousand commonest holds under a thousandth of the rows, so it needs no salt.
 MOST_SALTED_KEYS = 1000
 _SAMPLED_ROWS_PER_TASK = 1000
+_SALT = "_salt"
 
 
 class Salting:
     """Into how many parts each hot key of ``facts`` is split: one for every ``rows_per_task`` of its rows.
 
     Hot keys are found in a sample. The sample only shapes the plan; every row takes part in a join.
+    Without a hot key, no salt is added at all.
     """
 
-    def __init__(self, facts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK):
+    def __init__(self, facts: DataFrame, key: str, rows_per_task: int | None = None):
+        rows_per_task = rows_per_task or ROWS_PER_TASK
         sampled_per_task = min(rows_per_task, _SAMPLED_ROWS_PER_TASK)
         counts = facts.select(key).dropna().sample(sampled_per_task / rows_per_task, seed=0).groupBy(key).count()
         hot = counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
 
-        self._parts = F.lit(1)
+        self.columns = [key, _SALT] if hot else [key]
+        self._parts: Column | None = None
         if hot:
             keys = F.lit([value for value, _ in hot]).cast(f"array<{facts.schema[key].dataType.simpleString()}>")
             parts = F.lit([math.ceil(count / sampled_per_task) for _, count in hot])
             self._parts = F.coalesce(F.try_element_at(F.map_from_arrays(keys, parts), key), F.lit(1))
 
     def deal(self, facts: DataFrame) -> DataFrame:
-        """Put each fact into one part of its key, by a hash of the row that a retried task repeats exactly."""
-        return facts.withColumn(SALT, F.pmod(F.hash(*facts.columns), self._parts))
+        """Put each fact into one part of its key, by a hash of the row that a retried task repeats exactly.
 
-    def copy(self, lookup: DataFrame) -> DataFrame:
-        """Put each lookup row into every part of its key."""
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts - 1)))
+        For repeated joins, partition the result by ``columns`` and cache it.
+        """
+        return facts if self._parts is None else facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), self._parts))
+
+    def join(self, dealt: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join dealt facts to ``lookup``, whose rows are copied into every part of their key."""
+        if how not in ("inner", "left"):
+            raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+        if self._parts is not None:
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._parts - 1)))
+        return dealt.join(lookup, self.columns, how).drop(_SALT)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_task: int | None = None
 ) -> DataFrame:
     """An inner or left join of ``facts``, where a key may be hot, to ``lookup``, where none is.
 
     ``facts`` is read twice, so it should be cheap to compute.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     salting = Salting(facts, key, rows_per_task)
-    return salting.deal(facts).join(salting.copy(lookup), [key, SALT], how).drop(SALT)
+    return salting.join(salting.deal(facts), lookup, how)

@@ -77,7 +77,8 @@ UNION ALL BY NAME FROM prior_top_cells ANTI JOIN written USING (row_key, family,
 
 DUMP_CHANGES = f"""
 SELECT user_id,
-       CASE WHEN o.reputation IS NULL THEN 'added' WHEN n.reputation IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN o.reputation IS NULL THEN 'added' WHEN n.reputation IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
        o.reputation AS old_reputation, n.reputation AS new_reputation, n.reputation - o.reputation AS gain
 FROM {_profiles("old_user_lines")} o FULL JOIN {_profiles("user_lines")} n USING (user_id)
 WHERE o.reputation IS DISTINCT FROM n.reputation OR o.name IS DISTINCT FROM n.name

@@ -1,6 +1,7 @@
 """A Spark session set up for this library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +17,26 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     """Return a session. Without ``master`` it runs wherever ``spark-submit`` placed it."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Within a block, apply those of ``defaults`` that the session has not set for itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def pinned_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for work whose partitions adaptive execution cannot merge: stream state and cached joins.
+
+    On one machine, Spark's default of 200 would be mostly overhead, so it becomes one per core.
+    """
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return default_settings(spark, {"spark.sql.shuffle.partitions": context.defaultParallelism} if is_local else {})

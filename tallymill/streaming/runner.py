@@ -4,17 +4,24 @@ A *delivery* is one of Spark's micro-batches. The word *batch* is kept for the t
 of arrival time that some results are defined on, and that do not depend on how input is delivered.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.clock import BATCH_SECONDS
+from tallymill.session import default_settings, pinned_partitions
 from tallymill.sinks.keyed import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    # State grows with the keys, so it is kept off the heap and checkpointed as changes.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    # Counting state rows for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
 
 
 @dataclass(frozen=True)
@@ -58,9 +65,11 @@ def appending(stream: DataFrame, checkpoint: str, path: str) -> DataStreamWriter
 def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
     """Run streams side by side until all have ended. If one fails, stop the others and raise."""
     trigger = {"processingTime": f"{BATCH_SECONDS} seconds"} if pace.follow else {"availableNow": True}
+    # No output waits for a watermark, so a run that is about to end can leave eviction to the next.
+    settings = {**_STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": pace.follow}
     queries = []
     try:
-        with _defaults_for_streams(spark, pace):
+        with default_settings(spark, settings), pinned_partitions(spark):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         running = queries
@@ -76,27 +85,3 @@ def keep_current(spark: SparkSession, table: KeyedTable, pace: Pace, *writers: D
     run(spark, pace, *writers)
     table.create_if_missing()
     return table.read()
-
-
-@contextmanager
-def _defaults_for_streams(spark: SparkSession, pace: Pace) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies its settings when it starts."""
-    defaults = {
-        # State grows with the keys, so it is kept off the heap and checkpointed as changes.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        # Counting state rows for the progress report would cost a read before every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-        # No output waits for a watermark, so a run that is about to end can leave eviction to the next.
-        "spark.sql.streaming.noDataMicroBatches.enabled": pace.follow,
-    }
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

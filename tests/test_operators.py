@@ -9,7 +9,7 @@ from tallymill.operators.combine import thin_out_copies
 from tallymill.operators.halving import MEMORY, deciding_values, halve, with_halving_average
 from tallymill.operators.ranking import top_distinct_scores, top_n_by_metric, with_top_rank
 from tallymill.operators.running import with_running_totals
-from tallymill.operators.skew import SALT, Salting, salted_join
+from tallymill.operators.skew import Salting, salted_join
 from tallymill.sources.tables import read_table
 from tests.comparing import assert_rows
 
@@ -48,11 +48,11 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     assert_rows(salted_join(facts, lookup, "key", how, rows_per_task=100), expected)
 
 
-def test_salting_cuts_a_hot_key_down_to_size_and_copies_no_other(spark):
+def test_salting_cuts_a_hot_key_down_to_size_and_leaves_even_keys_alone(spark):
     facts = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     salting = Salting(facts, "key", rows_per_task=10_000)
-    assert salting.deal(facts).groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 11_000
-    assert salting.copy(spark.range(1, 100).toDF("key")).count() == 99
+    assert salting.deal(facts).groupBy(salting.columns).count().agg(F.max("count")).first()[0] < 11_000
+    assert Salting(facts.where("key > 0"), "key", rows_per_task=10_000).columns == ["key"]
 
 
 def test_halving_averages_equal_a_loop_to_the_last_bit(spark):
