@@ -19,7 +19,7 @@ from tallymill.streaming.words import count_arriving_words
 
 log = logging.getLogger(__name__)
 
-Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame | None]
 
 # Each is a command of the same name, with its parameters as options and its docstring as help.
 JOBS: tuple[Job, ...] = (
@@ -49,6 +49,7 @@ JOBS: tuple[Job, ...] = (
     halving.alert_on_bursts,
     halving.record_word_runs,
     messages.capture_messages,
+    messages.send_messages,
     messages.count_message_words,
     messages.count_batches,
     messages.mean_by_key,
@@ -89,7 +90,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if "follow" in options:
         options["pace"] = Pace(options.pop("follow"), options.pop("max_files"))
     try:
-        job(spark, **options).show(shown, truncate=False)
+        result = job(spark, **options)
+        if result is not None and shown:
+            result.show(shown, truncate=False)
     except Exception:
         log.exception("%s failed", job.__name__)
         return 1

@@ -7,17 +7,16 @@ from tallymill.analytics.sketches import crawl_sketches, distinct_estimates
 from tallymill.filesystem import Location
 from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sinks.quarantine import write_checked
-from tallymill.sources.lines import read_numbered_lines
+from tallymill.sources.lines import read_lines, read_numbered_lines
 from tallymill.sources.tables import VIDEO_LINES
-from tallymill.sources.videos import check_video_lines, video_records, with_counts, with_typed_fields
+from tallymill.sources.videos import RECENCY, check_video_lines, video_records, with_counts, with_typed_fields
 
 TYPED_VIDEOS = (
     "line_id bigint, crawl_date date, video_id string, uploader string, age double, category string, "
     "length double, views double, rating double, extra array<string>, n_fields int"
 )
 CURRENT_VIDEOS = Layout(
-    "video_id string, uploader string, category string, views bigint, "
-    "first_crawl date, last_crawl date, last_line_id bigint",
+    "video_id string, uploader string, category string, views bigint, first_crawl date, last_crawl date",
     keys=("video_id",),
 )
 CRAWL_SKETCHES = Layout(
@@ -39,7 +38,7 @@ def merge_crawls(spark: SparkSession, source: str, target: str, crawls_per_commi
     has since grown is merged again. Merging is idempotent and its order does not matter, which
     makes a stop between an upsert and its markers harmless.
     """
-    lines = _read_crawls(spark, source)
+    lines = _require_dates(read_numbered_lines(spark, source, VIDEO_LINES))
     table = CURRENT_VIDEOS.at(spark, target)
     markers = Location(spark, f"{target}/_merged")
     merged = set(markers.names())
@@ -53,7 +52,7 @@ def merge_crawls(spark: SparkSession, source: str, target: str, crawls_per_commi
         for marker in chosen:
             markers.touch(marker)
     table.create_if_missing()
-    return table.read().drop("last_line_id")
+    return table.read()
 
 
 def sketch_crawls(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -62,27 +61,26 @@ def sketch_crawls(spark: SparkSession, source: str, target: str) -> DataFrame:
     A new crawl can be added on its own; earlier ones need not be read again.
     """
     table = CRAWL_SKETCHES.at(spark, target)
-    table.upsert(crawl_sketches(video_records(_read_crawls(spark, source))))
+    table.upsert(crawl_sketches(video_records(_require_dates(read_lines(spark, source, VIDEO_LINES)))))
     return distinct_estimates(table.read())
 
 
-def _read_crawls(spark: SparkSession, source: str) -> DataFrame:
-    undated = F.raise_error("a crawl file needs its date, as yyyy-MM-dd, in its path")
-    lines = read_numbered_lines(spark, source, VIDEO_LINES)
-    return lines.withColumn("crawl_date", F.coalesce("crawl_date", undated)) if "file_name" in lines.columns else lines
+def _require_dates(lines: DataFrame) -> DataFrame:
+    """Fail on a text file without a date in its path. The lines of a table always have one."""
+    if "file_name" not in lines.columns:
+        return lines
+    complaint = F.concat(F.lit("a crawl file needs its date, as yyyy-MM-dd, in its path: "), "file_name")
+    return lines.withColumn("crawl_date", F.coalesce("crawl_date", F.raise_error(complaint)))
 
 
 def _upsert_videos(table: KeyedTable, records: DataFrame) -> None:
-    state = ["last_crawl", "last_line_id", "uploader", "category", "views"]
-    seen = (
-        with_counts(records, "views")
-        .withColumnsRenamed({"crawl_date": "last_crawl", "line_id": "last_line_id"})
-        .groupBy("video_id")
-        .agg(F.min("last_crawl").alias("first_crawl"), F.max(F.struct(*state)).alias("latest"))
-    )
-    merged = {
-        "first_crawl": F.least("first_crawl", "stored.first_crawl"),
-        "latest": F.greatest("latest", F.struct(*[f"stored.{name}" for name in state])),
-    }
+    latest = F.max_by(F.struct("crawl_date", "uploader", "category", "views"), F.struct(*RECENCY))
+    by_video = with_counts(records, "views").groupBy("video_id")
+    seen = by_video.agg(F.min("crawl_date").alias("first"), latest.alias("new"))
+    stored = F.expr("struct(stored.last_crawl AS crawl_date, stored.uploader, stored.category, stored.views)")
+    state = F.when(F.expr("stored.last_crawl > new.crawl_date"), stored).otherwise(F.col("new"))
     with table.matched(seen) as videos:
-        table.upsert(videos.withColumns(merged).select("video_id", "first_crawl", "latest.*"))
+        merged = videos.withColumn("state", state).selectExpr(
+            "video_id", "state.*", "least(first, stored.first_crawl) AS first_crawl", "state.crawl_date AS last_crawl"
+        )
+        table.upsert(merged)

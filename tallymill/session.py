@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column costs milliseconds each, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat more stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -80,7 +80,8 @@ class KeyedTable:
         live = self._folder.live()
         if _is_retry(live, label):
             return self._rows_of(live[-1])
-        return self._rows_of(self._folder.add(rows.to(self._schema).write.parquet, since=0, label=label))
+        full_copy = rows.selectExpr(*self.columns).to(self._schema)
+        return self._rows_of(self._folder.add(full_copy.write.parquet, since=0, label=label))
 
     def upsert(self, rows: DataFrame, label: str = "", delete_where: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored.
@@ -95,7 +96,7 @@ class KeyedTable:
             return self.replace(self._present(marked), label)
         if len(live) >= MOST_LIVE_VERSIONS:
             self._compact(live)
-        changes = marked.withColumn("_version", F.lit(live[-1].number)).to(self._change_schema)
+        changes = marked.selectExpr(*self.columns, f"{live[-1].number} AS _version", "_deleted").to(self._change_schema)
         return self._rows_of(self._folder.add(changes.write.parquet, since=None, label=label))
 
     def _compact(self, live: list[Version]) -> None:

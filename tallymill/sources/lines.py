@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.running import with_running_totals
 from tallymill.scratch import materialize
 
-_LAST_DATE_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_LAST_DATE = r"\d{4}-\d\d-\d\d(?!.*\d{4}-\d\d-\d\d)"
 
 
 def is_line_table(path: str) -> bool:
@@ -15,31 +15,29 @@ def is_line_table(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
-    """Read a text file, folder or glob as ``file_name`` and ``value``, or a ``*.parquet`` line table."""
+    """Read a ``*.parquet`` line table, or a text file, folder or glob.
+
+    Text gives ``file_name``, ``value`` and as ``crawl_date`` the last yyyy-MM-dd in the file's path, if any.
+    """
     if is_line_table(path):
         return spark.read.schema(table_schema).parquet(path)
-    return _read_text(spark, path).select("file_name", "value")
+    return _read_text(spark, path).drop("split_start")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
     """Like ``read_lines``, for jobs in which a later line replaces an earlier one.
 
-    Text lines get a ``line_id``, counted from 1 through the files in name order, and as
-    ``crawl_date`` the last yyyy-MM-dd in their file's path, if any. Only per-split counts are
-    sorted. The lines are copied once, because a second scan might be split differently.
+    Text lines get a ``line_id``, counted from 1 through the files in name order. Only the sizes of
+    the splits are sorted. The lines are copied once, because a second scan might be split differently.
     """
     if is_line_table(path):
         return read_lines(spark, path, table_schema)
     split = ["file_name", "split_start"]
     lines = materialize(_read_text(spark, path).withColumn("serial", F.monotonically_increasing_id()))
     splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-    placed = with_running_totals(splits, split, {"lines": F.col("size")}).select(
-        *split,
-        (F.col("lines_so_far") - F.col("last_serial")).alias("shift"),
-        F.regexp_extract("file_name", _LAST_DATE_IN_PATH, 1).try_cast("date").alias("crawl_date"),
-    )
-    line_id = (F.col("serial") + F.col("shift")).alias("line_id")
-    return lines.join(materialize(placed), split).select(line_id, "file_name", "crawl_date", "value")
+    placed = with_running_totals(splits, split, {"lines": F.col("size")})
+    shifts = materialize(placed.selectExpr(*split, "lines_so_far - last_serial AS shift"))
+    return lines.join(shifts, split).selectExpr("serial + shift AS line_id", "file_name", "crawl_date", "value")
 
 
 def line_origin(lines: DataFrame) -> Column:
@@ -48,5 +46,9 @@ def line_origin(lines: DataFrame) -> Column:
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.text(path, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value")
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.regexp_substr("_metadata.file_path", F.lit(_LAST_DATE)).try_cast("date").alias("crawl_date"),
+        "value",
+    )

@@ -42,13 +42,13 @@ def stream_messages(spark: SparkSession, source: str, max_files: int | None = No
     return stream_table(spark, source, MESSAGES, max_files)
 
 
-def kafka_options(source: str) -> dict[str, str]:
-    """The reader options that a ``kafka://`` address stands for."""
+def kafka_options(source: str, topic_option: str = "subscribe") -> dict[str, str]:
+    """The options that a ``kafka://`` address stands for. Writers call the topic's option ``topic``."""
     address = urlsplit(source)
     topic = address.path.strip("/")
     if not address.netloc or not topic:
         raise ValueError(f"expected kafka://host:port/topic, got {source!r}")
-    return {"kafka.bootstrap.servers": address.netloc, "subscribe": topic, **dict(parse_qsl(address.query))}
+    return {"kafka.bootstrap.servers": address.netloc, topic_option: topic, **dict(parse_qsl(address.query))}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallymill.operators.combine import thin_out_copies
 from tallymill.operators.reuse import cached
 from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sources.messages import pairs_of, with_status, words_of
-from tallymill.sources.streams import stream_messages
+from tallymill.sources.streams import kafka_options, stream_messages
 from tallymill.sources.tables import MESSAGES
 from tallymill.streaming.runner import CATCH_UP, Pace, appending, each_update, keep_current, run
 
@@ -41,6 +41,12 @@ def capture_messages(
     return spark.read.schema(MESSAGES).parquet(target)
 
 
+def send_messages(spark: SparkSession, source: str, topic: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
+    """Send generated or captured messages, without keys, to the topic at a kafka://host:port/topic address."""
+    writer = stream_messages(spark, source, pace.max_files).select("value").writeStream.format("kafka")
+    run(spark, pace, writer.options(checkpointLocation=checkpoint, **kafka_options(topic, "topic")))
+
+
 def count_message_words(
     spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> DataFrame:

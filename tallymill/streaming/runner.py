@@ -4,16 +4,19 @@ A *delivery* is one of Spark's micro-batches. The word *batch* is kept for the t
 of arrival time that some results are defined on, and that do not depend on how input is delivered.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.functions.clock import BATCH_SECONDS
 from tallymill.session import default_settings, pinned_partitions
 from tallymill.sinks.keyed import KeyedTable
 
+log = logging.getLogger(__name__)
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
     # State grows with the keys, so it is kept off the heap and checkpointed as changes.
@@ -78,6 +81,7 @@ def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
+            _warn_of_dropped_rows(query)
 
 
 def keep_current(spark: SparkSession, table: KeyedTable, pace: Pace, *writers: DataStreamWriter) -> DataFrame:
@@ -85,3 +89,9 @@ def keep_current(spark: SparkSession, table: KeyedTable, pace: Pace, *writers: D
     run(spark, pace, *writers)
     table.create_if_missing()
     return table.read()
+
+
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("stream %s left out rows that came too far out of order; its result is incomplete", query.id)

@@ -11,8 +11,13 @@ from tests.building import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tiny tables leave most of Spark's default memory pages empty, and clearing them takes the time.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.buffer.pageSize": "1m", "spark.ui.showConsoleProgress": "false"}
+    # With tiny tables, the time goes into clearing large memory pages and optimising code that runs once.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    settings = {
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("tallymill tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
