@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import parse_integer
-
 # Words end at a space, tab, line feed, carriage return or form feed, and at no other white space.
 WORD = r"[^ \t\n\r\f]+"
+# A non-empty key, a comma and an integer, after which further pieces may follow.
+PAIR = r"\A[^,]++,([+-]?[0-9]++)(?:,|\z)"
 
 
 def text_words(text: Column) -> Column:
@@ -26,4 +26,4 @@ def pair_key(word: Column) -> Column:
 
 def pair_number(word: Column) -> Column:
     """The 17 of ``a,17`` or ``a,17,anything``; null if the key is empty or the number is no integer."""
-    return F.when(~word.startswith(","), parse_integer(F.split_part(word, F.lit(","), F.lit(2))))
+    return F.nullif(F.regexp_extract(word, PAIR, 1), F.lit("")).try_cast("bigint")

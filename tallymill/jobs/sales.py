@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics.sales import totals_by_date
+from tallymill.jobs.together import run_together
 from tallymill.operators.cells import CELL_KEY, apply_puts, to_cells, with_puts
 from tallymill.operators.rejects import accepted, tally
 from tallymill.scratch import materialize
@@ -27,9 +28,9 @@ def sum_sales(spark: SparkSession, source: str, target: str, rejects: str) -> Da
     """Sum current sales per date and upsert the sums as ``cf:sum`` cells. The target's other cells stay."""
     checked = check_sales_rows(spark.read.schema(CELLS).parquet(source))
     tallied = tally(checked, ["sale_date"], [F.sum("amount").alias("total")])
-    write_rejects(tallied, rejects)
+    cells = to_cells(accepted(tallied), "sale_date", FAMILY, {"sum": F.col("total")})
     table = SUM_CELLS.at(spark, target)
-    table.upsert(to_cells(accepted(tallied), "sale_date", FAMILY, {"sum": F.col("total")}))
+    run_together(spark, lambda: table.upsert(cells), lambda: write_rejects(tallied, rejects))
     return table.read()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics.users import BOARD_SIZE, board_moves, user_changes
 from tallymill.functions.numbers import parse_integer
+from tallymill.jobs.together import run_together
 from tallymill.operators.cells import CELL_KEY, to_cells
 from tallymill.operators.ranking import top_distinct_scores
 from tallymill.operators.rejects import accepted, tally
@@ -42,13 +43,12 @@ def top_ten_users(spark: SparkSession, dump: str, target: str, rejects: str) ->
     """
     checked = check_user_lines(read_lines(spark, dump, USER_LINES))
     tallied = tally(checked, ["reputation"], [F.max("user_id").alias("user_id")])
-    write_rejects(tallied, rejects)
-
     winners = top_distinct_scores(accepted(tallied), BOARD_SIZE, "reputation", "user_id")
     cells = to_cells(winners, "reputation", FAMILY, {"id": F.col("user_id"), "rep": F.col("reputation")})
     table = USER_CELLS.at(spark, target)
-    written = table.upsert(cells)
-    ranks = written.selectExpr(*CELL_KEY, "dense_rank() OVER (PARTITION BY family ORDER BY row_key DESC) AS rank")
+    run_together(spark, lambda: table.upsert(cells), lambda: write_rejects(tallied, rejects))
+
+    ranks = to_cells(winners, "reputation", FAMILY, {"id": F.col("rank"), "rep": F.col("rank")}).toDF(*CELL_KEY, "rank")
     return table.read().join(F.broadcast(ranks), list(CELL_KEY), "left")
 
 

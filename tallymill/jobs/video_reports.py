@@ -5,12 +5,13 @@ Under ``output``, each report has a folder of its name with sorted ``label<TAB>v
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics.videos import LEADERS, REPORTS
+from tallymill.jobs.together import run_together
 from tallymill.operators.ranking import top_n_by_metric, with_top_rank
 from tallymill.operators.rejects import accepted, tally
 from tallymill.sinks.quarantine import write_rejects
@@ -84,12 +85,14 @@ def _write_reports(
     labelled = records.unpivot(others, dimensions, "dimension", "label")
     tallied = tally(labelled, ["dimension", "label"], [*aggregates.values(), *further_aggregates])
     by_dimension = {d: tallied.where(F.col("dimension") == d).withColumnRenamed("label", d) for d in dimensions}
-
-    write_rejects(by_dimension[dimensions[0]], f"{output}/rejected")
     figures = {name: accepted(by_dimension[report.label]) for name, report in reports.items()}
+
+    writes = [partial(write_rejects, by_dimension[dimensions[0]], f"{output}/rejected")]
     for name, report in reports.items():
-        write_key_values(figures[name].dropna(subset=report.metric), report.label, report.metric, f"{output}/{name}")
+        known = figures[name].dropna(subset=report.metric)
+        writes.append(partial(write_key_values, known, report.label, report.metric, f"{output}/{name}"))
         if name == CHARTED_REPORT:
-            top = top_n_by_metric(figures[name], LEADERS, report.label, report.metric)
-            publish(spark, f"{output}/chart", chart_data(top, report.label, report.metric).write.json)
+            chart = chart_data(known, LEADERS, report.label, report.metric)
+            writes.append(partial(publish, spark, f"{output}/chart", chart.write.json))
+    run_together(spark, *writes)
     return figures

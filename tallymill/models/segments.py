@@ -18,12 +18,13 @@ def uploader_segments(videos: DataFrame, segments: int = 5, seed: int = 0) -> Da
         with_counts(videos, "length", "views")
         .dropna(subset=["length", "views"])
         .groupBy("uploader")
-        .agg(F.count("*").alias("videos"), F.avg("length").alias("avg_length"), F.avg("views").alias("avg_views"))
-        .withColumn("point", F.expr("array(log1p(videos), log1p(avg_length), log1p(avg_views))")),
-        differ=F.min("point") != F.max("point"),
+        .agg(F.count("*").alias("videos"), F.avg("length").alias("avg_length"), F.avg("views").alias("avg_views")),
+        size=F.count("*"),
     )
-    if not uploaders.measured["differ"]:
-        return uploaders.rows.withColumn("segment", F.lit(0)).drop("point")
-    points = uploaders.rows.withColumn("point", array_to_vector(F.col("point")))
-    means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01)
-    return means.fit(points).transform(points).drop("point")
+    if not uploaders.measured["size"]:
+        return uploaders.rows.withColumn("segment", F.lit(0))
+    point = array_to_vector(F.expr("array(log1p(videos), log1p(avg_length), log1p(avg_views))"))
+    points = uploaders.rows.withColumn("features", point)
+    # The block solver fails if there are fewer distinct points than segments.
+    means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    return means.fit(points).transform(points).drop("features")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import top_n_per_group
 
-# After this many steps any 64-bit value weighs under 1e-115, and so does all that came before it.
-# Twice as many doublings of such a value still fit a double.
-MEMORY = 448
+# Halved this often, any 64-bit value is below the smallest double, so it no longer exists in the average.
+HORIZON = 64 + 1075
+# Spark cuts groups down before a shuffle only for limits up to this setting, which is 1,000 by default.
+HORIZON_SETTINGS = {"spark.sql.optimizer.windowGroupLimitThreshold": HORIZON}
+# A 64-bit value can be doubled twice this often and still fit a double.
+_HALF_LAP = 448
 
 
 def halve(average: Column, value: Column) -> Column:
@@ -22,30 +25,31 @@ def with_halving_average(rows: DataFrame, keys: Sequence[str], order: str, value
 
     Scaled by 2 to the power of the step, the recurrence is a running sum. Powers of two scale
     doubles exactly, so a window gives what a loop would, without an array or Python. To keep the
-    scale finite, two staggered sums start afresh every ``2 * MEMORY`` steps, and each row takes the
-    one that has run for longer.
+    scale finite, two staggered sums start afresh every 896 steps, and each row takes the one that
+    has run for longer. What came before its start weighs less than 1e-134.
 
     One task sorts each key's rows, so pass a series with one row per time slot, not raw events.
     """
-    step = F.col("_step")
+    step, lap_length = F.col("_step"), 2 * _HALF_LAP
 
     def restarting_average(stagger: int) -> Column:
-        lap, place = F.floor((step + stagger) / (2 * MEMORY)), (step + stagger) % (2 * MEMORY)
+        lap, place = F.floor((step + stagger) / lap_length), (step + stagger) % lap_length
         starts = ((step == 0) | (place == 0)).cast("int")
         so_far = Window.partitionBy(*keys, lap).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(F.col(value) * F.pow(2.0, place + starts)).over(so_far) / F.pow(2.0, place + 1)
 
     numbered = rows.withColumn("_step", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
-    average = F.when(step % (2 * MEMORY) >= MEMORY, restarting_average(0)).otherwise(restarting_average(MEMORY))
+    average = F.when(step % lap_length >= _HALF_LAP, restarting_average(0)).otherwise(restarting_average(_HALF_LAP))
     return numbered.withColumn(name, average).drop("_step")
 
 
 def deciding_values(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Per key, the array ``values`` of all that can still affect its final average, oldest first.
 
-    These are the last ``MEMORY`` values. Each partition picks its own before the shuffle, which
-    makes this safe on raw events with a hot key.
+    These are the last ``HORIZON`` values; the weight of an earlier one is exactly 0 as a double.
+    Under ``HORIZON_SETTINGS`` each partition picks its own before the shuffle, which makes this
+    safe on raw events with a hot key.
     """
-    recent = top_n_per_group(rows, MEMORY, [key], [F.desc(column) for column in order])
+    recent = top_n_per_group(rows, HORIZON, [key], [F.desc(column) for column in order])
     oldest_first = F.sort_array(F.collect_list(F.struct("rank", value)), asc=False)
     return recent.groupBy(key).agg(oldest_first[value].alias("values"))

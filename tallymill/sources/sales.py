@@ -19,7 +19,9 @@ def sale_date() -> Column:
 
 def store() -> Column:
     """The second part of the row key; empty if there is none."""
-    return F.split_part("row_key", F.lit(KEY_SEPARATOR), F.lit(2))
+    # split_part would compile a regular expression for every row.
+    first_two = F.substring_index(F.concat("row_key", F.lit(KEY_SEPARATOR)), KEY_SEPARATOR, 2)
+    return F.substring_index(first_two, KEY_SEPARATOR, -1)
 
 
 def sale_versions(cells: DataFrame) -> DataFrame:

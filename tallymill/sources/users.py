@@ -23,10 +23,11 @@ def row_attributes(lines: DataFrame) -> DataFrame:
     """
     rows = with_computed(lines.where(is_row(F.col("value"))), "texts", F.reverse(attribute_texts(F.col("value"))))
     named = with_computed(rows, "names", F.transform("texts", lambda text: F.substring_index(text, "=", 1)))
+    between_quotes = F.substring_index(F.substring_index(F.expr("texts[place]"), '"', 2), '"', -1)
     return (
         named.select("line_id", "texts", "names", F.posexplode("names").alias("place", "attr_name"))
         .where("array_position(names, attr_name) = place + 1")
-        .selectExpr("line_id", "attr_name", """split_part(texts[place], '"', 2) AS attr_value""")
+        .select("line_id", "attr_name", between_quotes.alias("attr_value"))
     )
 
 

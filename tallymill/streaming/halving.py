@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics.messages import batch_counts
-from tallymill.operators.halving import deciding_values, halve
+from tallymill.operators.halving import HORIZON_SETTINGS, deciding_values, halve
 from tallymill.operators.reuse import cached, with_computed
+from tallymill.session import default_settings
 from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sources.messages import pairs_of
 from tallymill.sources.streams import stream_messages
@@ -140,7 +141,8 @@ def average_pair_numbers(
                 changed = state.upsert(keys.withColumns(advanced), label)
         table.upsert(changed, label)
 
-    return _consume(spark, source, table, checkpoint, pace, deliver)
+    with default_settings(spark, HORIZON_SETTINGS):
+        return _consume(spark, source, table, checkpoint, pace, deliver)
 
 
 def _consume(

@@ -137,7 +137,8 @@ def estimate_distinct_words(
         .agg(F.count("*").alias("words"), distinct_sketch("word").alias("sketch"))
         .select(F.col("window.start").alias("minute_start"), "words", "sketch")
     )
-    return keep_current(spark, table, pace, each_update(minutes, checkpoint, lambda changed: _store_minutes(table, changed))).drop("sketch", "sketch_so_far")
+    writer = each_update(minutes, checkpoint, lambda changed: _store_minutes(table, changed))
+    return keep_current(spark, table, pace, writer).drop("sketch", "sketch_so_far")
 
 
 def _in_arrival_order(messages: DataFrame) -> DataFrame:

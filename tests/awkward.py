@@ -44,7 +44,9 @@ _VIDEOS = [
     video("unknown", "fay", views="?", category="Unseen"),
 ]
 
-_ENTITIES = "&amp;lt; &#38;amp; &#x1F33F; &#000065; &#X41; &#0; &#xD800; &#1114112; &#99999999999; &nbsp; & &; &#xFEFF;&lt"
+_ENTITIES = (
+    "&amp;lt; &#38;amp; &#x1F33F; &#000065; &#X41; &#0; &#xD800; &#1114112; &#99999999999; &nbsp; & &; &#xFEFF;&lt"
+)
 _USERS = [
     '<?xml version="1.0" encoding="utf-8"?>',
     "<users>",
@@ -130,7 +132,7 @@ def _messages() -> list[tuple]:
         message(230, 62, "a,4"),
         message(231, 124, "a,4"),
     ]
-    steady = [message(n, 130 + 2 * n, " ".join([f"s,{n % 2}"] + ["s,7"] * draw.choice([1, 1, 2, 9])), 2) for n in range(1000)]
+    steady = [message(n, 130 + 2 * n, f"s,{n % 2}" + " s,7" * draw.choice([1, 1, 2, 9]), shard=2) for n in range(1000)]
     return odd + steady
 
 

@@ -56,7 +56,8 @@ def test_word_counts_replace_earlier_output(spark, tmp_path, output):
 
 
 def test_all_video_reports_with_chart_and_rejects(spark, crawl, output):
-    video_reports.video_reports(spark, crawl, output, ["category_uploads", "uploader_uploads", "avg_views", "view_rate"])
+    names = ["category_uploads", "uploader_uploads", "avg_views", "view_rate"]
+    video_reports.video_reports(spark, crawl, output, names)
     assert _written(spark, f"{output}/category_uploads") == ["Arcade\t1", "Cartoons & Cinema\t1", "Songs\t3"]
     assert _written(spark, f"{output}/uploader_uploads") == ['"cy"\t1', "ann\t3", "bob\t1"]
     assert _written(spark, f"{output}/avg_views") == ["Arcade\t50.0", "Cartoons & Cinema\t1.2E7", "Songs\t1500.0"]
@@ -73,7 +74,9 @@ def test_bad_report_names_are_refused_before_any_output(spark, crawl, output, na
     assert not Path(output).exists()
 
 
-@pytest.mark.parametrize(("load", "table"), [(video_tables.load_videos, "video_lines"), (users.load_users, "user_lines")])
+@pytest.mark.parametrize(
+    ("load", "table"), [(video_tables.load_videos, "video_lines"), (users.load_users, "user_lines")]
+)
 def test_a_load_stores_every_line_as_accepted_or_rejected(spark, awkward_dir, output, load, table):
     accepted = {row.line_id for row in load(spark, table_path(awkward_dir, table), output).select("line_id").collect()}
     set_aside = _stored(spark, output).where("outcome = 'rejected' AND reason IS NOT NULL").select("item", "content")
@@ -149,9 +152,9 @@ def test_summing_sales_twice_gives_the_same_cells(spark, tmp_path, output):
     assert_rows(rejects, [("d1#b", "bad_sales", "1.5"), ("d2#a", "no_sales", None), ("#a", "empty_date", "5")])
 
 
-@pytest.mark.parametrize("most_prefix_filters", [1, 64])
-def test_a_log_of_writes_changes_only_its_dates_and_only_once(spark, awkward_dir, output, monkeypatch, most_prefix_filters):
-    monkeypatch.setattr(sales, "MOST_PREFIX_FILTERS", most_prefix_filters)
+@pytest.mark.parametrize("filters", [1, 64])
+def test_a_log_of_writes_changes_only_its_dates_and_only_once(spark, awkward_dir, output, monkeypatch, filters):
+    monkeypatch.setattr(sales, "MOST_PREFIX_FILTERS", filters)
     inputs = table_path(awkward_dir, "sales_cells"), table_path(awkward_dir, "sales_puts")
     assert_matches_sql(sales.update_sales_totals(spark, *inputs, output), awkward_dir, sales_sql.UPDATED_TOTALS)
     touched = ["20250101", "20250102", "20250103", "20990101", "20990102", "202501"]

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tallymill.graph.pagerank import pagerank
+from tallymill.operators import skew
 from tallymill.plans import links
 from tests.building import numbered, video, write_tables
 from tests.comparing import assert_rows
@@ -39,6 +40,12 @@ def _distances(edges: dict[str, set[str]], sources: list[str]) -> dict[str, int]
     return found
 
 
+@pytest.fixture
+def salted(monkeypatch):
+    """Make the hubs of these small graphs count as hot keys."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 30)
+
+
 @pytest.fixture(scope="module")
 def graph_dir(tmp_path_factory) -> str:
     lines = [video(name, views=900 if name in SOURCES else 5, links=targets) for name, targets in GRAPH.items()]
@@ -46,11 +53,13 @@ def graph_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("graph"), video_lines=numbered([*lines, outdated]))
 
 
+@pytest.mark.usefixtures("salted")
 def test_hops_equal_a_breadth_first_search(spark, graph_dir):
     found = _distances(EDGES, SOURCES)
     assert_rows(links.hops(spark, graph_dir), [(name, found.get(name)) for name in GRAPH])
 
 
+@pytest.mark.usefixtures("salted")
 def test_components_equal_a_flood_fill(spark, graph_dir):
     both_ways = {name: EDGES[name] | {other for other in EDGES if name in EDGES[other]} for name in EDGES}
     islands = {name: _distances(both_ways, [name]) for name in GRAPH}
@@ -59,14 +68,16 @@ def test_components_equal_a_flood_fill(spark, graph_dir):
 
 def test_pagerank_equals_power_iteration_for_other_settings(spark):
     targets = {0: [1, 2], 1: [2], 2: [0, 3], 3: [], 4: []}
+    spread = {node: out or list(targets) for node, out in targets.items()}
     scores = dict.fromkeys(targets, 1 / 5)
     for _ in range(7):
-        spread = {node: out or list(targets) for node, out in targets.items()}
-        scores = {n: 0.4 / 5 + 0.6 * sum(scores[m] / len(out) for m, out in spread.items() if n in out) for n in targets}
-    edges = spark.createDataFrame([(node, other) for node, out in targets.items() for other in out], "src long, dst long")
+        incoming = {dst: sum(scores[src] / len(out) for src, out in spread.items() if dst in out) for dst in targets}
+        scores = {node: 0.4 / 5 + 0.6 * mass for node, mass in incoming.items()}
+    edges = spark.createDataFrame([(src, dst) for src, out in targets.items() for dst in out], "src long, dst long")
     assert_rows(pagerank(spark.range(5).toDF("node"), edges, iterations=7, damping=0.6), scores.items())
 
 
+@pytest.mark.usefixtures("salted")
 def test_planted_communities_are_found_despite_a_hub_and_stray_links(spark, tmp_path):
     draw = random.Random(0)
     groups = {topic: [f"{topic}{n:02d}" for n in range(20)] for topic in ("art", "cars", "dogs", "food")}

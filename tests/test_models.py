@@ -77,12 +77,20 @@ def test_segments_are_compact_and_uploaders_lie_nearest_to_their_own(spark, samp
     assert ((points - means[segments]) ** 2).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("views", [[], [5, 5], [5, 5000]])
+def test_segments_work_with_fewer_distinct_uploaders_than_segments(spark, tmp_path, views):
+    lines = [video(f"v{n}", f"uploader{n}", views=count) for n, count in enumerate(views)]
+    rows = videos.uploader_segments(spark, write_tables(tmp_path, video_lines=numbered(lines))).collect()
+    assert len(rows) == len(views) and len({row.segment for row in rows}) == len(set(views))
+
+
 def test_the_forecast_learns_weekdays_and_never_sees_the_held_out_days(spark, tmp_path):
     def forecast(name: str, held_out_factor: int):
         draw, cells = random.Random(0), [("20250102#s0#typo", "cf", "sales", 1, "3000000000")]
         for day in range(84):
             for store in range(12):
-                amount = round(1000 * (1 + day % 7 / 3) * draw.uniform(0.9, 1.1)) * (held_out_factor if day >= 70 else 1)
+                amount = round(1000 * (1 + day % 7 / 3) * draw.uniform(0.9, 1.1))
+                amount *= held_out_factor if day >= 70 else 1
                 cells.append((f"{date(2025, 1, 1) + timedelta(day):%Y%m%d}#s{store}#1", "cf", "sales", 1, str(amount)))
         cells.append(("20250325#new#1", "cf", "sales", 1, "5"))
         source = add_file(tmp_path / name, "sales_cells", cells)

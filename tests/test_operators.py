@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -6,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.cells import apply_puts, family_rows, to_cells
 from tallymill.operators.combine import thin_out_copies
-from tallymill.operators.halving import MEMORY, deciding_values, halve, with_halving_average
+from tallymill.operators.halving import HORIZON, HORIZON_SETTINGS, deciding_values, halve, with_halving_average
 from tallymill.operators.ranking import top_distinct_scores, top_n_by_metric, with_top_rank
 from tallymill.operators.running import with_running_totals
 from tallymill.operators.skew import Salting, salted_join
+from tallymill.session import default_settings
 from tallymill.sources.tables import read_table
 from tests.comparing import assert_rows
 
@@ -19,7 +21,8 @@ def _halved(values):
 
 
 def test_rankings_break_ties_and_skip_null_metrics(spark):
-    rows = spark.createDataFrame([("b", 5), ("a", 5), ("c", None), ("d", 12_000_000), ("e", -1)], "label string, n long")
+    metrics = {"b": 5, "a": 5, "c": None, "d": 12_000_000, "e": -1}
+    rows = spark.createDataFrame(metrics.items(), "label string, n long")
     assert_rows(top_n_by_metric(rows, 2, "label", "n"), [(1, "d", 12_000_000), (2, "a", 5)])
     assert_rows(with_top_rank(rows, 5, "label", "n").drop("n"), [("d", 1), ("a", 2), ("b", 3), ("e", 4), ("c", None)])
     assert_rows(top_distinct_scores(rows, 3, "n", "label"), [(1, 12_000_000, "d"), (2, 5, "b"), (3, -1, "e")])
@@ -59,8 +62,8 @@ def test_halving_averages_equal_a_loop_to_the_last_bit(spark):
     draw = random.Random(0)
     series = {
         "single": [7],
-        "long": [draw.randrange(26) for _ in range(5 * MEMORY)],
-        "extreme": [draw.choice([2**63 - 1, -(2**63), 0, 3]) for _ in range(3 * MEMORY)],
+        "long": [draw.randrange(26) for _ in range(2 * HORIZON)],
+        "extreme": [draw.choice([2**63 - 1, -(2**63), 0, 3]) for _ in range(2 * HORIZON)],
     }
     rows = [(key, place * 3, value) for key, values in series.items() for place, value in enumerate(values)]
     table = spark.createDataFrame(draw.sample(rows, len(rows)), "key string, place int, value long")
@@ -74,6 +77,13 @@ def test_halving_averages_equal_a_loop_to_the_last_bit(spark):
     assert dict(final.collect()) == {key: _halved(values)[-1] for key, values in series.items()}
 
 
+def test_values_beyond_the_horizon_weigh_nothing_and_are_not_shuffled(spark, capsys):
+    assert _halved([-(2**63)] + [0] * HORIZON)[-1] == 0
+    with default_settings(spark, HORIZON_SETTINGS):
+        deciding_values(spark.range(9).selectExpr("id % 2 AS key", "id"), "key", ["id"], "id").explain()
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+
+
 def test_reading_a_family_undoes_the_export_to_cells(spark):
     rows = [("k1", "1", "x"), ("k2", None, ""), ("", "3", None)]
     table = spark.createDataFrame(rows, "id string, a string, b string")

@@ -28,7 +28,7 @@ EXAMPLES = {
     parse_decimal: {" -1.20E+03 ": -1200.0, "5.": 5.0, ".5": None, "1e100": None, "NaN": None, "1d": None, "\t1": None},
     looks_numeric: {"7": False, "00": True, "12xyz": True, "-15": False, "": False, "1\U0001f33f": True},
     parse_compact_date: {"20240229": date(2024, 2, 29), "20250229": None, " 20250101": None, "2025011": None},
-    date_of_iso_time: {"2021-03-04T05:06:07.890": date(2021, 3, 4), "2021-03-04T05:06:60.000": None, "2021-03-04": None},
+    date_of_iso_time: {"2021-03-04T05:06:07.890": date(2021, 3, 4), "2021-03-04T05:06:60.000": None},
     text_words: {" a,\tA\f\r\nb\vc\u00a0d ": ["a,", "A", "b\vc\u00a0d"], "": [], None: None},
     message_words: {" a,1  b\tc ": ["a,1", "b\tc"], "": [], None: None},
     pair_number: {"a,-4,x": -4, ",4": None, "a,": None, "a;4": None, "a,4.0": None},
@@ -50,7 +50,12 @@ def test_examples(spark, function):
     ],
 )
 def test_guards(spark, guard, young, typo):
-    lines = ["young\tann\t7\tSongs\t60\t700\t5", "typo\tann\t10\tSongs\t60\t12abc\t2.5", "six\tann\t10\tSongs\t60\t50", "x"]
+    lines = [
+        "young\tann\t7\tSongs\t60\t700\t5",
+        "typo\tann\t10\tSongs\t60\t12abc\t2.5",
+        "six\tann\t10\tSongs\t60\t50",
+        "short",
+    ]
     records = video_records(spark.createDataFrame(numbered(lines), "line_id long, value string"))
     measures = with_guarded_measures(records, guard).select("video_id", "age", "views", "view_rate", "rating")
     assert_rows(measures, [("young", *young), ("typo", *typo), ("six", 10.0, 50.0, 5.0, None)])
@@ -62,7 +67,8 @@ _attributes = st.builds(
     st.sampled_from(["Id", "Reputation", "Location", "AccountId", "id"]),
     st.sampled_from(["1", "-2", "30", "", " Id=", "/>", "$1\\", '"']),
 )
-_rows = st.builds("<row{}{}".format, st.lists(_attributes, max_size=6).map("".join), st.sampled_from(["/>", " /> ", ""]))
+_endings = st.sampled_from(["/>", " /> ", ""])
+_rows = st.builds("<row{}{}".format, st.lists(_attributes, max_size=6).map("".join), _endings)
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)

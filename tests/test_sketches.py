@@ -4,7 +4,13 @@ import math
 
 from pyspark.sql import functions as F
 
-from tallymill.analytics.sketches import category_overlap, crawl_sketches, distinct_estimates, frequent_words, view_quantiles
+from tallymill.analytics.sketches import (
+    category_overlap,
+    crawl_sketches,
+    distinct_estimates,
+    frequent_words,
+    view_quantiles,
+)
 from tallymill.analytics.words import word_counts
 from tallymill.jobs.video_tables import sketch_crawls
 from tests.building import add_file, numbered, video
@@ -21,7 +27,10 @@ def test_sketches_of_a_new_crawl_combine_with_stored_ones(spark, tmp_path):
 
 def test_distinct_estimates_are_within_three_percent(spark):
     records = spark.range(300_000).selectExpr(
-        "'c' AS category", "DATE'2025-03-03' + int(id / 150000) AS crawl_date", "id % 200000 AS video_id", "id % 9000 AS uploader"
+        "'c' AS category",
+        "DATE'2025-03-03' + int(id / 150000) AS crawl_date",
+        "id % 200000 AS video_id",
+        "id % 9000 AS uploader",
     )
     for row in distinct_estimates(crawl_sketches(records)).collect():
         assert math.isclose(row.videos, 200_000 if row.crawl == "all" else 150_000, rel_tol=0.03)
@@ -30,7 +39,8 @@ def test_distinct_estimates_are_within_three_percent(spark):
 
 def test_overlaps_are_within_two_hundredths(spark):
     members = {"": range(3), "a": range(200_000), "b": range(100_000, 250_000), "c": range(200_000), "d": range(-9, 0)}
-    spans = spark.createDataFrame([(name, ids[0], ids[-1]) for name, ids in members.items()], "category string, a int, b int")
+    bounds = [(name, ids[0], ids[-1]) for name, ids in members.items()]
+    spans = spark.createDataFrame(bounds, "category string, a int, b int")
     overlaps = category_overlap(spans.selectExpr("category", "explode(sequence(a, b)) AS uploader")).collect()
     assert sorted(row[:2] for row in overlaps) == [(a, b) for a in members for b in members if a < b]
     for a, b, overlap in overlaps:
@@ -57,3 +67,7 @@ def test_frequent_words_keep_their_error_bounds(spark):
     assert {word for word, count in exact.items() if count >= 800} <= {row.word for row in found}
     for word, occurrences, total_words in found:
         assert total_words == 800_000 and exact[word] >= 400 and abs(occurrences - exact[word]) <= 160
+
+
+def test_text_without_words_has_no_frequent_ones(spark):
+    assert_rows(frequent_words(spark.range(3).selectExpr("repeat(' ', int(id)) AS value")), [])
