@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs import models, quarantine, queries, sales, users, video_reports, video_tables, words
+from tallymill.jobs import models, quarantine, sales, users, video_reports, video_tables, words
+from tallymill.plans.catalog import run_query
 from tallymill.scratch import clear_scratch
 from tallymill.session import build_session
 from tallymill.streaming import halving, messages
@@ -61,7 +62,7 @@ JOBS: tuple[Job, ...] = (
     track_uploaders,
     track_top_reputations,
     track_daily_sales,
-    queries.run_query,
+    run_query,
 )
 
 

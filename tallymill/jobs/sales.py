@@ -13,7 +13,7 @@ from tallymill.operators.rejects import accepted, tally
 from tallymill.scratch import materialize
 from tallymill.sinks.keyed import Layout
 from tallymill.sinks.quarantine import write_rejects
-from tallymill.sources.sales import FAMILY, check_sales_rows, current_sales, sale_versions
+from tallymill.sources.sales import FAMILY, check_sales_rows, current_sales, sale_date, sale_versions
 from tallymill.sources.tables import CELLS, DAY_CELLS, PUTS
 
 SUM_CELLS = Layout(DAY_CELLS, keys=CELL_KEY)
@@ -64,8 +64,8 @@ def update_sales_totals(spark: SparkSession, source: str, puts: str, target: str
 
 
 def _narrowed_to(cells: DataFrame, dates: DataFrame) -> DataFrame:
-    """Cells that include all those of ``dates``: few others if the dates are few, else the whole table."""
+    """All cells of ``dates``, and at most those of a few dates that begin alike."""
     prefixes = [row.sale_date for row in dates.take(MOST_PREFIX_FILTERS + 1)]
     if len(prefixes) > MOST_PREFIX_FILTERS:
-        return cells
+        return cells.join(dates, sale_date() == F.col("sale_date"), "left_semi")
     return cells.where(reduce(operator.or_, map(F.col("row_key").startswith, prefixes), F.lit(False)))

@@ -8,43 +8,32 @@ from tallymill.models.evaluation import Evaluated
 from tallymill.scratch import ScratchTable, materialize
 
 RECENT_DAYS = 42
-# A factor learnt from this many totals is trusted halfway; with fewer it stays close to 1.
-_HALF_TRUST = 20
+# The corrections learnt one after another, each with the number of totals at which it is trusted halfway.
+# There are at most 127 tiers and 7 weekdays, so their factors can be broadcast.
+_POOLED_CORRECTIONS = {"tier": 0, "weekday": 20}
+_HALF_TRUST_IN_A_STORE = 50
 
 
 def forecast_store_sales(sales: DataFrame, horizon_days: int = 14) -> Evaluated:
     """A ``forecast`` of each store's totals on the last ``horizon_days``, from earlier days only.
 
-    The ``baseline`` is the store's median total. The forecast scales it by a weekday factor and by
-    recent growth. Both are learnt across stores of similar size, since a small store has too few
-    sales to show a pattern and swings less than a large one. Everything is a median, so mistyped
-    amounts and one-off days do not matter. The scores are mean absolute errors.
+    Receipts are steadier than amounts, so the forecast starts from the receipts to expect: the
+    store's share of what all stores have lately had on that weekday. Three factors turn them into
+    an amount, learnt for days that are about as busy, for the weekday and for the store. All are
+    medians, which mistyped amounts and one-off days do not move. The scores are the mean absolute
+    errors of the forecast and of the ``baseline``, the store's median total.
     """
     day = F.unix_date("sale_date")
-    daily = ScratchTable(on_real_dates(totals_by_store(sales)).drop("receipts"), last_day=F.max(day))
+    daily = ScratchTable(on_real_dates(totals_by_store(sales)), last_day=F.max(day))
     days_ahead = day - F.lit(daily.measured["last_day"]) + horizon_days
-    totals = daily.rows.withColumns({"days_ahead": days_ahead, "weekday": F.dayofweek("sale_date")})
+    totals = _with_expected_receipts(daily.rows.withColumns({"days_ahead": days_ahead, "weekday": F.pmod(day, 7)}))
 
-    # A store has one total per calendar day, so its exact median is cheap.
-    stores = totals.where("days_ahead <= 0").groupBy("store").agg(F.median("total").alias("baseline"))
-    sized = materialize(totals.join(stores, "store").withColumn("tier", F.expr("floor(2 * log2(1 + abs(baseline)))")))
-    training = sized.where("days_ahead <= 0")
-
-    weekdays = materialize(_factors(training, ["tier", "weekday"], "baseline", "by_weekday"))
-    recent = training.where(F.col("days_ahead") > -RECENT_DAYS).join(weekdays, ["tier", "weekday"])
-    growth = _factors(recent, ["tier"], "baseline * by_weekday", "growth")
+    for key, half_trust in _POOLED_CORRECTIONS.items():
+        totals = _corrected(totals, key, F.broadcast(materialize(_factors(totals, key, half_trust))))
+    totals = _corrected(totals, "store", _factors(totals, "store", _HALF_TRUST_IN_A_STORE))
 
     predictions = materialize(
-        sized.where("days_ahead > 0")
-        .join(weekdays, ["tier", "weekday"], "left")
-        .join(F.broadcast(growth), "tier", "left")
-        .selectExpr(
-            "store",
-            "sale_date",
-            "total AS actual",
-            "baseline",
-            "baseline * coalesce(by_weekday, 1) * coalesce(growth, 1) AS forecast",
-        )
+        totals.where("days_ahead > 0").selectExpr("store", "sale_date", "total AS actual", "baseline", "forecast")
     )
     scores = predictions.selectExpr(
         "count(*) AS held_out", "avg(abs(forecast - actual)) AS error", "avg(abs(baseline - actual)) AS baseline_error"
@@ -52,8 +41,36 @@ def forecast_store_sales(sales: DataFrame, horizon_days: int = 14) -> Evaluated:
     return Evaluated(predictions, scores)
 
 
-def _factors(totals: DataFrame, keys: list[str], expected: str, name: str) -> DataFrame:
-    """Per group, the median ratio of total to ``expected``. 64-bit totals fall into at most 127 tiers."""
-    ratios = totals.withColumn("ratio", F.try_divide("total", F.expr(expected))).where("ratio IS NOT NULL")
-    trust = F.count("*") / (F.count("*") + _HALF_TRUST)
-    return ratios.groupBy(*keys).agg((1 + trust * (F.percentile_approx("ratio", 0.5) - 1)).alias(name))
+def _with_expected_receipts(totals: DataFrame) -> DataFrame:
+    """The totals of stores that have a past, with ``baseline``, receipts as ``forecast``, and their ``tier``."""
+    past = totals.where("days_ahead <= 0")
+    # These medians are over one value per calendar day.
+    stores = past.groupBy("store").agg(F.median("total").alias("baseline"), F.sum("receipts").alias("in_store"))
+    stores = ScratchTable(stores, everywhere=F.sum("in_store"))
+    days = materialize(past.groupBy("days_ahead", "weekday").agg(F.sum("receipts").alias("on_day")))
+    lately = F.median(F.when(F.col("days_ahead") > -RECENT_DAYS, F.col("on_day")))
+    weekdays = days.groupBy("weekday").agg(F.coalesce(lately, F.median("on_day")).alias("on_weekday"))
+
+    # Past days use their real volume, so that the factors do not unlearn growth.
+    rate = F.col("in_store") / F.lit(stores.measured["everywhere"]) * F.coalesce("on_day", "on_weekday", F.lit(1))
+    # Only days with a sale have a total, so this is the mean of a Poisson count given that it is not 0.
+    expected = {"forecast": rate / -F.expm1(-rate), "tier": F.floor(2 * F.log2(1 + rate))}
+    return materialize(
+        totals.join(stores.rows, "store")
+        .join(days, ["days_ahead", "weekday"], "left")
+        .join(F.broadcast(weekdays), "weekday", "left")
+        .withColumns(expected)
+    )
+
+
+def _factors(totals: DataFrame, key: str, half_trust: int) -> DataFrame:
+    """Per ``key``, the median ratio of past totals to their forecast, drawn towards 1 where they are few."""
+    ratio = F.try_divide("total", "forecast")
+    trust = F.try_divide(F.count(ratio), F.count(ratio) + half_trust)
+    factor = 1 + trust * (F.percentile_approx(ratio, 0.5) - 1)
+    return totals.where("days_ahead <= 0").groupBy(key).agg(factor.alias("factor"))
+
+
+def _corrected(totals: DataFrame, key: str, factors: DataFrame) -> DataFrame:
+    scaled = F.expr("forecast * coalesce(factor, 1)")
+    return totals.join(factors, key, "left").withColumn("forecast", scaled).drop("factor")

@@ -1,4 +1,4 @@
-"""Storing the result of a ready-made query."""
+"""Finding a ready-made query by name, and storing its result."""
 
 import inspect
 from collections.abc import Callable

@@ -10,7 +10,8 @@ from tallymill.sources.tables import CELLS
 from tallymill.streaming.corrections import add_to_totals, record_latest
 from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, keep_current
 
-DAILY_SALES = Layout("sale_date string, total bigint, receipts bigint", keys=("sale_date",))
+# Totals are wider than amounts, so that an absurd amount cannot stop the stream before it is corrected.
+DAILY_SALES = Layout("sale_date string, total decimal(30, 0), receipts bigint", keys=("sale_date",))
 RECEIPTS = Layout("row_key string, version bigint, amount bigint, previous bigint", keys=("row_key",))
 
 
@@ -27,10 +28,11 @@ def track_daily_sales(
         changes = record_latest(receipts, versions, ["version"], "amount", label)
         differences = changes.where("amount IS DISTINCT FROM previous").select(
             sale_date().alias("sale_date"),
-            F.expr("coalesce(amount, 0) - coalesce(previous, 0)").alias("total"),
+            F.expr("CAST(coalesce(amount, 0) AS decimal(20, 0)) - coalesce(previous, 0)").alias("total"),
             F.expr("int(amount IS NOT NULL) - int(previous IS NOT NULL)").alias("receipts"),
         )
         add_to_totals(table, differences, "receipts", label)
 
     versions = sale_versions(stream_table(spark, source, CELLS, pace.max_files)).select("row_key", "version", "amount")
-    return keep_current(spark, table, pace, each_delivery(versions, checkpoint, deliver))
+    dates = keep_current(spark, table, pace, each_delivery(versions, checkpoint, deliver))
+    return dates.withColumn("total", F.col("total").try_cast("bigint"))

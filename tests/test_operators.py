@@ -79,8 +79,9 @@ def test_halving_averages_equal_a_loop_to_the_last_bit(spark):
 
 def test_values_beyond_the_horizon_weigh_nothing_and_are_not_shuffled(spark, capsys):
     assert _halved([-(2**63)] + [0] * HORIZON)[-1] == 0
+    events = spark.range(10 * HORIZON).selectExpr("id % 2 AS key", "id")
     with default_settings(spark, HORIZON_SETTINGS):
-        deciding_values(spark.range(9).selectExpr("id % 2 AS key", "id"), "key", ["id"], "id").explain()
+        deciding_values(events, "key", ["id"], "id").explain()
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
 
 

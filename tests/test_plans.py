@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from tallymill.jobs.queries import available_queries
+from tallymill.plans.catalog import available_queries
 from tests.comparing import assert_matches_sql
 
 

@@ -19,7 +19,7 @@ from tallymill.streaming.sales import track_daily_sales
 from tallymill.streaming.users import track_top_reputations
 from tallymill.streaming.videos import track_category_views, track_uploaders
 from tallymill.streaming.words import count_arriving_words
-from tests.awkward import AWKWARD_ROWS
+from tests.awkward import AWKWARD_ROWS, BIGGEST
 from tests.building import FIRST_BATCH, FIRST_CRAWL, add_file, message, numbered, user, video
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -146,6 +146,13 @@ def test_a_word_is_forgotten_after_a_minute_of_silence_and_no_sooner(spark, tmp_
     assert_rows(halving.record_word_runs(spark, source, *places), expected)
 
 
+def test_rows_far_behind_the_watermark_are_not_left_out_silently(spark, tmp_path, places, caplog):
+    for offset, second in enumerate([3600, 3602, 0]):
+        source = add_file(tmp_path, "topic_messages", [message(offset, second, "a")])
+    messages.count_batches(spark, source, *places, pace=ONE_FILE_AT_A_TIME)
+    assert "its result is incomplete" in caplog.text
+
+
 def test_untimely_messages_go_to_the_side_output(spark, awkward_dir, places):
     _window_means(spark, f"{awkward_dir}/topic_messages.parquet", *places)
     assert_rows(spark.read.parquet(f"{places[0]}-untimely").select("msg_offset"), [(-70,), (64,), (200,)])
@@ -198,6 +205,12 @@ def test_a_date_without_sales_is_removed_but_one_that_sums_to_zero_stays(spark,
     assert_rows(track_daily_sales(spark, source, *places, pace=ONE_FILE_AT_A_TIME), [("d2", 0, 1)])
 
 
+def test_a_total_recovers_from_amounts_that_overflowed_it(spark, tmp_path, places):
+    add_file(tmp_path, "sales_cells", [(key, "cf", "sales", 1, str(BIGGEST)) for key in ("d#a", "d#b")])
+    source = add_file(tmp_path, "sales_cells", [(key, "cf", "sales", 2, "-5") for key in ("d#a", "d#b")])
+    assert_rows(track_daily_sales(spark, source, *places, pace=ONE_FILE_AT_A_TIME), [("d", -10, 2)])
+
+
 def test_a_falling_leader_lets_an_unchanged_user_back_in(spark, tmp_path, places):
     add_file(tmp_path, "user_lines", numbered([user(n, n) for n in range(1, 12)]))
     source = add_file(tmp_path, "user_lines", [(20, user(11, 0))])
