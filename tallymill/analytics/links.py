@@ -17,6 +17,8 @@ from tallymill.sources.videos import related_ids, with_counts
 
 
 class LinkGraph(NamedTuple):
+    """Videos as numbered nodes, and the links among them as edges."""
+
     nodes: DataFrame
     edges: DataFrame
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs import models, quarantine, sales, users, video_reports, video_tables, words
+from tallymill.jobs import models, quarantine, replay, sales, users, video_reports, video_tables, words
 from tallymill.plans.catalog import run_query
 from tallymill.scratch import clear_scratch
 from tallymill.session import build_session
@@ -42,6 +42,7 @@ JOBS: tuple[Job, ...] = (
     sales.merge_puts,
     sales.update_sales_totals,
     quarantine.quarantine_rejects,
+    replay.sort_capture,
     models.fill_categories,
     models.spot_viral_videos,
     models.forecast_sales,
@@ -67,6 +68,7 @@ JOBS: tuple[Job, ...] = (
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command for each of the ``JOBS``."""
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
@@ -101,6 +103,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own, and remove its intermediate tables afterwards."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)

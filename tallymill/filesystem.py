@@ -30,5 +30,12 @@ class Location:
         """Create an empty file below this folder, unless it is there already."""
         self._system.createNewFile(self._path.suffix(f"/{relative_path}"))
 
+    def set_modified(self, epoch_second: int) -> None:
+        """Set the time of last change, and fail on a file system that ignores the request."""
+        unchanged = -1
+        self._system.setTimes(self._path, epoch_second * 1000, unchanged)
+        if self._system.getFileStatus(self._path).getModificationTime() != epoch_second * 1000:
+            raise OSError(f"cannot set the modification time of {self._path.toString()}")
+
     def remove(self) -> None:
         self._system.delete(self._path, True)

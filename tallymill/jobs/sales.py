@@ -24,12 +24,15 @@ DAILY_TOTALS = Layout("sale_date string, total bigint", keys=("sale_date",))
 MOST_PREFIX_FILTERS = 64
 
 
-def sum_sales(spark: SparkSession, source: str, target: str, rejects: str) -> DataFrame:
-    """Sum current sales per date and upsert the sums as ``cf:sum`` cells. The target's other cells stay."""
+def sum_sales(spark: SparkSession, source: str, target: str, rejects: str, initial: str = "") -> DataFrame:
+    """Sum current sales per date and upsert the sums as ``cf:sum`` cells.
+
+    The target's other cells stay. A missing target starts as a copy of the Parquet table ``initial``, if given.
+    """
     checked = check_sales_rows(spark.read.schema(CELLS).parquet(source))
     tallied = tally(checked, ["sale_date"], [F.sum("amount").alias("total")])
     cells = to_cells(accepted(tallied), "sale_date", FAMILY, {"sum": F.col("total")})
-    table = SUM_CELLS.at(spark, target)
+    table = SUM_CELLS.at(spark, target, initial)
     run_together(spark, lambda: table.upsert(cells), lambda: write_rejects(tallied, rejects))
     return table.read()
 

@@ -35,17 +35,18 @@ def load_users(spark: SparkSession, dump: str, output: str) -> DataFrame:
     return write_checked(with_decoded_profile(checked), TYPED_USERS, output)
 
 
-def top_ten_users(spark: SparkSession, dump: str, target: str, rejects: str) -> DataFrame:
+def top_ten_users(spark: SparkSession, dump: str, target: str, rejects: str, initial: str = "") -> DataFrame:
     """Upsert the ten highest distinct reputations of a dump, one user each, as cells keyed by reputation.
 
     Earlier winners stay in the target; ``refresh_leaderboard`` is the job that removes them.
+    A missing target starts as a copy of the Parquet table ``initial``, if given.
     Returns the target, with a ``rank`` on the cells that this run wrote.
     """
     checked = check_user_lines(read_lines(spark, dump, USER_LINES))
     tallied = tally(checked, ["reputation"], [F.max("user_id").alias("user_id")])
     winners = top_distinct_scores(accepted(tallied), BOARD_SIZE, "reputation", "user_id")
     cells = to_cells(winners, "reputation", FAMILY, {"id": F.col("user_id"), "rep": F.col("reputation")})
-    table = USER_CELLS.at(spark, target)
+    table = USER_CELLS.at(spark, target, initial)
     run_together(spark, lambda: table.upsert(cells), lambda: write_rejects(tallied, rejects))
 
     ranks = to_cells(winners, "reputation", FAMILY, {"id": F.col("rank"), "rep": F.col("rank")}).toDF(*CELL_KEY, "rank")

@@ -29,4 +29,5 @@ def fit_log_odds(training: DataFrame, features: Sequence[Column], outcome: Colum
 
 
 def probability(log_odds: Column) -> Column:
+    """The chance, from 0 to 1, that log odds stand for."""
     return 1 / (1 + F.exp(-log_odds))

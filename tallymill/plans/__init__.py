@@ -1,6 +1,5 @@
 """Ready-made queries over a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
-A query that runs a job gives it new locations in the shared scratch folder, and one that runs a
-stream reads the table where it lies. Beside each module, ``<module>_sql`` states the same results
-in DuckDB's SQL, which the tests compare them with.
+A query that runs a job gives it new locations in the shared scratch folder. Beside each module,
+``<module>_sql`` states the same results in DuckDB's SQL, which the tests compare them with.
 """

@@ -1,20 +1,24 @@
 """Queries over ``topic_messages``.
 
 A stored capture promises no order among its files, so the streams here take all of them as one
-delivery, within which the jobs order by arrival themselves.
+delivery, within which the jobs order by arrival themselves. That needs no copy. ``word_averages``
+shows the other way: sort the capture first, and then take it in as many deliveries as you like.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import messages as analytics
+from tallymill.jobs.replay import sort_capture
 from tallymill.scratch import scratch_folder
 from tallymill.sources.generator import with_generated_value
 from tallymill.sources.messages import pairs_of, words_of
 from tallymill.sources.tables import read_table, table_path
 from tallymill.streaming import halving
 from tallymill.streaming import messages as streaming
+from tallymill.streaming.runner import Pace
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +62,16 @@ def captured_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into a new table of each word's halving average count per batch."""
-    return _streamed(halving.average_word_counts, spark, data_dir)
+    """Backfill a new table of each word's halving average count per batch, a quarter of the capture at a time."""
+    in_order = scratch_folder(spark)
+    files = len(sort_capture(spark, table_path(data_dir, "topic_messages"), in_order).inputFiles())
+    pace = Pace(max_files=math.ceil(files / 4))
+    return halving.average_word_counts(spark, in_order, scratch_folder(spark), scratch_folder(spark), pace=pace)
 
 
 def word_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each word's halving average count per batch into a copy of ``prior_averages``."""
-    target = scratch_folder(spark)
-    halving.WORD_AVERAGES.at(spark, target).replace(read_table(spark, data_dir, "prior_averages"))
-    return _streamed(halving.average_word_counts, spark, data_dir, target=target)
+    return _streamed(halving.average_word_counts, spark, data_dir, initial=table_path(data_dir, "prior_averages"))
 
 
 def key_averages(spark: SparkSession, data_dir: str) -> DataFrame:

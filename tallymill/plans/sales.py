@@ -53,9 +53,8 @@ def smoothed_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the daily sums into a copy of ``prior_day_cells``."""
-    target = scratch_folder(spark)
-    jobs.SUM_CELLS.at(spark, target).replace(read_table(spark, data_dir, "prior_day_cells"))
-    return jobs.sum_sales(spark, _cells(data_dir), target, scratch_folder(spark))
+    initial = table_path(data_dir, "prior_day_cells")
+    return jobs.sum_sales(spark, _cells(data_dir), scratch_folder(spark), scratch_folder(spark), initial)
 
 
 def merged_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,8 @@ def user_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ten_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the ten highest distinct reputations into a copy of ``prior_top_cells``."""
-    target = scratch_folder(spark)
-    jobs.USER_CELLS.at(spark, target).replace(read_table(spark, data_dir, "prior_top_cells"))
-    return jobs.top_ten_users(spark, table_path(data_dir, "user_lines"), target, scratch_folder(spark))
+    dump, initial = table_path(data_dir, "user_lines"), table_path(data_dir, "prior_top_cells")
+    return jobs.top_ten_users(spark, dump, scratch_folder(spark), scratch_folder(spark), initial)
 
 
 def dump_changes(spark: SparkSession, data_dir: str) -> DataFrame:

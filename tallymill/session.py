@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default, this encoding has statistics, so filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column costs milliseconds each, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations repeat more stages than the default of 100 keeps compiled.

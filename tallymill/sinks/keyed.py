@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.filesystem import Location
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.reuse import cached
 from tallymill.sinks.versions import Version, VersionedFolder
@@ -24,8 +25,12 @@ class Layout:
     schema: str
     keys: tuple[str, ...]
 
-    def at(self, spark: SparkSession, path: str) -> "KeyedTable":
-        return KeyedTable(spark, path, self)
+    def at(self, spark: SparkSession, path: str, initial: str = "") -> "KeyedTable":
+        """The table at ``path``. If it is missing and ``initial`` names a Parquet table, it starts as a copy."""
+        table = KeyedTable(spark, path, self)
+        if initial:
+            table.create_if_missing(initial)
+        return table
 
 
 class KeyedTable:
@@ -36,6 +41,8 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        if any(name.endswith(".parquet") for name in Location(spark, path).names()):
+            raise ValueError(f"{path} is a plain Parquet table; copy it into a new keyed table as its initial rows")
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
@@ -44,11 +51,13 @@ class KeyedTable:
         self.columns = self._schema.fieldNames()
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return bool(self._folder.live())
 
-    def create_if_missing(self) -> None:
+    def create_if_missing(self, initial: str = "") -> None:
+        """Create a missing table, empty or as a copy of the plain Parquet table at ``initial``."""
         if not self.exists():
-            self.replace(self.read())
+            self.replace(self._spark.read.schema(self._schema).parquet(initial) if initial else self.read())
 
     def read(self) -> DataFrame:
         """The rows as they are now. While the change sets are small, the full copy is not shuffled."""

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import message_words, pair_key, pair_number
 from tallymill.operators.reuse import with_computed
 
+ARRIVAL_ORDER = ("arrived_at", "shard_id", "msg_offset")
+
 
 def words_of(messages: DataFrame) -> DataFrame:
     """One row per ``word``, with its place in the message as ``word_no``, from 1."""

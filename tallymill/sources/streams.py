@@ -52,7 +52,10 @@ def kafka_options(source: str, topic_option: str = "subscribe") -> dict[str, str
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Give Kafka records the ``MESSAGES`` schema. Their one timestamp serves as both times."""
+    """Give Kafka records the ``MESSAGES`` schema.
+
+    Their one timestamp serves as both times, so the topic should stamp records with ``LogAppendTime``.
+    """
     return records.selectExpr(
         "CAST(partition AS bigint) AS shard_id",
         "offset AS msg_offset",

@@ -18,7 +18,7 @@ from tallymill.operators.halving import HORIZON_SETTINGS, deciding_values, halve
 from tallymill.operators.reuse import cached, with_computed
 from tallymill.session import default_settings
 from tallymill.sinks.keyed import KeyedTable, Layout
-from tallymill.sources.messages import pairs_of
+from tallymill.sources.messages import ARRIVAL_ORDER, pairs_of
 from tallymill.sources.streams import stream_messages
 from tallymill.sources.tables import AVERAGES
 from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, keep_current
@@ -41,13 +41,14 @@ _WORD_STATE = Layout(f"word string, open {_BATCH}", keys=("word",))
 
 
 def average_word_counts(
-    spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str, checkpoint: str, initial: str = "", pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each word's halving average of its count per two-second batch, upserted as ``count``.
 
+    A missing target starts as a copy of the Parquet table ``initial``, if given.
     What the target held beforehand never feeds an average, and words that do not occur stay in it.
     """
-    table, state = WORD_AVERAGES.at(spark, target), _WORD_STATE.at(spark, f"{checkpoint}/words")
+    table, state = WORD_AVERAGES.at(spark, target, initial), _WORD_STATE.at(spark, f"{checkpoint}/words")
     advanced = F.aggregate("batches", F.col("stored.open"), _advance)
     average = _average(F.col("open"))
 
@@ -127,7 +128,7 @@ def average_pair_numbers(
     """
     table, state = KEY_AVERAGES.at(spark, target), KEY_AVERAGES.at(spark, f"{checkpoint}/keys")
     # With "copy", a redelivered message follows its first copy as a whole instead of word by word.
-    order = ["arrived_at", "shard_id", "msg_offset", "copy", "word_no"]
+    order = [*ARRIVAL_ORDER, "copy", "word_no"]
     advanced = {
         "average": F.aggregate("values", F.col("stored.average"), halve),
         "pairs": F.expr("coalesce(stored.pairs, 0) + count"),

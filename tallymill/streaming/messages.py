@@ -1,6 +1,6 @@
 """Counts, means, sketches and an archive of a message stream, on Spark's own streaming state."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.analytics.messages import LATE_AFTER_SECONDS
@@ -147,11 +147,10 @@ def _in_arrival_order(messages: DataFrame) -> DataFrame:
 
 def _store_minutes(table: KeyedTable, changed: DataFrame) -> None:
     """Redo the running union from the first changed minute on, starting from the stored minute before it."""
+    minute, stored = F.col("minute_start"), table.read()
     with cached(changed):
-        first_changed = changed.agg(F.min(F.unix_seconds("minute_start"))).first()[0]
-        is_affected = F.unix_seconds("minute_start") >= F.lit(first_changed)
-        stored = table.read()
-        start = stored.where(~is_affected).orderBy(F.desc("minute_start")).limit(1)
+        is_affected = minute >= _moment(changed, F.min(minute))
+        start = stored.where(minute == _moment(stored.where(~is_affected), F.max(minute)))
         later = stored.where(is_affected).join(changed, "minute_start", "left_anti")
         minutes = changed.unionByName(start.unionByName(later), allowMissingColumns=True)
         so_far = F.hll_union_agg(F.coalesce("sketch_so_far", "sketch")).over(Window.orderBy("minute_start"))
@@ -160,3 +159,8 @@ def _store_minutes(table: KeyedTable, changed: DataFrame) -> None:
             "distinct_so_far": F.hll_sketch_estimate("sketch_so_far"),
         }
         table.upsert(minutes.withColumn("sketch_so_far", so_far).withColumns(estimates).where(is_affected))
+
+
+def _moment(rows: DataFrame, aggregate: Column) -> Column:
+    """A timestamp aggregate as a literal, which lets a scan skip the sketches of other minutes."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("bigint"))

@@ -76,6 +76,15 @@ def test_a_keyed_table_equals_a_dictionary_through_upserts_deletes_and_compactio
     assert_rows(table.read(), [row for row in expected.items() if row[1] >= 0])
 
 
+def test_a_plain_table_seeds_a_missing_keyed_table_but_is_not_taken_for_one(spark, tmp_path):
+    plain, target = str(tmp_path / "plain"), str(tmp_path / "keyed")
+    spark.range(1).selectExpr("id AS key", "id AS n").write.parquet(plain)
+    with pytest.raises(ValueError, match="plain Parquet table"):
+        COUNTS.at(spark, plain)
+    COUNTS.at(spark, target, initial=plain).upsert(_counts(spark, [(1, 1)]))
+    assert_rows(COUNTS.at(spark, target, initial=plain).read(), [(0, 0), (1, 1)])
+
+
 def test_a_retried_write_is_skipped_and_returns_what_was_stored(spark, tmp_path):
     COUNTS.at(spark, str(tmp_path)).upsert(_counts(spark, [(1, 1), (2, 2)]), "first")
     COUNTS.at(spark, str(tmp_path)).upsert(_counts(spark, [(2, 5)]), "second")
