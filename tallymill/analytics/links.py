@@ -86,7 +86,7 @@ def hops_from_most_viewed(videos: DataFrame, n: int = LEADERS) -> DataFrame:
     """How many clicks each video lies from the nearest of the ``n`` most viewed; null if none leads to it."""
     nodes, edges = link_graph(with_counts(videos, "views"), "views")
     sources = materialize(top_n_by_metric(nodes, n, "video_id", "views").select("node"))
-    return nodes.join(hops_from(sources, edges), "node", "left").select("video_id", "hops")
+    return hops_from(sources, nodes, edges).select("video_id", "hops")
 
 
 def video_communities(videos: DataFrame) -> DataFrame:

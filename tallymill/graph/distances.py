@@ -5,64 +5,73 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.reuse import cached_by
 from tallymill.operators.skew import Salting
-from tallymill.scratch import ScratchTable, materialize
+from tallymill.scratch import ScratchTable
 
 _JUMPS_PER_PASS = 3
 _EDGES_PER_PASS = 3
 
 
-def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each reachable ``node`` and the fewest ``hops`` to it from any node of ``sources``, at any depth.
+def hops_from(sources: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes`` with the fewest ``hops`` to each from any ``node`` of ``sources``; null if there is no way.
 
-    A breadth-first search needs a shuffle per hop, and thin chains make a graph very deep. Nodes
-    with a single edge in are therefore folded into the junction they hang from, and the search
-    covers only the junctions, with each chain as one long edge.
+    A breadth-first search needs a shuffle per hop, and thin chains make a graph very deep. So each
+    edge is first stretched back for as long as there is only one way to have come. The search then
+    reaches all of a chain at once, from the junction at its start, over no more edges than before.
     """
-    ways_in = materialize(
-        edges.unionByName(sources.selectExpr("node AS dst"), allowMissingColumns=True)
-        .groupBy("dst")
-        .agg(F.expr("if(count(*) = 1, min(src), NULL) AS src"))
+    stretched = _stretch(sources, edges)
+    routes = edges.join(stretched, ["src", "dst"], "left").selectExpr(
+        "coalesce(start, src) AS start", "dst", "coalesce(length, 1) AS length"
     )
-    chain_edges = ways_in.where("src IS NOT NULL")
-    chains = _chains(chain_edges)
-    shortcuts = (
-        edges.join(chain_edges, ["src", "dst"], "left_anti")
-        .join(chains.withColumnRenamed("node", "src"), "src", "left")
-        .selectExpr("coalesce(anchor, src) AS anchor", "dst", "coalesce(depth, 0) + 1 AS length")
-    )
-    # A loop of length 0 keeps a reached junction in the frontier for the rest of its pass.
-    loops = ways_in.where("src IS NULL").selectExpr("dst", "dst", "0")
+    # A loop of length 0 keeps a reached node in the frontier for the rest of its pass.
+    loops = nodes.selectExpr("node", "node", "0")
     # A large tree may hang from a single junction.
-    salting = Salting(chains, "anchor")
-    with cached_by(salting.deal(shortcuts.union(loops)), salting.columns) as routes:
-        junctions = _search(sources, routes, salting)
-    hanging = salting.join(salting.deal(chains), junctions.toDF("anchor", "hops"))
-    return junctions.union(hanging.selectExpr("node", "hops + depth")).selectExpr("node", "int(hops) AS hops")
+    salting = Salting(stretched, "start")
+    with cached_by(salting.deal(routes.union(loops)), salting.columns) as placed:
+        return nodes.join(_search(sources, placed, salting), "node", "left")
+
+
+def _forced_steps(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges that a shortest path can only reach over one other edge, from ``start`` to ``second``.
+
+    A shortest path never turns back, so the way in from the edge's own end does not count.
+    """
+    narrow = (
+        edges.groupBy(F.col("dst").alias("node"))
+        .agg(F.count("*").alias("ways_in"), F.array(F.min("src"), F.max("src")).alias("origins"))
+        .where("ways_in <= 2")
+        .join(sources, "node", "left_anti")
+    )
+    return (
+        edges.join(narrow.toDF("src", "ways_in", "origins"), "src")
+        .withColumn("origins", F.array_distinct(F.array_remove("origins", F.col("dst"))))
+        .where("size(origins) = 1")
+        .selectExpr("src", "dst", "origins[0] AS start", "src AS second", "2L AS length")
+    )
 
 
-def _chains(chain_edges: DataFrame) -> DataFrame:
-    """For each ``node`` that a chain edge leads to, its junction (``anchor``) and its ``depth`` below that.
+def _stretch(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Follow ``_forced_steps`` all the way back, by pointer jumping, which multiplies the reach in each pass.
 
-    Pointer jumping multiplies the depth covered in each pass. A ring of chain edges has no junction
-    and is unreachable, so the passes also end once none brings a further node to its junction.
+    Around a ring there is no end, so the passes also stop once none brings a further edge to its end.
     """
-    parents = chain_edges.selectExpr("dst AS node", "src AS anchor", "1L AS depth")
-    pointers = ScratchTable(parents, climbing=F.count("*"))
-    while pointers.measured["climbing"]:
-        above = pointers.rows.selectExpr("node AS anchor", "anchor AS next_anchor", "depth AS next_depth")
-        climbed = pointers.rows
+    paths = ScratchTable(_forced_steps(sources, edges), growing=F.count("*"))
+    while paths.measured["growing"]:
+        before = paths.rows.selectExpr("src AS start", "dst AS second", "struct(start, second, length) AS before")
+        longer = paths.rows
         for _ in range(_JUMPS_PER_PASS):
-            climbed = climbed.join(above, "anchor", "left").selectExpr(
-                "node",
-                "coalesce(next_anchor, anchor) AS anchor",
-                "depth + coalesce(next_depth, 0) AS depth",
-                "next_anchor IS NOT NULL AS jumped",
+            longer = longer.join(before, ["start", "second"], "left").selectExpr(
+                "src",
+                "dst",
+                "coalesce(before.start, start) AS start",
+                "coalesce(before.second, second) AS second",
+                "length + coalesce(before.length - 1, 0) AS length",
+                "before IS NOT NULL AS grew",
             )
-        earlier, pointers = pointers, ScratchTable(climbed, climbing=F.count_if("jumped"))
+        earlier, paths = paths, ScratchTable(longer, growing=F.count_if("grew"))
         earlier.discard()
-        if pointers.measured == earlier.measured:
+        if paths.measured == earlier.measured:
             break
-    return pointers.rows.select("node", "anchor", "depth")
+    return paths.rows.select("src", "dst", "start", "length")
 
 
 def _search(sources: DataFrame, routes: DataFrame, salting: Salting) -> DataFrame:
@@ -71,11 +80,11 @@ def _search(sources: DataFrame, routes: DataFrame, salting: Salting) -> DataFram
     while known.measured["improved"]:
         reached = known.rows.where("improved").select("node", "hops")
         for _ in range(_EDGES_PER_PASS):
-            followed = salting.join(routes, reached.toDF("anchor", "hops"))
+            followed = salting.join(routes, reached.toDF("start", "hops"))
             reached = followed.groupBy("dst").agg(F.expr("min(hops + length)"))
         updated = known.rows.join(reached.toDF("node", "offered"), "node", "full").selectExpr(
             "node", "least(hops, offered) AS hops", "least(hops, offered) IS DISTINCT FROM hops AS improved"
         )
         earlier, known = known, ScratchTable(updated, improved=F.count_if("improved"))
         earlier.discard()
-    return known.rows.select("node", "hops")
+    return known.rows.selectExpr("node", "int(hops) AS hops")

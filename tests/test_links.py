@@ -5,9 +5,12 @@ from collections import Counter
 
 import pytest
 
+from tallymill.graph.components import connected_components
+from tallymill.graph.distances import hops_from
 from tallymill.graph.pagerank import pagerank
 from tallymill.operators import skew
 from tallymill.plans import links
+from tallymill.scratch import ScratchTable, materialize
 from tests.building import numbered, video, write_tables
 from tests.comparing import assert_rows
 
@@ -31,7 +34,7 @@ EDGES = {name: {target for target in targets if target and target in GRAPH} for
 SOURCES = ["core0", "core1", "core2", "chain100", "loop2"]
 
 
-def _distances(edges: dict[str, set[str]], sources: list[str]) -> dict[str, int]:
+def _distances(edges: dict, sources: list) -> dict:
     found, queue = dict.fromkeys(sources, 0), list(sources)
     for name in queue:
         for target in edges[name] - found.keys():
@@ -46,6 +49,23 @@ def salted(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 30)
 
 
+@pytest.fixture
+def writes(spark, monkeypatch) -> list:
+    """The intermediate tables written. Before each, all cached and shuffled data is lost, as with an executor."""
+    written, write = [], ScratchTable.__init__
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def write_after_a_loss(table, *arguments, **options):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(cached_id)
+        write(table, *arguments, **options)
+        written.append(table)
+
+    monkeypatch.setattr(ScratchTable, "__init__", write_after_a_loss)
+    return written
+
+
 @pytest.fixture(scope="module")
 def graph_dir(tmp_path_factory) -> str:
     lines = [video(name, views=900 if name in SOURCES else 5, links=targets) for name, targets in GRAPH.items()]
@@ -66,6 +86,31 @@ def test_components_equal_a_flood_fill(spark, graph_dir):
     assert_rows(links.components(spark, graph_dir), [(name, min(found), len(found)) for name, found in islands.items()])
 
 
+@pytest.mark.usefixtures("salted")
+def test_hops_are_right_on_sparse_random_graphs_full_of_chains_trees_and_rings(spark):
+    draw, edges = random.Random(5), {node: set() for node in range(6000)}
+    for first in range(0, 6000, 20):
+        for _ in range(draw.randrange(12, 30)):
+            a, b = draw.sample(range(first, first + 20), 2)
+            edges[a].add(b)
+            edges[b] |= {a} if draw.random() < 0.5 else set()
+    sources = draw.sample(range(6000), 400)
+    pairs = spark.createDataFrame([(src, dst) for src in edges for dst in edges[src]], "src long, dst long")
+    hops = hops_from(spark.createDataFrame(zip(sources), "node long"), spark.range(6000).toDF("node"), pairs)
+    found = _distances(edges, sources)
+    assert_rows(hops, [(node, found.get(node)) for node in edges])
+
+
+def test_a_very_long_two_way_chain_takes_few_passes_and_survives_losses(spark, writes):
+    nodes = spark.range(3000).toDF("node")
+    edges = materialize(spark.range(2999).selectExpr("stack(2, id, id + 1, id + 1, id) AS (src, dst)"))
+    assert_rows(hops_from(nodes.where("node = 500"), nodes, edges), [(node, abs(node - 500)) for node in range(3000)])
+    assert len(writes) < 15
+    assert_rows(connected_components(nodes, edges).groupBy("component").count().select("count"), [(3000,)])
+    assert len(writes) < 60
+
+
+@pytest.mark.usefixtures("writes")
 def test_pagerank_equals_power_iteration_for_other_settings(spark):
     targets = {0: [1, 2], 1: [2], 2: [0, 3], 3: [], 4: []}
     spread = {node: out or list(targets) for node, out in targets.items()}
