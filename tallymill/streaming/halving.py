@@ -135,11 +135,11 @@ def average_pair_numbers(
     }
 
     def deliver(messages: DataFrame, label: str) -> None:
-        numbered = messages.withColumn("copy", F.monotonically_increasing_id())
-        with cached(pairs_of(numbered).select("pair_key", "number", *order)) as pairs:
-            counts = pairs.groupBy("pair_key").count()
-            with state.matched(deciding_values(pairs, "pair_key", order, "number").join(counts, "pair_key")) as keys:
-                changed = state.upsert(keys.withColumns(advanced), label)
+        # Reading a delivery twice is cheaper than caching all its pairs.
+        counts = pairs_of(messages).groupBy("pair_key").count()
+        pairs = pairs_of(messages.withColumn("copy", F.monotonically_increasing_id()))
+        with state.matched(deciding_values(pairs, "pair_key", order, "number").join(counts, "pair_key")) as keys:
+            changed = state.upsert(keys.withColumns(advanced), label)
         table.upsert(changed, label)
 
     with default_settings(spark, HORIZON_SETTINGS):
