@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import top_n_per_group
 
-# Halved this often, any 64-bit value is below the smallest double, so it no longer exists in the average.
+# Halved this often, any 64-bit value is below the smallest double, and so gone from the average.
 HORIZON = 64 + 1075
 # Spark cuts groups down before a shuffle only for limits up to this setting, which is 1,000 by default.
 HORIZON_SETTINGS = {"spark.sql.optimizer.windowGroupLimitThreshold": HORIZON}

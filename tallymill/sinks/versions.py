@@ -37,14 +37,17 @@ class VersionedFolder:
         self._spark = spark
         self._path = path.rstrip("/")
         self._location = Location(spark, path)
-        # The versions that this object wrote and that still exist, with their sizes.
-        self._written: dict[Version, int] = {}
+        self._written: set[Version] = set()
+        self._sizes: dict[Version, int] = {}
 
     def path_of(self, version: Version) -> str:
         return f"{self._path}/{version.name}"
 
     def size_of(self, version: Version) -> int:
-        return self._written.get(version) or Location(self._spark, self.path_of(version)).size()
+        """The bytes of a finished version, which never change."""
+        if version not in self._sizes:
+            self._sizes[version] = Location(self._spark, self.path_of(version)).size()
+        return self._sizes[version]
 
     def live(self) -> list[Version]:
         """The finished versions that no later one supersedes, oldest first."""
@@ -69,7 +72,7 @@ class VersionedFolder:
         version = Version(number, since, label, name)
         write(self.path_of(version))
         self._location.touch(f"{name}/{_MARKER}")
-        self._written[version] = self.size_of(version)
+        self._written.add(version)
         return version
 
     def _started(self) -> list[Version]:
@@ -85,9 +88,10 @@ class VersionedFolder:
         This runs before a superseding write, so readers have until the next one to finish.
         """
         live = self.live() if self._written else []
-        for version in self._written.keys() - live:
+        for version in self._written.difference(live):
             Location(self._spark, self.path_of(version)).remove()
-            del self._written[version]
+            self._written.remove(version)
+            self._sizes.pop(version, None)
 
 
 def publish(spark: SparkSession, output: str, write: Write) -> str:

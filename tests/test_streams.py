@@ -119,6 +119,14 @@ def test_a_replayed_delivery_changes_nothing(spark, tmp_path, places, name):
     assert_matches_sql(job(spark, source, target, earlier_checkpoint), str(tmp_path), sql)
 
 
+def test_a_new_checkpoint_starts_the_averages_afresh_in_an_existing_target(spark, tmp_path, places):
+    target, checkpoint = places
+    earlier = add_file(tmp_path / "earlier", "topic_messages", [message(0, 0, "a a a b")])
+    later = add_file(tmp_path / "later", "topic_messages", [message(0, 10, "a")])
+    halving.average_word_counts(spark, earlier, target, checkpoint)
+    assert_rows(halving.average_word_counts(spark, later, target, f"{checkpoint}-new"), [("a", 1.0), ("b", 1.0)])
+
+
 def test_a_source_without_files_gives_an_empty_target(spark, tmp_path, places):
     (tmp_path / "topic").mkdir()
     assert_rows(halving.average_word_counts(spark, str(tmp_path / "topic"), *places), [])
