@@ -96,6 +96,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         result = job(spark, **options)
         if result is not None and shown:
             result.show(shown, truncate=False)
+    except ValueError as refusal:
+        log.error("%s refused its arguments: %s", job.__name__, refusal)
+        return 2
     except Exception:
         log.exception("%s failed", job.__name__)
         return 1

@@ -1,6 +1,6 @@
 """Counts, means, sketches and an archive of a message stream, on Spark's own streaming state."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.analytics.messages import LATE_AFTER_SECONDS
@@ -59,11 +59,11 @@ def count_message_words(
 def count_batches(spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Store how often each word occurs within each two-second batch of arrival."""
     table = BATCH_COUNTS.at(spark, target)
+    words = words_of(stream_messages(spark, source, pace.max_files))
     counts = (
-        words_of(_in_arrival_order(stream_messages(spark, source, pace.max_files)))
-        .groupBy(F.window("arrived_at", f"{BATCH_SECONDS} seconds"), "word")
+        _by_window(words, "arrived_at", BATCH_SECONDS, "word")
         .agg(F.count("*").alias("occurrences"))
-        .withColumn("batch_id", batch_id(F.col("window.start")))
+        .withColumn("batch_id", batch_id(F.col("window_start")))
     )
     return keep_current(spark, table, pace, each_update(counts, checkpoint, table.upsert))
 
@@ -100,13 +100,8 @@ def window_means(
     table = WINDOW_MEANS.at(spark, target)
     messages = stream_messages(spark, source, pace.max_files)
     on_time = (F.abs(seconds_between(F.col("sent_at"), F.col("arrived_at"))) <= LATE_AFTER_SECONDS).eqNullSafe(True)
-    timely = messages.where(on_time).withWatermark("sent_at", f"{SHARD_LAG_SECONDS + 2 * LATE_AFTER_SECONDS} seconds")
-    means = (
-        pairs_of(timely)
-        .groupBy(F.window("sent_at", "60 seconds", "30 seconds"), "pair_key")
-        .agg(F.count("*").alias("pairs"), F.avg("number").alias("mean"))
-        .withColumn("window_start", F.col("window.start"))
-    )
+    windows = _by_window(pairs_of(messages.where(on_time)), "sent_at", 60, "pair_key", every=30)
+    means = windows.agg(F.count("*").alias("pairs"), F.avg("number").alias("mean"))
     side_output = appending(messages.where(~on_time), f"{checkpoint}/untimely", untimely)
     return keep_current(spark, table, pace, each_update(means, f"{checkpoint}/means", table.upsert), side_output)
 
@@ -120,8 +115,8 @@ def archive_messages(
     remembered. Read the tables through ``target``, whose log hides the files of failed attempts.
     """
     messages = thin_out_copies(stream_messages(spark, source, pace.max_files).drop("sent_at"))
-    distinct = with_status(_in_arrival_order(messages).dropDuplicates(["shard_id", "msg_offset", "arrived_at"]))
-    routed = distinct.withColumn("destination", F.expr("if(status = 'valid', 'archive', 'dead_letter')"))
+    distinct = _with_watermark(messages, "arrived_at").dropDuplicates(["shard_id", "msg_offset", "event_time"])
+    routed = with_status(distinct).withColumn("destination", F.expr("if(status = 'valid', 'archive', 'dead_letter')"))
     run(spark, pace, appending(routed, checkpoint, target).partitionBy("destination"))
     return spark.read.schema(ARCHIVED).parquet(target).drop("destination")
 
@@ -131,18 +126,33 @@ def estimate_distinct_words(
 ) -> DataFrame:
     """Estimate the distinct words of each minute and of all minutes up to it, from fixed-size sketches."""
     table = MINUTE_SKETCHES.at(spark, target)
+    words = words_of(stream_messages(spark, source, pace.max_files))
     minutes = (
-        words_of(_in_arrival_order(stream_messages(spark, source, pace.max_files)))
-        .groupBy(F.window("arrived_at", "1 minute"))
+        _by_window(words, "arrived_at", 60)
         .agg(F.count("*").alias("words"), distinct_sketch("word").alias("sketch"))
-        .select(F.col("window.start").alias("minute_start"), "words", "sketch")
+        .selectExpr("window_start AS minute_start", "words", "sketch")
     )
     writer = each_update(minutes, checkpoint, lambda changed: _store_minutes(table, changed))
     return keep_current(spark, table, pace, writer).drop("sketch", "sketch_so_far")
 
 
-def _in_arrival_order(messages: DataFrame) -> DataFrame:
-    return messages.withWatermark("arrived_at", f"{SHARD_LAG_SECONDS} seconds")
+def _with_watermark(rows: DataFrame, time: str, further_seconds: int = 0) -> DataFrame:
+    """Add ``event_time``, which lets Spark release state that is keyed by it once ``time`` has moved on.
+
+    A watermark starts at the epoch and would drop anything up to that, so such times count as just after it.
+    """
+    event_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+    delay = f"{SHARD_LAG_SECONDS + further_seconds} seconds"
+    return rows.withColumn("event_time", event_time).withWatermark("event_time", delay)
+
+
+def _by_window(rows: DataFrame, time: str, seconds: int, *keys: str, every: int | None = None) -> GroupedData:
+    """Group by ``keys`` and the ``window_start`` of windows over ``time`` that last ``seconds``."""
+    window = F.window(time, f"{seconds} seconds", f"{every or seconds} seconds")
+    windowed = rows.withColumn("window_start", window["start"])
+    # A window starts up to its length before a message, whose clock may be ahead or behind.
+    watched = _with_watermark(windowed, "window_start", seconds + 2 * LATE_AFTER_SECONDS)
+    return watched.groupBy("event_time", "window_start", *keys)
 
 
 def _store_minutes(table: KeyedTable, changed: DataFrame) -> None:

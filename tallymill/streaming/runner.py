@@ -18,7 +18,7 @@ from tallymill.sinks.keyed import KeyedTable
 log = logging.getLogger(__name__)
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     # State grows with the keys, so it is kept off the heap and checkpointed as changes.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
@@ -69,7 +69,7 @@ def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
     """Run streams side by side until all have ended. If one fails, stop the others and raise."""
     trigger = {"processingTime": f"{BATCH_SECONDS} seconds"} if pace.follow else {"availableNow": True}
     # No output waits for a watermark, so a run that is about to end can leave eviction to the next.
-    settings = {**_STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": pace.follow}
+    settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": pace.follow}
     queries = []
     try:
         with default_settings(spark, settings), pinned_partitions(spark):

@@ -3,7 +3,7 @@
 import random
 from datetime import timedelta
 
-from tests.building import FIRST_CRAWL, message, numbered, user, video
+from tests.building import FIRST_CRAWL, NOON, message, numbered, user, video
 
 BIGGEST = 2**63 - 1
 # The end of 2025-01-01 in epoch milliseconds.
@@ -117,6 +117,8 @@ def _messages() -> list[tuple]:
     """In order of arrival. The steady word lasts long enough for the halving average to restart its scale."""
     draw = random.Random(1)
     odd = [
+        message(7, -NOON.timestamp() - 0.001, "old,1 old,2", shard=3),
+        message(8, -NOON.timestamp(), "old,1", shard=3),
         message(0, 0, "a,4 a,4  a,10 "),
         message(1, 0, "a,1 a,25", delay=30),
         message(1, 0, "a,1 a,25", delay=30),

@@ -188,6 +188,7 @@ def test_the_command_line_runs_jobs_queries_and_streams(spark, crawl, awkward_di
 
 def test_the_command_line_reports_failure(spark, tmp_path, output):
     assert _command(spark, f"count-words --source {tmp_path}/missing --output {output}") == 1
+    assert _command(spark, f"run-query --name no.such --data-dir {tmp_path} --output {output}") == 2
     with pytest.raises(SystemExit, match="2"):
         _command(spark, "count-words")
     assert not Path(output).exists()

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tallymill.plans import messages_sql, sales_sql, users_sql, videos_sql, words_sql
 from tallymill.sinks.versions import VersionedFolder, published_path
 from tallymill.streaming import halving, messages
-from tallymill.streaming.runner import Pace
+from tallymill.streaming.runner import STATE_SETTINGS, Pace
 from tallymill.streaming.sales import track_daily_sales
 from tallymill.streaming.users import track_top_reputations
 from tallymill.streaming.videos import track_category_views, track_uploaders
@@ -66,7 +66,7 @@ CASES = STATE_IN_TABLES | STATE_IN_SPARK
 def _deliveries(table: str) -> list[list[tuple]]:
     """Messages are cut in order: between two copies of one, and within a burst. Other rows are dealt out."""
     rows = AWKWARD_ROWS[table]
-    return [rows[:2], rows[2:17], rows[17:]] if table == "topic_messages" else [rows[::3], rows[2::3], rows[1::3]]
+    return [rows[:4], rows[4:19], rows[19:]] if table == "topic_messages" else [rows[::3], rows[2::3], rows[1::3]]
 
 
 @pytest.fixture
@@ -154,6 +154,17 @@ def test_a_word_is_forgotten_after_a_minute_of_silence_and_no_sooner(spark, tmp_
     assert_rows(halving.record_word_runs(spark, source, *places), expected)
 
 
+@pytest.mark.parametrize("job", [messages.count_batches, messages.archive_messages])
+def test_state_behind_the_watermark_is_released_and_its_results_stay(spark, tmp_path, places, job):
+    for offset, second in enumerate([0, 3600, 3602]):
+        source = add_file(tmp_path, "topic_messages", [message(offset, second, "a")])
+    assert job(spark, source, *places, pace=ONE_FILE_AT_A_TIME).count() == 3
+    inspector = spark.newSession()
+    for key, value in STATE_SETTINGS.items():
+        inspector.conf.set(key, value)
+    assert inspector.read.format("statestore").load(places[1]).count() == 2
+
+
 def test_rows_far_behind_the_watermark_are_not_left_out_silently(spark, tmp_path, places, caplog):
     for offset, second in enumerate([3600, 3602, 0]):
         source = add_file(tmp_path, "topic_messages", [message(offset, second, "a")])
