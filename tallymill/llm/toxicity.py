@@ -46,8 +46,8 @@ EXCEPTIONS = (
 # Added to every length, so that one match in a few words does not count for too much.
 _EXTRA_WORDS = 50
 _SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 3, 10, 40
-_LEAST_OCCURRENCES, _LEAST_LIFT = 2, 10
-_PENALTY, _FITTING_STEPS, _LEAST_WEIGHT = 0.3, 400, 0.01
+_LEAST_TEXTS, _LEAST_WAYS, _LEAST_LIFT = 3, 3, 4
+_PENALTY, _FITTING_STEPS, _LEAST_WEIGHT = 0.1, 400, 0.01
 
 
 @dataclass(frozen=True)
@@ -139,25 +139,36 @@ def learn_lexicon(
 
 
 def _candidate_terms(labelled: DataFrame, most_terms: int) -> list[str]:
-    """The words and stems that are many times more frequent in toxic texts, those with the most evidence first."""
+    """The words and stems that are several times more frequent in toxic texts, those with the most evidence first.
+
+    A word counts once per text. A stem must go on in several ways in toxic texts, or it would only be a reckless
+    way to write one word.
+    """
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in slices:
             for label in (0, 1):
                 texts = rows["text"].filter(pc.equal(rows["label"], label)).to_pylist()
                 words = Words(pa.array(map(fold, texts), pa.string()))
-                yield words.distinct, words.counts() * label, words.counts() * (1 - label)
+                holders = words.text_counts()
+                yield words.distinct, holders * label, holders * (1 - label)
 
     sums = {name: F.expr(f"coalesce(sum({name}), 0)").alias(name) for name in ("toxic", "clean")}
     tallies = summarize_partitions(labelled.select("text", "label"), "word string, toxic bigint, clean bigint", count)
-    words = ScratchTable(tallies.groupBy("word").agg(*sums.values()), **sums)
-
-    lengths = range(_SHORTEST_STEM, _LONGEST_STEM + 1)
-    stems = [f"if(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in lengths]
-    terms = words.rows.selectExpr(f"explode(array(word, {', '.join(stems)})) AS term", "toxic", "clean")
+    words = ScratchTable(tallies.where(F.length("word") <= _LONGEST_WORD).groupBy("word").agg(*sums.values()), **sums)
+
+    stems = (
+        words.rows.withColumn("size", F.expr(f"explode(sequence({_SHORTEST_STEM}, {_LONGEST_STEM}))"))
+        .where("size <= length(word)")
+        .groupBy(F.expr("left(word, size) || '*' AS term"), F.expr("substring(word, size + 1, 1)"))
+        .agg(*sums.values())
+        .groupBy("term")
+        .agg(*sums.values(), F.expr("count_if(toxic > 0) AS ways"))
+        .where(F.col("ways") >= _LEAST_WAYS)
+        .drop("ways")
+    )
     lift = F.col("toxic") / (F.col("clean") + 1) * ((words.measured["clean"] + 1) / (words.measured["toxic"] + 1))
-    is_typical = (F.col("toxic") >= _LEAST_OCCURRENCES) & (lift >= _LEAST_LIFT)
-    typical = terms.where(F.length("term") <= _LONGEST_WORD).groupBy("term").agg(*sums.values()).where(is_typical)
+    typical = stems.union(words.rows).where((F.col("toxic") >= _LEAST_TEXTS) & (lift >= _LEAST_LIFT))
     return [row.term for row in typical.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").take(most_terms)]
 
 

@@ -46,6 +46,11 @@ class Words:
         """How often each distinct word occurs."""
         return np.bincount(self.codes, minlength=len(self.distinct))
 
+    def text_counts(self) -> np.ndarray:
+        """In how many of the texts each distinct word occurs."""
+        pairs = np.sort(self._owners() << 32 | self.codes)
+        return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] & 0xFFFFFFFF, minlength=len(self.distinct))
+
     def places_in(self, vocabulary: pa.Array) -> np.ndarray:
         """The index of each distinct word in a long ``vocabulary``, or -1."""
         # The hash table is built over the shorter list.
@@ -56,8 +61,10 @@ class Words:
 
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """For each text, the sum over its words of an amount given per distinct word."""
-        lengths = np.diff(self.offsets)
-        return np.bincount(np.repeat(np.arange(len(lengths)), lengths), amounts[self.codes], len(lengths))
+        return np.bincount(self._owners(), amounts[self.codes], len(self.offsets) - 1)
+
+    def _owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
 class WordwiseEncoder:
