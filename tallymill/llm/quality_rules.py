@@ -33,7 +33,7 @@ class Thresholds:
 
     least_words: int = 50
     most_repeated_percent: int = 50
-    least_log_ratio: float = -0.2
+    least_log_ratio: float = -0.35
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
