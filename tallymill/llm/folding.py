@@ -13,8 +13,8 @@ _HOMOGLYPHS = {
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαβεικνορτυχ", "abezhikmnoptyxabeikvoptux", strict=True)),
     **dict(zip("ıɑɡ", "iag", strict=True)),
 }
-# Digits that stand in for letters. A 1 may be an i or an l, so those two letters are folded together as well.
-_DIGITS = dict(zip("0134578l", "oieastbi", strict=True))
+# Digits that stand in for letters.
+_DIGITS = dict(zip("0134578", "oieastb", strict=True))
 # Signs that stand in for letters where more of the word follows.
 _SIGNS = str.maketrans("@$!", "asi")
 _SIGNS_IN_WORDS = re.compile(r"[@$!]{1,3}(?=\w)")
@@ -35,6 +35,11 @@ def fold(text: str) -> str:
     return " " + _text(points[1:][is_letter[1:] | is_letter[:-1]])
 
 
+def skeleton(text: str) -> str:
+    """The form in which texts are compared: folded, and with l as i, since a 1 or an I may stand for either."""
+    return fold(text).replace("l", "i")
+
+
 def without_accents(folded: str) -> str:
     """Folded text with each accented letter replaced by its base letter, so that positions stay the same."""
     return folded if folded.isascii() else _text(_tables()[1].take(_code_points(folded)))

@@ -108,7 +108,8 @@ def _shared_chunks(docs: DataFrame, reach: int) -> DataFrame:
 
     schema = "indexes array<bigint>, digests array<bigint>"
     stored = ScratchTable(with_results(keyed_texts(docs), [F.col("text")], schema, chunk).drop("text"))
-    held = stored.rows.selectExpr("doc.doc_id", "doc.text_hash", "inline(arrays_zip(indexes, digests)) AS (index, digest)")
+    each_chunk = "inline(arrays_zip(indexes, digests)) AS (index, digest)"
+    held = stored.rows.selectExpr("doc.doc_id", "doc.text_hash", each_chunk)
 
     turn = f"coalesce(doc_id, {_LAST_ID})"
     holders = held.groupBy("digest").agg(F.expr(f"min({turn}) AS owner"), F.expr(f"max({turn}) AS last"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Columns, summarize_partitions, with_results
 from tallymill.llm.corpus import document_key, labelled_texts, whole_text
-from tallymill.llm.folding import fold, without_accents
+from tallymill.llm.folding import fold, skeleton, without_accents
 from tallymill.llm.words import Words
 from tallymill.scratch import ScratchTable
 
@@ -62,7 +62,7 @@ class Lexicon:
         """The matches of each term per hundred words. A term without accents also matches with accents."""
         if not self.weights:
             return {}
-        folded, matches, excused = fold(text), set(), set()
+        folded, matches, excused = skeleton(text), set(), set()
         for view in {folded, without_accents(folded)}:
             for end, (length, terms) in self._automaton.iter(view):
                 # Every pattern begins with the space before its first word, which stands for the match.
@@ -92,7 +92,7 @@ class Lexicon:
 
 
 def _pattern(term: str) -> str:
-    return fold(term).rstrip() if term.endswith("*") else fold(term)
+    return skeleton(term).rstrip() if term.endswith("*") else skeleton(term)
 
 
 def with_toxicity_score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
