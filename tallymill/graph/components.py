@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.scratch import ScratchTable, materialize
+from tallymill.operators.skew import Salting, salted_join
+from tallymill.scratch import ScratchTable
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -13,12 +14,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into whichever of itself and its neighbours hashes lowest. The
     graph shrinks by a constant factor on average, so even a long chain takes few passes, and each
-    costs less than the one before. The joins read stored tables on both sides, which lets adaptive
-    execution split the partition of a hub.
+    costs less than the one before. Joins are salted in the passes that have a hub.
     """
     merges, remaining = [], None
     for seed in count():
-        merged = materialize(_lowest_neighbours(edges, seed))
+        merged = ScratchTable(_lowest_neighbours(edges, seed), hub=F.expr("coalesce(max(degree), 0) + 1"))
         merges.append(merged)
         contracted = ScratchTable(_contract(edges, merged), edges=F.count("*"))
         if remaining:
@@ -28,19 +28,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
 
     # Resolve from the smallest graph back to the largest, so that the large tables are joined only once.
-    final = merges.pop()
+    final = merges.pop().rows.select("node", "into")
     for merged in reversed(merges):
-        final = merged.join(final.toDF("into", "end"), "into", "left").selectExpr("node", "coalesce(end, into) AS into")
+        followed = salted_join(merged.rows, final.toDF("into", "end"), "into", "left", most_rows=merged.measured["hub"])
+        final = followed.selectExpr("node", "coalesce(end, into) AS into")
     return nodes.join(final, "node", "left").withColumn("component", F.coalesce("into", "node")).drop("into")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-    lowest = ends.groupBy("node").agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS neighbour"))
+    lowest = ends.groupBy("node").agg(
+        F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS neighbour"), F.expr("count(*) AS degree")
+    )
     is_lower = f"xxhash64({seed}, neighbour) < xxhash64({seed}, node)"
-    return lowest.selectExpr("node", f"if({is_lower}, neighbour, node) AS into")
+    return lowest.selectExpr("node", f"if({is_lower}, neighbour, node) AS into", "degree")
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    moved = edges.join(merged.toDF("src", "a"), "src").join(merged.toDF("dst", "b"), "dst")
-    return moved.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
+def _contract(edges: DataFrame, merged: ScratchTable) -> DataFrame:
+    moved = edges
+    for end in ("src", "dst"):
+        salting = Salting(edges, end, most_rows=merged.measured["hub"])
+        moved = salting.join(salting.deal(moved), merged.rows.selectExpr(f"node AS {end}", f"into AS new_{end}"))
+    apart = moved.where("new_src != new_dst")
+    return apart.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst").distinct()

@@ -1,6 +1,7 @@
 """Joins that spread hot keys over many tasks."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,16 @@ class Salting:
     """Into how many parts each hot key of ``facts`` is split: one for every ``rows_per_task`` of its rows.
 
     Hot keys are found in a sample. The sample only shapes the plan; every row takes part in a join.
-    Without a hot key, no salt is added at all.
+    Without a hot key, no salt is added at all. A caller who knows that no key has more than ``most_rows``
+    can spare the sample.
     """
 
-    def __init__(self, facts: DataFrame, key: str, rows_per_task: int | None = None):
+    def __init__(self, facts: DataFrame, key: str, rows_per_task: int | None = None, most_rows: float = math.inf):
         rows_per_task = rows_per_task or ROWS_PER_TASK
-        sampled_per_task = min(rows_per_task, _SAMPLED_ROWS_PER_TASK)
-        counts = facts.select(key).dropna().sample(sampled_per_task / rows_per_task, seed=0).groupBy(key).count()
-        hot = counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
+        sampled_per_task, hot = min(rows_per_task, _SAMPLED_ROWS_PER_TASK), []
+        if most_rows > rows_per_task:
+            counts = facts.select(key).dropna().sample(sampled_per_task / rows_per_task, seed=0).groupBy(key).count()
+            hot = counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
 
         self.columns = [key, _SALT] if hot else [key]
         self._parts: Column | None = None
@@ -39,21 +42,26 @@ class Salting:
         """
         return facts if self._parts is None else facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), self._parts))
 
-    def join(self, dealt: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, dealt: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join dealt facts to ``lookup``, whose rows are copied into every part of their key."""
         if how not in ("inner", "left"):
             raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
         if self._parts is not None:
             lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._parts - 1)))
-        return dealt.join(lookup, self.columns, how).drop(_SALT)
+        return dealt.join(lookup, [*self.columns, *also_on], how).drop(_SALT)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_task: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    rows_per_task: int | None = None,
+    most_rows: float = math.inf,
 ) -> DataFrame:
     """An inner or left join of ``facts``, where a key may be hot, to ``lookup``, where none is.
 
     ``facts`` is read twice, so it should be cheap to compute.
     """
-    salting = Salting(facts, key, rows_per_task)
+    salting = Salting(facts, key, rows_per_task, most_rows)
     return salting.join(salting.deal(facts), lookup, how)
