@@ -7,6 +7,9 @@ from tallymill.functions.clock import end_of_day_millis, parse_compact_date
 from tallymill.operators.halving import with_halving_average
 from tallymill.operators.ranking import top_n_per_group
 from tallymill.operators.reuse import with_computed
+from tallymill.operators.running import with_running_totals
+from tallymill.operators.skew import salted_join
+from tallymill.scratch import materialize
 from tallymill.sources.sales import sale_versions, store
 
 
@@ -75,3 +78,29 @@ def restatements(cells: DataFrame) -> DataFrame:
         F.expr("count_if(present IS NULL)").alias("voided"),
         F.expr("count_if(closing != present)").alias("corrected"),
     )
+
+
+def outliers(sales: DataFrame, spreads: int = 20) -> DataFrame:
+    """The sales that lie more than ``spreads`` times their store's spread, or 1 if that is less, from its median.
+
+    The spread is the median distance from the median. Both are exact: they are found among the counted distinct
+    amounts, in slices, and doubled so that the mean of two middle values stays a whole number.
+    """
+    receipts = materialize(sales.select("row_key", store().alias("store"), "amount"))
+    amounts = materialize(receipts.groupBy("store", "amount").count())
+    medians = _doubled_medians(amounts.selectExpr("store", "CAST(amount AS decimal(22, 0)) AS value", "count"))
+    doubled_distance = "abs(2 * CAST(amount AS decimal(22, 0)) - doubled)"
+    distances = salted_join(amounts, medians, "store").groupBy("store", F.expr(f"{doubled_distance} AS value"))
+    widths = _doubled_medians(distances.agg(F.sum("count").alias("count"))).toDF("store", "quadrupled")
+    return (
+        salted_join(receipts, medians.join(widths, "store"), "store")
+        .where(f"2 * {doubled_distance} > {spreads} * greatest(quadrupled, 4)")
+        .selectExpr(*receipts.columns, "double(doubled) / 2 AS store_median", "double(quadrupled) / 4 AS store_spread")
+    )
+
+
+def _doubled_medians(counted: DataFrame) -> DataFrame:
+    """Per ``store``, the sum of the two middle values, given the ``count`` of each distinct ``value``."""
+    ranked = with_running_totals(counted, ["value"], {"sales": F.col("count")}, ["store"])
+    lower, upper = (f"min(value) FILTER (WHERE 2 * sales_so_far {sign} sales_in_all)" for sign in (">=", ">"))
+    return materialize(ranked.groupBy("store").agg(F.expr(f"{lower} + {upper} AS doubled")))

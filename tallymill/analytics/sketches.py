@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics.videos import ALL
 from tallymill.analytics.words import tokenize
-from tallymill.operators.running import with_running_totals
-from tallymill.scratch import materialize
+from tallymill.scratch import ScratchTable
 from tallymill.sources.videos import with_counts
 
 # 2**14 HyperLogLog buckets give distinct counts a standard error of 0.8%.
 _DISTINCT_BITS = 14
 # 2**15 retained hashes give an overlap a standard error of at most 0.003.
 _OVERLAP_BITS = 15
+# At up to 256 KB a sketch, a block is at most a few megabytes.
+_CATEGORIES_PER_BLOCK = 12
 # A quantile's position is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 5000
 # The partitions' word summaries are merged in this many tasks before one task merges the results.
@@ -27,9 +28,10 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(column), _DISTINCT_BITS)
 
 
-def crawl_sketches(records: DataFrame) -> DataFrame:
-    """Per category and crawl, the number of records and summaries of their videos and uploaders."""
-    return records.groupBy("category", "crawl_date").agg(
+def crawl_sketches(records: DataFrame, parts: Sequence[str] = (), further: Sequence[Column] = ()) -> DataFrame:
+    """Per category, crawl and any ``parts``, the number of records and summaries of their videos and uploaders."""
+    return records.groupBy("category", "crawl_date", *parts).agg(
+        *further,
         F.count("*").alias("records"),
         distinct_sketch("video_id").alias("video_sketch"),
         distinct_sketch("uploader").alias("uploader_sketch"),
@@ -53,21 +55,29 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 def category_overlap(records: DataFrame) -> DataFrame:
     """For every two categories, an estimate of the uploaders in both as a share of those in either.
 
-    Only one theta sketch per category is compared, never uploaders or records. The categories are
-    numbered and each asks for the numbers after its own, so the join has keys and produces exactly
-    the rows of the result.
+    Only one theta sketch per category is compared, never uploaders or records. Categories are gathered into
+    numbered blocks and each block asks for those from its own on, so a sketch travels once per block, not per pair.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("uploader"), _OVERLAP_BITS)
-    sketches = materialize(records.groupBy("category").agg(sketch.alias("sketch")))
-    numbered = with_running_totals(sketches, ["category"], {"categories": F.lit(1)})
-    earlier = numbered.where("categories_so_far < categories_in_all").selectExpr(
-        "category AS category_a", "sketch AS a", "explode(sequence(categories_so_far + 1, categories_in_all)) AS number"
+    sketches = ScratchTable(records.groupBy("category").agg(sketch.alias("sketch")), categories=F.count("*"))
+    count = max(math.ceil(sketches.measured["categories"] / _CATEGORIES_PER_BLOCK), 1)
+    block = F.pmod(F.xxhash64("category"), F.lit(count)).alias("block")
+    blocks = sketches.rows.groupBy(block).agg(F.collect_list(F.struct("category", "sketch")).alias("members"))
+    asking = blocks.selectExpr("block AS asker", "members AS own", f"explode(sequence(block, {count - 1})) AS block")
+    pairs = (
+        asking.join(blocks, "block")
+        .selectExpr("asker < block AS is_across", "members", "inline(own) AS (first, a)")
+        .selectExpr("is_across", "first", "a", "inline(members) AS (second, b)")
+        .where("is_across OR first < second")
     )
-    later = numbered.selectExpr("category AS category_b", "sketch AS b", "categories_so_far AS number")
     # A union with room for both sketches samples at the same rate as their intersection.
     in_either = F.theta_sketch_estimate(F.theta_union("a", "b", _OVERLAP_BITS + 2))
     in_both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return earlier.join(later, "number").select("category_a", "category_b", (in_both / in_either).alias("overlap"))
+    return pairs.select(
+        F.least("first", "second").alias("category_a"),
+        F.greatest("first", "second").alias("category_b"),
+        (in_both / in_either).alias("overlap"),
+    )
 
 
 def view_quantiles(records: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:

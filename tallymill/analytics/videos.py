@@ -75,21 +75,29 @@ def ratings_by_category(records: DataFrame) -> DataFrame:
 
 
 def crawl_rollup(records: DataFrame) -> DataFrame:
-    """Records, exact distinct videos and uploaders, and mean views by crawl and category, with subtotals."""
-    level = F.lit(["crawl_category", "crawl", "category", "total"])[F.grouping_id().cast("int")]
+    """Records, exact distinct videos and uploaders, and mean views by crawl and category, with subtotals.
+
+    Records are first reduced to one row per crawl, category and id, and only those rows are rolled up.
+    """
+    level = F.lit(["crawl_category", "crawl", "category", "total"])[2 * F.grouping("crawl") + F.grouping("category")]
+    ids = "stack(2, true, video_id, false, uploader) AS (is_video, id)"
+    sums = [F.sum(name).alias(name) for name in ("records", "views")]
+    subtotals = [["is_video", "id", *columns] for columns in (["crawl", "category"], ["crawl"], ["category"], [])]
     return (
         with_guarded_measures(records)
-        .withColumn("crawl", F.col("crawl_date").cast("string"))
-        .cube("crawl", "category")
+        .selectExpr("string(crawl_date) AS crawl", "category", ids, "1 AS records", "views")
+        .groupBy(*subtotals[0])
+        .agg(*sums)
+        .groupingSets(subtotals, *subtotals[0])
+        .agg(level.alias("level"), *sums)
+        .groupBy("level", "crawl", "category")
         .agg(
-            level.alias("level"),
-            F.count("*").alias("records"),
-            F.count_distinct("video_id").alias("videos"),
-            F.count_distinct("uploader").alias("uploaders"),
-            F.avg("views").alias("avg_views"),
+            F.expr("sum(records) FILTER (WHERE is_video) AS records"),
+            F.expr("count_if(is_video) AS videos"),
+            F.expr("count_if(NOT is_video) AS uploaders"),
+            F.expr("sum(views) / sum(records) AS avg_views"),
         )
         .fillna(ALL, ["crawl", "category"])
-        .select("level", "crawl", "category", "records", "videos", "uploaders", "avg_views")
     )
 
 

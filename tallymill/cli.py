@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,12 @@ from tallymill.jobs import models, quarantine, replay, sales, users, video_repor
 from tallymill.plans.catalog import run_query
 from tallymill.scratch import clear_scratch
 from tallymill.session import build_session
+from tallymill.sinks import versions
 from tallymill.streaming import halving, messages
+from tallymill.streaming.ledger import keep_offset_ledger
 from tallymill.streaming.runner import Pace
 from tallymill.streaming.sales import track_daily_sales
-from tallymill.streaming.users import track_top_reputations
+from tallymill.streaming.users import track_dump_changes, track_top_reputations
 from tallymill.streaming.videos import track_category_views, track_uploaders
 from tallymill.streaming.words import count_arriving_words
 
@@ -30,6 +33,7 @@ JOBS: tuple[Job, ...] = (
     video_reports.top_uploaders,
     video_reports.average_views,
     video_reports.viral_categories,
+    video_reports.publish_crawl_reports,
     video_tables.load_videos,
     video_tables.merge_crawls,
     video_tables.sketch_crawls,
@@ -40,6 +44,8 @@ JOBS: tuple[Job, ...] = (
     users.refresh_leaderboard,
     sales.sum_sales,
     sales.merge_puts,
+    sales.merge_and_sum,
+    sales.report_sums,
     sales.update_sales_totals,
     quarantine.quarantine_rejects,
     replay.sort_capture,
@@ -58,20 +64,22 @@ JOBS: tuple[Job, ...] = (
     messages.window_means,
     messages.archive_messages,
     messages.estimate_distinct_words,
+    keep_offset_ledger,
     count_arriving_words,
     track_category_views,
     track_uploaders,
     track_top_reputations,
+    track_dump_changes,
     track_daily_sales,
     run_query,
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command for each of the ``JOBS``."""
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
+    """A parser with one command for each job."""
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -87,11 +95,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Run the job that parsed arguments name, print the start of its result and return the exit status."""
+    """Run the job that parsed arguments name, print where it published and its first rows, and return a status."""
     options = dict(vars(arguments))
     job, shown = options.pop("job"), options.pop("show")
     if "follow" in options:
-        options["pace"] = Pace(options.pop("follow"), options.pop("max_files"))
+        options["pace"] = Pace(options.pop("follow"), options.pop("max_files"), options.pop("max_bytes"))
+    announcer = logging.StreamHandler(sys.stdout)
+    versions.log.setLevel(logging.INFO)
+    versions.log.addHandler(announcer)
     try:
         result = job(spark, **options)
         if result is not None and shown:
@@ -102,12 +113,14 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     except Exception:
         log.exception("%s failed", job.__name__)
         return 1
+    finally:
+        versions.log.removeHandler(announcer)
     return 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> int:
     """Run one command in a session of its own, and remove its intermediate tables afterwards."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = build_session(f"tallymill {arguments.job.__name__}")
@@ -123,6 +136,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is Pace:
         command.add_argument("--follow", action="store_true", help="keep running after what has arrived is done")
         command.add_argument("--max-files", type=int, help="the most files to take into one micro-batch")
+        command.add_argument("--max-bytes", type=int, help="or the most bytes of files (default: 32 MB per core)")
+    elif parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
     elif parameter.annotation == Sequence[str]:
         command.add_argument(option, nargs="+", required=True)
     elif parameter.default is parameter.empty:

@@ -1,6 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can write to."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -13,6 +13,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def holds(self, relative_path: str) -> bool:
         return self._system.exists(self._path.suffix(f"/{relative_path}"))
 
@@ -30,12 +33,18 @@ class Location:
         """Create an empty file below this folder, unless it is there already."""
         self._system.createNewFile(self._path.suffix(f"/{relative_path}"))
 
-    def set_modified(self, epoch_second: int) -> None:
-        """Set the time of last change, and fail on a file system that ignores the request."""
-        unchanged = -1
-        self._system.setTimes(self._path, epoch_second * 1000, unchanged)
-        if self._system.getFileStatus(self._path).getModificationTime() != epoch_second * 1000:
-            raise OSError(f"cannot set the modification time of {self._path.toString()}")
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether this file begins with the given bytes."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readNBytes(len(prefix)) == prefix
+        finally:
+            stream.close()
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files in a file, folder or glob, unread."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")

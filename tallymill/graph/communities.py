@@ -1,42 +1,71 @@
-"""Communities by label propagation (Raghavan, Albert and Kumara, 2007)."""
+"""Communities by label propagation (Raghavan, Albert and Kumara, 2007), run until no node wants to move."""
+
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.reuse import cached_by
 from tallymill.operators.skew import Salting
-from tallymill.scratch import ScratchTable
+from tallymill.scratch import ScratchTable, scratch_folder
+from tallymill.sinks.keyed import Layout
 
 _VOTES_PER_WRITE = 3
+_LABELS = Layout("node bigint, degree bigint, community bigint", keys=("node",))
 
 
-def label_communities(
-    nodes: DataFrame, edges: DataFrame, most_votes: int = 21, settled_share: float = 0.99
-) -> DataFrame:
+def label_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` with a ``community`` number, which densely linked nodes come to share.
 
     Every node starts alone and repeatedly takes the label with the most support among its
     neighbours. A voice is weaker the more edges its node has, so hubs do not pull everything
-    together. A node also backs its own label and ties go to the smaller label, which keeps
-    neighbours from swapping labels for ever. It ends once ``settled_share`` of the nodes stay put.
+    together. A node also backs its own label, and ties go to the smaller label. In the result,
+    every node has the label that it would choose.
     """
     ballots = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, voter)").union(nodes.select("node", "node"))
     salting = Salting(ballots, "voter")
     with cached_by(salting.deal(ballots.distinct()), salting.columns) as ballots:
-        labels = ballots.groupBy("node").agg(F.count("*").alias("degree")).withColumn("community", F.col("node"))
-        stored = None
-        for _ in range(0, most_votes, _VOTES_PER_WRITE):
-            for _ in range(_VOTES_PER_WRITE):
-                labels = _vote(labels, ballots, salting)
-            earlier, stored = stored, ScratchTable(labels, stayed=F.count_if("stayed"), nodes=F.count("*"))
-            labels = stored.rows
-            if earlier:
-                earlier.discard()
-            if stored.measured["stayed"] >= settled_share * stored.measured["nodes"]:
-                break
+        labels = _settle(_vote_everywhere(ballots, salting), ballots, salting)
     return nodes.join(labels.select("node", "community"), "node")
 
 
+def _vote_everywhere(ballots: DataFrame, salting: Salting) -> DataFrame:
+    """Let all nodes move at once, for as long as that halves the number of those that move."""
+    labels = ballots.groupBy("node").agg(F.count("*").alias("degree")).withColumn("community", F.col("node"))
+    stored, moved_before = None, math.inf
+    while True:
+        for _ in range(_VOTES_PER_WRITE):
+            labels = _vote(labels, ballots, salting)
+        earlier, stored = stored, ScratchTable(labels, moved=F.expr("count_if(NOT stayed)"))
+        if earlier:
+            earlier.discard()
+        labels, moved = stored.rows, stored.measured["moved"]
+        if not 0 < moved < moved_before / 2:
+            return labels
+        moved_before = moved
+
+
+def _settle(labels: DataFrame, ballots: DataFrame, salting: Salting) -> DataFrame:
+    """Vote again around the nodes that want to move, until there are none.
+
+    Neighbours that move together can swap labels for ever, so a node waits while a neighbour with a lower hash
+    wants to move. Then every move adds to the weight of the edges inside communities, and the voting ends.
+    """
+    table, asked = _LABELS.at(labels.sparkSession, scratch_folder(labels.sparkSession)), ballots
+    table.replace(labels)
+    for turn in count():
+        wishes = ScratchTable(_vote(table.read(), asked, salting).where("NOT stayed"), nodes=F.count("*"))
+        if not wishes.measured["nodes"]:
+            return table.read()
+        around = salting.join(ballots, wishes.rows.selectExpr("node AS voter"))
+        waiting = around.where(f"xxhash64({turn}, voter) < xxhash64({turn}, node)").select("node").distinct()
+        table.upsert(wishes.rows.join(waiting, "node", "left_anti"))
+        # Ballots go both ways, so those that a node casts also tell whose it receives.
+        cast = salting.join(ballots, around.selectExpr("node AS voter").distinct())
+        asked = salting.deal(cast.selectExpr("voter AS node", "node AS voter"))
+
+
 def _vote(labels: DataFrame, ballots: DataFrame, salting: Salting) -> DataFrame:
     # Whole-number weights add up the same in any order, which keeps ties reproducible.
     voters = labels.selectExpr("node AS voter", "community", "ceil(1e6 / sqrt(degree)) AS weight")

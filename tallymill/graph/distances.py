@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.reuse import cached_by
 from tallymill.operators.skew import Salting
-from tallymill.scratch import ScratchTable
+from tallymill.scratch import ScratchTable, scratch_folder
+from tallymill.sinks.keyed import Layout
 
 _JUMPS_PER_PASS = 3
 _EDGES_PER_PASS = 3
+_DISTANCES = Layout("node bigint, hops bigint", keys=("node",))
 
 
 def hops_from(sources: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -55,11 +57,14 @@ def _stretch(sources: DataFrame, edges: DataFrame) -> DataFrame:
     Around a ring there is no end, so the passes also stop once none brings a further edge to its end.
     """
     paths = ScratchTable(_forced_steps(sources, edges), growing=F.count("*"))
+    size = paths.measured["growing"]
     while paths.measured["growing"]:
         before = paths.rows.selectExpr("src AS start", "dst AS second", "struct(start, second, length) AS before")
         longer = paths.rows
         for _ in range(_JUMPS_PER_PASS):
-            longer = longer.join(before, ["start", "second"], "left").selectExpr(
+            # All paths of a large tree come to begin with the edge that it hangs from.
+            salting = Salting(longer, "second", most_rows=size)
+            longer = salting.join(salting.deal(longer), before, "left", also_on=["start"]).selectExpr(
                 "src",
                 "dst",
                 "coalesce(before.start, start) AS start",
@@ -75,16 +80,13 @@ def _stretch(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _search(sources: DataFrame, routes: DataFrame, salting: Salting) -> DataFrame:
-    """Distances over routes that have a ``length``. Each pass goes on from the nodes that the last one improved."""
-    known = ScratchTable(sources.selectExpr("node", "0L AS hops", "true AS improved"), improved=F.count("*"))
-    while known.measured["improved"]:
-        reached = known.rows.where("improved").select("node", "hops")
+    """Distances over routes that have a ``length``. A pass writes only the nodes it improves, and goes on from them."""
+    known = _DISTANCES.at(sources.sparkSession, scratch_folder(sources.sparkSession))
+    reached = known.upsert(sources.selectExpr("node", "0L AS hops"))
+    while not reached.isEmpty():
         for _ in range(_EDGES_PER_PASS):
             followed = salting.join(routes, reached.toDF("start", "hops"))
             reached = followed.groupBy("dst").agg(F.expr("min(hops + length)"))
-        updated = known.rows.join(reached.toDF("node", "offered"), "node", "full").selectExpr(
-            "node", "least(hops, offered) AS hops", "least(hops, offered) IS DISTINCT FROM hops AS improved"
-        )
-        earlier, known = known, ScratchTable(updated, improved=F.count_if("improved"))
-        earlier.discard()
-    return known.rows.selectExpr("node", "int(hops) AS hops")
+        with known.matched(reached.toDF("node", "hops")) as offers:
+            reached = known.upsert(offers.where("stored IS NULL OR hops < stored.hops"))
+    return known.read().selectExpr("node", "int(hops) AS hops")

@@ -13,8 +13,8 @@ from tallymill.models.forecast import forecast_store_sales
 from tallymill.models.virality import predict_virality
 from tallymill.sinks.versions import publish
 from tallymill.sources.lines import read_numbered_lines
-from tallymill.sources.sales import current_sales
-from tallymill.sources.tables import CELLS, VIDEO_LINES
+from tallymill.sources.sales import current_sales, read_cells
+from tallymill.sources.tables import VIDEO_LINES
 from tallymill.sources.videos import latest_videos, video_records
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def spot_viral_videos(spark: SparkSession, source: str, output: str) -> DataFram
 
 def forecast_sales(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Forecast each store's last two weeks, and report the error beside that of its median."""
-    return _store(spark, forecast_store_sales(current_sales(spark.read.schema(CELLS).parquet(source))), output)
+    return _store(spark, forecast_store_sales(current_sales(read_cells(spark, source))), output)
 
 
 def _store(spark: SparkSession, model: Evaluated, output: str) -> DataFrame:

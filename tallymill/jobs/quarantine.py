@@ -10,8 +10,8 @@ from tallymill.operators.rejects import REJECTION, tally
 from tallymill.sinks.quarantine import write_rejects
 from tallymill.sinks.versions import publish
 from tallymill.sources.lines import read_numbered_lines
-from tallymill.sources.sales import check_sales_rows
-from tallymill.sources.tables import CELLS, USER_LINES, VIDEO_LINES
+from tallymill.sources.sales import check_sales_rows, read_cells
+from tallymill.sources.tables import USER_LINES, VIDEO_LINES
 from tallymill.sources.users import check_user_lines
 from tallymill.sources.videos import check_video_lines
 
@@ -27,7 +27,7 @@ def quarantine_rejects(spark: SparkSession, crawl: str, dump: str, cells: str, o
     sources = {
         "video_lines": check_video_lines(read_numbered_lines(spark, crawl, VIDEO_LINES)),
         "user_lines": check_user_lines(read_numbered_lines(spark, dump, USER_LINES)),
-        "sales_cells": check_sales_rows(spark.read.schema(CELLS).parquet(cells)),
+        "sales_cells": check_sales_rows(read_cells(spark, cells)),
     }
     verdicts = [checked.select(F.lit(name).alias("source"), *REJECTION) for name, checked in sources.items()]
     tallied = tally(reduce(DataFrame.union, verdicts), ["source"])

@@ -1,29 +1,43 @@
-"""Preparing a stored topic for a backfill in bounded steps."""
+"""Preparing stored tables for a backfill in bounded deliveries."""
 
 import math
-import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.filesystem import Location
+from tallymill.filesystem import Location, list_files
+from tallymill.scratch import scratch_folder
 from tallymill.sources.messages import ARRIVAL_ORDER
-from tallymill.sources.tables import MESSAGES
+from tallymill.sources.streams import Pace
+from tallymill.sources.tables import MESSAGES, SCHEMAS, table_path
 
 FILE_BYTES = 128 * 2**20
+_FILES_PER_DELIVERY = 2
 
 
 def sort_capture(spark: SparkSession, source: str, output: str, least_files: int = 8) -> DataFrame:
-    """Copy captured messages into a new folder whose files a stream takes in order of arrival.
+    """Copy captured messages into a new folder in which each file holds a stretch of time of its own.
 
-    Each file holds a stretch of time of its own, so a stream job can work through the copy with
-    any limit on files per delivery. Streams order files by modification time, which is set here;
-    ``output`` must be on a file system that allows this, as HDFS does and object stores do not.
+    No job's result depends on this. But a delivery of such files changes few batches, so the halving jobs have
+    little to fold again.
     """
     files = max(least_files, math.ceil(Location(spark, source).size() / FILE_BYTES))
-    messages = spark.read.schema(MESSAGES).parquet(source)
-    messages.repartitionByRange(files, *ARRIVAL_ORDER).write.parquet(output)
-
-    names = sorted(name for name in Location(spark, output).names() if name.startswith("part-"))
-    for second, name in enumerate(names, start=int(time.time()) - len(names)):
-        Location(spark, f"{output}/{name}").set_modified(second)
+    spark.read.schema(MESSAGES).parquet(source).repartitionByRange(files, *ARRIVAL_ORDER).write.parquet(output)
     return spark.read.schema(MESSAGES).parquet(output)
+
+
+def deliverable(spark: SparkSession, data_dir: str, table: str, order: Sequence[str] = ()) -> str:
+    """Where to stream one of the known tables from, so that no delivery exceeds the usual bound in bytes.
+
+    A delivery takes whole files. So a table with a larger file is first copied into small ones, as is one that
+    needs several deliveries and is cheaper to take in some ``order``.
+    """
+    path, bound = table_path(data_dir, table), Pace().bytes_per_delivery(spark)
+    size = Location(spark, path).size()
+    if size <= bound or not order and list_files(spark, path).agg(F.max("length")).first()[0] <= bound:
+        return path
+    rows, copy = spark.read.schema(SCHEMAS[table]).parquet(path), scratch_folder(spark)
+    files = math.ceil(size / min(FILE_BYTES, bound / _FILES_PER_DELIVERY))
+    (rows.repartitionByRange(files, *order) if order else rows.repartition(files)).write.parquet(copy)
+    return copy

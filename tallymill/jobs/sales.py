@@ -1,6 +1,7 @@
-"""Jobs over a wide-column table of receipts."""
+"""Jobs over a wide-column table of receipts. Any of them can read the table that ``merge_puts`` keeps."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics.sales import totals_by_date
 from tallymill.jobs.together import run_together
-from tallymill.operators.cells import CELL_KEY, apply_puts, to_cells, with_puts
+from tallymill.operators.cells import CELL_KEY, to_cells, winning_puts, with_puts
+from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.rejects import accepted, tally
 from tallymill.scratch import materialize
-from tallymill.sinks.keyed import Layout
+from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sinks.quarantine import write_rejects
-from tallymill.sources.sales import FAMILY, check_sales_rows, current_sales, sale_date, sale_versions
+from tallymill.sources.sales import FAMILY, check_sales_rows, current_sales, read_cells, sale_date, sale_versions
 from tallymill.sources.tables import CELLS, DAY_CELLS, PUTS
 
+SUM = "sum"
 SUM_CELLS = Layout(DAY_CELLS, keys=CELL_KEY)
 MERGED_CELLS = Layout(f"{CELLS}, outcome string", keys=CELL_KEY)
 DAILY_TOTALS = Layout("sale_date string, total bigint", keys=("sale_date",))
@@ -27,35 +30,70 @@ MOST_PREFIX_FILTERS = 64
 def sum_sales(spark: SparkSession, source: str, target: str, rejects: str, initial: str = "") -> DataFrame:
     """Sum current sales per date and upsert the sums as ``cf:sum`` cells.
 
-    The target's other cells stay. A missing target starts as a copy of the Parquet table ``initial``, if given.
+    The target's other cells stay. A missing target starts as a copy of the table ``initial``, if given.
     """
-    checked = check_sales_rows(spark.read.schema(CELLS).parquet(source))
-    tallied = tally(checked, ["sale_date"], [F.sum("amount").alias("total")])
-    cells = to_cells(accepted(tallied), "sale_date", FAMILY, {"sum": F.col("total")})
-    table = SUM_CELLS.at(spark, target, initial)
-    run_together(spark, lambda: table.upsert(cells), lambda: write_rejects(tallied, rejects))
+    cells, table = read_cells(spark, source), SUM_CELLS.at(spark, target, initial)
+    _upsert_sums(cells, table, rejects)
     return table.read()
 
 
 def merge_puts(spark: SparkSession, source: str, puts: str, target: str) -> DataFrame:
-    """Apply a log of writes to a cell table and store the current version of every cell."""
-    merged = apply_puts(spark.read.schema(CELLS).parquet(source), spark.read.schema(PUTS).parquet(puts))
-    return MERGED_CELLS.at(spark, target).replace(merged)
+    """Merge a log of writes into a keyed cell table, writing only the cells that change.
+
+    A missing target starts as the current cells of ``source``, which is not read otherwise. A cell's ``outcome``
+    tells whether the logs so far have ``inserted``, ``updated`` or ``kept`` it.
+    """
+    log, table = spark.read.schema(PUTS).parquet(puts), MERGED_CELLS.at(spark, target)
+    if not table.exists():
+        current = latest_per_key(read_cells(spark, source), CELL_KEY, ["version"])
+        table.replace(current.withColumn("outcome", F.lit("kept")))
+    _merge(table, log)
+    return table.read()
+
+
+def merge_and_sum(
+    spark: SparkSession,
+    logs: Sequence[str],
+    sales: str,
+    daily: str,
+    rejects: str,
+    initial_sales: str = "",
+    initial_daily: str = "",
+) -> DataFrame:
+    """Merge logs of writes, oldest first, into the sales table, sum it into the daily table, and report from that.
+
+    Each step reads what the one before stored, and a run that stopped can simply be repeated. Missing tables start
+    as copies of the initial ones. Returns every stored sum, and whether this run ``refreshed`` it.
+    """
+    for log in logs:
+        merge_puts(spark, initial_sales or sales, log, sales)
+    written = _upsert_sums(read_cells(spark, sales), SUM_CELLS.at(spark, daily, initial_daily), rejects)
+    refreshed = written.selectExpr("row_key AS sale_date", "true AS refreshed")
+    return report_sums(spark, daily).join(refreshed, "sale_date", "left").fillna({"refreshed": False})
+
+
+def report_sums(spark: SparkSession, source: str) -> DataFrame:
+    """List the ``total`` of each ``sale_date`` in a table of daily cells, such as the target of sum-sales."""
+    sums = SUM_CELLS.read(spark, source).where((F.col("family") == FAMILY) & (F.col("qualifier") == SUM))
+    return sums.selectExpr("row_key AS sale_date", "value AS total")
 
 
 def update_sales_totals(spark: SparkSession, source: str, puts: str, target: str) -> DataFrame:
     """Bring stored daily totals up to date with a log of writes, changing only the dates that it touches.
 
-    A missing target is first filled from ``source``. Touched dates are summed afresh rather than
+    A missing target is first filled from ``source``. The sales of all logs so far are kept with the target, so
+    they count whether or not they have been merged into ``source``. Touched dates are summed afresh rather than
     adjusted, so applying a log twice does no harm, and one that is left without a sale is deleted.
     Returns each date's ``old_total`` and ``new_total``, and whether it was ``touched``.
     """
-    cells, log = spark.read.schema(CELLS).parquet(source), spark.read.schema(PUTS).parquet(puts)
-    table = DAILY_TOTALS.at(spark, target)
+    cells, log = read_cells(spark, source), sale_versions(spark.read.schema(PUTS).parquet(puts))
+    table, applied = DAILY_TOTALS.at(spark, target), MERGED_CELLS.at(spark, f"{target}/applied")
     before = table.read() if table.exists() else table.replace(totals_by_date(current_sales(cells)))
 
-    touched = materialize(sale_versions(log).select("sale_date").distinct())
-    fresh = totals_by_date(current_sales(with_puts(_narrowed_to(cells, touched), log), recency="precedence"))
+    _merge(applied, log)
+    touched = materialize(log.select("sale_date").distinct())
+    written = with_puts(cells, applied.read().withColumn("put_id", F.lit(0)))
+    fresh = totals_by_date(current_sales(_narrowed_to(written, touched), recency="precedence"))
     table.upsert(touched.join(fresh, "sale_date", "left"), delete_where=F.col("total").isNull())
 
     return (
@@ -66,6 +104,20 @@ def update_sales_totals(spark: SparkSession, source: str, puts: str, target: str
     )
 
 
+def _merge(table: KeyedTable, log: DataFrame) -> None:
+    """Reduce the log to one put per cell, look up only those cells, and write the puts that change theirs."""
+    with table.matched(latest_per_key(log, CELL_KEY, ["version", "put_id"])) as contested:
+        table.upsert(winning_puts(contested))
+
+
+def _upsert_sums(cells: DataFrame, table: KeyedTable, rejects: str) -> DataFrame:
+    """Store the daily sums of ``cells`` and their bad rows, and return the sum cells."""
+    tallied = tally(check_sales_rows(cells), ["sale_date"], [F.sum("amount").alias("total")])
+    sums = to_cells(accepted(tallied), "sale_date", FAMILY, {SUM: F.col("total")})
+    run_together(cells.sparkSession, lambda: table.upsert(sums), lambda: write_rejects(tallied, rejects))
+    return sums
+
+
 def _narrowed_to(cells: DataFrame, dates: DataFrame) -> DataFrame:
     """All cells of ``dates``, and at most those of a few dates that begin alike."""
     prefixes = [row.sale_date for row in dates.take(MOST_PREFIX_FILTERS + 1)]

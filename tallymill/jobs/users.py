@@ -12,7 +12,7 @@ from tallymill.operators.rejects import accepted, tally
 from tallymill.scratch import materialize
 from tallymill.sinks.keyed import Layout
 from tallymill.sinks.quarantine import write_checked, write_rejects
-from tallymill.sources.lines import read_lines, read_numbered_lines
+from tallymill.sources.lines import read_lines, read_numbered_lines, read_ordered_lines
 from tallymill.sources.tables import TOP_CELLS, USER_LINES
 from tallymill.sources.users import PROFILE_ATTRIBUTES, check_user_lines, latest_users, with_decoded_profile
 
@@ -55,16 +55,16 @@ def top_ten_users(spark: SparkSession, dump: str, target: str, rejects: str, ini
 
 def export_user_cells(spark: SparkSession, dump: str, output: str) -> DataFrame:
     """Export every user's numbers as cells keyed by user id, sorted as a bulk load needs them."""
-    users = latest_users(read_numbered_lines(spark, dump, USER_LINES), list(EXPORTED_ATTRIBUTES.values()))
+    users = latest_users(read_ordered_lines(spark, dump, USER_LINES), list(EXPORTED_ATTRIBUTES.values()))
     numbers = {qualifier: parse_integer(F.col(name)) for qualifier, name in EXPORTED_ATTRIBUTES.items()}
     cells = to_cells(users.repartitionByRange("user_id"), "user_id", FAMILY, {"rep": F.col("reputation"), **numbers})
-    return USER_CELLS.at(spark, output).replace(cells.sortWithinPartitions("row_key", "qualifier"))
+    return USER_CELLS.at(spark, output).replace(cells)
 
 
 def sync_users(spark: SparkSession, dump: str, target: str) -> DataFrame:
     """Make a keyed user table equal to a dump, writing only the users who differ, and report those."""
     table = USERS.at(spark, target)
-    dumped = latest_users(read_numbered_lines(spark, dump, USER_LINES), ["DisplayName", "Location"])
+    dumped = latest_users(read_ordered_lines(spark, dump, USER_LINES), ["DisplayName", "Location"])
     changes = materialize(user_changes(table.read(), dumped.toDF(*table.columns)))
     table.upsert(changes, delete_where=F.col("change") == "removed")
     return changes.selectExpr(
@@ -75,6 +75,6 @@ def sync_users(spark: SparkSession, dump: str, target: str) -> DataFrame:
 def refresh_leaderboard(spark: SparkSession, dump: str, target: str) -> DataFrame:
     """Replace a stored board by a dump's ten best users, tied ones included, and report who moved."""
     board = BOARD.at(spark, target)
-    moves = board_moves(latest_users(read_numbered_lines(spark, dump, USER_LINES)), board.read())
+    moves = board_moves(latest_users(read_ordered_lines(spark, dump, USER_LINES)), board.read())
     board.replace(moves.where("new_rank IS NOT NULL").withColumnRenamed("new_rank", "rank"))
     return moves

@@ -14,14 +14,20 @@ from tallymill.analytics.videos import LEADERS, REPORTS
 from tallymill.jobs.together import run_together
 from tallymill.operators.ranking import top_n_by_metric, with_top_rank
 from tallymill.operators.rejects import accepted, tally
+from tallymill.scratch import scratch_folder
+from tallymill.sinks.keyed import Layout
 from tallymill.sinks.quarantine import write_rejects
-from tallymill.sinks.text import chart_data, write_key_values
+from tallymill.sinks.text import chart_data, read_key_values, write_key_values
 from tallymill.sinks.versions import publish
 from tallymill.sources.lines import read_lines
 from tallymill.sources.tables import VIDEO_LINES
-from tallymill.sources.videos import DEFAULT_GUARD, check_video_lines, with_guarded_measures
+from tallymill.sources.videos import DEFAULT_GUARD, check_video_lines, require_dates, with_guarded_measures
 
 CHARTED_REPORT = "avg_views"
+_FINDINGS = Layout(
+    "crawl_date date, rank int, uploader string, uploads bigint, published_lines bigint, published_uploads bigint",
+    keys=("crawl_date", "rank"),
+)
 
 
 def video_reports(
@@ -65,6 +71,26 @@ def viral_categories(spark: SparkSession, source: str, output: str, guard: str =
     return with_top_rank(both, LEADERS, "category", "avg_view_rate")
 
 
+def publish_crawl_reports(spark: SparkSession, source: str, output: str, rejects: str) -> DataFrame:
+    """Publish the uploader counts of each crawl in turn, oldest first, each replacing the one before in ``output``.
+
+    After every run the report is read back from ``output``. Returns the top five found each time, with the number
+    of lines and the sum of their counts. The crawls are counted in one scan.
+    """
+    checked = check_video_lines(require_dates(read_lines(spark, source, VIDEO_LINES)))
+    tallied = tally(checked, ["crawl_date", "uploader"])
+    write_rejects(tallied, rejects, "crawl_date")
+    findings = _FINDINGS.at(spark, scratch_folder(spark))
+    for (day,) in sorted(tallied.selectExpr("unix_date(crawl_date)").distinct().collect()):
+        crawl_date = F.date_from_unix_date(F.lit(day))
+        write_key_values(accepted(tallied).where(F.col("crawl_date") == crawl_date), "uploader", "records", output)
+        found = read_key_values(spark, output, "uploader", "uploads", "bigint")
+        totals = found.agg(F.expr("struct(count(*) AS published_lines, sum(uploads) AS published_uploads)")).scalar()
+        leaders = top_n_by_metric(found, LEADERS, "uploader", "uploads")
+        findings.upsert(leaders.withColumns({"crawl_date": crawl_date, "totals": totals}).select("*", "totals.*"))
+    return findings.read()
+
+
 def _write_reports(
     spark: SparkSession,
     source: str,

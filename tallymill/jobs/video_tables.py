@@ -4,24 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics.sketches import crawl_sketches, distinct_estimates
-from tallymill.filesystem import Location
 from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sinks.quarantine import write_checked
+from tallymill.sources.arrivals import new_line_files
 from tallymill.sources.lines import read_lines, read_numbered_lines
 from tallymill.sources.tables import VIDEO_LINES
-from tallymill.sources.videos import RECENCY, check_video_lines, video_records, with_counts, with_typed_fields
+from tallymill.sources.videos import (
+    RECENCY,
+    check_video_lines,
+    require_dates,
+    video_records,
+    with_counts,
+    with_typed_fields,
+)
 
 TYPED_VIDEOS = (
     "line_id bigint, crawl_date date, video_id string, uploader string, age double, category string, "
     "length double, views double, rating double, extra array<string>, n_fields int"
 )
+# "place" is where in its crawl the stored record stood: the name of its text file, or its line in a line table.
 CURRENT_VIDEOS = Layout(
-    "video_id string, uploader string, category string, views bigint, first_crawl date, last_crawl date",
+    "video_id string, uploader string, category string, views bigint, first_crawl date, last_crawl date, "
+    "place struct<file_name: string, line_id: bigint>",
     keys=("video_id",),
 )
+# "part" is a digest of the records that one input file has for the category and crawl.
 CRAWL_SKETCHES = Layout(
-    "category string, crawl_date date, records bigint, video_sketch binary, uploader_sketch binary",
-    keys=("category", "crawl_date"),
+    "category string, crawl_date date, part string, records bigint, video_sketch binary, uploader_sketch binary",
+    keys=("category", "crawl_date", "part"),
 )
 
 
@@ -31,56 +41,46 @@ def load_videos(spark: SparkSession, source: str, output: str) -> DataFrame:
     return write_checked(with_typed_fields(checked), TYPED_VIDEOS, output)
 
 
-def merge_crawls(spark: SparkSession, source: str, target: str, crawls_per_commit: int = 4) -> DataFrame:
-    """Upsert the crawls that are not merged yet into a table with the latest state of every video.
+def merge_crawls(spark: SparkSession, source: str, target: str, bytes_per_commit: int = 2**40) -> DataFrame:
+    """Upsert the crawl files that are not merged yet into a table with the latest state of every video.
 
-    A marker under ``target`` records each merged crawl with its number of lines, so a crawl that
-    has since grown is merged again. Merging is idempotent and its order does not matter, which
-    makes a stop between an upsert and its markers harmless.
+    A ledger under ``target`` lists the merged files, and only new or changed ones are read. Merging is idempotent
+    and its order does not matter, so a crawl may come in any number of parts, and a stop at any point is harmless.
     """
-    lines = _require_dates(read_numbered_lines(spark, source, VIDEO_LINES))
     table = CURRENT_VIDEOS.at(spark, target)
-    markers = Location(spark, f"{target}/_merged")
-    merged = set(markers.names())
-    crawls = {f"{day}-{size}": day for day, size in lines.groupBy("crawl_date").count().collect()}
-    pending = sorted(crawls.keys() - merged)
-
-    for start in range(0, len(pending), crawls_per_commit):
-        chosen = pending[start : start + crawls_per_commit]
-        records = video_records(lines.where(F.col("crawl_date").isin([crawls[marker] for marker in chosen])))
-        _upsert_videos(table, records)
-        for marker in chosen:
-            markers.touch(marker)
+    for lines in new_line_files(spark, source, VIDEO_LINES, f"{target}/merged_files", bytes_per_commit):
+        _upsert_videos(table, video_records(require_dates(lines)))
     table.create_if_missing()
-    return table.read()
+    return table.read().drop("place")
 
 
 def sketch_crawls(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Store small summaries of each crawl, and estimate distinct videos and uploaders from all stored so far.
 
-    A new crawl can be added on its own; earlier ones need not be read again.
+    Each input file has summaries of its own, filed by their content. So a new crawl, or late lines of an old one,
+    can be added on their own, and a file that comes again, from whatever folder, counts once.
     """
+    lines = require_dates(read_lines(spark, source, VIDEO_LINES))
+    if "file_name" not in lines.columns:
+        lines = lines.select("*", F.col("_metadata.file_path").alias("file_name"))
+    identity = F.xxhash64("value", "line_id" if "line_id" in lines.columns else F.substring_index("file_name", "/", -1))
+    digest = F.sum(identity.cast("decimal(20, 0)")).cast("string").alias("part")
     table = CRAWL_SKETCHES.at(spark, target)
-    table.upsert(crawl_sketches(video_records(_require_dates(read_lines(spark, source, VIDEO_LINES)))))
+    table.upsert(crawl_sketches(video_records(lines), ["file_name"], [digest]).dropDuplicates(table.keys))
     return distinct_estimates(table.read())
 
 
-def _require_dates(lines: DataFrame) -> DataFrame:
-    """Fail on a text file without a date in its path. The lines of a table always have one."""
-    if "file_name" not in lines.columns:
-        return lines
-    complaint = F.concat(F.lit("a crawl file needs its date, as yyyy-MM-dd, in its path: "), "file_name")
-    return lines.withColumn("crawl_date", F.coalesce("crawl_date", F.raise_error(complaint)))
-
-
 def _upsert_videos(table: KeyedTable, records: DataFrame) -> None:
-    latest = F.max_by(F.struct("crawl_date", "uploader", "category", "views"), F.struct(*RECENCY))
+    """Of two records at the same place, as when a file has been rewritten, the newly read one wins."""
+    file_name, line_id = ("file_name", "NULL") if "file_name" in records.columns else ("NULL", "line_id")
+    place = F.expr(f"named_struct('file_name', string({file_name}), 'line_id', bigint({line_id})) AS place")
+    latest = F.max_by(F.struct("crawl_date", place, "uploader", "category", "views"), F.struct(*RECENCY))
     by_video = with_counts(records, "views").groupBy("video_id")
     seen = by_video.agg(F.min("crawl_date").alias("first"), latest.alias("new"))
-    stored = F.expr("struct(stored.last_crawl AS crawl_date, stored.uploader, stored.category, stored.views)")
-    state = F.when(F.expr("stored.last_crawl > new.crawl_date"), stored).otherwise(F.col("new"))
+    stored = "struct(stored.last_crawl AS crawl_date, stored.place, stored.uploader, stored.category, stored.views)"
+    is_later = "stored.last_crawl > new.crawl_date OR stored.last_crawl = new.crawl_date AND stored.place > new.place"
     with table.matched(seen) as videos:
-        merged = videos.withColumn("state", state).selectExpr(
+        merged = videos.withColumn("state", F.expr(f"if({is_later}, {stored}, new)")).selectExpr(
             "video_id", "state.*", "least(first, stored.first_crawl) AS first_crawl", "state.crawl_date AS last_crawl"
         )
         table.upsert(merged)

@@ -1,5 +1,6 @@
 """Logistic regression over plain columns."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tallymill.scratch import ScratchTable
 
+log = logging.getLogger(__name__)
+
+MOST_ITERATIONS = 200
+
 
 def fit_log_odds(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Fit a boolean ``outcome`` on non-null ``features``, and return the model as an expression.
@@ -21,8 +26,10 @@ def fit_log_odds(training: DataFrame, features: Sequence[Column], outcome: Colum
     examples = ScratchTable(merged, size=F.count("*"))
     if not examples.measured["size"]:
         return F.lit(0.0)
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=MOST_ITERATIONS, tol=1e-4)
     model = learner.fit(examples.rows.withColumn("features", array_to_vector(F.array(*named))))
+    if model.summary.totalIterations >= MOST_ITERATIONS:
+        log.warning("the logistic regression had not converged after %d iterations", MOST_ITERATIONS)
     examples.discard()
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())]
     return sum(terms, F.lit(model.intercept))

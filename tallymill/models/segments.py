@@ -1,5 +1,7 @@
 """Grouping uploaders by how much they upload, how long their videos are and how many watch them."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,10 @@ from pyspark.sql import functions as F
 from tallymill.scratch import ScratchTable
 from tallymill.sources.videos import with_counts
 
+log = logging.getLogger(__name__)
+
+MOST_ITERATIONS = 200
+
 
 def uploader_segments(videos: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each uploader's ``videos``, ``avg_length`` and ``avg_views``, and their k-means ``segment`` from 0.
@@ -26,5 +32,8 @@ def uploader_segments(videos: DataFrame, segments: int = 5, seed: int = 0) -> Da
     point = array_to_vector(F.expr("array(log1p(videos), log1p(avg_length), log1p(avg_views))"))
     points = uploaders.rows.withColumn("features", point)
     # The block solver fails if there are fewer distinct points than segments.
-    means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
-    return means.fit(points).transform(points).drop("features")
+    means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=MOST_ITERATIONS, tol=0.01, solver="row")
+    model = means.fit(points)
+    if model.summary.numIter >= MOST_ITERATIONS:
+        log.warning("the segments had not converged after %d iterations", MOST_ITERATIONS)
+    return model.transform(points).drop("features")

@@ -47,16 +47,12 @@ def with_puts(cells: DataFrame, puts: DataFrame) -> DataFrame:
     return cells.unionByName(puts, allowMissingColumns=True).withColumn("precedence", F.struct("version", "put_id"))
 
 
-def apply_puts(cells: DataFrame, puts: DataFrame) -> DataFrame:
-    """Each cell's current version after a log of writes, and its ``outcome``: inserted, updated or kept."""
-    merged = (
-        with_puts(cells, puts)
-        .groupBy(*CELL_KEY)
-        .agg(
-            F.max(F.struct("precedence", "value")).alias("winner"),
-            F.bool_or(F.col("put_id").isNull()).alias("was_stored"),
-        )
-    )
-    put_won = F.col("winner.precedence.put_id").isNotNull()
-    outcome = F.when(~F.col("was_stored"), "inserted").when(put_won, "updated").otherwise("kept")
-    return merged.select(*CELL_KEY, "winner.precedence.version", "winner.value", outcome.alias("outcome"))
+def winning_puts(contested: DataFrame) -> DataFrame:
+    """Of one put per cell, each beside its ``stored`` cell or null, those that change it, with their ``outcome``.
+
+    A put wins unless its version is older. A cell that a put inserted stays ``inserted`` when later ones update it.
+    """
+    outcome = F.expr("if(stored IS NULL OR stored.outcome = 'inserted', 'inserted', 'updated')")
+    differs = "value IS DISTINCT FROM stored.value OR outcome != stored.outcome"
+    wins = f"stored IS NULL OR version > stored.version OR version = stored.version AND ({differs})"
+    return contested.withColumn("outcome", outcome).where(wins)

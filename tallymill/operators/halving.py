@@ -1,55 +1,68 @@
-"""The halving average: the first value, and after that ``(average + value) / 2`` at every step."""
+"""The halving average: the first value, and after that ``(average + value) / 2`` at every step.
+
+A step is affine, and so is any stretch of steps: it halves the earlier average that many times and adds the
+stretch's *pull*. Stretches can therefore be summed up apart and composed in order, and no value is left out.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.ranking import top_n_per_group
-
-# Halved this often, any 64-bit value is below the smallest double, and so gone from the average.
-HORIZON = 64 + 1075
-# Spark cuts groups down before a shuffle only for limits up to this setting, which is 1,000 by default.
-HORIZON_SETTINGS = {"spark.sql.optimizer.windowGroupLimitThreshold": HORIZON}
-# A 64-bit value can be doubled twice this often and still fit a double.
-_HALF_LAP = 448
-
-
-def halve(average: Column, value: Column) -> Column:
-    """The average after one more value. Before the first value, it is null."""
-    return F.coalesce((average + value) / 2, value.cast("double"))
+# A 64-bit value can be doubled this often and still fit a double.
+LAP = 896
 
 
 def with_halving_average(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add, as ``name``, each key's halving average after every one of its rows.
 
-    Scaled by 2 to the power of the step, the recurrence is a running sum. Powers of two scale
-    doubles exactly, so a window gives what a loop would, without an array or Python. To keep the
-    scale finite, two staggered sums start afresh every 896 steps, and each row takes the one that
-    has run for longer. What came before its start weighs less than 1e-134.
+    Scaled by 2 to the power of the step, the recurrence is a running sum. Powers of two scale doubles exactly,
+    so a window gives what a loop would. To keep the scale finite, the sum runs in laps, and each lap starts from
+    the average with which all earlier laps end.
 
     One task sorts each key's rows, so pass a series with one row per time slot, not raw events.
     """
-    step, lap_length = F.col("_step"), 2 * _HALF_LAP
-
-    def restarting_average(stagger: int) -> Column:
-        lap, place = F.floor((step + stagger) / lap_length), (step + stagger) % lap_length
-        starts = ((step == 0) | (place == 0)).cast("int")
-        so_far = Window.partitionBy(*keys, lap).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(F.col(value) * F.pow(2.0, place + starts)).over(so_far) / F.pow(2.0, place + 1)
+    step = F.col("_step")
+    place = step % LAP
+    scaled = F.col(value) * F.pow(2.0, place + (step == 0).cast("int"))
+    lap = Window.partitionBy(*keys, F.floor(step / LAP)).orderBy(step)
+    earlier_starts = Window.partitionBy(*keys, place == 0).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
 
-    numbered = rows.withColumn("_step", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
-    average = F.when(step % lap_length >= _HALF_LAP, restarting_average(0)).otherwise(restarting_average(_HALF_LAP))
-    return numbered.withColumn(name, average).drop("_step")
+    pull = F.sum(scaled).over(lap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) / 2.0**LAP
+    earlier_pulls = F.collect_list(F.when(place == 0, F.col("_pull"))).over(earlier_starts)
+    carried = F.aggregate(earlier_pulls, F.lit(0.0), lambda average, pull: average / 2.0**LAP + pull)
+    so_far = F.sum(F.col("_carried") + scaled).over(lap.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        rows.withColumn("_step", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
+        .withColumn("_pull", pull)
+        .withColumn("_carried", carried)
+        .withColumn(name, so_far / F.pow(2.0, place + 1))
+        .drop("_step", "_pull", "_carried")
+    )
 
 
-def deciding_values(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
-    """Per key, the array ``values`` of all that can still affect its final average, oldest first.
+def halving_summaries(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Per key, its number of ``steps``, their ``pull``, and the ``average`` that they give if nothing came before.
 
-    These are the last ``HORIZON`` values; the weight of an earlier one is exactly 0 as a double.
-    Under ``HORIZON_SETTINGS`` each partition picks its own before the shuffle, which makes this
-    safe on raw events with a hot key.
+    The order is cut into slices of about equal size that are summed up apart, so this is safe on a hot key.
     """
-    recent = top_n_per_group(rows, HORIZON, [key], [F.desc(column) for column in order])
-    oldest_first = F.sort_array(F.collect_list(F.struct("rank", value)), asc=False)
-    return recent.groupBy(key).agg(oldest_first[value].alias("values"))
+    sliced = rows.select(*keys, *order, value).repartitionByRange(*keys, *order)
+    single = {"steps": F.lit(1), "pull": F.col(value) / 2, "average": F.col(value).cast("double")}
+    slices = _composed(sliced.withColumns({**single, "_slice": F.spark_partition_id()}), [*keys, "_slice"], order)
+    return _composed(slices, keys, ["_slice"])
+
+
+def halved(amount: Column, times: Column) -> Column:
+    return amount * F.pow(0.5, times)
+
+
+def _composed(stretches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = F.sum("steps").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    in_all = F.sum("steps").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = stretches.withColumns({"_is_first": so_far == F.col("steps"), "_later": in_all - so_far})
+    return placed.groupBy(*keys).agg(
+        F.sum("steps").alias("steps"),
+        F.sum(halved(F.col("pull"), F.col("_later"))).alias("pull"),
+        F.sum(halved(F.expr("if(_is_first, average, pull)"), F.col("_later"))).alias("average"),
+    )

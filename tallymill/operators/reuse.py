@@ -21,6 +21,9 @@ def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from their lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

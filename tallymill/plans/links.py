@@ -39,3 +39,13 @@ def hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's link community, compared with its declared category."""
     return links.video_communities(_videos(spark, data_dir))
+
+
+def triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closed each video's neighbourhood is: its triangles and clustering coefficient."""
+    return links.video_triangles(_videos(spark, data_dir))
+
+
+def suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new related videos for each video, from how often others list the two together."""
+    return links.video_suggestions(_videos(spark, data_dir))

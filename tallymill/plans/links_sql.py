@@ -38,3 +38,30 @@ WITH {_GRAPH},
 scores_0 AS (SELECT video_id, 1 / count(*) OVER () AS score FROM videos),
 {",".join(_ITERATION.format(last=last, next=last + 1) for last in range(20))}
 FROM scores_20"""
+
+TRIANGLES = f"""
+WITH {_GRAPH},
+both_ways AS MATERIALIZED (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+rising AS (FROM both_ways WHERE src < dst),
+corners AS (
+    SELECT unnest([a.src, a.dst, b.dst]) AS video_id
+    FROM rising a JOIN rising b ON b.src = a.dst JOIN rising c ON c.src = a.src AND c.dst = b.dst)
+SELECT video_id, coalesce(degree, 0) AS neighbours, coalesce(found, 0) AS triangles,
+       2 * triangles / nullif(neighbours * (neighbours - 1), 0) AS clustering
+FROM videos
+LEFT JOIN (SELECT src AS video_id, count(*) AS degree FROM both_ways GROUP BY src) USING (video_id)
+LEFT JOIN (SELECT video_id, count(*) AS found FROM corners GROUP BY video_id) USING (video_id)"""
+
+SUGGESTIONS = f"""
+WITH {_GRAPH},
+inlinks AS (SELECT dst, count(*) AS linking FROM edges GROUP BY dst),
+pairs AS (
+    SELECT a.dst AS video_id, b.dst AS suggested_id, count(*) AS together
+    FROM edges a JOIN edges b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL),
+scored AS (
+    SELECT pairs.*, together / (a.linking + b.linking - together) AS similarity
+    FROM pairs JOIN inlinks a ON a.dst = video_id JOIN inlinks b ON b.dst = suggested_id
+    WHERE NOT EXISTS (FROM edges WHERE edges.src = video_id AND edges.dst = suggested_id))
+SELECT video_id, (row_number() OVER (PARTITION BY video_id ORDER BY similarity DESC, suggested_id))::INT AS rank,
+       suggested_id, together, similarity
+FROM scored QUALIFY rank <= 5"""

@@ -1,23 +1,17 @@
-"""Queries over ``topic_messages``.
+"""Queries over ``topic_messages``. Streams take it in deliveries of bounded size, in whatever order they come."""
 
-A stored capture promises no order among its files, so the streams here take all of them as one
-delivery, within which the jobs order by arrival themselves. That needs no copy. ``word_averages``
-shows the other way: sort the capture first, and then take it in as many deliveries as you like.
-"""
-
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import messages as analytics
-from tallymill.jobs.replay import sort_capture
+from tallymill.jobs.replay import deliverable, sort_capture
 from tallymill.scratch import scratch_folder
-from tallymill.sources.generator import with_generated_value
-from tallymill.sources.messages import pairs_of, words_of
+from tallymill.sources.messages import ARRIVAL_ORDER, pairs_of, words_of
 from tallymill.sources.tables import read_table, table_path
 from tallymill.streaming import halving
 from tallymill.streaming import messages as streaming
+from tallymill.streaming.ledger import MOST_ROWS, keep_offset_ledger
 from tallymill.streaming.runner import Pace
 
 
@@ -27,7 +21,7 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, **locations: str) -> DataFrame:
     locations = {"target": scratch_folder(spark), "checkpoint": scratch_folder(spark), **locations}
-    return job(spark, table_path(data_dir, "topic_messages"), **locations)
+    return job(spark, deliverable(spark, data_dir, "topic_messages", ARRIVAL_ORDER), **locations)
 
 
 def message_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +34,6 @@ def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs_of(_stored(spark, data_dir)).select("shard_id", "msg_offset", "word_no", "pair_key", "number")
 
 
-def generated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load test with the captured topic's shards and timing, and generated messages in place of its own."""
-    slots = _stored(spark, data_dir).select("shard_id", "msg_offset", "arrived_at")
-    return with_generated_value(slots, ["shard_id", "msg_offset"])
-
-
 def halving_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that the streaming halving average would have made."""
     return analytics.halving_history(_stored(spark, data_dir))
@@ -62,13 +50,19 @@ def captured_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a new table of each word's halving average count per batch, a quarter of the capture at a time."""
-    in_order = scratch_folder(spark)
-    files = len(sort_capture(spark, table_path(data_dir, "topic_messages"), in_order).inputFiles())
-    pace = Pace(max_files=math.ceil(files / 4))
+    """Backfill a new table of each word's halving average count per batch, two files of a sorted copy at a time."""
+    in_order, pace = scratch_folder(spark), Pace(max_files=2)
+    sort_capture(spark, table_path(data_dir, "topic_messages"), in_order)
     return halving.average_word_counts(spark, in_order, scratch_folder(spark), scratch_folder(spark), pace=pace)
 
 
+def offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the capture into each shard's offsets per batch. A capture that is small still takes three steps."""
+    max_rows = min(MOST_ROWS, _stored(spark, data_dir).count() // 3 + 1)
+    source = table_path(data_dir, "topic_messages")
+    return keep_offset_ledger(spark, source, scratch_folder(spark), scratch_folder(spark), max_rows)
+
+
 def word_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each word's halving average count per batch into a copy of ``prior_averages``."""
     return _streamed(halving.average_word_counts, spark, data_dir, initial=table_path(data_dir, "prior_averages"))

@@ -16,10 +16,6 @@ MESSAGE_WORDS = f"SELECT shard_id, msg_offset, word_no, word FROM {_WORDS}"
 
 MESSAGE_PAIRS = f"SELECT shard_id, msg_offset, word_no, pair_key, number FROM {_PAIRS}"
 
-GENERATED_LOAD = """
-SELECT shard_id, msg_offset, arrived_at, chr((97 + draw % 26)::INT) || ',' || draw // 26 % 26 AS value
-FROM (SELECT *, ('0x' || md5('0:' || shard_id || ':' || msg_offset)[1:12])::BIGINT AS draw FROM topic_messages)"""
-
 CAPTURED_VALUES = "SELECT shard_id, msg_offset, value FROM topic_messages"
 
 WORD_TOTALS = f"SELECT word, count(*) AS count FROM {_WORDS} GROUP BY word"
@@ -65,7 +61,7 @@ FROM (SELECT *, count(*) FILTER (silence > 30) OVER (PARTITION BY word ORDER BY
 GROUP BY word, run"""
 
 KEY_MEANS = f"""
-SELECT pair_key, count(*) AS pairs, try_cast(sum(number) AS BIGINT) AS total, avg(number) AS mean,
+SELECT pair_key, count(*) AS pairs, sum(number)::DECIMAL(38, 0) AS total, avg(number) AS mean,
        min(number) AS lowest, max(number) AS highest
 FROM {_PAIRS} GROUP BY pair_key"""
 
@@ -81,3 +77,8 @@ SELECT DISTINCT shard_id, msg_offset, arrived_at, value,
             WHEN words = list_filter(words, lambda word: word[1] <> ',' AND {_NUMBER} IS NOT NULL) THEN 'valid'
             ELSE 'malformed' END AS status
 FROM {_MESSAGES}"""
+
+OFFSET_LEDGER = f"""
+SELECT batch_id, shard_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS rows_read,
+       (sum(count(*)) OVER (PARTITION BY shard_id ORDER BY batch_id))::BIGINT AS rows_so_far
+FROM {_MESSAGES} GROUP BY batch_id, shard_id"""

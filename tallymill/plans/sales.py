@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.analytics import sales as analytics
 from tallymill.jobs import sales as jobs
 from tallymill.jobs.models import forecast_sales
+from tallymill.jobs.replay import deliverable
 from tallymill.operators.cells import family_rows
 from tallymill.scratch import scratch_folder
 from tallymill.sources.sales import FAMILY, current_sales
@@ -51,6 +52,11 @@ def smoothed_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.smoothed_store_totals(sales(spark, data_dir))
 
 
+def outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that lie far outside their store's usual range."""
+    return analytics.outliers(sales(spark, data_dir))
+
+
 def sales_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the daily sums into a copy of ``prior_day_cells``."""
     initial = table_path(data_dir, "prior_day_cells")
@@ -62,6 +68,13 @@ def merged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_puts(spark, _cells(data_dir), table_path(data_dir, "sales_puts"), scratch_folder(spark))
 
 
+def merged_and_summed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log into a copy of the cells, sum that into a copy of ``prior_day_cells``, and report from it."""
+    logs, prior = [table_path(data_dir, "sales_puts")], table_path(data_dir, "prior_day_cells")
+    merged, daily, rejects = (scratch_folder(spark) for _ in range(3))
+    return jobs.merge_and_sum(spark, logs, merged, daily, rejects, _cells(data_dir), prior)
+
+
 def updated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily sums, then update only the dates that the log of writes touches."""
     return jobs.update_sales_totals(spark, _cells(data_dir), table_path(data_dir, "sales_puts"), scratch_folder(spark))
@@ -74,4 +87,5 @@ def store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the cell versions into daily totals."""
-    return track_daily_sales(spark, _cells(data_dir), scratch_folder(spark), scratch_folder(spark))
+    source = deliverable(spark, data_dir, "sales_cells")
+    return track_daily_sales(spark, source, scratch_folder(spark), scratch_folder(spark))

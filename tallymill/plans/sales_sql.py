@@ -69,3 +69,16 @@ FULL JOIN (SELECT sale_date, sum(amount)::BIGINT AS new_total
 
 STREAMED_DAILY_SALES = f"""
 SELECT sale_date, sum(amount)::BIGINT AS total, count(*) AS receipts FROM {_SALES} GROUP BY sale_date"""
+
+MERGED_AND_SUMMED = f"""
+SELECT sale_date, coalesce(new_total, value) AS total, new_total IS NOT NULL AS refreshed
+FROM (SELECT sale_date, sum(amount)::BIGINT AS new_total
+      FROM {sales(_CELLS_AND_PUTS, _NEWEST_WRITE_FIRST)} GROUP BY sale_date)
+FULL JOIN (SELECT row_key AS sale_date, value FROM prior_day_cells WHERE family = 'cf' AND qualifier = 'sum')
+USING (sale_date)"""
+
+OUTLIERS = f"""
+SELECT row_key, store, amount, store_median,
+       median(abs(amount - store_median)) OVER (PARTITION BY store) AS store_spread
+FROM (SELECT *, median(amount::DOUBLE) OVER (PARTITION BY store) AS store_median FROM {_SALES})
+QUALIFY abs(amount - store_median) > 20 * greatest(store_spread, 1)"""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import users as analytics
 from tallymill.jobs import users as jobs
+from tallymill.jobs.replay import deliverable
 from tallymill.operators.ranking import top_distinct_scores
 from tallymill.scratch import scratch_folder
 from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.users import latest_users, row_attributes, user_records
-from tallymill.streaming.users import track_top_reputations
+from tallymill.streaming.users import track_dump_changes, track_top_reputations
 
 
 def _both_dumps(data_dir: str) -> list[str]:
@@ -68,4 +69,11 @@ def leaderboard_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_top_reputations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both dumps into the ten highest distinct reputations that users now hold."""
-    return track_top_reputations(spark, _both_dumps(data_dir), scratch_folder(spark), scratch_folder(spark))
+    dumps = [deliverable(spark, data_dir, table) for table in ("old_user_lines", "user_lines")]
+    return track_top_reputations(spark, dumps, scratch_folder(spark), scratch_folder(spark))
+
+
+def streamed_dump_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole new dump against the old one, into a report of who was added, changed or removed."""
+    old, new = table_path(data_dir, "old_user_lines"), deliverable(spark, data_dir, "user_lines")
+    return track_dump_changes(spark, old, new, scratch_folder(spark), scratch_folder(spark), complete=True)

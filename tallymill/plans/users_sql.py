@@ -93,3 +93,5 @@ LEFT JOIN {latest_users("user_lines")} USING (user_id)"""
 STREAMED_TOP_REPUTATIONS = _top_distinct(f"""(
     SELECT user_id, coalesce(n.reputation, o.reputation) AS reputation
     FROM {latest_users("old_user_lines")} o FULL JOIN {latest_users("user_lines")} n USING (user_id))""")
+
+STREAMED_DUMP_CHANGES = f"SELECT user_id, change, old_reputation, new_reputation FROM ({DUMP_CHANGES})"

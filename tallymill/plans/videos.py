@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import sketches, videos
 from tallymill.jobs import models, video_reports, video_tables
+from tallymill.jobs.replay import deliverable
 from tallymill.models import segments, views
 from tallymill.operators.ranking import top_n_by_metric
 from tallymill.scratch import scratch_folder
@@ -170,6 +171,11 @@ def all_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return video_reports.video_reports(spark, _crawl(data_dir), scratch_folder(spark), list(videos.REPORTS))
 
 
+def published_crawl_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each crawl's uploader counts to one location, and give the top five read back from it each time."""
+    return video_reports.publish_crawl_reports(spark, _crawl(data_dir), scratch_folder(spark), scratch_folder(spark))
+
+
 def predicted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the category of videos that lack one or are held out."""
     return models.fill_categories(spark, _crawl(data_dir), scratch_folder(spark))
@@ -182,9 +188,11 @@ def predicted_virality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crawl into uploads and mean views per category."""
-    return track_category_views(spark, _crawl(data_dir), scratch_folder(spark), scratch_folder(spark))
+    source = deliverable(spark, data_dir, "video_lines")
+    return track_category_views(spark, source, scratch_folder(spark), scratch_folder(spark))
 
 
 def streamed_uploaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crawl into each uploader's number of distinct videos."""
-    return track_uploaders(spark, _crawl(data_dir), scratch_folder(spark), scratch_folder(spark))
+    source = deliverable(spark, data_dir, "video_lines")
+    return track_uploaders(spark, source, scratch_folder(spark), scratch_folder(spark))

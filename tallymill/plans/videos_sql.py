@@ -125,3 +125,9 @@ STREAMED_UPLOADERS = f"""
 SELECT uploader, videos, if(place <= 5, place, NULL)::INT AS top_rank
 FROM (SELECT uploader, count(*) AS videos, row_number() OVER (ORDER BY count(*) DESC, uploader) AS place
       FROM {VIDEOS} GROUP BY uploader)"""
+
+PUBLISHED_CRAWL_REPORTS = f"""
+SELECT crawl_date, (row_number() OVER (crawl ORDER BY count(*) DESC, uploader))::INT AS rank, uploader,
+       count(*) AS uploads, count(*) OVER crawl AS published_lines,
+       (sum(count(*)) OVER crawl)::BIGINT AS published_uploads
+FROM {VIDEO_RECORDS} GROUP BY crawl_date, uploader WINDOW crawl AS (PARTITION BY crawl_date) QUALIFY rank <= 5"""

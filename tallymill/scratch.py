@@ -5,6 +5,8 @@ size. Everything goes into one folder that this process names and creates, and o
 content is ever removed.
 """
 
+import atexit
+import shutil
 import tempfile
 from typing import Any
 from uuid import uuid4
@@ -23,12 +25,14 @@ def _shared_folder(spark: SparkSession) -> str | None:
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new, unused folder below ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it is then given a temporary folder.
+    Only a local session may leave that setting out; it is then given a temporary folder that goes with the process.
     """
     if not _shared_folder(spark):
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
+        temporary = tempfile.mkdtemp(prefix="tallymill-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        spark.sparkContext.setCheckpointDir(temporary)
     return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{uuid4().hex}"
 
 
@@ -59,6 +63,7 @@ class ScratchTable:
         Location(self.rows.sparkSession, self.path).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that several later steps read."""
-    return ScratchTable(rows).rows
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, for a result that several later steps read, in their own session or in ``spark``."""
+    stored = ScratchTable(rows)
+    return spark.read.schema(rows.schema).parquet(stored.path) if spark else stored.rows

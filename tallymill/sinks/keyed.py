@@ -1,6 +1,10 @@
-"""Parquet tables with one row per key, where an upsert writes only the rows that change."""
+"""Parquet tables with one row per key, where an upsert writes only the rows that change.
 
-from collections.abc import Iterator
+Files are sorted by key and have small pages. Parquet's own page index then lets a scan skip to a range of keys
+or to a few scattered ones, so the cost of a lookup follows its size rather than the table's.
+"""
+
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,11 +15,16 @@ from pyspark.sql.types import StructType
 from tallymill.filesystem import Location
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.reuse import cached
-from tallymill.sinks.versions import Version, VersionedFolder
+from tallymill.sinks.versions import Version, VersionedFolder, Write
 
 MOST_LIVE_VERSIONS = 8
 # From this size on, a table is narrowed to the keys of incoming rows before it is joined to them.
 LARGE_TABLE_BYTES = 8 * 2**20
+# Up to this many values of the first key column are looked up one by one. More are looked up as a range.
+MOST_POINT_LOOKUPS = 2000
+_PAGE_ROWS = 500
+# Spark hands a list up to this long to Parquet as equalities. A longer one prunes only by its two ends.
+_VALUES_PER_LIST = 10
 
 
 @dataclass(frozen=True)
@@ -26,12 +35,18 @@ class Layout:
     keys: tuple[str, ...]
 
     def at(self, spark: SparkSession, path: str, initial: str = "") -> "KeyedTable":
-        """The table at ``path``. If it is missing and ``initial`` names a Parquet table, it starts as a copy."""
+        """The table at ``path``. If it is missing and ``initial`` names another table, it starts as a copy."""
         table = KeyedTable(spark, path, self)
-        if initial:
-            table.create_if_missing(initial)
+        if initial and not table.exists():
+            table.replace(self.read(spark, initial))
         return table
 
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows at ``path``, be it plain Parquet or a keyed table, so that one job's target can feed the next."""
+        if VersionedFolder(spark, path).live():
+            return KeyedTable(spark, path, self).read()
+        return spark.read.schema(self.schema).parquet(path)
+
 
 class KeyedTable:
     """A full copy of the rows followed by change sets, in which the last write of a key wins.
@@ -54,10 +69,9 @@ class KeyedTable:
         """Whether any write has been completed."""
         return bool(self._folder.live())
 
-    def create_if_missing(self, initial: str = "") -> None:
-        """Create a missing table, empty or as a copy of the plain Parquet table at ``initial``."""
+    def create_if_missing(self) -> None:
         if not self.exists():
-            self.replace(self._spark.read.schema(self._schema).parquet(initial) if initial else self.read())
+            self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The rows as they are now. While the change sets are small, the full copy is not shuffled."""
@@ -70,19 +84,23 @@ class KeyedTable:
 
     @contextmanager
     def matched(self, incoming: DataFrame) -> Iterator[DataFrame]:
-        """``incoming``, which has one row per key, with the table's row for each as the struct ``stored``.
+        """``incoming``, which has one row per key, with the table's row for each as the struct ``stored``, or null."""
+        with self.rows_for(incoming, self.keys) as stored:
+            yield incoming.join(stored.selectExpr(*self.keys, "struct(*) AS stored"), self.keys, "left")
 
-        It is null for a new key. Of a large table, only row groups within the range of the first
-        key column are read, and only rows with an incoming key get past the scan.
+    @contextmanager
+    def rows_for(self, incoming: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+        """At least the rows that agree with one of ``incoming`` in ``keys``, the first key columns.
+
+        A small table gives all its rows. Of a large one, only pages that can hold such rows are read.
         """
         live = self._folder.live()
         if sum(self._sizes(live)) < LARGE_TABLE_BYTES:
-            yield self._with_stored(incoming, self._scan(live))
+            yield self._present(self._newest(self._scan(live)))
             return
         with cached(incoming):
-            leading = F.col(self.keys[0])
-            in_range = self._scan(live).where(leading.between(*incoming.agg(F.min(leading), F.max(leading)).first()))
-            yield self._with_stored(incoming, in_range.join(incoming.select(*self.keys), self.keys, "left_semi"))
+            nearby = self._scan(live).where(self._first_key_filter(incoming))
+            yield self._present(self._newest(nearby.join(incoming.select(*keys), list(keys), "left_semi")))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -90,7 +108,7 @@ class KeyedTable:
         if _is_retry(live, label):
             return self._rows_of(live[-1])
         full_copy = rows.selectExpr(*self.columns).to(self._schema)
-        return self._rows_of(self._folder.add(full_copy.write.parquet, since=0, label=label))
+        return self._rows_of(self._folder.add(self._sorted_write(full_copy), since=0, label=label))
 
     def upsert(self, rows: DataFrame, label: str = "", delete_where: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored.
@@ -106,17 +124,39 @@ class KeyedTable:
         if len(live) >= MOST_LIVE_VERSIONS:
             self._compact(live)
         changes = marked.selectExpr(*self.columns, f"{live[-1].number} AS _version", "_deleted").to(self._change_schema)
-        return self._rows_of(self._folder.add(changes.write.parquet, since=None, label=label))
+        return self._rows_of(self._folder.add(self._sorted_write(changes), since=None, label=label))
 
     def _compact(self, live: list[Version]) -> None:
         """Merge the newest versions into one, leaving out older ones that outweigh all that follow them.
 
-        A large table is therefore rewritten only once its changes have grown as large as itself.
+        A large table is therefore rewritten only once its changes have grown as large as itself. It is then
+        cut into ranges of keys, so that a lookup finds each key in one file.
         """
         sizes = self._sizes(live)
         first = next((i for i in range(len(live) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(live) - 2)
         merged = self._newest(self._scan(live[first:]))
-        self._folder.add((merged if first else self._present(merged)).write.parquet, since=live[first].since)
+        if sum(sizes[first:]) >= LARGE_TABLE_BYTES:
+            merged = merged.repartitionByRange(*self.keys)
+        self._folder.add(self._sorted_write(merged if first else self._present(merged)), since=live[first].since)
+
+    def _sorted_write(self, rows: DataFrame) -> Write:
+        return rows.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet
+
+    def _first_key_filter(self, incoming: DataFrame) -> str:
+        """A condition that Parquet can prune by. Values travel as hexadecimal text, which any content survives."""
+        key = self.keys[0]
+        kind = self._schema[key].dataType.simpleString()
+
+        def literals(values: DataFrame) -> list[str]:
+            spelled = values.selectExpr(f"hex(string({key}))").limit(MOST_POINT_LOOKUPS + 1).collect()
+            return [f"CAST(string(X'{text}') AS {kind})" for text, in spelled]
+
+        points = literals(incoming.select(key).distinct())
+        if len(points) > MOST_POINT_LOOKUPS:
+            lowest, highest = literals(incoming.selectExpr(f"explode(array(min({key}), max({key}))) AS {key}"))
+            return f"{key} >= {lowest} AND {key} <= {highest}"
+        lists = [points[start : start + _VALUES_PER_LIST] for start in range(0, len(points), _VALUES_PER_LIST)]
+        return " OR ".join(f"{key} IN ({', '.join(values)})" for values in lists) or "false"
 
     def _sizes(self, versions: list[Version]) -> list[int]:
         return [self._folder.size_of(version) for version in versions]
@@ -125,7 +165,9 @@ class KeyedTable:
         """Stored rows. A full copy has no ``_version`` or ``_deleted``, so they read as null there."""
         if not versions:
             return self._spark.range(0).to(self._change_schema).limit(0)
-        return self._spark.read.schema(self._change_schema).parquet(*map(self._folder.path_of, versions))
+        # The page index prunes better than dictionaries, which would be decoded again for every looked-up value.
+        reader = self._spark.read.schema(self._change_schema).option("parquet.filter.dictionary.enabled", False)
+        return reader.parquet(*map(self._folder.path_of, versions))
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         return latest_per_key(stored, self.keys, ["_version"])
@@ -136,10 +178,6 @@ class KeyedTable:
     def _rows_of(self, version: Version) -> DataFrame:
         return self._present(self._scan([version]))
 
-    def _with_stored(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        rows = self._present(self._newest(stored)).selectExpr(*self.keys, "struct(*) AS stored")
-        return incoming.join(rows, self.keys, "left")
-
 
 def _is_retry(live: list[Version], label: str) -> bool:
     return bool(label and live) and live[-1].label == label

@@ -6,16 +6,21 @@ it has a ``_SUCCESS`` marker. A job that stops halfway leaves the previous resul
 A folder may have any number of readers, but only one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_SUCCESS"
 _NAME = re.compile(r"v(?P<number>\d{10})(?:-since-(?P<since>\d+))?(?:-for-(?P<label>.+))?")
+_VERSION_FOLDER = r"^.*/v\d{10}(?:-since-\d+)?(?:-for-[^/]+)?(?=/)"
 
 Write = Callable[[str], None]
 
@@ -97,7 +102,9 @@ class VersionedFolder:
 def publish(spark: SparkSession, output: str, write: Write) -> str:
     """Replace what ``output`` holds by what ``write`` produces, and return the subfolder that has it."""
     folder = VersionedFolder(spark, output)
-    return folder.path_of(folder.add(write, since=0))
+    path = folder.path_of(folder.add(write, since=0))
+    log.info("published %s", path)
+    return path
 
 
 def published_path(spark: SparkSession, output: str) -> str:
@@ -107,3 +114,15 @@ def published_path(spark: SparkSession, output: str) -> str:
     if not live:
         raise FileNotFoundError(f"nothing has been published in {output}")
     return folder.path_of(live[-1])
+
+
+def is_live_file(files: DataFrame, address: Column) -> Column:
+    """Whether the file at a URL-encoded ``address``, one of the listed ``files``, is outside stale versions."""
+    folders = files.select(F.regexp_substr("path", F.lit(_VERSION_FOLDER))).dropna().distinct()
+    found = {folder for folder, in folders.collect()}
+    outputs = [VersionedFolder(files.sparkSession, output) for output in {path.rpartition("/")[0] for path in found}]
+    stale = found - {output.path_of(version) for output in outputs for version in output.live()}
+    if not stale:
+        return F.lit(True)
+    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    return ~F.regexp_extract(path, _VERSION_FOLDER, 0).isin(sorted(stale))

@@ -1,54 +1,89 @@
-"""Raw lines, from text files or from a Parquet table that holds them."""
+"""Raw lines, from text files or from a Parquet table that holds them.
+
+A location is a line table if it ends in ``.parquet`` or is written ``parquet:<location>``. Anything else is a
+text file, folder or glob, and Parquet found there is refused. Of a job's output, only the live version is read.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.filesystem import list_files
 from tallymill.operators.running import with_running_totals
 from tallymill.scratch import materialize
+from tallymill.sinks.versions import is_live_file
 
+_TABLE_PREFIX = "parquet:"
 _LAST_DATE = r"\d{4}-\d\d-\d\d(?!.*\d{4}-\d\d-\d\d)"
+# The magic number of Parquet and the first byte of the header after it.
+_PARQUET_START = "PAR1\x15"
+_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 
 
-def is_line_table(path: str) -> bool:
-    """Whether a location holds Parquet rather than text, which its name tells."""
-    return path.rstrip("/").endswith(".parquet")
+def line_table(location: str) -> str | None:
+    """The path of the line table that a location names, or None if it names text."""
+    is_table = location.startswith(_TABLE_PREFIX) or location.rstrip("/").endswith(".parquet")
+    return location.removeprefix(_TABLE_PREFIX) if is_table else None
 
 
 def read_lines(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
-    """Read a ``*.parquet`` line table, or a text file, folder or glob.
+    """Read a line table, or text as ``file_name``, ``value`` and ``crawl_date``: the last yyyy-MM-dd in its path."""
+    if table := line_table(path):
+        return spark.read.schema(table_schema).parquet(table)
+    return _read_text(spark, path).drop("split_start")
+
 
-    Text gives ``file_name``, ``value`` and as ``crawl_date`` the last yyyy-MM-dd in the file's path, if any.
+def read_ordered_lines(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
+    """Like ``read_lines``, for jobs in which a later line replaces an earlier one. It takes one scan.
+
+    The ``line_id`` of text is no number, but it sorts in the order of the lines, with the files in name order.
     """
-    if is_line_table(path):
-        return spark.read.schema(table_schema).parquet(path)
-    return _read_text(spark, path).drop("split_start")
+    return read_lines(spark, path, table_schema) if line_table(path) else in_file_order(_read_text(spark, path))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
-    """Like ``read_lines``, for jobs in which a later line replaces an earlier one.
+    """Like ``read_ordered_lines``, but the ``line_id`` of text counts from 1.
 
-    Text lines get a ``line_id``, counted from 1 through the files in name order. Only the sizes of
-    the splits are sorted. The lines are copied once, because a second scan might be split differently.
+    A first scan counts the lines of each split, and only those counts are sorted and stored. The files are
+    opened in a session of their own, so that both scans split them alike even if executors come or go.
     """
-    if is_line_table(path):
+    if line_table(path):
         return read_lines(spark, path, table_schema)
-    split = ["file_name", "split_start"]
-    lines = materialize(_read_text(spark, path).withColumn("serial", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    pinned, split = spark.newSession(), ["file_name", "split_start"]
+    pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for setting in _SPLIT_SETTINGS:
+        pinned.conf.set(setting, spark.conf.get(setting))
+
+    lines = _read_text(pinned, path).withColumn("serial", F.monotonically_increasing_id())
+    splits = materialize(lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial")))
     placed = with_running_totals(splits, split, {"lines": F.col("size")})
-    shifts = materialize(placed.selectExpr(*split, "lines_so_far - last_serial AS shift"))
-    return lines.join(shifts, split).selectExpr("serial + shift AS line_id", "file_name", "crawl_date", "value")
+    shifts = materialize(placed.selectExpr(*split, "lines_so_far - last_serial AS shift"), spark)
+    return shifts.join(lines, split).selectExpr("serial + shift AS line_id", "file_name", "crawl_date", "value")
 
 
 def line_origin(lines: DataFrame) -> Column:
     """Text that leads back to a line: its number if the lines have one, else its file."""
-    return F.col("line_id").cast("string") if "line_id" in lines.columns else F.col("file_name")
+    return F.col("line_id").cast("string") if ("line_id", "bigint") in lines.dtypes else F.col("file_name")
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+def described_text(files: DataFrame) -> DataFrame:
+    """Give what Spark's text reader returns its ``file_name``, ``split_start`` and ``crawl_date``."""
+    path = F.col("_metadata.file_path")
+    complaint = F.concat(path, F.lit(f" is Parquet, not text; give its table as {_TABLE_PREFIX}<location>"))
+    value = F.when(F.col("value").startswith(_PARQUET_START), F.raise_error(complaint)).otherwise(F.col("value"))
+    return files.select(
+        path.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_substr("_metadata.file_path", F.lit(_LAST_DATE)).try_cast("date").alias("crawl_date"),
-        "value",
+        F.regexp_substr(path, F.lit(_LAST_DATE)).try_cast("date").alias("crawl_date"),
+        value.alias("value"),
     )
+
+
+def in_file_order(text: DataFrame) -> DataFrame:
+    """Give ``described_text`` a ``line_id`` that sorts in the order of files and lines."""
+    place = F.struct("file_name", "split_start", F.monotonically_increasing_id().alias("serial"))
+    return text.withColumn("line_id", place).drop("split_start")
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.text(path, recursiveFileLookup=True)
+    return described_text(files.where(is_live_file(list_files(spark, path), F.col("_metadata.file_path"))))

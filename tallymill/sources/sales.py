@@ -1,17 +1,24 @@
 """Sales from a wide-column table of receipts, keyed ``date#store#receipt``, with the amount in ``cf:sales``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import parse_integer
-from tallymill.operators.cells import newest_value
+from tallymill.operators.cells import CELL_KEY, newest_value
 from tallymill.operators.rejects import mark_rejects
+from tallymill.sinks.keyed import Layout
+from tallymill.sources.tables import CELLS
 
 FAMILY = "cf"
 SALES = "sales"
 KEY_SEPARATOR = "#"
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of a Parquet table with one row per version, or of a keyed table that logs were merged into."""
+    return Layout(CELLS, keys=CELL_KEY).read(spark, path)
+
+
 def sale_date() -> Column:
     """The first part of the row key, as written."""
     return F.substring_index("row_key", KEY_SEPARATOR, 1)

@@ -1,30 +1,54 @@
 """Streams of arriving files and of topic messages."""
 
+from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.filesystem import Location
+from tallymill.filesystem import Location, list_files
+from tallymill.sinks.versions import is_live_file
 from tallymill.sources.generator import generated_stream
-from tallymill.sources.lines import is_line_table
+from tallymill.sources.lines import described_text, line_table
 from tallymill.sources.tables import MESSAGES
 
+DELIVERY_BYTES_PER_CORE = 32 * 2**20
 
-def stream_table(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in a folder, oldest first and ``max_files`` at a time."""
-    return _file_reader(spark, max_files).schema(schema).parquet(_watched_path(spark, path))
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is consumed.
 
-def stream_lines(spark: SparkSession, path: str, table_schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream arriving text files as ``file_name`` and ``value``, or the files of a ``*.parquet`` line table."""
-    if is_line_table(path):
-        return stream_table(spark, path, table_schema, max_files)
-    files = _file_reader(spark, max_files).text(_watched_path(spark, path), recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_name", "value")
+    By default a job works through what has arrived and returns. With ``follow`` it keeps running and looks for
+    more every two seconds. A delivery takes whole files: ``max_files`` of them, or else as many as fit into
+    ``max_bytes``, which by default grows with the cores at hand.
+    """
+
+    follow: bool = False
+    max_files: int | None = None
+    max_bytes: int | None = None
+
+    def bytes_per_delivery(self, spark: SparkSession) -> int:
+        return self.max_bytes or DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, pace: Pace = Pace()) -> DataFrame:
+    """Stream the Parquet files that land in a folder."""
+    return _file_reader(spark, pace).schema(schema).parquet(_watched_path(spark, path))
+
+
+def stream_lines(spark: SparkSession, path: str, table_schema: str, pace: Pace = Pace()) -> DataFrame:
+    """Stream arriving text files as ``file_name`` and ``value``, or the files of a line table."""
+    if table := line_table(path):
+        return stream_table(spark, table, table_schema, pace)
+    files = _file_reader(spark, pace).text(_watched_path(spark, path), recursiveFileLookup=True)
+    lines = described_text(files).select("file_name", "value")
+    has_begun = Location(spark, path).names()
+    return lines.where(is_live_file(list_files(spark, path), F.col("file_name"))) if has_begun else lines
 
 
-def stream_messages(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+def stream_messages(spark: SparkSession, source: str, pace: Pace = Pace()) -> DataFrame:
     """Stream a topic in the ``MESSAGES`` schema. Message keys are never read.
 
     ``source`` is one of:
@@ -39,7 +63,7 @@ def stream_messages(spark: SparkSession, source: str, max_files: int | None = No
         return from_kafka_records(spark.readStream.format("kafka").options(**kafka_options(source)).load())
     if address.scheme == "generate":
         return generated_stream(spark, int(address.netloc))
-    return stream_table(spark, source, MESSAGES, max_files)
+    return stream_table(spark, source, MESSAGES, pace)
 
 
 def kafka_options(source: str, topic_option: str = "subscribe") -> dict[str, str]:
@@ -65,8 +89,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+def _file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    if pace.max_files:
+        return spark.readStream.option("maxFilesPerTrigger", pace.max_files)
+    return spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_delivery(spark))
 
 
 def _watched_path(spark: SparkSession, path: str) -> str:

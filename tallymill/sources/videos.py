@@ -34,6 +34,14 @@ GUARDS = {
 DEFAULT_GUARD = "two_characters"
 
 
+def require_dates(lines: DataFrame) -> DataFrame:
+    """Fail on a text file without a date in its path. The lines of a table always have one."""
+    if "file_name" not in lines.columns:
+        return lines
+    complaint = F.concat(F.lit("a crawl file needs its date, as yyyy-MM-dd, in its path: "), "file_name")
+    return lines.withColumn("crawl_date", F.coalesce("crawl_date", F.raise_error(complaint)))
+
+
 def check_video_lines(lines: DataFrame) -> DataFrame:
     """Name the fields of every line, and reject lines with fewer than six as ``too_few_fields``."""
     split = with_computed(lines, "fields", _split_fields(limit=len(FIELDS)))

@@ -1,22 +1,19 @@
-"""Halving averages over a message stream.
+"""Halving averages over a message stream, the same whatever the order and sizes of its deliveries.
 
-The average depends on order, so it is no aggregate that Spark could keep. Its state is a keyed
-table under the checkpoint, which each delivery is joined to. Compared with a Python state function,
-a hot word is counted before the shuffle and no key pays for a Python call.
-
-Messages are expected in order of arrival. One that turns up after its word has moved on to a later
-batch is counted in that later batch; none is dropped.
+The average depends on order, so it is no aggregate that Spark could keep. Each job stores what it has folded in
+a keyed table under its checkpoint, and a delivery folds a word again from the first batch that it changes. In
+order, that is only the newest batch. A shard that trails costs as much more as it trails, and nothing is too late.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics.messages import batch_counts
-from tallymill.operators.halving import HORIZON_SETTINGS, deciding_values, halve
-from tallymill.operators.reuse import cached, with_computed
-from tallymill.session import default_settings
+from tallymill.functions.clock import batch_id
+from tallymill.operators.halving import halved, halving_summaries, with_halving_average
+from tallymill.operators.reuse import cached
 from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sources.messages import ARRIVAL_ORDER, pairs_of
 from tallymill.sources.streams import stream_messages
@@ -28,16 +25,23 @@ KEY_AVERAGES = Layout("pair_key string, average double, pairs bigint", keys=("pa
 ALERTS = Layout("batch_id bigint, word string, occurrences bigint, previous_average double", keys=("batch_id", "word"))
 RUNS = Layout(
     "word string, first_batch_id bigint, last_batch_id bigint, occurrences bigint, average double",
-    keys=("word", "first_batch_id"),
+    keys=("first_batch_id", "word"),
 )
 
-# One batch of a word, with the average before it and the start and earlier occurrences of its run.
-_BATCH = (
-    "struct<batch_id bigint, occurrences bigint, "
-    "previous_average double, first_batch_id bigint, earlier_occurrences bigint>"
+# Each batch of a word with the average before it. A last row, in a batch that never comes, has the present one.
+WORD_HISTORY = Layout(ALERTS.schema, keys=("word", "batch_id"))
+PRESENT = 2**62
+# Each batch of a word with its run up to and including that batch.
+_RUN_HISTORY = Layout(
+    "batch_id bigint, word string, occurrences bigint, first_batch_id bigint, in_run bigint, average double",
+    keys=("batch_id", "word"),
+)
+# Every message as it was delivered. With "copy", a redelivery follows its original as a whole, not word by word.
+_MESSAGE_LOG = Layout(
+    "batch_id bigint, delivery string, copy bigint, arrived_at timestamp, shard_id bigint, msg_offset bigint, "
+    "value string",
+    keys=("batch_id", "delivery", "copy"),
 )
-# A word's latest batch stays open, since the next delivery may hold more of it.
-_WORD_STATE = Layout(f"word string, open {_BATCH}", keys=("word",))
 
 
 def average_word_counts(
@@ -45,17 +49,14 @@ def average_word_counts(
 ) -> DataFrame:
     """Keep each word's halving average of its count per two-second batch, upserted as ``count``.
 
-    A missing target starts as a copy of the Parquet table ``initial``, if given.
+    A missing target starts as a copy of the table ``initial``, if given.
     What the target held beforehand never feeds an average, and words that do not occur stay in it.
     """
-    table, state = WORD_AVERAGES.at(spark, target, initial), _WORD_STATE.at(spark, f"{checkpoint}/words")
-    advanced = F.aggregate("batches", F.col("stored.open"), _advance)
-    average = _average(F.col("open"))
+    table, history = WORD_AVERAGES.at(spark, target, initial), WORD_HISTORY.at(spark, f"{checkpoint}/history")
 
     def deliver(messages: DataFrame, label: str) -> None:
-        with state.matched(_batches_by_word(messages)) as words:
-            changed = state.upsert(words.withColumn("open", advanced), label)
-        table.upsert(changed.withColumn("count", average), label)
+        present = _fold_in(history, messages, label).where(F.col("batch_id") == PRESENT)
+        table.upsert(present.withColumnRenamed("previous_average", "count"), label)
 
     return _consume(spark, source, table, checkpoint, pace, deliver)
 
@@ -71,19 +72,16 @@ def alert_on_bursts(
 ) -> DataFrame:
     """Record an alert whenever a word's count in a batch jumps far above its halving average so far.
 
-    An alert is raised as soon as the count suffices; if its batch goes on, the count is corrected.
+    An alert is raised as soon as the count suffices. Later messages of that batch or an earlier one correct it,
+    and withdraw it if the jump is gone.
     """
-    table, state = ALERTS.at(spark, target), _WORD_STATE.at(spark, f"{checkpoint}/words")
-
-    def is_burst(batch: Column) -> Column:
-        return (batch.occurrences >= least_count) & (batch.occurrences >= least_ratio * batch.previous_average)
-
-    progress = _progress(_advance, is_reported=lambda closed, _: is_burst(closed))
+    table, history = ALERTS.at(spark, target), WORD_HISTORY.at(spark, f"{checkpoint}/history")
+    count = F.col("occurrences")
+    is_burst = ((count >= least_count) & (count >= least_ratio * F.col("previous_average"))).eqNullSafe(True)
 
     def deliver(messages: DataFrame, label: str) -> None:
-        with state.matched(_batches_by_word(messages)) as words, cached(_apply(words, progress)) as advanced:
-            table.upsert(_reported(advanced).where(is_burst(F.col("batch"))).select("word", "batch.*"), label)
-            state.upsert(advanced, label)
+        with table.matched(_fold_in(history, messages, label).where(F.col("batch_id") < PRESENT)) as batches:
+            table.upsert(batches.where(is_burst | F.col("stored").isNotNull()), label, delete_where=~is_burst)
 
     return _consume(spark, source, table, checkpoint, pace, deliver)
 
@@ -93,28 +91,24 @@ def record_word_runs(
 ) -> DataFrame:
     """Keep a halving average per run of a word, forgetting the word after ``silent_batches`` without it.
 
-    The target has every run, finished or not. The state has only the words whose run may still go on.
+    The target has every run, finished or not. No state is held per word: a delivery reads only the stored batches
+    from ``silent_batches`` before its own, so a silent word costs nothing until a late message joins its runs.
     """
-    table, state = RUNS.at(spark, target), _WORD_STATE.at(spark, f"{checkpoint}/words")
-
-    def advance_or_restart(latest: Column, counted: Column) -> Column:
-        return _advance(F.when(counted.batch_id - latest.batch_id <= silent_batches, latest), counted)
-
-    progress = _progress(advance_or_restart, is_reported=lambda _, gap: gap > silent_batches)
-    run_columns = {
-        "first_batch_id": F.col("batch.first_batch_id"),
-        "last_batch_id": F.col("batch.batch_id"),
-        "occurrences": F.expr("batch.earlier_occurrences + batch.occurrences"),
-        "average": _average(F.col("batch")),
-    }
+    table, history = RUNS.at(spark, target), _RUN_HISTORY.at(spark, f"{checkpoint}/history")
 
     def deliver(messages: DataFrame, label: str) -> None:
-        with state.matched(_batches_by_word(messages)) as words, cached(_apply(words, progress)) as advanced:
-            table.upsert(_reported(advanced).withColumns(run_columns), label)
-            now = advanced.agg(F.max("open.batch_id")).first()[0]
-            if now is not None:
-                all_words = state.read().join(advanced, "word", "left_anti").union(advanced.select("word", "open"))
-                state.replace(all_words.where(F.col("open.batch_id") >= now - silent_batches), label)
+        with cached(batch_counts(messages)) as counts:
+            changed = history.upsert(_with_runs(_merged(counts, history.read(), silent_batches), silent_batches), label)
+        runs = changed.groupBy("word", "first_batch_id").agg(
+            F.max("batch_id").alias("last_batch_id"),
+            F.max("in_run").alias("occurrences"),
+            F.max_by("average", "batch_id").alias("average"),
+        )
+        # A batch that now lies inside a run may have started one before.
+        inner = changed.where("batch_id > first_batch_id").selectExpr("word", "batch_id AS first_batch_id")
+        is_gone = F.col("last_batch_id").isNull()
+        with table.matched(runs.unionByName(inner, allowMissingColumns=True)) as starts:
+            table.upsert(starts.where(~is_gone | F.col("stored").isNotNull()), label, delete_where=is_gone)
 
     return _consume(spark, source, table, checkpoint, pace, deliver)
 
@@ -127,23 +121,24 @@ def average_pair_numbers(
     Messages count in order of arrival, shard and offset, and the pairs of each from left to right.
     """
     table, state = KEY_AVERAGES.at(spark, target), KEY_AVERAGES.at(spark, f"{checkpoint}/keys")
-    # With "copy", a redelivered message follows its first copy as a whole instead of word by word.
-    order = [*ARRIVAL_ORDER, "copy", "word_no"]
-    advanced = {
-        "average": F.aggregate("values", F.col("stored.average"), halve),
-        "pairs": F.expr("coalesce(stored.pairs, 0) + count"),
-    }
+    log = _MESSAGE_LOG.at(spark, f"{checkpoint}/messages")
+
+    # The stored average is what remains of the pairs before the redone stretch, plus that stretch's old pull.
+    added = F.expr("new.steps - coalesce(old.steps, 0)")
+    remains = F.expr("stored.average - coalesce(old.pull, 0)")
+    has_earlier_pairs = F.expr("stored.pairs > coalesce(old.steps, 0)")
+    average = F.when(has_earlier_pairs, halved(remains, added) + F.col("new.pull")).otherwise(F.col("new.average"))
+    advanced = {"average": average, "pairs": F.zeroifnull("stored.pairs") + added}
 
     def deliver(messages: DataFrame, label: str) -> None:
-        # Reading a delivery twice is cheaper than caching all its pairs.
-        counts = pairs_of(messages).groupBy("pair_key").count()
-        pairs = pairs_of(messages.withColumn("copy", F.monotonically_increasing_id()))
-        with state.matched(deciding_values(pairs, "pair_key", order, "number").join(counts, "pair_key")) as keys:
+        stamps = {"batch_id": batch_id(F.col("arrived_at")), "delivery": F.lit(label)}
+        logged = log.upsert(messages.withColumns({**stamps, "copy": F.monotonically_increasing_id()}), label)
+        redone = log.read().where(F.col("batch_id") >= logged.agg(F.min("batch_id")).first()[0])
+        with state.matched(_stretches(redone, label).where(added > 0)) as keys:
             changed = state.upsert(keys.withColumns(advanced), label)
         table.upsert(changed, label)
 
-    with default_settings(spark, HORIZON_SETTINGS):
-        return _consume(spark, source, table, checkpoint, pace, deliver)
+    return _consume(spark, source, table, checkpoint, pace, deliver)
 
 
 def _consume(
@@ -154,51 +149,72 @@ def _consume(
     pace: Pace,
     deliver: Callable[[DataFrame, str], None],
 ) -> DataFrame:
-    messages = stream_messages(spark, source, pace.max_files).drop("sent_at")
+    messages = stream_messages(spark, source, pace).drop("sent_at")
     return keep_current(spark, table, pace, each_delivery(messages, f"{checkpoint}/progress", deliver))
 
 
-def _batches_by_word(messages: DataFrame) -> DataFrame:
-    """Each ``word`` with its counts as ``batches``, in order: one for every two seconds, however hot the word."""
-    batches = F.expr("sort_array(collect_list(struct(batch_id, occurrences))) AS batches")
-    return batch_counts(messages).groupBy("word").agg(batches)
-
-
-def _average(batch: Column) -> Column:
-    return halve(batch.previous_average, batch.occurrences)
+def _merged(counts: DataFrame, history: DataFrame, look_back: int = 0) -> DataFrame:
+    """The batches of the counted words, from ``look_back`` before each word's ``first_changed`` one.
 
-
-def _advance(latest: Column, counted: Column) -> Column:
-    """A word's open ``_BATCH`` after one more count, given the ``latest`` one, which is null for a new word."""
-    first = F.struct(counted.batch_id, counted.occurrences, F.lit(None), counted.batch_id, F.lit(0))
-    so_far = latest.earlier_occurrences + latest.occurrences
-    following = F.struct(counted.batch_id, counted.occurrences, _average(latest), latest.first_batch_id, so_far)
+    ``occurrences`` adds ``counts`` to ``history``, and ``stored`` is the batch's row there, if it has one.
+    """
+    if history.inputFiles():
+        history = history.where(F.col("batch_id") >= counts.agg(F.min("batch_id") - look_back).first()[0])
+    merged = counts.join(history.selectExpr("word", "batch_id", "struct(*) AS stored"), ["word", "batch_id"], "full")
+    first_changed = F.expr("min(if(occurrences IS NULL, NULL, batch_id)) OVER (PARTITION BY word)")
     return (
-        F.when(latest.isNull(), first.cast(_BATCH))
-        .when(counted.batch_id > latest.batch_id, following.cast(_BATCH))
-        .otherwise(latest.withField("occurrences", latest.occurrences + counted.occurrences))
+        merged.withColumn("first_changed", first_changed)
+        .where(F.col("batch_id") >= F.col("first_changed") - look_back)
+        .withColumn("occurrences", F.expr("coalesce(occurrences, 0) + coalesce(stored.occurrences, 0)"))
     )
 
 
-def _progress(advance: Callable[[Column, Column], Column], is_reported: Callable[[Column, Column], Column]) -> Column:
-    """A word's ``open`` batch after all its ``batches``, and those ``closed`` on the way that are reported.
-
-    ``is_reported`` is given a batch that closes and how many batches later the next one lies.
-    """
-
-    def step(so_far: Column, counted: Column) -> Column:
-        gap = counted.batch_id - so_far.open.batch_id
-        closed = F.when((gap > 0) & is_reported(so_far.open, gap), F.array_append(so_far.closed, so_far.open))
-        return F.struct(advance(so_far.open, counted).alias("open"), closed.otherwise(so_far.closed).alias("closed"))
-
-    return F.aggregate("batches", F.struct("stored.open", F.array().cast(f"array<{_BATCH}>").alias("closed")), step)
-
-
-def _apply(words: DataFrame, progress: Column) -> DataFrame:
-    return with_computed(words, "progress", progress).selectExpr("word", "progress.*", "stored.open AS was_open")
+def _fold_in(history: KeyedTable, messages: DataFrame, label: str) -> DataFrame:
+    """Add a delivery to a ``WORD_HISTORY``, and return the rows that were written."""
+    # No stored batch lies between a word's first changed one and the next stored row, so that row has the seed.
+    seed = "min_by(stored.previous_average, stored.batch_id) OVER (PARTITION BY word) AS seed"
+    # The first changed batch also brings the two ends of the series: the seed before it, and the present.
+    framed = f"explode(map(batch_id - 1, seed, batch_id, occurrences, {PRESENT}, NULL)) AS (slot, value)"
+    with cached(batch_counts(messages)) as counts, history.rows_for(counts, ["word"]) as stored:
+        series = (
+            _merged(counts, stored)
+            .selectExpr("*", seed)
+            .where(F.col("batch_id") < PRESENT)
+            .selectExpr("*", framed)
+            .where(f"slot = batch_id OR batch_id = first_changed AND (value IS NOT NULL OR slot = {PRESENT})")
+            .selectExpr("word", "first_changed", "slot AS batch_id", "value")
+        )
+        folded = with_halving_average(series, ["word"], "batch_id", "value", "average").selectExpr(
+            "*",
+            "bigint(value) AS occurrences",
+            "lag(average) OVER (PARTITION BY word ORDER BY batch_id) AS previous_average",
+        )
+        return history.upsert(folded.where("batch_id >= first_changed"), label)
+
+
+def _with_runs(batches: DataFrame, silent_batches: int) -> DataFrame:
+    """Work out the runs of ``_merged`` batches. The last unchanged batch of a word stands for its run so far."""
+    by_word, by_run = "(PARTITION BY word ORDER BY batch_id)", "(PARTITION BY word, run ORDER BY batch_id)"
+    numbered = (
+        batches.selectExpr("*", "batch_id < first_changed AS is_seed", f"lead(batch_id) OVER {by_word} AS next")
+        .where("NOT is_seed OR next = first_changed")
+        .selectExpr("*", f"batch_id - lag(batch_id) OVER {by_word} AS silence")
+        .selectExpr("*", f"count_if(silence > {silent_batches}) OVER {by_word} AS run")
+        .selectExpr(
+            "*",
+            "if(is_seed, stored.average, occurrences) AS value",
+            f"min(if(is_seed, stored.first_batch_id, batch_id)) OVER {by_run} AS first_batch_id",
+            f"sum(if(is_seed, stored.in_run, occurrences)) OVER {by_run} AS in_run",
+        )
+    )
+    return with_halving_average(numbered, ["word", "run"], "batch_id", "value", "average").where("NOT is_seed")
 
 
-def _reported(advanced: DataFrame) -> DataFrame:
-    """Each word's closed and open batches as rows of ``batch``, except one that the delivery did not change."""
-    batches = advanced.selectExpr("word", "was_open", "explode(array_append(closed, open)) AS batch")
-    return batches.where("batch IS DISTINCT FROM was_open")
+def _stretches(logged: DataFrame, delivery: str) -> DataFrame:
+    """Per key, summaries of its logged pairs: the ``old`` ones without ``delivery``, and the ``new`` with it."""
+    sides = F.when(F.col("delivery") == delivery, F.lit(["new"])).otherwise(F.lit(["old", "new"]))
+    pairs = pairs_of(logged.withColumn("side", F.explode(sides)).withColumn("copy", F.xxhash64("delivery", "copy")))
+    summaries = halving_summaries(pairs, ["pair_key", "side"], [*ARRIVAL_ORDER, "copy", "word_no"], "number")
+    return summaries.groupBy("pair_key").agg(
+        *[F.expr(f"max(if(side = '{side}', struct(steps, pull, average), NULL)) AS {side}") for side in ("old", "new")]
+    )

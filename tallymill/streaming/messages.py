@@ -1,49 +1,59 @@
-"""Counts, means, sketches and an archive of a message stream, on Spark's own streaming state."""
+"""Counts, means, sketches and an archive of a message stream. No message is ever too late for them.
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+Figures over the whole stream live in Spark's streaming state. Those kept per stretch of time would stay there for
+ever, or need a watermark that drops rows, so each delivery is added to their stored rows instead.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.analytics.messages import LATE_AFTER_SECONDS
+from tallymill.analytics.messages import LATE_AFTER_SECONDS, batch_counts
 from tallymill.analytics.sketches import distinct_sketch
-from tallymill.functions.clock import BATCH_SECONDS, batch_id, seconds_between
-from tallymill.operators.combine import thin_out_copies
+from tallymill.functions.clock import batch_id, seconds_between
+from tallymill.jobs.together import run_together
 from tallymill.operators.reuse import cached
 from tallymill.sinks.keyed import KeyedTable, Layout
 from tallymill.sources.messages import pairs_of, with_status, words_of
 from tallymill.sources.streams import kafka_options, stream_messages
 from tallymill.sources.tables import MESSAGES
-from tallymill.streaming.runner import CATCH_UP, Pace, appending, each_update, keep_current, run
-
-# How far, in arrival time, one shard's deliveries may trail another's. State older than this is released.
-SHARD_LAG_SECONDS = 600
+from tallymill.streaming.corrections import add_to_totals
+from tallymill.streaming.runner import CATCH_UP, Pace, appending, each_delivery, each_update, keep_current, run
 
 WORD_TOTALS = Layout("word string, count bigint", keys=("word",))
 BATCH_COUNTS = Layout("batch_id bigint, word string, occurrences bigint", keys=("batch_id", "word"))
 KEY_MEANS = Layout(
-    "pair_key string, pairs bigint, total bigint, mean double, lowest bigint, highest bigint", keys=("pair_key",)
+    "pair_key string, pairs bigint, total decimal(38, 0), mean double, lowest bigint, highest bigint",
+    keys=("pair_key",),
 )
 WINDOW_MEANS = Layout(
-    "window_start timestamp, pair_key string, pairs bigint, mean double", keys=("window_start", "pair_key")
+    "window_start timestamp, pair_key string, pairs bigint, mean double, total decimal(38, 0)",
+    keys=("window_start", "pair_key"),
 )
 MINUTE_SKETCHES = Layout(
     "minute_start timestamp, words bigint, distinct_words bigint, distinct_so_far bigint, "
     "sketch binary, sketch_so_far binary",
     keys=("minute_start",),
 )
-ARCHIVED = "shard_id bigint, msg_offset bigint, arrived_at timestamp, value string, status string, destination string"
+# A redelivery repeats its message's arrival time, so only the batches of a delivery are searched for its messages.
+ARCHIVE = Layout(
+    "batch_id bigint, shard_id bigint, msg_offset bigint, arrived_at timestamp, value string, status string",
+    keys=("batch_id", "shard_id", "msg_offset"),
+)
 
 
 def capture_messages(
     spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append a topic to a table just as it is delivered, for the audit, for backfills and for replays."""
-    run(spark, pace, appending(stream_messages(spark, source, pace.max_files), checkpoint, target))
+    run(spark, pace, appending(stream_messages(spark, source, pace), checkpoint, target))
     return spark.read.schema(MESSAGES).parquet(target)
 
 
 def send_messages(spark: SparkSession, source: str, topic: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
     """Send generated or captured messages, without keys, to the topic at a kafka://host:port/topic address."""
-    writer = stream_messages(spark, source, pace.max_files).select("value").writeStream.format("kafka")
+    writer = stream_messages(spark, source, pace).select("value").writeStream.format("kafka")
     run(spark, pace, writer.options(checkpointLocation=checkpoint, **kafka_options(topic, "topic")))
 
 
@@ -52,35 +62,31 @@ def count_message_words(
 ) -> DataFrame:
     """Keep each word's count over the whole stream in a keyed table."""
     table = WORD_TOTALS.at(spark, target)
-    counts = words_of(stream_messages(spark, source, pace.max_files)).groupBy("word").count()
+    counts = words_of(stream_messages(spark, source, pace)).groupBy("word").count()
     return keep_current(spark, table, pace, each_update(counts, checkpoint, table.upsert))
 
 
 def count_batches(spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Store how often each word occurs within each two-second batch of arrival."""
     table = BATCH_COUNTS.at(spark, target)
-    words = words_of(stream_messages(spark, source, pace.max_files))
-    counts = (
-        _by_window(words, "arrived_at", BATCH_SECONDS, "word")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("batch_id", batch_id(F.col("window_start")))
-    )
-    return keep_current(spark, table, pace, each_update(counts, checkpoint, table.upsert))
 
+    def deliver(messages: DataFrame, label: str) -> None:
+        add_to_totals(table, batch_counts(messages), "occurrences", label)
 
-def mean_by_key(spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the count, sum, true mean, minimum and maximum of the numbers sent for each key.
+    messages = stream_messages(spark, source, pace).select("arrived_at", "value")
+    return keep_current(spark, table, pace, each_delivery(messages, checkpoint, deliver))
 
-    A sum beyond 64 bits is stored as null rather than stopping the stream; the mean is still right.
-    """
+
+def mean_by_key(spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep the count, exact sum, true mean, minimum and maximum of the numbers sent for each key."""
     table = KEY_MEANS.at(spark, target)
     total = F.sum(F.col("number").cast("decimal(28, 0)"))
     means = (
-        pairs_of(stream_messages(spark, source, pace.max_files))
+        pairs_of(stream_messages(spark, source, pace))
         .groupBy("pair_key")
         .agg(
             F.count("*").alias("pairs"),
-            total.try_cast("bigint").alias("total"),
+            total.alias("total"),
             (total.cast("double") / F.count("*")).alias("mean"),
             F.min("number").alias("lowest"),
             F.max("number").alias("highest"),
@@ -95,30 +101,50 @@ def window_means(
     """Average each key's numbers over one-minute windows of sending time that start every 30 seconds.
 
     A message whose sending time is missing, or over 30 seconds from its arrival, goes to
-    ``untimely``. That is decided per message, so a wrong clock cannot move the watermark.
+    ``untimely``. That is decided per message, whenever it is delivered.
     """
     table = WINDOW_MEANS.at(spark, target)
-    messages = stream_messages(spark, source, pace.max_files)
+    messages = stream_messages(spark, source, pace)
     on_time = (F.abs(seconds_between(F.col("sent_at"), F.col("arrived_at"))) <= LATE_AFTER_SECONDS).eqNullSafe(True)
-    windows = _by_window(pairs_of(messages.where(on_time)), "sent_at", 60, "pair_key", every=30)
-    means = windows.agg(F.count("*").alias("pairs"), F.avg("number").alias("mean"))
+    numbers = pairs_of(messages.where(on_time)).select(
+        F.window("sent_at", "60 seconds", "30 seconds")["start"].alias("window_start"),
+        "pair_key",
+        F.lit(1).alias("pairs"),
+        F.col("number").cast("decimal(19, 0)").alias("total"),
+    )
+
+    def deliver(added: DataFrame, label: str) -> None:
+        add_to_totals(table, added, "pairs", label, mean=F.expr("double(total) / pairs"))
+
     side_output = appending(messages.where(~on_time), f"{checkpoint}/untimely", untimely)
-    return keep_current(spark, table, pace, each_update(means, f"{checkpoint}/means", table.upsert), side_output)
+    means = keep_current(spark, table, pace, each_delivery(numbers, f"{checkpoint}/means", deliver), side_output)
+    return means.drop("total")
 
 
 def archive_messages(
     spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each message once: valid ones under ``destination=archive``, others under ``destination=dead_letter``.
+    """Store each message once, however late it is redelivered, and return all of them.
 
-    A redelivery repeats its message's arrival time, so the watermark bounds what has to be
-    remembered. Read the tables through ``target``, whose log hides the files of failed attempts.
+    Under ``target``, ``archive`` holds the valid messages and ``dead_letter`` the others.
     """
-    messages = thin_out_copies(stream_messages(spark, source, pace.max_files).drop("sent_at"))
-    distinct = _with_watermark(messages, "arrived_at").dropDuplicates(["shard_id", "msg_offset", "event_time"])
-    routed = with_status(distinct).withColumn("destination", F.expr("if(status = 'valid', 'archive', 'dead_letter')"))
-    run(spark, pace, appending(routed, checkpoint, target).partitionBy("destination"))
-    return spark.read.schema(ARCHIVED).parquet(target).drop("destination")
+    archive, dead_letters = ARCHIVE.at(spark, f"{target}/archive"), ARCHIVE.at(spark, f"{target}/dead_letter")
+
+    def append_new(table: KeyedTable, messages: DataFrame, label: str) -> None:
+        with table.matched(messages) as known:
+            table.upsert(known.where("stored IS NULL"), label)
+
+    def deliver(messages: DataFrame, label: str) -> None:
+        with cached(with_status(messages.distinct()).withColumn("batch_id", batch_id(F.col("arrived_at")))) as judged:
+            run_together(
+                judged.sparkSession,
+                partial(append_new, archive, judged.where("status = 'valid'"), label),
+                partial(append_new, dead_letters, judged.where("status != 'valid'"), label),
+            )
+
+    arriving = stream_messages(spark, source, pace).drop("sent_at")
+    valid = keep_current(spark, archive, pace, each_delivery(arriving, checkpoint, deliver))
+    return valid.union(dead_letters.read()).drop("batch_id")
 
 
 def estimate_distinct_words(
@@ -126,49 +152,33 @@ def estimate_distinct_words(
 ) -> DataFrame:
     """Estimate the distinct words of each minute and of all minutes up to it, from fixed-size sketches."""
     table = MINUTE_SKETCHES.at(spark, target)
-    words = words_of(stream_messages(spark, source, pace.max_files))
-    minutes = (
-        _by_window(words, "arrived_at", 60)
-        .agg(F.count("*").alias("words"), distinct_sketch("word").alias("sketch"))
-        .selectExpr("window_start AS minute_start", "words", "sketch")
-    )
-    writer = each_update(minutes, checkpoint, lambda changed: _store_minutes(table, changed))
-    return keep_current(spark, table, pace, writer).drop("sketch", "sketch_so_far")
-
-
-def _with_watermark(rows: DataFrame, time: str, further_seconds: int = 0) -> DataFrame:
-    """Add ``event_time``, which lets Spark release state that is keyed by it once ``time`` has moved on.
 
-    A watermark starts at the epoch and would drop anything up to that, so such times count as just after it.
-    """
-    event_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-    delay = f"{SHARD_LAG_SECONDS + further_seconds} seconds"
-    return rows.withColumn("event_time", event_time).withWatermark("event_time", delay)
-
-
-def _by_window(rows: DataFrame, time: str, seconds: int, *keys: str, every: int | None = None) -> GroupedData:
-    """Group by ``keys`` and the ``window_start`` of windows over ``time`` that last ``seconds``."""
-    window = F.window(time, f"{seconds} seconds", f"{every or seconds} seconds")
-    windowed = rows.withColumn("window_start", window["start"])
-    # A window starts up to its length before a message, whose clock may be ahead or behind.
-    watched = _with_watermark(windowed, "window_start", seconds + 2 * LATE_AFTER_SECONDS)
-    return watched.groupBy("event_time", "window_start", *keys)
-
-
-def _store_minutes(table: KeyedTable, changed: DataFrame) -> None:
-    """Redo the running union from the first changed minute on, starting from the stored minute before it."""
-    minute, stored = F.col("minute_start"), table.read()
-    with cached(changed):
-        is_affected = minute >= _moment(changed, F.min(minute))
-        start = stored.where(minute == _moment(stored.where(~is_affected), F.max(minute)))
-        later = stored.where(is_affected).join(changed, "minute_start", "left_anti")
-        minutes = changed.unionByName(start.unionByName(later), allowMissingColumns=True)
-        so_far = F.hll_union_agg(F.coalesce("sketch_so_far", "sketch")).over(Window.orderBy("minute_start"))
-        estimates = {
-            "distinct_words": F.hll_sketch_estimate("sketch"),
-            "distinct_so_far": F.hll_sketch_estimate("sketch_so_far"),
-        }
-        table.upsert(minutes.withColumn("sketch_so_far", so_far).withColumns(estimates).where(is_affected))
+    def deliver(words: DataFrame, label: str) -> None:
+        figures = F.count("*").alias("words"), distinct_sketch("word").alias("sketch")
+        with cached(words.groupBy("minute_start").agg(*figures)) as minutes:
+            table.upsert(_merged_minutes(table.read(), minutes), label)
+
+    minute = F.window("arrived_at", "60 seconds")["start"].alias("minute_start")
+    arriving = words_of(stream_messages(spark, source, pace)).select(minute, "word")
+    estimates = keep_current(spark, table, pace, each_delivery(arriving, checkpoint, deliver))
+    return estimates.drop("sketch", "sketch_so_far")
+
+
+def _merged_minutes(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Redo the running union from the first minute of ``added`` on, starting from the stored minute before it."""
+    minute = F.col("minute_start")
+    is_affected = minute >= _moment(added, F.min(minute))
+    start = stored.where(minute == _moment(stored.where(~is_affected), F.max(minute)))
+    return (
+        added.union(stored.where(is_affected).select(*added.columns))
+        .union(start.select("minute_start", "words", "sketch_so_far"))
+        .groupBy("minute_start")
+        .agg(F.sum("words").alias("words"), F.hll_union_agg("sketch").alias("sketch"))
+        .withColumn("sketch_so_far", F.hll_union_agg("sketch").over(Window.orderBy("minute_start")))
+        .withColumn("distinct_words", F.hll_sketch_estimate("sketch"))
+        .withColumn("distinct_so_far", F.hll_sketch_estimate("sketch_so_far"))
+        .where(is_affected)
+    )
 
 
 def _moment(rows: DataFrame, aggregate: Column) -> Column:

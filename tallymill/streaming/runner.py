@@ -4,19 +4,18 @@ A *delivery* is one of Spark's micro-batches. The word *batch* is kept for the t
 of arrival time that some results are defined on, and that do not depend on how input is delivered.
 """
 
-import logging
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.clock import BATCH_SECONDS
 from tallymill.session import default_settings, pinned_partitions
 from tallymill.sinks.keyed import KeyedTable
+from tallymill.sources.streams import Pace, stream_table
 
-log = logging.getLogger(__name__)
-
+_ROWS_PER_STAGED_FILE = 1_000_000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
     # State grows with the keys, so it is kept off the heap and checkpointed as changes.
@@ -26,19 +25,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
-
-@dataclass(frozen=True)
-class Pace:
-    """How a stream is consumed.
-
-    By default a job works through what has arrived and returns. With ``follow`` it keeps running
-    and looks for more every two seconds. ``max_files`` limits the files taken into one delivery.
-    """
-
-    follow: bool = False
-    max_files: int | None = None
-
-
 CATCH_UP = Pace()
 
 
@@ -68,11 +54,9 @@ def appending(stream: DataFrame, checkpoint: str, path: str) -> DataStreamWriter
 def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
     """Run streams side by side until all have ended. If one fails, stop the others and raise."""
     trigger = {"processingTime": f"{BATCH_SECONDS} seconds"} if pace.follow else {"availableNow": True}
-    # No output waits for a watermark, so a run that is about to end can leave eviction to the next.
-    settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": pace.follow}
     queries = []
     try:
-        with default_settings(spark, settings), pinned_partitions(spark):
+        with default_settings(spark, STATE_SETTINGS), pinned_partitions(spark):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         running = queries
@@ -81,7 +65,6 @@ def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
-            _warn_of_dropped_rows(query)
 
 
 def keep_current(spark: SparkSession, table: KeyedTable, pace: Pace, *writers: DataStreamWriter) -> DataFrame:
@@ -91,7 +74,18 @@ def keep_current(spark: SparkSession, table: KeyedTable, pace: Pace, *writers: D
     return table.read()
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("stream %s left out rows that came too far out of order; its result is incomplete", query.id)
+def run_in_bounded_steps(
+    stream: DataFrame, checkpoint: str, pace: Pace, max_rows: int, handle: Callable[[DataFrame, str], object]
+) -> None:
+    """Like ``each_delivery`` and ``run``, but no delivery has over ``max_rows`` rows, however large a source file is.
+
+    A first stream, which has no state and no shuffle, cuts the rows into small files under ``checkpoint``.
+    """
+    if max_rows < 1:
+        raise ValueError(f"a delivery cannot be bounded by {max_rows} rows")
+    spark, staged, files = stream.sparkSession, f"{checkpoint}/staged", math.ceil(max_rows / _ROWS_PER_STAGED_FILE)
+    cutting = appending(stream, f"{checkpoint}/staging", staged).option("maxRecordsPerFile", max_rows // files)
+    # The second stream must find the first one's log of finished files when it starts.
+    run(spark, CATCH_UP, cutting)
+    steps = stream_table(spark, staged, stream.schema.toDDL(), Pace(max_files=files))
+    run(spark, pace, each_delivery(steps, f"{checkpoint}/progress", handle), *[cutting] * pace.follow)

@@ -20,7 +20,8 @@ def track_daily_sales(
 ) -> DataFrame:
     """Keep each date's total and receipts right while cell versions correct each other, in any order.
 
-    Under ``target``, ``dates`` holds the sums and ``receipts`` the newest amount of each receipt.
+    Under ``target``, ``dates`` holds the exact sums and ``receipts`` the newest amount of each receipt.
+    The returned totals are 64-bit numbers, and reading one that has outgrown them fails, as in the batch jobs.
     """
     receipts, table = RECEIPTS.at(spark, f"{target}/receipts"), DAILY_SALES.at(spark, f"{target}/dates")
 
@@ -33,6 +34,7 @@ def track_daily_sales(
         )
         add_to_totals(table, differences, "receipts", label)
 
-    versions = sale_versions(stream_table(spark, source, CELLS, pace.max_files)).select("row_key", "version", "amount")
+    versions = sale_versions(stream_table(spark, source, CELLS, pace)).select("row_key", "version", "amount")
     dates = keep_current(spark, table, pace, each_delivery(versions, checkpoint, deliver))
-    return dates.withColumn("total", F.col("total").try_cast("bigint"))
+    complaint = F.concat(F.lit("the total of "), "sale_date", F.lit(" does not fit 64 bits"))
+    return dates.withColumn("total", F.coalesce(F.col("total").try_cast("bigint"), F.raise_error(complaint)))

@@ -1,4 +1,4 @@
-"""The highest reputations, kept current while user rows arrive."""
+"""The highest reputations and the changes between dumps, kept current while user rows arrive."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 from tallymill.analytics.users import BOARD_SIZE
 from tallymill.operators.ranking import top_distinct_scores
 from tallymill.sinks.keyed import Layout
+from tallymill.sources.lines import read_ordered_lines
 from tallymill.sources.streams import stream_table
 from tallymill.sources.tables import USER_LINES
-from tallymill.sources.users import user_records
+from tallymill.sources.users import latest_users, user_records
 from tallymill.streaming.corrections import record_latest
 from tallymill.streaming.runner import CATCH_UP, Pace, each_delivery, keep_current
 
 TOP_REPUTATIONS = Layout("rank int, reputation bigint, user_id bigint", keys=("rank",))
 REPUTATIONS = Layout("user_id bigint, dump int, line_id bigint, reputation bigint, previous bigint", keys=("user_id",))
 
+# What is compared between dumps.
+_COMPARED = ("DisplayName", "Location")
+_PROFILE = "struct<reputation: bigint, DisplayName: string, Location: string>"
+OLD_USERS = Layout(f"user_id bigint, profile {_PROFILE}", keys=("user_id",))
+NEW_USERS = Layout(f"user_id bigint, line_id bigint, profile {_PROFILE}, previous {_PROFILE}", keys=("user_id",))
+USER_CHANGES = Layout("user_id bigint, change string, old_reputation bigint, new_reputation bigint", keys=("user_id",))
+
 
 def track_top_reputations(
     spark: SparkSession, dumps: Sequence[str], target: str, checkpoint: str, pace: Pace = CATCH_UP
@@ -37,7 +45,51 @@ def track_top_reputations(
         contenders = changes.unionByName(leaders, allowMissingColumns=True) if given_up.isEmpty() else users.read()
         top.replace(top_distinct_scores(contenders, BOARD_SIZE, "reputation", "user_id"), label)
 
-    tables = [stream_table(spark, path, USER_LINES, pace.max_files) for path in dumps]
+    tables = [stream_table(spark, path, USER_LINES, pace) for path in dumps]
     lines = reduce(DataFrame.union, [table.withColumn("dump", F.lit(age)) for age, table in enumerate(tables)])
     arrivals = user_records(lines).select("user_id", "dump", "line_id", "reputation")
     return keep_current(spark, top, pace, each_delivery(arrivals, checkpoint, deliver))
+
+
+def track_dump_changes(
+    spark: SparkSession,
+    old_dump: str,
+    source: str,
+    target: str,
+    checkpoint: str,
+    complete: bool = False,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Report who was added or changed since ``old_dump`` while the line table of the next dump arrives.
+
+    A newer line that undoes a change withdraws it. Users count as removed only when the caller says that the dump
+    is ``complete``, and all of it has been read. Under ``target``, ``changes`` holds the report, and ``old_users``
+    and ``new_users`` the two dumps.
+    """
+    if complete and pace.follow:
+        raise ValueError("a dump that is still followed cannot be complete")
+    old, new = OLD_USERS.at(spark, f"{target}/old_users"), NEW_USERS.at(spark, f"{target}/new_users")
+    report, profile = USER_CHANGES.at(spark, f"{target}/changes"), F.struct("reputation", *_COMPARED).alias("profile")
+    if not old.exists():
+        old.replace(latest_users(read_ordered_lines(spark, old_dump, USER_LINES), _COMPARED).select("user_id", profile))
+
+    def deliver(arrivals: DataFrame, label: str) -> None:
+        with old.matched(record_latest(new, arrivals, ["line_id"], "profile", label)) as users:
+            compared = users.selectExpr(
+                "user_id",
+                "CASE WHEN stored IS NULL THEN 'added' WHEN profile != stored.profile THEN 'changed' END AS change",
+                "stored.profile.reputation AS old_reputation",
+                "profile.reputation AS new_reputation",
+            )
+            with report.matched(compared) as entries:
+                is_same = F.col("change").isNull()
+                report.upsert(entries.where(~is_same | F.col("stored").isNotNull()), label, delete_where=is_same)
+
+    lines = stream_table(spark, source, USER_LINES, pace)
+    arriving = user_records(lines, _COMPARED).select("user_id", "line_id", profile)
+    keep_current(spark, report, pace, each_delivery(arriving, checkpoint, deliver))
+    if complete:
+        gone = old.read().join(new.read(), "user_id", "left_anti")
+        removals = "'removed' AS change", "profile.reputation AS old_reputation", "bigint(NULL) AS new_reputation"
+        report.upsert(gone.selectExpr("user_id", *removals))
+    return report.read()

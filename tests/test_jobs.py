@@ -8,11 +8,11 @@ import pytest
 from tallymill import cli
 from tallymill.jobs import quarantine, sales, users, video_reports, video_tables, words
 from tallymill.plans import sales_sql, videos_sql
-from tallymill.sinks.keyed import KeyedTable
 from tallymill.sinks.versions import published_path
-from tallymill.sources.tables import table_path
+from tallymill.sources.lines import read_lines
+from tallymill.sources.tables import TEXT_LINES, table_path
 from tests.awkward import AWKWARD_ROWS
-from tests.building import add_file, user, video
+from tests.building import add_file, numbered, user, video
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -55,6 +55,27 @@ def test_word_counts_replace_earlier_output(spark, tmp_path, output):
     assert _written(spark, output) == ["Fish\t1", "fish\t2", "fish,\t1", "one\t1", "two\t1"]
 
 
+def test_readers_find_only_the_latest_output_at_the_location_that_was_given(spark, tmp_path):
+    output = str(tmp_path / "all reports+" / "words")
+    for text in ("stale", "fresh"):
+        words.count_words(spark, _text_file(tmp_path / f"{text}.txt", [text]), output)
+    for location in (output, str(Path(output).parent)):
+        assert_rows(read_lines(spark, location, TEXT_LINES).select("value"), [("fresh\t1",)])
+
+
+def test_a_word_that_starts_like_a_byte_order_mark_is_read_back_whole(spark, tmp_path, output):
+    source = add_file(tmp_path, "text_lines", [(1, "file", "\ufeffa \ufeffb \ufeffb \U0001f33f")])
+    assert_rows(words.count_words(spark, source, output), [("\ufeffa", 1), ("\ufeffb", 2), ("\U0001f33f", 1)])
+
+
+def test_parquet_is_refused_as_text_and_read_when_named_as_a_table(spark, tmp_path, output):
+    table = str(tmp_path / "lines")
+    spark.range(1).selectExpr("'one word' AS value").coalesce(1).write.parquet(table)
+    with pytest.raises(Exception, match="is Parquet, not text"):
+        words.count_words(spark, table, output)
+    assert_rows(words.count_words(spark, f"parquet:{table}", output), [("one", 1), ("word", 1)])
+
+
 def test_all_video_reports_with_chart_and_rejects(spark, crawl, output):
     names = ["category_uploads", "uploader_uploads", "avg_views", "view_rate"]
     video_reports.video_reports(spark, crawl, output, names)
@@ -85,8 +106,9 @@ def test_a_load_stores_every_line_as_accepted_or_rejected(spark, awkward_dir, ou
 
 def test_crawls_merge_in_any_order_resume_and_take_late_lines(spark, tmp_path, output, monkeypatch):
     newest_first = sorted(AWKWARD_ROWS["video_lines"], key=lambda line: line[1], reverse=True)
-    source = add_file(tmp_path, "video_lines", newest_first[:2])
-    merge, merges = KeyedTable.upsert, []
+    for line in newest_first[:2]:
+        source = add_file(tmp_path, "video_lines", [line])
+    merge, merges = video_tables._upsert_videos, []
 
     def stop_at_the_second(*arguments):
         merges.append(arguments)
@@ -94,14 +116,33 @@ def test_crawls_merge_in_any_order_resume_and_take_late_lines(spark, tmp_path, o
             raise RuntimeError("made-up stop")
         return merge(*arguments)
 
-    monkeypatch.setattr(KeyedTable, "upsert", stop_at_the_second)
+    monkeypatch.setattr(video_tables, "_upsert_videos", stop_at_the_second)
     with pytest.raises(RuntimeError):
-        video_tables.merge_crawls(spark, source, output, crawls_per_commit=1)
-    video_tables.merge_crawls(spark, source, output, crawls_per_commit=1)
+        video_tables.merge_crawls(spark, source, output, bytes_per_commit=1)
+    video_tables.merge_crawls(spark, source, output, bytes_per_commit=1)
     assert len(merges) == 3
 
     add_file(tmp_path, "video_lines", newest_first[2:])
     assert_matches_sql(video_tables.merge_crawls(spark, source, output), str(tmp_path), videos_sql.CURRENT_VIDEOS)
+    assert [len(records.inputFiles()) for _, records in merges] == [1] * 4
+
+
+@pytest.mark.parametrize("order", ["ab", "bab"])
+def test_equally_long_parts_of_a_crawl_in_any_order_or_repeated_equal_the_whole(spark, tmp_path, output, order):
+    lines = numbered([video("v", "early"), video("a"), video("v", "late"), video("b")])
+    parts = {name: add_file(tmp_path / name, "video_lines", part) for name, part in zip("ab", (lines[:2], lines[2:]))}
+    for name in order:
+        videos = video_tables.merge_crawls(spark, parts[name], output)
+        estimates = video_tables.sketch_crawls(spark, parts[name], f"{output}-sketches")
+    assert_rows(videos.select("video_id", "uploader"), [("v", "late"), ("a", "ann"), ("b", "ann")])
+    assert_rows(estimates, [("Songs", crawl, 4, 3, 3) for crawl in ("2025-03-03", "all")])
+
+
+def test_crawl_text_files_merge_in_name_order_whenever_they_come(spark, tmp_path, output):
+    for name, uploaders in (("2025-03-03 [b].txt", ["first", "last"]), ("2025-03-03 [a].txt", ["earlier"] * 3)):
+        _text_file(tmp_path / "crawls" / name, [video("v", uploader)[1] for uploader in uploaders])
+        videos = video_tables.merge_crawls(spark, str(tmp_path / "crawls"), output)
+    assert_rows(videos.select("uploader"), [("last",)])
 
 
 def test_an_undated_crawl_file_cannot_be_merged(spark, crawl, output):
@@ -152,6 +193,44 @@ def test_summing_sales_twice_gives_the_same_cells(spark, tmp_path, output):
     assert_rows(rejects, [("d1#b", "bad_sales", "1.5"), ("d2#a", "no_sales", None), ("#a", "empty_date", "5")])
 
 
+def _halves_of_the_log(folder: Path) -> list[str]:
+    log = sorted(AWKWARD_ROWS["sales_puts"], key=lambda put: put[0])
+    halves = {"first": log[: len(log) // 2], "second": log[len(log) // 2 :]}
+    return [add_file(folder / name, "sales_puts", puts) for name, puts in halves.items()]
+
+
+def test_two_logs_in_turn_equal_their_concatenation_and_a_repeat_writes_nothing(spark, awkward_dir, tmp_path, output):
+    first, second = _halves_of_the_log(tmp_path)
+    sales.merge_puts(spark, table_path(awkward_dir, "sales_cells"), first, output)
+    for _ in range(2):
+        assert_matches_sql(sales.merge_puts(spark, output, second, output), awkward_dir, sales_sql.MERGED_CELLS)
+    assert_rows(_stored(spark, output), [])
+
+
+def test_a_merge_writes_only_the_cells_that_change_and_feeds_the_sum(spark, tmp_path, output):
+    source = add_file(tmp_path, "sales_cells", [(f"d#{name}", "cf", "sales", 5, "10") for name in "abc"])
+    puts = [(f"d#{name}", "cf", "sales", version, "1") for name, version in zip("abz", (4, 5, 1))]
+    sales.merge_puts(spark, source, add_file(tmp_path, "sales_puts", numbered(puts)), output)
+    assert_rows(_stored(spark, output).select("row_key", "outcome"), [("d#b", "updated"), ("d#z", "inserted")])
+    assert_rows(sales.sum_sales(spark, output, f"{output}-sums", f"{output}-rejects"), [("d", "cf", "sum", 22)])
+
+
+def test_the_chain_of_sales_jobs_gives_the_same_from_two_logs_and_on_a_rerun(spark, awkward_dir, tmp_path):
+    logs, places = _halves_of_the_log(tmp_path), [str(tmp_path / name) for name in ("sales", "daily", "rejects")]
+    initial = [table_path(awkward_dir, name) for name in ("sales_cells", "prior_day_cells")]
+    for _ in range(2):
+        report = sales.merge_and_sum(spark, logs, *places, *initial)
+        assert_matches_sql(report, awkward_dir, sales_sql.MERGED_AND_SUMMED)
+
+
+def test_stored_totals_keep_what_earlier_logs_added(spark, tmp_path, output):
+    source = add_file(tmp_path, "sales_cells", [("d#a", "cf", "sales", 1, "10")])
+    for receipt, amount in (("b", "5"), ("c", "1")):
+        log = add_file(tmp_path / receipt, "sales_puts", [(1, f"d#{receipt}", "cf", "sales", 1, amount)])
+        totals = sales.update_sales_totals(spark, source, log, output)
+    assert_rows(totals, [("d", 15, 16, True)])
+
+
 @pytest.mark.parametrize("filters", [1, 64])
 def test_a_log_of_writes_changes_only_its_dates_and_only_once(spark, awkward_dir, output, monkeypatch, filters):
     monkeypatch.setattr(sales, "MOST_PREFIX_FILTERS", filters)
@@ -179,7 +258,8 @@ def _command(spark, line: str) -> int:
 
 def test_the_command_line_runs_jobs_queries_and_streams(spark, crawl, awkward_dir, output, capsys):
     assert _command(spark, f"video-reports --source {crawl} --output {output} --reports avg_views --guard numeric") == 0
-    assert "1766.66" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "1766.66" in printed and f"published {published_path(spark, f'{output}/avg_views')}" in printed
     assert _command(spark, f"run-query --name words.word_counts --data-dir {awkward_dir} --output {output}/q") == 0
     assert _stored(spark, f"{output}/q").columns == ["word", "occurrences"]
     assert _command(spark, f"track-category-views --source {crawl} --target {output}/s --checkpoint {output}/c") == 0

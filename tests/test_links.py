@@ -1,16 +1,20 @@
 """Graph results against plain Python."""
 
+import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
+from tallymill.graph.communities import label_communities
 from tallymill.graph.components import connected_components
 from tallymill.graph.distances import hops_from
 from tallymill.graph.pagerank import pagerank
 from tallymill.operators import skew
 from tallymill.plans import links
 from tallymill.scratch import ScratchTable, materialize
+from tallymill.sinks.keyed import KeyedTable
 from tests.building import numbered, video, write_tables
 from tests.comparing import assert_rows
 
@@ -101,6 +105,29 @@ def test_hops_are_right_on_sparse_random_graphs_full_of_chains_trees_and_rings(s
     assert_rows(hops, [(node, found.get(node)) for node in edges])
 
 
+@pytest.mark.usefixtures("salted")
+def test_triangles_equal_a_count_of_linked_neighbours(spark, graph_dir):
+    near = {name: (EDGES[name] | {other for other in EDGES if name in EDGES[other]}) - {name} for name in EDGES}
+    expected = [(name, len(near[name]), sum(b in near[a] for a, b in combinations(near[name], 2))) for name in near]
+    assert_rows(links.triangles(spark, graph_dir).drop("clustering"), expected)
+
+
+def test_a_search_through_a_grid_writes_each_distance_once(spark, monkeypatch):
+    upsert, written = KeyedTable.upsert, []
+
+    def count_the_rows(*arguments):
+        changed = upsert(*arguments)
+        written.append(changed.count())
+        return changed
+
+    monkeypatch.setattr(KeyedTable, "upsert", count_the_rows)
+    nodes = spark.range(36).toDF("node")
+    edges = nodes.selectExpr("node AS src", "explode(sequence(node DIV 3 * 3 + 3, node DIV 3 * 3 + 5)) AS dst")
+    hops = hops_from(nodes.where("node < 3"), nodes, materialize(edges.where("dst < 36")))
+    assert_rows(hops, [(node, node // 3) for node in range(36)])
+    assert len(written) > 3 and sum(written) == 36
+
+
 def test_a_very_long_two_way_chain_takes_few_passes_and_survives_losses(spark, writes):
     nodes = spark.range(3000).toDF("node")
     edges = materialize(spark.range(2999).selectExpr("stack(2, id, id + 1, id + 1, id) AS (src, dst)"))
@@ -141,3 +168,18 @@ def test_planted_communities_are_found_despite_a_hub_and_stray_links(spark, tmp_
         size = sizes[names[0]]
         assert {found[name][2:6] for name in names} == {(names[0], size, topic, 19 / size)}
         assert [name for name in names if not found[name].agrees] == [names[5]]
+
+
+def test_communities_end_with_no_node_wanting_to_move(spark):
+    draw = random.Random(2)
+    two_sided = {(a, b) for a in range(4) for b in range(4, 8)}
+    edges = two_sided | {tuple(draw.sample(range(8, 60), 2)) for _ in range(90)}
+    table = materialize(spark.createDataFrame(sorted(edges), "src long, dst long"))
+    labels = dict(label_communities(spark.range(60).toDF("node"), table).collect())
+
+    near = {node: {node, *(end for edge in edges if node in edge for end in edge)} for node in range(60)}
+    for node, voters in near.items():
+        support = Counter()
+        for voter in voters:
+            support[labels[voter]] += math.ceil(1e6 / math.sqrt(len(near[voter])))
+        assert labels[node] == min(support, key=lambda label: (-support[label], label))

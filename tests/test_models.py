@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallymill.jobs import models
-from tallymill.plans import videos
+from tallymill.plans import sales, videos
 from tallymill.sinks.versions import published_path
 from tallymill.sources.tables import table_path
 from tests.building import add_file, numbered, video, write_tables
@@ -67,6 +67,27 @@ def test_viral_videos_are_ranked_above_the_others(spark, sample_dir, tmp_path):
     assert all(0 <= row.probability <= 1 for row in predictions)
 
 
+def test_viral_means_over_one_percent_a_day_and_every_fifth_first_sighting_is_held_out(spark, tmp_path):
+    sightings = {
+        "fast": [(5, 0, 1000), (6, 1, 1071), (7, 2, 1071)],
+        "on the line": [(10, 0, 1000), (11, 1, 1070), (12, 2, 9000)],
+        "after a gap": [(14, 0, 1), (15, 0, 1000), (16, 1, "n/a"), (17, 2, 1100)],
+        "seen once": [(20, 0, 1000)],
+        "trains": [(21, 0, 10), (25, 1, 99)],
+        "trains too": [(22, 0, 500), (30, 1, 500)],
+    }
+    lines = [(n, *video(name, views=views, week=week)) for name in sightings for n, week, views in sightings[name]]
+    predictions = videos.predicted_virality(spark, write_tables(tmp_path, video_lines=lines))
+    assert_rows(predictions.drop("probability"), [("fast", True), ("on the line", False), ("after a gap", False)])
+
+
+def test_segment_figures_count_each_video_once_and_only_if_its_last_record_is_readable(spark, tmp_path):
+    lines = [video("a", length=1, views=1), video("a", length=10, views=100, week=1), video("b", length=15, views=1)]
+    lines += [video("c", "bob"), video("c", "bob", views="n/a", week=1), video("d", "", length=7, views=0)]
+    segments = videos.uploader_segments(spark, write_tables(tmp_path, video_lines=numbered(lines)))
+    assert_rows(segments.drop("segment"), [("ann", 2, 12.5, 50.5), ("", 1, 7.0, 0.0)])
+
+
 def test_segments_are_compact_and_uploaders_lie_nearest_to_their_own(spark, sample_dir):
     rows = videos.uploader_segments(spark, sample_dir).collect()
     points, segments = np.log1p([row[1:4] for row in rows]), np.array([row.segment for row in rows])
@@ -99,3 +120,11 @@ def test_the_forecast_learns_weekdays_and_never_sees_the_held_out_days(spark, tm
     assert_rows(forecast("usual", 1), map(tuple, forecast("changed", 50).collect()))
     scores = _scores(spark, tmp_path / "usual" / "output")
     assert scores["held_out"] == 14 * 12 and scores["error"] < scores["baseline_error"] / 3
+
+
+def test_the_forecast_lists_the_last_fourteen_days_beside_the_median_of_the_earlier_ones(spark, tmp_path):
+    amounts = {"0101#s#1": 10, "0101#s#2": 5, "0106#s#1": 40, "0107#s#1": 7, "0120#s#1": 3, "0120#s#2": -5}
+    amounts |= {"0120#new#1": 9, "0230#s#1": 99, "0301##1": 99}
+    cells = [(f"2025{key}", "cf", "sales", 1, str(amount)) for key, amount in amounts.items()]
+    forecasts = sales.store_forecasts(spark, write_tables(tmp_path, sales_cells=cells))
+    assert_rows(forecasts.drop("forecast"), [("s", date(2025, 1, 7), 7, 27.5), ("s", date(2025, 1, 20), -2, 27.5)])

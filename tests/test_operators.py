@@ -1,18 +1,14 @@
 import random
-import re
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.cells import apply_puts, family_rows, to_cells
-from tallymill.operators.combine import thin_out_copies
-from tallymill.operators.halving import HORIZON, HORIZON_SETTINGS, deciding_values, halve, with_halving_average
+from tallymill.operators.cells import family_rows, to_cells
+from tallymill.operators.halving import LAP, halving_summaries, with_halving_average
 from tallymill.operators.ranking import top_distinct_scores, top_n_by_metric, with_top_rank
 from tallymill.operators.running import with_running_totals
 from tallymill.operators.skew import Salting, salted_join
-from tallymill.session import default_settings
-from tallymill.sources.tables import read_table
 from tests.comparing import assert_rows
 
 
@@ -58,31 +54,35 @@ def test_salting_cuts_a_hot_key_down_to_size_and_leaves_even_keys_alone(spark):
     assert Salting(facts.where("key > 0"), "key", rows_per_task=10_000).columns == ["key"]
 
 
-def test_halving_averages_equal_a_loop_to_the_last_bit(spark):
+def _series_table(spark):
     draw = random.Random(0)
     series = {
         "single": [7],
-        "long": [draw.randrange(26) for _ in range(2 * HORIZON)],
-        "extreme": [draw.choice([2**63 - 1, -(2**63), 0, 3]) for _ in range(2 * HORIZON)],
+        "long": [draw.randrange(26) for _ in range(3 * LAP)],
+        "extreme": [draw.choice([2**63 - 1, -(2**63), 0, 3]) for _ in range(3 * LAP)],
+        "fading": [1000] + [0] * 1020,
     }
     rows = [(key, place * 3, value) for key, values in series.items() for place, value in enumerate(values)]
-    table = spark.createDataFrame(draw.sample(rows, len(rows)), "key string, place int, value long")
+    return series, rows, spark.createDataFrame(draw.sample(rows, len(rows)), "key string, place int, value long")
 
+
+def test_halving_averages_equal_a_loop_to_the_last_bit_and_forget_nothing(spark):
+    series, rows, table = _series_table(spark)
     averages = [average for values in series.values() for average in _halved(values)]
     got = with_halving_average(table, ["key"], "place", "value", "average").collect()
     assert sorted(map(tuple, got)) == sorted((*row, average) for row, average in zip(rows, averages))
 
-    recent = deciding_values(table, "key", ["place"], "value")
-    final = recent.select("key", F.aggregate("values", F.lit(None).cast("double"), halve))
-    assert dict(final.collect()) == {key: _halved(values)[-1] for key, values in series.items()}
-
 
-def test_values_beyond_the_horizon_weigh_nothing_and_are_not_shuffled(spark, capsys):
-    assert _halved([-(2**63)] + [0] * HORIZON)[-1] == 0
-    events = spark.range(10 * HORIZON).selectExpr("id % 2 AS key", "id")
-    with default_settings(spark, HORIZON_SETTINGS):
-        deciding_values(events, "key", ["id"], "id").explain()
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+def test_halving_summaries_take_in_every_value_across_slices(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    series, _, table = _series_table(session)
+    summaries = halving_summaries(table, ["key"], ["place"], "value").collect()
+    assert len(summaries) == len(series)
+    for key, steps, pull, average in summaries:
+        assert steps == len(series[key])
+        assert average == pytest.approx(_halved(series[key])[-1], rel=1e-12, abs=0)
+        assert pull == pytest.approx(_halved([0, *series[key]])[-1], rel=1e-12, abs=0)
 
 
 def test_reading_a_family_undoes_the_export_to_cells(spark):
@@ -90,15 +90,3 @@ def test_reading_a_family_undoes_the_export_to_cells(spark):
     table = spark.createDataFrame(rows, "id string, a string, b string")
     cells = to_cells(table, "id", "f", {"a": F.col("a"), "b": F.col("b")}).withColumn("version", F.lit(1))
     assert_rows(family_rows(cells, "f", ["a", "b"]).select("row_key", "a", "b"), rows)
-
-
-def test_applying_puts_again_changes_no_cell(spark, awkward_dir):
-    puts = read_table(spark, awkward_dir, "sales_puts")
-    once = apply_puts(read_table(spark, awkward_dir, "sales_cells"), puts).drop("outcome")
-    assert_rows(apply_puts(once, puts).drop("outcome"), map(tuple, once.collect()))
-
-
-def test_thinning_keeps_every_distinct_row_and_few_copies(spark):
-    rows = spark.range(0, 9000, numPartitions=2).selectExpr("if(id % 3 = 0, id, -1) AS n", "string(NULL) AS text")
-    thinned = thin_out_copies(rows)
-    assert_rows(thinned, [(n, None) for n in [-1, -1, *range(0, 9000, 3)]])

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymill.plans import links, messages, sales, users, videos, words
 from tallymill.scratch import materialize, scratch_folder
+from tallymill.sources.lines import read_numbered_lines, read_ordered_lines
+from tallymill.sources.tables import TEXT_LINES
 
 
 @pytest.fixture
@@ -58,6 +60,28 @@ def test_the_sales_column_is_filtered_in_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(family,cf\), EqualTo\(qualifier,sales\)", plan)
 
 
+def test_the_rollup_expands_only_rows_that_are_already_reduced(plan_of):
+    above, below = plan_of(videos.crawl_rollup).split("Expand")
+    assert "Exchange" in below and "FileScan" not in above
+
+
+def test_sketches_are_paired_only_after_their_last_shuffle(plan_of):
+    plan = plan_of(videos.category_overlap)
+    assert plan.count("Generate inline") == 2 and plan.rindex("Generate inline") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize(("read", "stored_tables"), [(read_ordered_lines, 0), (read_numbered_lines, 1)])
+def test_text_is_put_in_order_without_a_copy_or_a_shuffle(spark, tmp_path, capsys, read, stored_tables):
+    (tmp_path / "b.txt").write_text("third\nfourth\n")
+    (tmp_path / "a.txt").write_text("1st\n2nd\n")
+    lines = read(spark, str(tmp_path), TEXT_LINES)
+    assert [row.value for row in lines.orderBy("line_id").collect()] == ["1st", "2nd", "third", "fourth"]
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and plan.count("FileScan parquet") == stored_tables
+    assert not re.search(r"Exchange hash|FileScan parquet \[[^\]]*value", plan)
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     file = materialize(spark.range(1)).select(F.input_file_name()).first()[0]
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

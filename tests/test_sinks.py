@@ -93,9 +93,10 @@ def test_a_retried_write_is_skipped_and_returns_what_was_stored(spark, tmp_path)
     assert_rows(table.read(), [(1, 1), (2, 5)])
 
 
-@pytest.mark.parametrize("large_table_bytes", [1, 2**30])
-def test_incoming_rows_are_matched_with_the_newest_live_row(spark, tmp_path, monkeypatch, large_table_bytes):
-    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", large_table_bytes)
+@pytest.mark.parametrize(("large_bytes", "points"), [(1, 100), (1, 1), (2**30, 100)], ids=["points", "range", "all"])
+def test_incoming_rows_are_matched_with_the_newest_live_row(spark, tmp_path, monkeypatch, large_bytes, points):
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", large_bytes)
+    monkeypatch.setattr(keyed, "MOST_POINT_LOOKUPS", points)
     table, incoming = COUNTS.at(spark, str(tmp_path)), _counts(spark, [(2, 0), (3, 0), (5, 0), (6, 0)])
     table.upsert(_counts(spark, [(key, 1) for key in range(1, 6)]))
     table.upsert(_counts(spark, [(2, 7), (3, 0)]), delete_where=F.col("n") == 0)
@@ -103,3 +104,18 @@ def test_incoming_rows_are_matched_with_the_newest_live_row(spark, tmp_path, mon
         assert_rows(rows.select("key", "stored.n"), [(2, 7), (3, None), (5, 1), (6, None)])
     with table.matched(incoming.limit(0)) as rows:
         assert_rows(rows, [])
+
+
+def test_a_few_scattered_keys_read_a_small_part_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = Layout("key string, n bigint", keys=("key",)).at(session, str(tmp_path))
+    awkward_key = F.concat(F.md5(F.col("id").cast("string")), F.lit("'\\é")).alias("key")
+    rows = session.range(0, 600_000, numPartitions=2).select(awkward_key, F.col("id").alias("n"))
+    table.replace(rows)
+    with table.matched(rows.where("n % 20000 = 0")) as matched:
+        found = matched.select("stored.n")
+        assert_rows(found, zip(range(0, 600_000, 20_000)))
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    assert scan.metrics().apply("numOutputRows").value() <= 30_000

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is delivered, and whenever they are stopped."""
 
 import json
+import random
 import shutil
 import threading
 import time
@@ -11,13 +12,16 @@ from typing import NamedTuple
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.plans import messages as message_plans
 from tallymill.plans import messages_sql, sales_sql, users_sql, videos_sql, words_sql
+from tallymill.plans import sales as sales_plans
 from tallymill.sinks.versions import VersionedFolder, published_path
-from tallymill.streaming import halving, messages
-from tallymill.streaming.runner import STATE_SETTINGS, Pace
+from tallymill.sources import streams
+from tallymill.streaming import halving, ledger, messages
+from tallymill.streaming.runner import Pace
 from tallymill.streaming.sales import track_daily_sales
-from tallymill.streaming.users import track_top_reputations
-from tallymill.streaming.videos import track_category_views, track_uploaders
+from tallymill.streaming.users import track_dump_changes, track_top_reputations
+from tallymill.streaming.videos import TOP_UPLOADERS, track_category_views, track_uploaders
 from tallymill.streaming.words import count_arriving_words
 from tests.awkward import AWKWARD_ROWS, BIGGEST
 from tests.building import FIRST_BATCH, FIRST_CRAWL, add_file, message, numbered, user, video
@@ -36,14 +40,23 @@ def _window_means(spark, source, target, checkpoint, **options):
     return messages.window_means(spark, source, target, f"{target}-untimely", checkpoint, **options)
 
 
-def _top_reputations(spark, source, target, checkpoint, **options):
+def _old_dump(source: str) -> str:
     old_dump = Path(source).with_name("old_user_lines.parquet")
     if not old_dump.exists():
         add_file(old_dump.parent, "old_user_lines", AWKWARD_ROWS["old_user_lines"])
-    return track_top_reputations(spark, [str(old_dump), source], target, checkpoint, **options)
+    return str(old_dump)
+
+
+def _top_reputations(spark, source, target, checkpoint, **options):
+    return track_top_reputations(spark, [_old_dump(source), source], target, checkpoint, **options)
+
 
+def _dump_changes(spark, source, target, checkpoint, **options):
+    """Only the last run of a test sets a pace, and by then the dump is complete."""
+    return track_dump_changes(spark, _old_dump(source), source, target, checkpoint, bool(options), **options)
 
-STATE_IN_TABLES = {
+
+SEVERAL_STEPS = {
     "word_averages": Case(halving.average_word_counts, "topic_messages", messages_sql.WORD_AVERAGES),
     "key_averages": Case(halving.average_pair_numbers, "topic_messages", messages_sql.KEY_AVERAGES),
     "bursts": Case(halving.alert_on_bursts, "topic_messages", messages_sql.BURST_ALERTS),
@@ -52,15 +65,19 @@ STATE_IN_TABLES = {
     "uploaders": Case(track_uploaders, "video_lines", videos_sql.STREAMED_UPLOADERS),
     "reputations": Case(_top_reputations, "user_lines", users_sql.STREAMED_TOP_REPUTATIONS),
     "daily_sales": Case(track_daily_sales, "sales_cells", sales_sql.STREAMED_DAILY_SALES),
+    "dump_changes": Case(_dump_changes, "user_lines", users_sql.STREAMED_DUMP_CHANGES),
+    "ledger": Case(ledger.keep_offset_ledger, "topic_messages", messages_sql.OFFSET_LEDGER),
 }
-STATE_IN_SPARK = {
+ONE_STEP = {
     "batch_counts": Case(messages.count_batches, "topic_messages", messages_sql.BATCH_COUNTS),
+    "word_totals": Case(messages.count_message_words, "topic_messages", messages_sql.WORD_TOTALS),
     "key_means": Case(messages.mean_by_key, "topic_messages", messages_sql.KEY_MEANS),
     "window_means": Case(_window_means, "topic_messages", messages_sql.WINDOW_MEANS),
     "archive": Case(messages.archive_messages, "topic_messages", messages_sql.ARCHIVED_MESSAGES),
+    "capture": Case(messages.capture_messages, "topic_messages", "FROM topic_messages"),
     "category_views": Case(track_category_views, "video_lines", videos_sql.STREAMED_CATEGORY_VIEWS),
 }
-CASES = STATE_IN_TABLES | STATE_IN_SPARK
+CASES = SEVERAL_STEPS | ONE_STEP
 
 
 def _deliveries(table: str) -> list[list[tuple]]:
@@ -74,7 +91,7 @@ def places(tmp_path) -> tuple[str, str]:
     return str(tmp_path / "target"), str(tmp_path / "checkpoint")
 
 
-@pytest.mark.parametrize("name", STATE_IN_SPARK)
+@pytest.mark.parametrize("name", ONE_STEP)
 def test_deliveries_and_a_restart_do_not_change_the_result(spark, tmp_path, places, name):
     job, table, sql = CASES[name]
     first, *later = _deliveries(table)
@@ -84,7 +101,7 @@ def test_deliveries_and_a_restart_do_not_change_the_result(spark, tmp_path, plac
     assert_matches_sql(job(spark, source, *places, pace=ONE_FILE_AT_A_TIME), str(tmp_path), sql)
 
 
-@pytest.mark.parametrize("name", STATE_IN_TABLES)
+@pytest.mark.parametrize("name", SEVERAL_STEPS)
 def test_a_crash_after_either_write_of_a_delivery_loses_and_repeats_nothing(spark, tmp_path, places, monkeypatch, name):
     job, table, sql = CASES[name]
     first, second, third = _deliveries(table)
@@ -107,7 +124,7 @@ def test_a_crash_after_either_write_of_a_delivery_loses_and_repeats_nothing(spar
     assert_matches_sql(job(spark, source, *places, pace=ONE_FILE_AT_A_TIME), str(tmp_path), sql)
 
 
-@pytest.mark.parametrize("name", ["key_means", "archive"])
+@pytest.mark.parametrize("name", ["key_means", "archive", "batch_counts", "window_means"])
 def test_a_replayed_delivery_changes_nothing(spark, tmp_path, places, name):
     job, table, sql = CASES[name]
     target, checkpoint = places
@@ -133,43 +150,89 @@ def test_a_source_without_files_gives_an_empty_target(spark, tmp_path, places):
     assert halving.WORD_AVERAGES.at(spark, places[0]).exists()
 
 
-def test_only_changed_words_are_written_and_a_straggler_joins_the_open_batch(spark, tmp_path, places):
+def _interleaved_shards(folder: Path) -> str:
+    """Four files, each one shard over the same five minutes, with bursts, silences and far-flung redeliveries."""
+    draw, redelivered = random.Random(1), message(0, 100, "a,3 b,20 a,1", shard=9)
+    for shard in range(4):
+        seconds = sorted(draw.uniform(0, 300) for _ in range(25))
+        words = [f"{draw.choice('aabc')},{draw.randrange(2)} " * draw.choice([1, 1, 1, 2, 7]) for _ in seconds]
+        rows = [message(offset, *sent, shard) for offset, sent in enumerate(zip(seconds, words))]
+        source = add_file(folder, "topic_messages", [*rows[3 * shard :], *[redelivered] * (shard % 2)])
+    return source
+
+
+@pytest.mark.parametrize("max_files", [1, 2, None])
+@pytest.mark.parametrize("name", ["word_averages", "key_averages", "bursts", "runs"])
+def test_halving_streams_equal_a_loop_however_their_shards_interleave(spark, tmp_path, places, name, max_files):
+    job, _, sql = CASES[name]
+    result = job(spark, _interleaved_shards(tmp_path), *places, pace=Pace(max_files=max_files))
+    assert_matches_sql(result, str(tmp_path), sql)
+
+
+def test_only_changed_words_are_written_and_a_straggler_joins_its_own_batch(spark, tmp_path, places):
     add_file(tmp_path, "topic_messages", [message(0, 0, "a a a a b"), message(1, 4, "a")])
     source = add_file(tmp_path, "topic_messages", [message(0, 2, "a", shard=1)])
     averages = halving.average_word_counts(spark, source, *places, pace=ONE_FILE_AT_A_TIME)
-    assert_rows(averages, [("a", (4 + 2) / 2), ("b", 1.0)])
+    assert_rows(averages, [("a", 1.75), ("b", 1.0)])
     assert_rows(spark.read.parquet(published_path(spark, places[0])).select("word"), [("a",)])
+    refolded = spark.read.parquet(published_path(spark, f"{places[1]}/history")).select("batch_id")
+    assert_rows(refolded, zip([FIRST_BATCH + 1, FIRST_BATCH + 2, halving.PRESENT]))
 
 
-def test_a_word_is_forgotten_after_a_minute_of_silence_and_no_sooner(spark, tmp_path, places):
+def test_a_run_ends_after_a_minute_of_silence_unless_a_late_message_bridges_it(spark, tmp_path, places):
+    def assert_runs(runs: list[tuple]) -> None:
+        expected = [(word, FIRST_BATCH + first, FIRST_BATCH + last, *rest) for word, first, last, *rest in runs]
+        assert_rows(halving.record_word_runs(spark, source, *places, pace=ONE_FILE_AT_A_TIME), expected)
+
     add_file(tmp_path, "topic_messages", [message(0, 0, "gone"), message(1, 2, "kept kept kept")])
-    source = add_file(tmp_path, "topic_messages", [message(2, 62, "now")])
-    halving.record_word_runs(spark, source, *places, pace=ONE_FILE_AT_A_TIME)
-    state = spark.read.parquet(published_path(spark, f"{places[1]}/words"))
-    assert_rows(state.select("word"), [("kept",), ("now",)])
+    source = add_file(tmp_path, "topic_messages", [message(3, 63, "gone kept")])
+    assert_runs([("gone", 0, 0, 1, 1.0), ("gone", 31, 31, 1, 1.0), ("kept", 1, 31, 4, 2.0)])
+    add_file(tmp_path, "topic_messages", [message(0, 30, "gone gone gone", shard=1)])
+    assert_runs([("gone", 0, 31, 5, 1.5), ("kept", 1, 31, 4, 2.0)])
+
+
+@pytest.mark.parametrize("name", ["batch_counts", "window_means", "archive"])
+def test_a_message_an_hour_behind_still_counts(spark, tmp_path, places, name):
+    for offset, second in [(1, 3600), (2, 3602), (0, 0), (1, 3600)]:
+        source = add_file(tmp_path, "topic_messages", [message(offset, second, "a,1")])
+    assert_matches_sql(CASES[name].job(spark, source, *places, pace=ONE_FILE_AT_A_TIME), str(tmp_path), CASES[name].sql)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (message_plans.word_averages_job, messages_sql.WORD_AVERAGES_JOB),
+        (sales_plans.streamed_daily_sales, sales_sql.STREAMED_DAILY_SALES),
+    ],
+    ids=["sorted", "dealt"],
+)
+def test_a_table_beyond_the_bound_is_streamed_in_several_deliveries(spark, sample_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(streams, "DELIVERY_BYTES_PER_CORE", 100_000 // spark.sparkContext.defaultParallelism)
+    add_version, labels = VersionedFolder.add, set()
 
-    add_file(tmp_path, "topic_messages", [message(3, 63, "gone kept")])
-    runs = [("gone", 0, 0, 1, 1.0), ("gone", 31, 31, 1, 1.0), ("kept", 1, 31, 4, 2.0), ("now", 31, 31, 1, 1.0)]
-    expected = [(word, FIRST_BATCH + first, FIRST_BATCH + last, *rest) for word, first, last, *rest in runs]
-    assert_rows(halving.record_word_runs(spark, source, *places), expected)
+    def note_the_delivery(*arguments, label="", **options):
+        labels.add(label)
+        return add_version(*arguments, label=label, **options)
 
+    monkeypatch.setattr(VersionedFolder, "add", note_the_delivery)
+    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+    assert len(labels - {""}) > 1
 
-@pytest.mark.parametrize("job", [messages.count_batches, messages.archive_messages])
-def test_state_behind_the_watermark_is_released_and_its_results_stay(spark, tmp_path, places, job):
-    for offset, second in enumerate([0, 3600, 3602]):
-        source = add_file(tmp_path, "topic_messages", [message(offset, second, "a")])
-    assert job(spark, source, *places, pace=ONE_FILE_AT_A_TIME).count() == 3
-    inspector = spark.newSession()
-    for key, value in STATE_SETTINGS.items():
-        inspector.conf.set(key, value)
-    assert inspector.read.format("statestore").load(places[1]).count() == 2
 
+def test_the_ledger_cuts_a_large_file_into_deliveries_within_its_bound(spark, tmp_path, places):
+    source = add_file(tmp_path, "topic_messages", [message(n, 50 - n, None, shard=n % 2) for n in range(25)])
+    result = ledger.keep_offset_ledger(spark, source, *places, max_rows=10)
+    assert_matches_sql(result, str(tmp_path), messages_sql.OFFSET_LEDGER)
+    assert_rows(ledger.DELIVERIES.at(spark, f"{places[0]}/deliveries").read().select("rows_read"), zip([10, 10, 5]))
 
-def test_rows_far_behind_the_watermark_are_not_left_out_silently(spark, tmp_path, places, caplog):
-    for offset, second in enumerate([3600, 3602, 0]):
-        source = add_file(tmp_path, "topic_messages", [message(offset, second, "a")])
-    messages.count_batches(spark, source, *places, pace=ONE_FILE_AT_A_TIME)
-    assert "its result is incomplete" in caplog.text
+
+def test_dump_changes_are_withdrawn_when_undone_and_removals_wait_for_the_end(spark, tmp_path, places):
+    old = add_file(tmp_path, "old_user_lines", numbered([user(1, 10), user(2, 20), user(3, 30)]))
+    source = add_file(tmp_path, "user_lines", [(5, user(1, 11)), (6, user(2, 20, Location="")), (7, user(4, 1))])
+    report = [(2, "changed", 20, 20), (4, "added", None, 1)]
+    assert_rows(track_dump_changes(spark, old, source, *places), [(1, "changed", 10, 11), *report])
+    add_file(tmp_path, "user_lines", [(9, user(1, "+010")), (1, user(4, 99)), (2, "</users>")])
+    assert_rows(track_dump_changes(spark, old, source, *places, complete=True), [*report, (3, "removed", 30, None)])
 
 
 def test_untimely_messages_go_to_the_side_output(spark, awkward_dir, places):
@@ -180,8 +243,8 @@ def test_untimely_messages_go_to_the_side_output(spark, awkward_dir, places):
 def test_the_archive_and_the_dead_letters_are_separate_tables(spark, tmp_path, places):
     source = add_file(tmp_path, "topic_messages", [message(0, 0, "a,1"), message(1, 0, "a,"), message(2, 0, None)] * 50)
     messages.archive_messages(spark, source, *places)
-    stored = spark.read.parquet(places[0]).select("destination", "status")
-    assert_rows(stored, [("archive", "valid"), ("dead_letter", "malformed"), ("dead_letter", "empty")])
+    for table, statuses in {"archive": ["valid"], "dead_letter": ["malformed", "empty"]}.items():
+        assert_rows(spark.read.parquet(f"{places[0]}/{table}/*").select("status"), zip(statuses))
 
 
 def test_distinct_words_so_far_follow_a_change_to_an_earlier_minute(spark, tmp_path, places):
@@ -193,6 +256,15 @@ def test_distinct_words_so_far_follow_a_change_to_an_earlier_minute(spark, tmp_p
     assert_rows(by_minute, [(0, 3, 2, 2), (1, 3, 3, 4), (3, 1, 1, 5), (4, 1, 1, 5)])
 
 
+def test_many_distinct_words_are_estimated_within_five_percent_across_a_restart(spark, tmp_path, places):
+    words = {0: range(60_000), 1: range(40_000, 130_000)}
+    for half in (0, 1):
+        rows = [message(n, 60 * n, " ".join(map(str, words[n][half::2])), shard=half) for n in words]
+        estimates = messages.estimate_distinct_words(spark, add_file(tmp_path, "topic_messages", rows), *places)
+    for row, (count, so_far) in zip(sorted(estimates.collect()), [(60_000, 60_000), (90_000, 130_000)], strict=True):
+        assert row.words == count and row[2:] == pytest.approx((count, so_far), rel=0.05)
+
+
 def test_text_files_are_counted_once_as_they_land(spark, tmp_path, places):
     folder = tmp_path / "texts"
     folder.mkdir()
@@ -218,6 +290,14 @@ def test_an_uploader_without_videos_is_removed(spark, tmp_path, places):
     assert_rows(track_uploaders(spark, source, *places, pace=ONE_FILE_AT_A_TIME), [("bob", 1, 1)])
 
 
+def test_the_stored_top_five_lets_an_unchanged_uploader_in_when_a_leader_falls(spark, tmp_path, places):
+    add_file(tmp_path, "video_lines", numbered([video(name, name) for name in "abcdef"]))
+    source = add_file(tmp_path, "video_lines", [(9, *video("a", "e"))])
+    track_uploaders(spark, source, *places, pace=ONE_FILE_AT_A_TIME)
+    expected = [(1, "e", 2), (2, "b", 1), (3, "c", 1), (4, "d", 1), (5, "f", 1)]
+    assert_rows(TOP_UPLOADERS.at(spark, f"{places[0]}/top").read(), expected)
+
+
 def test_a_date_without_sales_is_removed_but_one_that_sums_to_zero_stays(spark, tmp_path, places):
     add_file(tmp_path, "sales_cells", [("d1#a", "cf", "sales", 1, "5"), ("d2#a", "cf", "sales", 1, "5")])
     source = add_file(tmp_path, "sales_cells", [("d1#a", "cf", "sales", 2, "void"), ("d2#a", "cf", "sales", 2, "0")])
