@@ -7,6 +7,7 @@ the probability of the next subword's class, and the subword has a fixed share o
 Activations have one row per feature and one column per position, so every step works on long contiguous rows.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -81,7 +82,7 @@ class _Activations(NamedTuple):
     values: np.ndarray
     attention: np.ndarray
     hidden: np.ndarray
-    chances: np.ndarray
+    odds: np.ndarray
 
 
 class Network:
@@ -106,8 +107,9 @@ class Network:
         self._log_shares = np.log10(mass / class_mass[self._classes])
 
         random, width = np.random.default_rng(seed), architecture.width
+        self._query_scale = np.repeat(np.float32([width**-0.5, 1, 1]), width)[:, None]
         initial = {
-            "embeddings": random.normal(0, 0.3, (architecture.embeddings, width)),
+            "embeddings": random.normal(0, 0.3, (width, architecture.embeddings)),
             "projections": random.normal(0, width**-0.5, (3 * width, width)),
             "distance_bias": np.linspace(-2, 0, architecture.context)[:, None],
             "output": random.normal(0, 0.1, (len(class_mass), width)),
@@ -125,37 +127,41 @@ class Network:
     def log10_probabilities(self, windows: Windows) -> np.ndarray:
         """The log10 probability of each target given the inputs up to its own, and 0 for padding."""
         targets = windows.targets.ravel()
-        chances = self._forward(windows.inputs.ravel()).chances
-        of_class = chances[self._classes.take(targets), np.arange(len(targets))]
+        odds = self._forward(windows.inputs.ravel()).odds
+        of_class = odds.take(self._class_cells(targets)) / odds.sum(axis=0)
         scores = np.log10(np.maximum(of_class, 1e-37)) + self._log_shares.take(targets)
         return np.where(targets == PADDING, 0, scores).reshape(windows.targets.shape)
 
     def gradients(self, windows: Windows) -> Weights:
         """The gradient of the mean number of bits that the targets take."""
-        weights, width, context = self.weights, self.architecture.width, self.architecture.context
+        weights, after = self.weights, self.architecture.context - 1
         targets = windows.targets.ravel()
         rows, embedded, queries, keys, values, attention, hidden, logit_slope = self._forward(windows.inputs.ravel())
 
-        is_target = targets != PADDING
-        logit_slope[self._classes.take(targets), np.arange(len(targets))] -= 1
-        logit_slope *= (is_target / max(is_target.sum(), 1)).astype(logit_slope.dtype)
+        share = (targets != PADDING).astype(logit_slope.dtype)
+        share /= max(share.sum(), 1)
+        logit_slope *= share / logit_slope.sum(axis=0)
+        logit_slope.ravel()[self._class_cells(targets)] -= share
         hidden_slope = weights["output"].T @ logit_slope
 
-        affinity_slope = np.einsum("fn,fcn->cn", hidden_slope, values, order="C")
+        affinity_slope = _dot_products(hidden_slope, values)
         affinity_slope -= np.einsum("cn,cn->n", affinity_slope, attention)
-        affinity_slope *= attention * np.log(2).item()
-        projected_slope = np.concatenate(
-            [
-                _weighted_sums(affinity_slope, keys) * width**-0.5,
-                _weighted_sums(_by_source(affinity_slope), _band(queries, 0, context - 1)),
-                _weighted_sums(_by_source(attention), _band(hidden_slope, 0, context - 1)),
-            ]
-        )
-        embedded_slope = hidden_slope + weights["projections"].T @ projected_slope
-        by_row = [np.bincount(rows, slope, self.architecture.embeddings) for slope in embedded_slope]
+        affinity_slope *= attention
+        affinity_slope *= math.log(2)
+        projected_slope = np.empty((3, *embedded.shape), embedded.dtype)
+        _weighted_sums(affinity_slope, keys, projected_slope[0])
+        _weighted_sums(_by_source(affinity_slope), _band(queries, 0, after), projected_slope[1])
+        _weighted_sums(_by_source(attention), _band(hidden_slope, 0, after), projected_slope[2])
+        projected_slope = projected_slope.reshape(-1, len(targets))
+
+        embedded_slope = self._projections().T @ projected_slope
+        embedded_slope += hidden_slope
+        by_row = np.empty_like(weights["embeddings"])
+        for feature, slope in enumerate(embedded_slope):
+            by_row[feature] = np.bincount(rows, slope, self.architecture.embeddings)
         return {
-            "embeddings": np.stack(by_row, axis=1, dtype=embedded.dtype),
-            "projections": projected_slope @ embedded.T,
+            "embeddings": by_row,
+            "projections": projected_slope @ embedded.T * self._query_scale,
             "distance_bias": affinity_slope.sum(axis=1, keepdims=True),
             "output": logit_slope @ hidden.T,
             "output_bias": logit_slope.sum(axis=1, keepdims=True),
@@ -163,48 +169,62 @@ class Network:
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
         """Run windows laid end to end. Only an overlap can see into the window before, and it has no targets."""
-        weights, width, before = self.weights, self.architecture.width, self.architecture.context - 1
+        weights, before = self.weights, self.architecture.context - 1
         rows = self._embedding_rows.take(inputs)
-        embedded = np.ascontiguousarray(weights["embeddings"].take(rows, axis=0).T)
-        queries, keys, values = (weights["projections"] @ embedded).reshape(3, width, -1)
-        queries, keys, values = queries * width**-0.5, _band(keys, before, 0), _band(values, before, 0)
-
-        affinities = np.einsum("fn,fcn->cn", queries, keys, order="C")
-        affinities += weights["distance_bias"]
-        affinities += _band((inputs[None] == PADDING) * _MASKED, before, 0)[0]
-        attention = _softmax(affinities)
-        hidden = embedded + _weighted_sums(attention, values)
-        chances = _softmax(weights["output"] @ hidden + weights["output_bias"])
-        return _Activations(rows, embedded, queries, keys, values, attention, hidden, chances)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column of base-2 logits into probabilities, in place."""
+        embedded = weights["embeddings"].take(rows, axis=1)
+        queries, keys, values = (self._projections() @ embedded).reshape(3, *embedded.shape)
+        keys, values = _band(keys, before, 0), _band(values, before, 0)
+
+        attention = _dot_products(queries, keys)
+        attention += weights["distance_bias"]
+        attention += _band((inputs[None] == PADDING) * _MASKED, before, 0)[0]
+        _exponentiate(attention)
+        attention *= 1 / attention.sum(axis=0)
+        hidden = _weighted_sums(attention, values, np.empty_like(embedded))
+        hidden += embedded
+        odds = weights["output"] @ hidden
+        odds += weights["output_bias"]
+        _exponentiate(odds)
+        return _Activations(rows, embedded, queries, keys, values, attention, hidden, odds)
+
+    def _projections(self) -> np.ndarray:
+        """The matrices for queries, keys and values, one above the other, with the usual scale on the first."""
+        return self.weights["projections"] * self._query_scale
+
+    def _class_cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each position has the odds of its target's class, as an index into the flattened odds."""
+        return self._classes.take(targets) * len(targets) + np.arange(len(targets))
+
+
+def _exponentiate(logits: np.ndarray) -> None:
+    """Turn each column of base-2 logits into odds against its largest, in place."""
     logits -= logits.max(axis=0)
     np.exp2(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+
+
+def _padded(rows: np.ndarray, before: int, after: int) -> np.ndarray:
+    padded = np.empty((len(rows), before + rows.shape[1] + after), rows.dtype)
+    padded[:, :before] = padded[:, before + rows.shape[1] :] = 0
+    padded[:, before : before + rows.shape[1]] = rows
+    return padded
 
 
 def _band(features: np.ndarray, before: int, after: int) -> np.ndarray:
     """A view with, for each feature, one row per shift from ``before`` positions back to ``after`` ahead."""
-    count, positions = features.shape
-    padded = np.zeros((count, before + positions + after), features.dtype)
-    padded[:, before : before + positions] = features
-    shape, strides = (count, before + 1 + after, positions), (*padded.strides, padded.itemsize)
-    return np.ndarray(shape, padded.dtype, padded, strides=strides)
+    padded, shape = _padded(features, before, after), (len(features), before + 1 + after, features.shape[1])
+    return np.ndarray(shape, padded.dtype, padded, strides=(*padded.strides, padded.itemsize))
+
+
+def _dot_products(features: np.ndarray, band: np.ndarray) -> np.ndarray:
+    return np.einsum("fn,fcn->cn", features, band)
 
 
-def _weighted_sums(weights: np.ndarray, band: np.ndarray) -> np.ndarray:
-    sums = np.empty((len(band), weights.shape[1]), weights.dtype)
-    for feature, shifted in enumerate(band):
-        np.einsum("cn,cn->n", weights, shifted, out=sums[feature])
-    return sums
+def _weighted_sums(weights: np.ndarray, band: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    # Written transposed, NumPy makes the positions its inner loop instead of the few shifts, at five times the speed.
+    return np.einsum("nc,ncf->nf", weights.T, band.T, order="F", out=sums.T).T
 
 
 def _by_source(weights: np.ndarray) -> np.ndarray:
     """Transpose a band: row ``d`` holds the weight that each position gets from the one ``d`` after it."""
-    transposed = np.zeros_like(weights)
-    for distance, row in enumerate(weights[::-1]):
-        transposed[distance, : len(row) - distance] = row[distance:]
-    return transposed
+    padded = _padded(weights[::-1], 0, len(weights) - 1)
+    return np.ndarray(weights.shape, padded.dtype, padded, strides=(sum(padded.strides), padded.itemsize))

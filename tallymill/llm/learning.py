@@ -19,10 +19,13 @@ class Adam:
 
     def step(self, gradients: Weights, rate: float) -> None:
         self._steps += 1
-        rate *= (1 - self._memory**self._steps) ** 0.5 / (1 - self._momentum**self._steps)
+        # The moments are kept as plain decayed sums, and these are the total weights of their terms.
+        in_mean, in_square = ((1 - decay**self._steps) / (1 - decay) for decay in (self._momentum, self._memory))
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             # The tiny terms keep the moments of unused weights from decaying into slow subnormal numbers.
-            mean += (1 - self._momentum) * (gradient + 1e-20 - mean)
-            square += (1 - self._memory) * (gradient * gradient + 1e-16 - square)
-            self._weights[name] -= rate * mean / np.sqrt(square)
+            mean *= self._momentum
+            mean += gradient + 1e-20
+            square *= self._memory
+            square += gradient * gradient + 1e-16
+            self._weights[name] -= rate * in_square**0.5 / in_mean * mean / np.sqrt(square)
