@@ -68,18 +68,20 @@ def unigram_scores(
     # The gain of a token is how much higher its log10 probability is than that of an unknown one.
     schema = "words bigint, gain double, rare array<string>"
     scored = with_results(keyed_texts(docs), [F.col("text")], schema, score_common_words)
-    scored = materialize(scored.drop("text").dropDuplicates(["doc"]))
+    # The numbers are fixed by being written, and are a narrower key for the join than the documents' own.
+    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        salted_join(scored.select("doc", F.explode("rare").alias("token")), counts.rows.where(~is_common), "token")
-        .groupBy("doc")
+        salted_join(scored.select("row", F.explode("rare").alias("token")), counts.rows.where(~is_common), "token")
+        .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"))
     )
     tokens, unknown = F.col("words") + 1, math.log10(smoothing / (total + smoothing * (distinct + 1)))
     gains = F.col("gain") + F.zeroifnull("rare_gain") + math.log10(1 + ends / smoothing)
-    return scored.join(rare, "doc", "left").select(
+    counted = scored.withColumn("rare", F.size("rare")).dropDuplicates(["doc"])
+    return counted.join(rare, "row", "left").select(
         "doc",
         tokens.alias("n_tokens"),
-        (F.col("words") - F.size("rare") + F.zeroifnull("rare_known") + int(ends > 0)).alias("n_known"),
+        (F.col("words") - F.col("rare") + F.zeroifnull("rare_known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (tokens * unknown + gains).alias("unigram_score"),
     )
