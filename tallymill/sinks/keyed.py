@@ -149,7 +149,7 @@ class KeyedTable:
 
         def literals(values: DataFrame) -> list[str]:
             spelled = values.selectExpr(f"hex(string({key}))").limit(MOST_POINT_LOOKUPS + 1).collect()
-            return [f"CAST(string(X'{text}') AS {kind})" for text, in spelled]
+            return [f"CAST(string(X'{text}') AS {kind})" for (text,) in spelled]
 
         points = literals(incoming.select(key).distinct())
         if len(points) > MOST_POINT_LOOKUPS:

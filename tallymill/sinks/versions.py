@@ -11,16 +11,16 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.filesystem import Location
+from tallymill.filesystem import Location, list_files
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_SUCCESS"
 _NAME = re.compile(r"v(?P<number>\d{10})(?:-since-(?P<since>\d+))?(?:-for-(?P<label>.+))?")
-_VERSION_FOLDER = r"^.*/v\d{10}(?:-since-\d+)?(?:-for-[^/]+)?(?=/)"
+_VERSION_FOLDER = r"^.*/v0\d{9}(?:-since-\d+)?(?:-for-[^/]+)?(?=/)"
 
 Write = Callable[[str], None]
 
@@ -116,11 +116,13 @@ def published_path(spark: SparkSession, output: str) -> str:
     return folder.path_of(live[-1])
 
 
-def is_live_file(files: DataFrame, address: Column) -> Column:
-    """Whether the file at a URL-encoded ``address``, one of the listed ``files``, is outside stale versions."""
-    folders = files.select(F.regexp_substr("path", F.lit(_VERSION_FOLDER))).dropna().distinct()
-    found = {folder for folder, in folders.collect()}
-    outputs = [VersionedFolder(files.sparkSession, output) for output in {path.rpartition("/")[0] for path in found}]
+def is_live_file(spark: SparkSession, location: str, address: Column) -> Column:
+    """Whether the file at a URL-encoded ``address`` is outside the stale versions that lie below ``location``."""
+    if re.search(_VERSION_FOLDER, f"{location}/"):
+        return F.lit(True)
+    folders = list_files(spark, location).select(F.regexp_substr("path", F.lit(_VERSION_FOLDER)).alias("folder"))
+    found = {row.folder for row in folders.dropna().distinct().collect()}
+    outputs = [VersionedFolder(spark, output) for output in {folder.rpartition("/")[0] for folder in found}]
     stale = found - {output.path_of(version) for output in outputs for version in output.live()}
     if not stale:
         return F.lit(True)

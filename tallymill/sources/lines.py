@@ -7,7 +7,6 @@ text file, folder or glob, and Parquet found there is refused. Of a job's output
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.filesystem import list_files
 from tallymill.operators.running import with_running_totals
 from tallymill.scratch import materialize
 from tallymill.sinks.versions import is_live_file
@@ -86,4 +85,4 @@ def in_file_order(text: DataFrame) -> DataFrame:
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, recursiveFileLookup=True)
-    return described_text(files.where(is_live_file(list_files(spark, path), F.col("_metadata.file_path"))))
+    return described_text(files.where(is_live_file(spark, path, F.col("_metadata.file_path"))))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.filesystem import Location, list_files
+from tallymill.filesystem import Location
 from tallymill.sinks.versions import is_live_file
 from tallymill.sources.generator import generated_stream
 from tallymill.sources.lines import described_text, line_table
@@ -45,7 +45,7 @@ def stream_lines(spark: SparkSession, path: str, table_schema: str, pace: Pace =
     files = _file_reader(spark, pace).text(_watched_path(spark, path), recursiveFileLookup=True)
     lines = described_text(files).select("file_name", "value")
     has_begun = Location(spark, path).names()
-    return lines.where(is_live_file(list_files(spark, path), F.col("file_name"))) if has_begun else lines
+    return lines.where(is_live_file(spark, path, F.col("file_name"))) if has_begun else lines
 
 
 def stream_messages(spark: SparkSession, source: str, pace: Pace = Pace()) -> DataFrame:
