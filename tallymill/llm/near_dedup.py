@@ -2,14 +2,17 @@
 
 1. Documents with the same shingle set become one *node*.
 2. In each bucket of the banding, every node is compared with one pivot. That links most of a group.
-3. Where a bucket still spans several components, the nodes outside its largest one are compared with the rest,
-   in tiles of bounded size. A tile returns only links that merge components.
+3. Where a bucket still spans several components, the nodes outside its largest one are *strays*. While they are
+   many, those with too much text of their own to match anyone are ruled out, and the most typical node is the
+   next pivot. That settles pages made from one template in linear time.
+4. The remaining strays are compared with the rest in tiles of bounded size, which return only merging links.
 
-Every link is confirmed on full sets. Any two nodes of a bucket end up either compared or connected, so the
-components are the same as if all candidate pairs had been checked.
+Every link is confirmed on full sets. Any two nodes of a bucket end up compared, connected or proven too different,
+so the components are the same as if all candidate pairs had been checked.
 """
 
-from functools import partial
+import math
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ from tallymill.scratch import ScratchTable, materialize
 TILE_SHINGLES = 250_000
 # A smaller set counts as this large, which bounds the nodes of a tile too.
 _LEAST_WEIGHT = 250
+# Further pivots are tried for as long as each leaves at most this share of the strays.
+_LEAST_SHRINKAGE = 0.9
 
 
 def near_duplicates(
@@ -75,18 +80,25 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, ti
     sets = materialize(_full_sets(nodes, members, texts, resemblance))
     nodes = nodes.select("node", "digest", "doc")
 
-    links = materialize(_pivot_links(members, sets, resemblance))
-    grouped = materialize(connected_components(nodes, links))
-    tiles = _tile_pairs(_unsettled(members, grouped), sets, tile_shingles)
+    links, crowd_before = [], math.inf
+    while True:
+        links.append(materialize(_pivot_links(members, sets, resemblance)))
+        grouped = materialize(connected_components(nodes, reduce(DataFrame.union, links)))
+        unsettled = materialize(_unsettled(members, grouped).join(sets.select("node", "size"), "node"))
+        tilings = ScratchTable(_tilings(unsettled, tile_shingles), crowd=F.expr("coalesce(sum(stray_tiles - 1), 0)"))
+        if not 0 < tilings.measured["crowd"] < _LEAST_SHRINKAGE * crowd_before:
+            break
+        members, crowd_before = materialize(_hopeful_members(unsettled, sets, resemblance)), tilings.measured["crowd"]
 
     def link(table: pa.Table) -> pa.Table:
         return _merging_links(table, resemblance)
 
+    tiles = _tile_pairs(unsettled, tilings.rows, sets)
     merging = tiles.groupBy("core", "first_tile", "second_tile").applyInArrow(link, "src bigint, dst bigint")
     further = ScratchTable(merging.distinct(), links=F.count("*"))
     if not further.measured["links"]:
         return grouped
-    return materialize(connected_components(nodes, links.union(further.rows)))
+    return materialize(connected_components(nodes, reduce(DataFrame.union, links, further.rows)))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -97,22 +109,23 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _full_sets(nodes: DataFrame, members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The ``shingles`` of each ``node`` that shares a bucket. Sets are larger than texts, so no others are stored."""
+    """The ``size`` and ``shingles`` of each ``node`` that shares a bucket. No other sets are ever stored."""
 
     def shingle(texts: pa.Array) -> Columns:
-        return [[resemblance.shingles(text).view(np.int64) for text in utf8(texts)]]
+        sets = [resemblance.shingles(text).view(np.int64) for text in utf8(texts)]
+        return list(map(len, sets)), sets
 
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     wanted = broadcast_if_small(nodes.select("node", "doc").join(involved, "node"))
     chosen = texts.join(wanted, "doc").select("node", "text").dropDuplicates(["node"])
-    return with_results(chosen, [F.col("text")], "shingles array<bigint>", shingle).drop("text")
+    return with_results(chosen, [F.col("text")], "size bigint, shingles array<bigint>", shingle).drop("text")
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     pairs = materialize(members.select("node", "pivot").distinct())
-    compared = salted_join(pairs, sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "node")
-    sizes = [F.array_intersect("shingles", "pivot_shingles"), "shingles", "pivot_shingles"]
-    is_link = resemblance.links(*[F.size(shingles).cast("bigint") for shingles in sizes])
+    compared = salted_join(pairs, sets.toDF("pivot", "pivot_size", "pivot_shingles"), "pivot").join(sets, "node")
+    common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
+    is_link = resemblance.links(common, F.col("size"), F.col("pivot_size"))
     return compared.where(is_link).selectExpr("pivot AS src", "node AS dst")
 
 
@@ -132,21 +145,48 @@ def _unsettled(members: DataFrame, grouped: DataFrame) -> DataFrame:
     return salted_join(placed, materialize(cores), "bucket").select("core", "node", "component").distinct()
 
 
-def _tile_pairs(unsettled: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
+def _hopeful_members(unsettled: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Make each core's nodes a new bucket, without those that cannot be linked, and with the most typical as pivot.
+
+    A node's *own* shingles, which no other component has, are in the union of each of its pairs and in no
+    intersection. With the smallest size and the fewest own shingles around, that bounds its best similarity.
+    """
+    held = unsettled.select("node", "component").distinct().join(sets, "node")
+    held = held.select("node", "component", F.explode("shingles").alias("shingle"))
+    private = held.groupBy("shingle").agg(F.expr("min(component) = max(component) AS is_own")).where("is_own")
+    own = salted_join(held, materialize(private), "shingle").groupBy("node").agg(F.count("*").alias("own"))
+    profiled = materialize(unsettled.join(own, "node", "left").fillna({"own": 0}))
+
+    around = profiled.groupBy("core").agg(
+        F.min("size").alias("least_size"),
+        F.min("own").alias("least_own"),
+        F.expr("min(struct(own / size, node)).node AS pivot"),
+    )
+    common = F.col("size") - F.col("own")
+    is_hopeful = resemblance.links(common, F.col("size"), F.greatest("least_size", common + F.col("least_own")))
+    hopeful = salted_join(profiled, materialize(around), "core").where(is_hopeful)
+    return hopeful.where("node != pivot").selectExpr("core AS bucket", "node", "pivot")
+
+
+def _tilings(unsettled: DataFrame, tile_shingles: int) -> DataFrame:
+    """For each core, how many tiles its strays need, and how many its own nodes."""
+    weight = f"greatest(size, {_LEAST_WEIGHT})"
+    return unsettled.groupBy("core").agg(
+        F.expr(f"ceil(sum(if(component = core, 0, {weight})) / {tile_shingles}) AS stray_tiles"),
+        F.expr(f"ceil(sum(if(component = core, {weight}, 0)) / {tile_shingles}) AS core_tiles"),
+    )
+
+
+def _tile_pairs(unsettled: DataFrame, tilings: DataFrame, sets: DataFrame) -> DataFrame:
     """Deal each core's strays, then its own nodes, into tiles, and copy a node into every pair that needs it.
 
     Two tiles of the core itself are never paired: their nodes are connected already.
     """
-    weights = sets.select("node", F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"))
-    weighed = materialize(unsettled.join(weights, "node").withColumn("is_stray", F.expr("component != core")))
-    tilings = weighed.groupBy("core").agg(
-        F.expr(f"ceil(sum(if(is_stray, weight, 0)) / {tile_shingles}) AS stray_tiles"),
-        F.expr(f"ceil(sum(if(is_stray, 0, weight)) / {tile_shingles}) AS core_tiles"),
-    )
     tile = "if(is_stray, pmod(xxhash64(node), stray_tiles), stray_tiles + pmod(xxhash64(node), core_tiles))"
     return (
-        salted_join(weighed, materialize(tilings), "core")
-        .join(sets, "node")
+        salted_join(unsettled, tilings, "core")
+        .join(sets.drop("size"), "node")
+        .withColumn("is_stray", F.expr("component != core"))
         .withColumn("tile", F.expr(tile))
         .withColumn("other", F.expr("explode(sequence(0, stray_tiles + if(is_stray, core_tiles, 0) - 1))"))
         .where("tile != other")

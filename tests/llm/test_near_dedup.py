@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallymill.llm import queries, queries_sql
+from tallymill.llm import near_dedup, queries, queries_sql
 from tallymill.llm.minmax import Resemblance
 from tallymill.llm.near_dedup import near_duplicates
 from tallymill.operators import skew
@@ -49,6 +49,18 @@ def test_a_crowd_around_the_threshold_and_a_chain_equal_all_pairs(spark, monkeyp
     assert_rows(found.select("doc_id", "component_id"), enumerate(_components(texts)))
 
 
+def test_pages_from_one_template_are_settled_without_comparing_them_in_tiles(spark, monkeypatch):
+    draw = random.Random(1)
+    missing, present = prose(draw, 104), prose(draw, 104)
+    pages = [f"{template} page{number} {prose(draw, 19)}" for template in (missing, present) for number in range(300)]
+    tile_pairs, tiled = near_dedup._tile_pairs, []
+    monkeypatch.setattr(near_dedup, "_tile_pairs", lambda *tables: tiled.append(tables[0]) or tile_pairs(*tables))
+
+    found = near_duplicates(numbered_documents(spark, [*pages, present]), tile_shingles=5000)
+    assert_rows(found.select("doc_id", "component_id"), [(number, min(number, 300)) for number in range(601)])
+    assert tiled[0].isEmpty()
+
+
 def test_minima_and_maxima_each_estimate_the_similarity_without_bias():
     resemblance, draw = Resemblance(), np.random.default_rng(0)
     agreements = []
