@@ -22,7 +22,9 @@ _PADDING = 256
 _FEATURES, _FILTERS, _HIDDEN = 4, 32, 16
 _CHUNKS_PER_BATCH = 16
 _TEXTS_PER_STEP, _CHUNKS_PER_TEXT_AND_STEP = 32, 2
-_FIRST_RATE = 0.02
+_FIRST_RATE = 0.01
+# The slope of a hidden unit below 0. Without one, a few large steps can switch off all units for good.
+_LEAK = 0.1
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,14 @@ class QualityModel:
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         chunked = [cut_chunks(text) for text in texts]
         chunks, counts = np.concatenate(chunked), np.array([len(part) for part in chunked])
-        starts = range(0, len(chunks), _CHUNKS_PER_BATCH)
-        peaks = [self._convolve(chunks[start : start + _CHUNKS_PER_BATCH])[1].max(axis=2).T for start in starts]
-        logits = self._head(np.concatenate(peaks))[-1].astype(np.float64)
+        logits = self._head(self.peaks(chunks))[-1].astype(np.float64)
         return sigmoid(np.add.reduceat(logits, offsets_of(counts)[:-1]) / counts)
 
+    def peaks(self, chunks: np.ndarray) -> np.ndarray:
+        """For each chunk, the highest response of every filter."""
+        batches = [chunks[start : start + _CHUNKS_PER_BATCH] for start in range(0, len(chunks), _CHUNKS_PER_BATCH)]
+        return np.concatenate([self._convolve(batch)[1].max(axis=2).T for batch in batches])
+
     def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> Weights:
         """The gradient of the mean log loss of texts that each bring the same number of consecutive ``chunks``."""
         weights, per_text = self.weights, len(chunks) // len(labels)
@@ -45,8 +50,8 @@ class QualityModel:
 
         errors = sigmoid(logits.reshape(-1, per_text).mean(axis=1)) - labels
         logit_slope = np.repeat(errors / len(chunks), per_text).astype(logits.dtype)
-        hidden_slope = np.outer(logit_slope, weights["output"]) * (hidden > 0)
-        pooled_slope = hidden_slope @ weights["hidden"].T * (pooled > 0)
+        hidden_slope = np.outer(logit_slope, weights["output"]) * np.where(hidden > 0, 1, _LEAK)
+        pooled_slope = hidden_slope @ weights["hidden"].T
 
         # Only the patch at which a filter peaked has any effect.
         winners = np.arange(len(chunks))[:, None], responses.argmax(axis=2).T
@@ -70,8 +75,9 @@ class QualityModel:
         return patches, responses.reshape(_FILTERS, len(chunks), -1)
 
     def _head(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pooled = np.maximum(peaks + self.weights["filter_bias"], 0)
-        hidden = np.maximum(pooled @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
+        pooled = peaks + self.weights["filter_bias"]
+        sums = pooled @ self.weights["hidden"] + self.weights["hidden_bias"]
+        hidden = np.maximum(sums, _LEAK * sums)
         return pooled, hidden, hidden @ self.weights["output"] + self.weights["output_bias"]
 
 
@@ -116,7 +122,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> Q
         "filters": random.normal(0, 0.15, (_FILTERS, FILTER_BYTES * _FEATURES)),
         "filter_bias": np.zeros(_FILTERS),
         "hidden": random.normal(0, 0.15, (_FILTERS, _HIDDEN)),
-        "hidden_bias": np.full(_HIDDEN, 0.5),
+        "hidden_bias": np.zeros(_HIDDEN),
         "output": np.zeros(_HIDDEN),
         "output_bias": np.log([(good + 1) / (len(labels) - good + 1)]),
     }
@@ -125,6 +131,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> Q
         return model
 
     chunks, offsets, descent = np.concatenate(texts), offsets_of([len(text) for text in texts]), Adam(model.weights)
+    # All peaks are large and positive. Centred, it is their differences that the hidden layer starts from.
+    model.weights["filter_bias"] -= model.peaks(random.choice(chunks, _TEXTS_PER_STEP)).mean(axis=0)
     for step in range(steps):
         chosen = random.integers(len(texts), size=_TEXTS_PER_STEP)
         owners = np.repeat(chosen, _CHUNKS_PER_TEXT_AND_STEP)

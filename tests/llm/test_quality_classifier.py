@@ -54,6 +54,14 @@ def test_gradients_equal_finite_differences():
         model.weights[name] -= direction
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_training_takes_hold_from_any_start_even_if_junk_is_rare(seed):
+    draw, marks = random.Random(seed), (np.arange(70) % 7 > 0).astype(int)
+    texts = [(prose if mark else _junk)(draw, 100).encode() for mark in marks]
+    trained = fit([cut_chunks(text) for text in texts], marks, steps=100, seed=seed)
+    assert (trained.probabilities(texts).round() == marks).all()
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(model):
     draw = random.Random(1)
     texts = [prose(draw, 3000) + _junk(draw, 30_000), _junk(draw, 3000) + prose(draw, 30_000)]
