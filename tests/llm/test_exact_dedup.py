@@ -18,7 +18,7 @@ def test_texts_are_told_apart_by_content_even_if_all_share_two_buckets(spark, mo
     monkeypatch.setattr(exact_dedup, "_BUCKETS", 2)
     draw = random.Random(0)
     texts = ["".join(draw.choices(["ab", "ba", "é", " ", "\t\n"], k=draw.randrange(8))) for _ in range(600)]
-    texts += ["a third of all rows"] * 300 + ["abab", "ababab", "abababab", "a b", "a b"]
+    texts += ["a third of all rows"] * 300 + ["abab", "ababab", "abababab", "a\u00a0b", "a b"]
     normalised = [re.sub("[ \t\n]+", " ", text) for text in texts]
     sizes = Counter(normalised)
     expected = [(number, normalised.index(text), sizes[text]) for number, text in enumerate(normalised)]

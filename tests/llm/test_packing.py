@@ -73,7 +73,7 @@ def test_a_piece_that_cannot_fit_is_refused():
 
 @pytest.mark.parametrize("tokenizer", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_tokenizer(spark, tokenizer):
-    texts = ["It's  ΟΔΟΣ é ́x", "a<|endoftext|> b\x1cc d", "1 2 3", "1 2 3 4", "x" * 500, "梦\r\n"]
+    texts = ["It's  ΟΔΟΣ\u00a0e\u0301 \u0301x", "a<|endoftext|> b\x1cc\u2003d", "1 2 3", "1 2 3 4", "x" * 500, "梦\r\n"]
     pieces = token_pieces(numbered_documents(spark, texts), tokenizer_path(tokenizer), capacity=4)
     assert_rows(pieces, _pieces(enumerate(texts), tokenizer, 4))
 

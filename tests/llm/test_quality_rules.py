@@ -26,7 +26,7 @@ def test_measures_at_the_edges_of_their_rules(spark):
     expected = {
         "a a a a": (4, 4, 0, 0, 4),
         "a b c x a b c A b c": (10, 10, 0, 0, 6),
-        "é \U0001f33f\v<#>\n \n \nx\nx\nx\r\nx": (6, 10, 3, 2, 4),
+        "é\u00a0\U0001f33f\v<#>\n \n \nx\nx\nx\r\nx": (6, 10, 3, 2, 4),
         "a a": (2, 2, 0, 0, 0),
     }
     judged = with_quality_verdict(numbered_documents(spark, list(expected)), NO_EVIDENCE)

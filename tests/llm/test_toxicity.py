@@ -21,11 +21,11 @@ LEXICON = Lexicon({"idiot": 1.0, "loser": 1.0, "stupid*": 0.5, "trash": 2.0, "sh
         ("You IDIOT!!", ["idiot"]),
         ("1d10t and 1o$3r", ["idiot", "loser"]),
         ("id!ot tr@sh $tupidity", ["idiot", "trash", "stupid*"]),
-        ("іdіоt TRΑSH", ["idiot", "trash"]),
+        ("\u0456d\u0456\u043et TR\u0391SH", ["idiot", "trash"]),
         ("ｉｄｉｏｔ \U0001d425oser", ["idiot", "loser"]),
-        ("id​i­ot lóse̶r", ["idiot", "loser"]),
+        ("id\u200bi\u00adot lóse\u0336r", ["idiot", "loser"]),
         ("shut,\n  up", ["shut up"]),
-        ("bête", ["bête"]),
+        ("be\u0302te", ["bête"]),
         ("bete closer idiotic trashy", []),
         ("the trash can is idiot-proof", []),
         ("trash in a tr4sh can", ["trash"]),
