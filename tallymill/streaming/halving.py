@@ -158,9 +158,8 @@ def _merged(counts: DataFrame, history: DataFrame, look_back: int = 0) -> DataFr
 
     ``occurrences`` adds ``counts`` to ``history``, and ``stored`` is the batch's row there, if it has one.
     """
-    if history.inputFiles():
-        history = history.where(F.col("batch_id") >= counts.agg(F.min("batch_id") - look_back).first()[0])
-    merged = counts.join(history.selectExpr("word", "batch_id", "struct(*) AS stored"), ["word", "batch_id"], "full")
+    recent = history.where(F.col("batch_id") >= counts.agg(F.min("batch_id") - look_back).first()[0])
+    merged = counts.join(recent.selectExpr("word", "batch_id", "struct(*) AS stored"), ["word", "batch_id"], "full")
     first_changed = F.expr("min(if(occurrences IS NULL, NULL, batch_id)) OVER (PARTITION BY word)")
     return (
         merged.withColumn("first_changed", first_changed)
