@@ -8,7 +8,7 @@ Activations have one row per feature and one column per position, so every step
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,51 +37,49 @@ class Architecture:
             raise ValueError(f"a window must hold its context, and there must be two classes: {self}")
 
 
-class Windows(NamedTuple):
-    """Overlapping windows, one per row: the texts that are their ``owners``, their ``inputs`` and ``targets``.
+class Windows:
+    """Overlapping windows over texts that are laid end to end, with enough padding that none sees another.
 
     A window starts with the last inputs of the one before, as context. Their targets are padding, so that every
-    subword is a target exactly once.
+    subword is a target exactly once. The id ``boundary`` is the first input of each text and its last target.
     """
 
-    owners: np.ndarray
-    inputs: np.ndarray
-    targets: np.ndarray
-
-    def batches(self, size: int, order: np.ndarray | None = None) -> Iterator["Windows"]:
-        order = np.arange(len(self.owners)) if order is None else order
+    def __init__(self, texts: Sequence[np.ndarray], boundary: int, architecture: Architecture):
+        self._overlap = architecture.context - 1
+        self._starts = offsets_of([len(ids) + 1 + self._overlap for ids in texts])
+        stride = architecture.window - self._overlap
+        laid_out = np.full((2, self._overlap + math.ceil(self._starts[-1] / stride) * stride), PADDING, np.int32)
+        inputs, targets = laid_out[:, self._overlap :]
+        for start, ids in zip(self._starts.tolist(), texts):
+            end = start + len(ids)
+            inputs[start] = targets[end] = boundary
+            inputs[start + 1 : end + 1] = targets[start:end] = ids
+        self._inputs, self._targets = sliding_window_view(laid_out, architecture.window, axis=1)[:, ::stride]
+
+    def __len__(self) -> int:
+        return len(self._inputs)
+
+    def batches(self, size: int, order: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The inputs and targets of ``size`` windows at a time, one window per row."""
+        order = np.arange(len(self)) if order is None else order
         for start in range(0, len(order), size):
-            yield Windows(*[part[order[start : start + size]] for part in self])
-
-
-def cut_windows(ids: np.ndarray, lengths: np.ndarray, boundary: int, architecture: Architecture) -> Windows:
-    """Windows over texts of the given ``lengths``. The id ``boundary`` comes before each and is its last target."""
-    overlap = architecture.context - 1
-    stride = architecture.window - overlap
-    counts = lengths // stride + 1
-    owners = np.repeat(np.arange(len(lengths)), counts)
+            chosen = order[start : start + size]
+            targets = self._targets[chosen].astype(np.intp)
+            targets[:, : self._overlap] = PADDING
+            yield self._inputs[chosen], targets
 
-    # Each text is laid out as padding for the first overlap, boundary, ids, boundary, and padding to a full window.
-    starts = offsets_of(overlap + 1 + counts * stride)
-    laid_out = np.full(starts[-1], PADDING, np.int32)
-    laid_out[np.repeat(starts[:-1] + overlap + 1 - offsets_of(lengths)[:-1], lengths) + np.arange(len(ids))] = ids
-    laid_out[starts[:-1] + overlap] = laid_out[starts[:-1] + overlap + 1 + lengths] = boundary
-
-    firsts = starts[owners] + (np.arange(len(owners)) - offsets_of(counts)[owners]) * stride
-    rows = sliding_window_view(laid_out, architecture.window + 1)[firsts]
-    targets = rows[:, 1:].copy()
-    targets[:, :overlap] = PADDING
-    return Windows(owners, rows[:, :-1], targets)
+    def sums_by_text(self, batches: Iterable[np.ndarray]) -> np.ndarray:
+        """Add up amounts that are given for the targets of all ``batches``, in their order."""
+        amounts = np.concatenate([batch[:, self._overlap :] for batch in batches])
+        return np.add.reduceat(amounts.ravel(), self._starts[:-1], dtype=np.float64)
 
 
 class _Activations(NamedTuple):
     rows: np.ndarray
-    embedded: np.ndarray
     queries: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
+    sources: np.ndarray
     attention: np.ndarray
-    hidden: np.ndarray
+    features: np.ndarray
     odds: np.ndarray
 
 
@@ -104,13 +102,12 @@ class Network:
             bins[members] = (share_before + kind) * (architecture.classes // 2)
         self._classes = np.unique(bins, return_inverse=True)[1]
         class_mass = np.bincount(self._classes, mass)
-        self._log_shares = np.log10(mass / class_mass[self._classes])
+        self._log_shares = np.log10(mass / class_mass[self._classes]).astype(np.float32)
 
         random, width = np.random.default_rng(seed), architecture.width
-        self._query_scale = np.repeat(np.float32([width**-0.5, 1, 1]), width)[:, None]
         initial = {
             "embeddings": random.normal(0, 0.3, (width, architecture.embeddings)),
-            "projections": random.normal(0, width**-0.5, (3 * width, width)),
+            **{name: random.normal(0, width**-0.5, (width, width)) for name in ("query", "key", "value")},
             "distance_bias": np.linspace(-2, 0, architecture.context)[:, None],
             "output": random.normal(0, 0.1, (len(class_mass), width)),
             "output_bias": np.log2(class_mass / mass.sum())[:, None],
@@ -124,72 +121,73 @@ class Network:
         parts = np.split(flat_weights.astype(np.float32), np.cumsum([part.size for part in self.weights.values()]))
         self.weights = {name: part.reshape(old.shape) for (name, old), part in zip(self.weights.items(), parts)}
 
-    def log10_probabilities(self, windows: Windows) -> np.ndarray:
+    def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log10 probability of each target given the inputs up to its own, and 0 for padding."""
-        targets = windows.targets.ravel()
-        odds = self._forward(windows.inputs.ravel()).odds
-        of_class = odds.take(self._class_cells(targets)) / odds.sum(axis=0)
-        scores = np.log10(np.maximum(of_class, 1e-37)) + self._log_shares.take(targets)
-        return np.where(targets == PADDING, 0, scores).reshape(windows.targets.shape)
+        odds = self._forward(inputs.ravel()).odds
+        of_class = odds.take(self._class_cells(targets.ravel())) / odds.sum(axis=0)
+        scores = np.log10(np.maximum(of_class, 1e-37)).reshape(targets.shape) + self._log_shares.take(targets)
+        return scores * (targets != PADDING)
 
-    def gradients(self, windows: Windows) -> Weights:
+    def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the mean number of bits that the targets take."""
-        weights, after = self.weights, self.architecture.context - 1
-        targets = windows.targets.ravel()
-        rows, embedded, queries, keys, values, attention, hidden, logit_slope = self._forward(windows.inputs.ravel())
+        weights, width, after = self.weights, self.architecture.width, self.architecture.context - 1
+        rows, queries, sources, attention, features, logit_slope = self._forward(inputs.ravel())
 
-        share = (targets != PADDING).astype(logit_slope.dtype)
+        share = (targets.ravel() != PADDING).astype(logit_slope.dtype)
         share /= max(share.sum(), 1)
         logit_slope *= share / logit_slope.sum(axis=0)
-        logit_slope.ravel()[self._class_cells(targets)] -= share
-        hidden_slope = weights["output"].T @ logit_slope
+        logit_slope.ravel()[self._class_cells(targets.ravel())] -= share
+        embedded_slope, attended_slope = (self._readout().T @ logit_slope).reshape(2, width, -1)
 
-        affinity_slope = _dot_products(hidden_slope, values)
+        affinity_slope = _dot_products(attended_slope, sources)
         affinity_slope -= np.einsum("cn,cn->n", affinity_slope, attention)
         affinity_slope *= attention
         affinity_slope *= math.log(2)
-        projected_slope = np.empty((3, *embedded.shape), embedded.dtype)
-        _weighted_sums(affinity_slope, keys, projected_slope[0])
-        _weighted_sums(_by_source(affinity_slope), _band(queries, 0, after), projected_slope[1])
-        _weighted_sums(_by_source(attention), _band(hidden_slope, 0, after), projected_slope[2])
-        projected_slope = projected_slope.reshape(-1, len(targets))
-
-        embedded_slope = self._projections().T @ projected_slope
-        embedded_slope += hidden_slope
+        query_slope, spare = _weighted_sums(affinity_slope, sources, np.empty_like(queries)), np.empty_like(queries)
+        embedded_slope += self._query_key().T @ query_slope
+        embedded_slope += _weighted_sums(_by_source(affinity_slope), _band(queries, 0, after), spare)
+        embedded_slope += _weighted_sums(_by_source(attention), _band(attended_slope, 0, after), spare)
+
         by_row = np.empty_like(weights["embeddings"])
         for feature, slope in enumerate(embedded_slope):
             by_row[feature] = np.bincount(rows, slope, self.architecture.embeddings)
+        query_key, readout = query_slope @ features[:width].T * width**-0.5, logit_slope @ features.T
         return {
             "embeddings": by_row,
-            "projections": projected_slope @ embedded.T * self._query_scale,
+            "query": weights["key"] @ query_key,
+            "key": weights["query"] @ query_key.T,
+            "value": weights["output"].T @ readout[:, width:],
             "distance_bias": affinity_slope.sum(axis=1, keepdims=True),
-            "output": logit_slope @ hidden.T,
+            "output": readout[:, :width] + readout[:, width:] @ weights["value"].T,
             "output_bias": logit_slope.sum(axis=1, keepdims=True),
         }
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
         """Run windows laid end to end. Only an overlap can see into the window before, and it has no targets."""
-        weights, before = self.weights, self.architecture.context - 1
+        weights, width, before = self.weights, self.architecture.width, self.architecture.context - 1
         rows = self._embedding_rows.take(inputs)
-        embedded = weights["embeddings"].take(rows, axis=1)
-        queries, keys, values = (self._projections() @ embedded).reshape(3, *embedded.shape)
-        keys, values = _band(keys, before, 0), _band(values, before, 0)
+        features = np.empty((2 * width, len(inputs)), weights["embeddings"].dtype)
+        embedded = weights["embeddings"].take(rows, axis=1, out=features[:width], mode="clip")
+        queries, sources = self._query_key() @ embedded, _band(embedded, before, 0)
 
-        attention = _dot_products(queries, keys)
+        attention = _dot_products(queries, sources)
         attention += weights["distance_bias"]
         attention += _band((inputs[None] == PADDING) * _MASKED, before, 0)[0]
         _exponentiate(attention)
         attention *= 1 / attention.sum(axis=0)
-        hidden = _weighted_sums(attention, values, np.empty_like(embedded))
-        hidden += embedded
-        odds = weights["output"] @ hidden
+        _weighted_sums(attention, sources, features[width:])
+        odds = self._readout() @ features
         odds += weights["output_bias"]
         _exponentiate(odds)
-        return _Activations(rows, embedded, queries, keys, values, attention, hidden, odds)
+        return _Activations(rows, queries, sources, attention, features, odds)
+
+    def _query_key(self) -> np.ndarray:
+        """The query and key matrices as one, so that the embeddings themselves can serve as keys."""
+        return self.weights["key"].T @ self.weights["query"] * self.architecture.width**-0.5
 
-    def _projections(self) -> np.ndarray:
-        """The matrices for queries, keys and values, one above the other, with the usual scale on the first."""
-        return self.weights["projections"] * self._query_scale
+    def _readout(self) -> np.ndarray:
+        """The output layer over a position's own embedding and, through the value matrix, the attended ones."""
+        return np.concatenate([self.weights["output"], self.weights["output"] @ self.weights["value"]], axis=1)
 
     def _class_cells(self, targets: np.ndarray) -> np.ndarray:
         """Where each position has the odds of its target's class, as an index into the flattened odds."""

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallymill.llm.attention import Architecture, Network, Windows, cut_windows
+from tallymill.llm.attention import Architecture, Network, Windows
 from tallymill.llm.batches import Columns, packed_lists, summarize_partitions, summed_vector, with_results
 from tallymill.llm.corpus import whole_text
 from tallymill.llm.learning import Adam
@@ -41,9 +42,8 @@ class LanguageModel:
     trained_subwords: int
 
     def windows(self, subwords: pa.Array) -> Windows:
-        texts = subwords.to_pylist()
-        lengths = np.array([len(text) // _ID_TYPE.itemsize for text in texts])
-        return cut_windows(np.frombuffer(b"".join(texts), _ID_TYPE), lengths, self.boundary, self.network.architecture)
+        texts = [np.frombuffer(ids, _ID_TYPE) for ids in subwords.to_pylist()]
+        return Windows(texts, self.boundary, self.network.architecture)
 
     @property
     def batch_size(self) -> int:
@@ -107,8 +107,7 @@ def with_log_probability(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(subwords: pa.Array) -> Columns:
         windows = model.windows(subwords)
-        sums = [model.network.log10_probabilities(batch).sum(axis=1) for batch in windows.batches(model.batch_size)]
-        return [np.bincount(windows.owners, np.concatenate(sums))]
+        return [windows.sums_by_text(starmap(model.network.log10_probabilities, windows.batches(model.batch_size)))]
 
     counted = encoded.withColumn("n_subwords", F.floor(F.length(_subwords()) / _ID_TYPE.itemsize) + 1)
     return with_results(counted, [_subwords()], "score double", score)
@@ -137,8 +136,8 @@ def _descend(model: LanguageModel, rate: float, seed: int, slices: Iterator[pa.R
     descent = Adam(network.weights)
     for texts in slices:
         windows = model.windows(texts["subwords"])
-        for batch in windows.batches(model.batch_size, random.permutation(len(windows.owners))):
-            descent.step(network.gradients(batch), rate)
-        seen += len(windows.owners)
+        for batch in windows.batches(model.batch_size, random.permutation(len(windows))):
+            descent.step(network.gradients(*batch), rate)
+        seen += len(windows)
     amounts = np.append(network.flat_weights().astype(np.float64), 1) * seen
     yield np.arange(len(amounts)), amounts

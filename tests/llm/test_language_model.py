@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.attention import PADDING, Architecture, Network, cut_windows
+from tallymill.llm.attention import PADDING, Architecture, Network, Windows
 from tallymill.llm.language_model import train_language_model, with_log_probability, with_subwords
 from tallymill.llm.unigram import unigram_scores
 from tallymill.scratch import materialize
@@ -27,13 +27,15 @@ def network() -> Network:
     return network
 
 
-def _windows(texts: list[list[int]], architecture: Architecture = TINY):
-    return cut_windows(np.array(sum(texts, []), int), np.array([len(text) for text in texts]), BOUNDARY, architecture)
+def _batch(texts: list[list[int]], window: int = TINY.window) -> tuple[np.ndarray, np.ndarray]:
+    (batch,) = Windows([np.array(text, int) for text in texts], BOUNDARY, replace(TINY, window=window)).batches(999)
+    return batch
 
 
 def _scores(network: Network, text: list[int], window: int = TINY.window) -> np.ndarray:
-    windows = _windows([[5, 5], text], replace(TINY, window=window))
-    return network.log10_probabilities(windows)[(windows.targets != PADDING) & (windows.owners == 1)[:, None]]
+    """The scores of a text's subwords and its end, when another text lies just before it."""
+    inputs, targets = _batch([[5, 5], text], window)
+    return network.log10_probabilities(inputs, targets)[targets != PADDING][3:]
 
 
 def _unigram(texts: list[str | None], training: list[str | None]) -> list[tuple]:
@@ -48,16 +50,16 @@ def _unigram(texts: list[str | None], training: list[str | None]) -> list[tuple]
 
 def test_every_subword_and_every_end_is_a_target_exactly_once():
     texts = [list(range(1, length + 1)) for length in (0, 1, 4, 5, 6, 10, 11)]
-    windows = _windows(texts)
-    for owner, text in enumerate(texts):
-        targets = windows.targets[windows.owners == owner]
-        assert targets[targets != PADDING].tolist() == [*text, BOUNDARY]
+    _, targets = _batch(texts)
+    assert targets[targets != PADDING].tolist() == [target for text in texts for target in (*text, BOUNDARY)]
+    windows = Windows([np.array(text, int) for text in texts], BOUNDARY, TINY)
+    assert windows.sums_by_text(batch.clip(0) for _, batch in windows.batches(2)).tolist() == list(map(sum, texts))
 
 
 def test_the_band_equals_full_attention_under_a_causal_mask(network):
     text, weights = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 11, 8], network.weights
     embedded = weights["embeddings"].T[network._embedding_rows[[BOUNDARY, *text]]]
-    queries, keys, values = np.split(embedded @ weights["projections"].T, 3, axis=1)
+    queries, keys, values = (embedded @ weights[name].T for name in ("query", "key", "value"))
     distances = np.subtract.outer(*[np.arange(len(embedded))] * 2)
     bias = weights["distance_bias"][::-1, 0].take(distances, mode="clip")
     attention = 2 ** (queries @ keys.T / 2 + bias) * ((distances >= 0) & (distances < TINY.context))
@@ -75,13 +77,13 @@ def test_the_probabilities_of_all_next_subwords_add_up_to_one(network):
 
 
 def test_gradients_equal_finite_differences(network):
-    windows = _windows([[3, 1, 4, 1, 5, 9, 2, 6], [], [11, 10]])
+    inputs, targets = _batch([[3, 1, 4, 1, 5, 9, 2, 6], [], [11, 10]])
 
     def bits() -> float:
-        return -network.log10_probabilities(windows).sum() / math.log10(2) / (windows.targets != PADDING).sum()
+        return -network.log10_probabilities(inputs, targets).sum() / math.log10(2) / (targets != PADDING).sum()
 
     start = bits()
-    for name, gradient in network.gradients(windows).items():
+    for name, gradient in network.gradients(inputs, targets).items():
         for place in np.ndindex(gradient.shape):
             network.weights[name][place] += 1e-6
             assert (bits() - start) / 1e-6 == pytest.approx(gradient[place], abs=1e-4)
