@@ -19,6 +19,8 @@ from tallymill.llm.batches import offsets_of
 from tallymill.llm.learning import Weights
 
 PADDING = -1
+# Attention starts even and sharpens slowly. If it locks onto a position early, the others get no gradient.
+PACES = {"query": 0.2, "key": 0.2}
 _MASKED = np.float32(-1e4)
 
 
@@ -107,8 +109,10 @@ class Network:
         random, width = np.random.default_rng(seed), architecture.width
         initial = {
             "embeddings": random.normal(0, 0.3, (width, architecture.embeddings)),
-            **{name: random.normal(0, width**-0.5, (width, width)) for name in ("query", "key", "value")},
-            "distance_bias": np.linspace(-2, 0, architecture.context)[:, None],
+            "query": np.zeros((width, width)),
+            "key": random.normal(0, width**-0.5, (width, width)),
+            "value": random.normal(0, width**-0.5, (width, width)),
+            "distance_bias": np.zeros((architecture.context, 1)),
             "output": random.normal(0, 0.1, (len(class_mass), width)),
             "output_bias": np.log2(class_mass / mass.sum())[:, None],
         }

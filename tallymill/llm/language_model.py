@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallymill.llm.attention import Architecture, Network, Windows
+from tallymill.llm.attention import PACES, Architecture, Network, Windows
 from tallymill.llm.batches import Columns, packed_lists, summarize_partitions, summed_vector, with_results
 from tallymill.llm.corpus import whole_text
 from tallymill.llm.learning import Adam
@@ -133,7 +133,7 @@ def _count(size: int, boundary: int, slices: Iterator[pa.RecordBatch]) -> Iterat
 def _descend(model: LanguageModel, rate: float, seed: int, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Train on one shard. Yield the weights times the number of windows seen, and then that number."""
     network, random, seen = deepcopy(model.network), np.random.default_rng(seed), 0
-    descent = Adam(network.weights)
+    descent = Adam(network.weights, PACES)
     for texts in slices:
         windows = model.windows(texts["subwords"])
         for batch in windows.batches(model.batch_size, random.permutation(len(windows))):

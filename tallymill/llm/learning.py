@@ -10,9 +10,15 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Gradient descent with adaptive moments (Kingma and Ba, 2015). It changes ``weights`` in place."""
+    """Gradient descent with adaptive moments (Kingma and Ba, 2015). It changes ``weights`` in place.
 
-    def __init__(self, weights: Weights, momentum: float = 0.9, memory: float = 0.99):
+    ``paces`` names the weights that take only a share of each step.
+    """
+
+    def __init__(
+        self, weights: Weights, paces: dict[str, float] | None = None, momentum: float = 0.9, memory: float = 0.99
+    ):
+        self._paces = dict.fromkeys(weights, 1.0) | (paces or {})
         self._weights, self._momentum, self._memory, self._steps = weights, momentum, memory, 0
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
@@ -28,4 +34,4 @@ class Adam:
             mean += gradient + 1e-20
             square *= self._memory
             square += gradient * gradient + 1e-16
-            self._weights[name] -= rate * in_square**0.5 / in_mean * mean / np.sqrt(square)
+            self._weights[name] -= rate * self._paces[name] * in_square**0.5 / in_mean * mean / np.sqrt(square)
