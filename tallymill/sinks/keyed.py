@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tallymill.filesystem import Location
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.reuse import cached
+from tallymill.session import default_settings
 from tallymill.sinks.versions import Version, VersionedFolder, Write
 
 MOST_LIVE_VERSIONS = 8
@@ -23,8 +24,9 @@ LARGE_TABLE_BYTES = 8 * 2**20
 # Up to this many values of the first key column are looked up one by one. More are looked up as a range.
 MOST_POINT_LOOKUPS = 2000
 _PAGE_ROWS = 500
-# Spark hands a list up to this long to Parquet as equalities. A longer one prunes only by its two ends.
-_VALUES_PER_LIST = 10
+# Spark hands a list up to this long to Parquet as equalities. A longer one would prune only by its two ends.
+_VALUES_PER_LIST = 200
+_LOOKUP_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": _VALUES_PER_LIST}
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ class KeyedTable:
         if sum(self._sizes(live)) < LARGE_TABLE_BYTES:
             yield self._present(self._newest(self._scan(live)))
             return
-        with cached(incoming):
+        with cached(incoming), default_settings(incoming.sparkSession, _LOOKUP_SETTINGS):
             nearby = self._scan(live).where(self._first_key_filter(incoming))
             yield self._present(self._newest(nearby.join(incoming.select(*keys), list(keys), "left_semi")))
 
