@@ -159,12 +159,13 @@ def _merged(counts: DataFrame, history: DataFrame, look_back: int = 0) -> DataFr
     ``occurrences`` adds ``counts`` to ``history``, and ``stored`` is the batch's row there, if it has one.
     """
     recent = history.where(F.col("batch_id") >= counts.agg(F.min("batch_id") - look_back).first()[0])
-    merged = counts.join(recent.selectExpr("word", "batch_id", "struct(*) AS stored"), ["word", "batch_id"], "full")
-    first_changed = F.expr("min(if(occurrences IS NULL, NULL, batch_id)) OVER (PARTITION BY word)")
+    stored = recent.selectExpr("word", "batch_id", "occurrences", "struct(*) AS stored")
     return (
-        merged.withColumn("first_changed", first_changed)
+        counts.unionByName(stored, allowMissingColumns=True)
+        .withColumn("first_changed", F.expr("min(if(stored IS NULL, batch_id, NULL)) OVER (PARTITION BY word)"))
         .where(F.col("batch_id") >= F.col("first_changed") - look_back)
-        .withColumn("occurrences", F.expr("coalesce(occurrences, 0) + coalesce(stored.occurrences, 0)"))
+        .groupBy("word", "batch_id", "first_changed")
+        .agg(F.sum("occurrences").alias("occurrences"), F.max("stored").alias("stored"))
     )
 
 
