@@ -36,12 +36,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """The first pass goes by the numbers themselves. That ends at once any star around its smallest node."""
+    rank = f"xxhash64({seed}, {{}})".format if seed else str
     ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
     lowest = ends.groupBy("node").agg(
-        F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS neighbour"), F.expr("count(*) AS degree")
+        F.expr(f"min_by(neighbour, {rank('neighbour')}) AS neighbour"), F.expr("count(*) AS degree")
     )
-    is_lower = f"xxhash64({seed}, neighbour) < xxhash64({seed}, node)"
-    return lowest.selectExpr("node", f"if({is_lower}, neighbour, node) AS into", "degree")
+    return lowest.selectExpr("node", f"if({rank('neighbour')} < {rank('node')}, neighbour, node) AS into", "degree")
 
 
 def _contract(edges: DataFrame, merged: ScratchTable) -> DataFrame:
