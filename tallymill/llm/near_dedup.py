@@ -98,7 +98,11 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, ti
     further = ScratchTable(merging.distinct(), links=F.count("*"))
     if not further.measured["links"]:
         return grouped
-    return materialize(connected_components(nodes, reduce(DataFrame.union, links, further.rows)))
+    # These links join whole components, so only those are connected further.
+    linked = further.rows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    merged = materialize(connected_components(linked, further.rows).toDF("component", "merged"))
+    regrouped = salted_join(grouped, merged, "component", "left")
+    return regrouped.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
