@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from tallymill.graph.components import connected_components
 from tallymill.llm.batches import Columns, utf8, with_results
 from tallymill.llm.corpus import broadcast_if_small, keyed_texts
+from tallymill.llm.linking import linked_components
 from tallymill.llm.minmax import Resemblance
 from tallymill.operators.skew import salted_join
 from tallymill.scratch import ScratchTable, materialize
@@ -83,7 +83,7 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, ti
     links, crowd_before = [], math.inf
     while True:
         links.append(materialize(_pivot_links(members, sets, resemblance)))
-        grouped = materialize(connected_components(nodes, reduce(DataFrame.union, links)))
+        grouped = linked_components(nodes, reduce(DataFrame.union, links))
         unsettled = materialize(_unsettled(members, grouped).join(sets.select("node", "size"), "node"))
         tilings = ScratchTable(_tilings(unsettled, tile_shingles), crowd=F.expr("coalesce(sum(stray_tiles - 1), 0)"))
         if not 0 < tilings.measured["crowd"] < _LEAST_SHRINKAGE * crowd_before:
@@ -95,14 +95,10 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, ti
 
     tiles = _tile_pairs(unsettled, tilings.rows, sets)
     merging = tiles.groupBy("core", "first_tile", "second_tile").applyInArrow(link, "src bigint, dst bigint")
-    further = ScratchTable(merging.distinct(), links=F.count("*"))
+    further = ScratchTable(merging, links=F.count("*"))
     if not further.measured["links"]:
         return grouped
-    # These links join whole components, so only those are connected further.
-    linked = further.rows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    merged = materialize(connected_components(linked, further.rows).toDF("component", "merged"))
-    regrouped = salted_join(grouped, merged, "component", "left")
-    return regrouped.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return linked_components(nodes, reduce(DataFrame.union, links, further.rows))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallymill.llm import near_dedup, queries, queries_sql
+from tallymill.llm.linking import as_stars
 from tallymill.llm.minmax import Resemblance
 from tallymill.llm.near_dedup import near_duplicates
 from tallymill.operators import skew
@@ -61,6 +63,14 @@ def test_pages_from_one_template_are_settled_without_comparing_them_in_tiles(spa
     assert tiled[0].isEmpty()
 
 
+def test_shuffled_chains_become_stars_around_their_smallest_nodes():
+    order = np.random.default_rng(0).permutation(1000)
+    chains = [pa.record_batch({"src": part[:-1], "dst": part[1:]}) for part in (order[:400], order[400:])]
+    (stars,) = as_stars(iter(chains))
+    expected = {(part.min(), node) for part in (order[:400], order[400:]) for node in part if node > part.min()}
+    assert set(zip(*stars.to_pydict().values())) == expected
+
+
 def test_minima_and_maxima_each_estimate_the_similarity_without_bias():
     resemblance, draw = Resemblance(), np.random.default_rng(0)
     agreements = []
