@@ -8,6 +8,8 @@ content is ever removed.
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tallymill.filesystem import Location
 
 _RUN_FOLDER = f"tallymill-{uuid4().hex}"
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str | None:
@@ -33,7 +36,8 @@ def scratch_folder(spark: SparkSession) -> str:
         temporary = tempfile.mkdtemp(prefix="tallymill-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
         spark.sparkContext.setCheckpointDir(temporary)
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{uuid4().hex}"
+    parent = _steps_folder.get() or f"{_shared_folder(spark)}/{_RUN_FOLDER}"
+    return f"{parent}/{uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -67,3 +71,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once, for a result that several later steps read, in their own session or in ``spark``."""
     stored = ScratchTable(rows)
     return spark.read.schema(rows.schema).parquet(stored.path) if spark else stored.rows
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the space of all the intermediate tables that it wrote."""
+    steps = scratch_folder(spark)
+    outside = _steps_folder.set(steps)
+    try:
+        result = compute()
+    finally:
+        _steps_folder.reset(outside)
+    stored = materialize(result)
+    Location(spark, steps).remove()
+    return stored

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.filesystem import Location
 from tallymill.plans import links, messages, sales, users, videos, words
-from tallymill.scratch import materialize, scratch_folder
+from tallymill.scratch import keep_only_result, materialize, scratch_folder
 from tallymill.sources.lines import read_numbered_lines, read_ordered_lines
 from tallymill.sources.tables import TEXT_LINES
 
@@ -88,6 +89,17 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_only_the_result_of_a_computation_in_steps_is_kept(spark):
+    earlier, steps = materialize(spark.range(2)), []
+
+    def compute():
+        steps.append(materialize(earlier.selectExpr("id + 1 AS id")))
+        return steps[0].where("id > 1")
+
+    assert keep_only_result(spark, compute).collect() == [(2,)] and earlier.count() == 2
+    assert not any(Location(spark, file).is_file() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
