@@ -26,7 +26,7 @@ from tallymill.llm.corpus import broadcast_if_small, keyed_texts
 from tallymill.llm.linking import linked_components
 from tallymill.llm.minmax import Resemblance
 from tallymill.operators.skew import salted_join
-from tallymill.scratch import ScratchTable, materialize
+from tallymill.scratch import ScratchTable, keep_only_result, materialize
 
 TILE_SHINGLES = 250_000
 # A smaller set counts as this large, which bounds the nodes of a tile too.
@@ -45,7 +45,10 @@ def near_duplicates(
     rows are one document, and a document without an id is kept only if none in its component has one. Further
     columns are ignored, and an empty table gives no rows. ``kept_rows`` applies the result.
     """
-    texts = keyed_texts(docs)
+    return keep_only_result(docs.sparkSession, partial(_verdicts, keyed_texts(docs), resemblance, tile_shingles))
+
+
+def _verdicts(texts: DataFrame, resemblance: Resemblance, tile_shingles: int) -> DataFrame:
     schema = "n_shingles bigint, digest string, buckets array<bigint>"
     sketched = with_results(texts, [F.col("text")], schema, partial(_sketch, resemblance))
     # The numbers are fixed by being written. A retried task writes its whole partition anew.
