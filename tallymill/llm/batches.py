@@ -39,6 +39,7 @@ def with_results(
         for batch in batches:
             for part in _slices(batch.field(0), size):
                 yield _record_batch(compute(*batch[part].flatten()), fields).to_struct_array()
+        _release_memory()
 
     results = unused_name(rows, "results")
     packed = F.struct(*[column.alias(f"input_{index}") for index, column in enumerate(inputs)])
@@ -56,6 +57,7 @@ def summarize_partitions(
         slices = (batch[part] for batch in batches for part in _slices(batch.column(0), SLICE_SIZE))
         for columns in summarize(slices):
             yield _record_batch(columns, fields)
+        _release_memory()
 
     return rows.mapInArrow(over_partition, schema)
 
@@ -94,6 +96,12 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(values: pa.Array, size: int) -> list[slice]:
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     _, firsts = np.unique(offsets_of(lengths.fill_null(0).to_numpy())[:-1] // size, return_index=True)
