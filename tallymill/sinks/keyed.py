@@ -150,8 +150,12 @@ class KeyedTable:
         kind = self._schema[key].dataType.simpleString()
 
         def literals(values: DataFrame) -> list[str]:
-            spelled = values.selectExpr(f"hex(string({key}))").limit(MOST_POINT_LOOKUPS + 1).collect()
-            return [f"CAST(string(X'{text}') AS {kind})" for (text,) in spelled]
+            listed = values.orderBy(key).limit(MOST_POINT_LOOKUPS + 1)
+            # As text, a time in the hour that a clock is put back could mean either of two moments.
+            if kind == "timestamp":
+                return [f"timestamp_micros({row[0]})" for row in listed.select(F.unix_micros(key)).collect()]
+            spelled = listed.selectExpr(f"hex(string({key}))")
+            return [f"CAST(string(X'{row[0]}') AS {kind})" for row in spelled.collect()]
 
         points = literals(incoming.select(key).distinct())
         if len(points) > MOST_POINT_LOOKUPS:

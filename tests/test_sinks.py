@@ -106,6 +106,17 @@ def test_incoming_rows_are_matched_with_the_newest_live_row(spark, tmp_path, mon
         assert_rows(rows, [])
 
 
+def test_both_moments_of_a_repeated_hour_are_found_in_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    rows = session.range(2).selectExpr("TIMESTAMP'2025-10-26 00:30:00Z' + make_dt_interval(0, id) AS key", "id AS n")
+    table = Layout("key timestamp, n bigint", keys=("key",)).at(session, str(tmp_path))
+    table.replace(rows)
+    with table.matched(rows) as matched:
+        assert_rows(matched.select("stored.n"), [(0,), (1,)])
+
+
 def test_a_few_scattered_keys_read_a_small_part_of_a_large_table(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from tallymill.plans import messages as message_plans
 from tallymill.plans import messages_sql, sales_sql, users_sql, videos_sql, words_sql
 from tallymill.plans import sales as sales_plans
+from tallymill.sinks import keyed
 from tallymill.sinks.versions import VersionedFolder, published_path
 from tallymill.sources import streams
 from tallymill.streaming import halving, ledger, messages
@@ -169,6 +170,13 @@ def test_halving_streams_equal_a_loop_however_their_shards_interleave(spark, tmp
     assert_matches_sql(result, str(tmp_path), sql)
 
 
+@pytest.mark.parametrize("name", ["word_averages", "archive"])
+def test_streams_find_their_stored_rows_when_tables_are_pruned(spark, tmp_path, places, monkeypatch, name):
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 1)
+    job, _, sql = CASES[name]
+    assert_matches_sql(job(spark, _interleaved_shards(tmp_path), *places, pace=Pace(max_files=2)), str(tmp_path), sql)
+
+
 def test_only_changed_words_are_written_and_a_straggler_joins_its_own_batch(spark, tmp_path, places):
     add_file(tmp_path, "topic_messages", [message(0, 0, "a a a a b"), message(1, 4, "a")])
     source = add_file(tmp_path, "topic_messages", [message(0, 2, "a", shard=1)])
