@@ -22,6 +22,8 @@ PADDING = -1
 # Attention starts even and sharpens slowly. If it locks onto a position early, the others get no gradient.
 PACES = {"query": 0.2, "key": 0.2}
 _MASKED = np.float32(-1e4)
+_WIDEST_LOGIT = 60
+_SLACK = 16
 
 
 @dataclass(frozen=True)
@@ -127,20 +129,21 @@ class Network:
 
     def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log10 probability of each target given the inputs up to its own, and 0 for padding."""
-        odds = self._forward(inputs.ravel()).odds
-        of_class = odds.take(self._class_cells(targets.ravel())) / odds.sum(axis=0)
-        scores = np.log10(np.maximum(of_class, 1e-37)).reshape(targets.shape) + self._log_shares.take(targets)
+        odds = self._forward(_end_to_end(inputs)).odds
+        of_class = odds.take(self._class_cells(_end_to_end(targets))) / odds.sum(axis=0)
+        scores = np.log10(of_class[:-_SLACK]).reshape(targets.shape) + self._log_shares.take(targets)
         return scores * (targets != PADDING)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the mean number of bits that the targets take."""
         weights, width, after = self.weights, self.architecture.width, self.architecture.context - 1
-        rows, queries, sources, attention, features, logit_slope = self._forward(inputs.ravel())
+        rows, queries, sources, attention, features, logit_slope = self._forward(_end_to_end(inputs))
 
-        share = (targets.ravel() != PADDING).astype(logit_slope.dtype)
+        targets = _end_to_end(targets)
+        share = (targets != PADDING).astype(logit_slope.dtype)
         share /= max(share.sum(), 1)
         logit_slope *= share / logit_slope.sum(axis=0)
-        logit_slope.ravel()[self._class_cells(targets.ravel())] -= share
+        logit_slope.ravel()[self._class_cells(targets)] -= share
         embedded_slope, attended_slope = (self._readout().T @ logit_slope).reshape(2, width, -1)
 
         affinity_slope = _dot_products(attended_slope, sources)
@@ -199,9 +202,24 @@ class Network:
 
 
 def _exponentiate(logits: np.ndarray) -> None:
-    """Turn each column of base-2 logits into odds against its largest, in place."""
-    logits -= logits.max(axis=0)
-    np.exp2(logits, out=logits)
+    """Turn base-2 logits into odds, in place.
+
+    In single precision a logit is written straight into the exponent bits (Schraudolph, 1999), which is linear
+    between whole powers of two and at most 6% too high. The odds are divided by their own sum, so the model is
+    still exactly a distribution.
+    """
+    np.clip(logits, -_WIDEST_LOGIT, _WIDEST_LOGIT, out=logits)
+    if logits.dtype != np.float32:
+        np.exp2(logits, out=logits)
+        return
+    logits += 127
+    logits *= 1 << 23
+    np.copyto(logits.view(np.int32), logits, casting="unsafe")
+
+
+def _end_to_end(windows: np.ndarray) -> np.ndarray:
+    """Windows as one row, with a little padding after them: rows of 2**n numbers would share their cache sets."""
+    return np.concatenate([windows.ravel(), np.full(_SLACK, PADDING)])
 
 
 def _padded(rows: np.ndarray, before: int, after: int) -> np.ndarray:

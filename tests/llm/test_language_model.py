@@ -76,6 +76,17 @@ def test_the_probabilities_of_all_next_subwords_add_up_to_one(network):
     assert sum(10 ** _scores(network, [3, 1, 4, last])[3] for last in range(VOCABULARY)) == pytest.approx(1)
 
 
+def test_single_precision_is_a_distribution_too_and_close_to_double(network):
+    network.weights = {name: values / 2 for name, values in network.weights.items()}
+    batch = _batch([[3, 1, 4, 1, 5, 9, 2, 6]])
+    scores, gradients = network.log10_probabilities(*batch), network.gradients(*batch)
+    network.load(network.flat_weights())
+    assert sum(10 ** _scores(network, [3, 1, 4, last])[3] for last in range(VOCABULARY)) == pytest.approx(1, abs=1e-5)
+    assert network.log10_probabilities(*batch) == pytest.approx(scores, abs=0.03)
+    for name, gradient in network.gradients(*batch).items():
+        assert np.linalg.norm(gradient - gradients[name]) < 0.1 * np.linalg.norm(gradients[name])
+
+
 def test_gradients_equal_finite_differences(network):
     inputs, targets = _batch([[3, 1, 4, 1, 5, 9, 2, 6], [], [11, 10]])
 
