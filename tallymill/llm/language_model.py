@@ -15,16 +15,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallymill.llm.attention import PACES, Architecture, Network, Windows
 from tallymill.llm.batches import Columns, packed_lists, summarize_partitions, summed_vector, with_results
-from tallymill.llm.corpus import whole_text
 from tallymill.llm.learning import Adam
-from tallymill.llm.words import WordwiseEncoder
+from tallymill.llm.words import WordMeasure, Words, WordwiseEncoder, with_word_measures
 
 SHARD_SUBWORDS = 4_000_000
 _GROWTH = 8
@@ -55,14 +53,19 @@ def with_subwords(docs: DataFrame, model_path: str) -> DataFrame:
 
     Training reads them several times, so store the result first. A null or blank text has none.
     """
+    return with_word_measures(docs, subword_measure(model_path))
+
+
+def subword_measure(model_path: str) -> WordMeasure:
+    """What ``with_subwords`` computes, for a pass that measures more than that."""
     serialized = Path(model_path).read_bytes()
     if SentencePieceProcessor(model_proto=serialized).get_piece_size() > np.iinfo(_ID_TYPE).max + 1:
         raise ValueError(f"the ids of {model_path} do not fit 16 bits")
 
-    def encode(texts: pa.Array) -> Columns:
-        return [packed_lists(_encoder(serialized)(pc.ascii_lower(texts)), _ID_TYPE)]
+    def encode(words: Words) -> Columns:
+        return [packed_lists(_encoder(serialized).ids_of(words), _ID_TYPE)]
 
-    return with_results(docs, [whole_text()], "subwords binary", encode)
+    return WordMeasure("subwords binary", encode)
 
 
 def train_language_model(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import document_key, is_held_out, labelled_texts, whole_text
 from tallymill.llm.exact_dedup import exact_duplicates, normalised_text
-from tallymill.llm.language_model import train_language_model, with_log_probability, with_subwords
+from tallymill.llm.language_model import subword_measure, train_language_model, with_log_probability
 from tallymill.llm.merge_dropout import with_decoded_text, with_piece_ids
 from tallymill.llm.minmax import Resemblance
 from tallymill.llm.near_dedup import near_duplicates
@@ -19,7 +19,7 @@ from tallymill.llm.quality_classifier import train_quality_model, with_quality_s
 from tallymill.llm.quality_rules import fit_log_ratios, with_quality_verdict
 from tallymill.llm.substring_dedup import with_repeats_removed
 from tallymill.llm.toxicity import learn_lexicon, with_toxicity_score
-from tallymill.llm.unigram import unigram_scores
+from tallymill.llm.unigram import UnigramModel
 from tallymill.scratch import materialize
 from tallymill.sources.tables import read_table, table_path
 
@@ -64,8 +64,9 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Each document's log10 probability under the attention model and under word counts, learned from four fifths."""
     docs, pieces = read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL, tokenizer_dir)
     held_out = is_held_out(_TEXT_FOLDS)
-    yardstick = materialize(unigram_scores(docs, docs.where(~held_out)))
-    encoded = materialize(with_subwords(docs, pieces).select(document_key().alias("doc"), "doc_id", "subwords"))
+    unigrams = UnigramModel(docs.where(~held_out))
+    measured = unigrams.measured(docs, subword_measure(pieces))
+    yardstick, encoded = materialize(unigrams.scores(measured)), measured.select("doc", "doc.doc_id", "subwords")
     model = train_language_model(encoded.where(~held_out), pieces)
     scored = with_log_probability(encoded, model).drop("subwords").dropDuplicates(["doc"])
     return scored.join(yardstick, "doc").select(

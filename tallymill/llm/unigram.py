@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import Columns, offsets_of, summarize_partitions, with_results
+from tallymill.llm.batches import Columns, offsets_of, summarize_partitions
 from tallymill.llm.corpus import keyed_texts, whole_text
-from tallymill.llm.words import Words
+from tallymill.llm.words import WordMeasure, Words, with_word_measures
 from tallymill.operators.skew import salted_join
 from tallymill.scratch import ScratchTable, materialize
 
@@ -37,54 +37,68 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def unigram_scores(
-    docs: DataFrame, training: DataFrame, smoothing: float = 0.5, common_words: int = COMMON_WORDS
-) -> DataFrame:
-    """One row per document: ``doc``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``unigram_score``.
+class UnigramModel:
+    """The token counts of ``training``, with ``smoothing`` added to each and to one more for all unknown tokens.
 
-    The score is the log10 probability of the tokens, when ``smoothing`` is added to the count of each token of
-    ``training`` and of one more for all unknown ones. A null or empty text is just its end, and a text of any
-    length is scored whole. Repeated rows are one document, but count each time in ``training``. Further columns
-    are ignored, and an empty table gives no rows.
+    The *gain* of a token is how much higher its log10 probability is than that of an unknown one.
     """
-    counts = ScratchTable(
-        token_counts(training),
-        total=F.expr("coalesce(sum(count), 0)"),
-        distinct=F.count("*"),
-        ends=F.expr(f"coalesce(sum(if(token = '{_END}', count, 0)), 0)"),
-    )
-    total, distinct, ends = (counts.measured[name] for name in ("total", "distinct", "ends"))
-    is_common = _commonest(counts.rows, common_words)
-    common = counts.rows.where(is_common).toArrow()
-    common_tokens, common_counts = common["token"].combine_chunks(), np.append(common["count"].to_numpy(), 0)
-
-    def score_common_words(texts: pa.Array) -> Columns:
-        words = Words(pc.ascii_lower(texts))
-        seen = common_counts[words.places_in(common_tokens)]
-        is_rare = (seen == 0)[words.codes]
-        rare = pa.ListArray.from_arrays(offsets_of(is_rare)[words.offsets], words.distinct.take(words.codes[is_rare]))
-        return np.diff(words.offsets), words.sums(np.log10(1 + seen / smoothing)), rare
-
-    # The gain of a token is how much higher its log10 probability is than that of an unknown one.
-    schema = "words bigint, gain double, rare array<string>"
-    scored = with_results(keyed_texts(docs), [F.col("text")], schema, score_common_words)
-    # The numbers are fixed by being written, and are a narrower key for the join than the documents' own.
-    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        salted_join(scored.select("row", F.explode("rare").alias("token")), counts.rows.where(~is_common), "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"))
-    )
-    tokens, unknown = F.col("words") + 1, math.log10(smoothing / (total + smoothing * (distinct + 1)))
-    gains = F.col("gain") + F.zeroifnull("rare_gain") + math.log10(1 + ends / smoothing)
-    counted = scored.withColumn("rare", F.size("rare")).dropDuplicates(["doc"])
-    return counted.join(rare, "row", "left").select(
-        "doc",
-        tokens.alias("n_tokens"),
-        (F.col("words") - F.col("rare") + F.zeroifnull("rare_known") + int(ends > 0)).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (tokens * unknown + gains).alias("unigram_score"),
-    )
+
+    def __init__(self, training: DataFrame, smoothing: float = 0.5, common_words: int = COMMON_WORDS):
+        self._smoothing = smoothing
+        self._counts = ScratchTable(
+            token_counts(training),
+            total=F.expr("coalesce(sum(count), 0)"),
+            distinct=F.count("*"),
+            ends=F.expr(f"coalesce(sum(if(token = '{_END}', count, 0)), 0)"),
+        )
+        self._is_common = _commonest(self._counts.rows, common_words)
+
+    def measured(self, docs: DataFrame, *further: WordMeasure) -> DataFrame:
+        """Store each row's ``doc``, the gain of its common words, its other words, and any ``further`` measures."""
+        common, smoothing = self._counts.rows.where(self._is_common).toArrow(), self._smoothing
+        tokens, counts = common["token"].combine_chunks(), np.append(common["count"].to_numpy(), 0)
+
+        def score_common_words(words: Words) -> Columns:
+            seen = counts[words.places_in(tokens)]
+            is_rare = (seen == 0)[words.codes]
+            rare = words.distinct.take(words.codes[is_rare])
+            gains = words.sums(np.log10(1 + seen / smoothing))
+            return np.diff(words.offsets), gains, pa.ListArray.from_arrays(offsets_of(is_rare)[words.offsets], rare)
+
+        own = WordMeasure("words bigint, gain double, rare array<string>", score_common_words)
+        rows = with_word_measures(keyed_texts(docs), own, *further).drop("text")
+        # The numbers are fixed by being written, and are a narrower key for the join than the documents' own.
+        return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+    def scores(self, measured: DataFrame) -> DataFrame:
+        """Look up the other words of ``measured`` rows, and give what ``unigram_scores`` describes."""
+        total, distinct, ends = (self._counts.measured[name] for name in ("total", "distinct", "ends"))
+        smoothing, others = self._smoothing, self._counts.rows.where(~self._is_common)
+        rare = (
+            salted_join(measured.select("row", F.explode("rare").alias("token")), others, "token")
+            .groupBy("row")
+            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"))
+        )
+        tokens, unknown = F.col("words") + 1, math.log10(smoothing / (total + smoothing * (distinct + 1)))
+        gains = F.col("gain") + F.zeroifnull("rare_gain") + math.log10(1 + ends / smoothing)
+        counted = measured.selectExpr("doc", "row", "words", "gain", "size(rare) AS rare").dropDuplicates(["doc"])
+        return counted.join(rare, "row", "left").select(
+            "doc",
+            tokens.alias("n_tokens"),
+            (F.col("words") - F.col("rare") + F.zeroifnull("rare_known") + int(ends > 0)).alias("n_known"),
+            F.lit(total).cast("bigint").alias("train_tokens"),
+            (tokens * unknown + gains).alias("unigram_score"),
+        )
+
+
+def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
+    """One row per document: ``doc``, ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 ``unigram_score``.
+
+    A null or empty text is just its end, and a text of any length is scored whole. Repeated rows are one document,
+    but count each time in ``training``. Further columns are ignored, and an empty table gives no rows.
+    """
+    model = UnigramModel(training, common_words=common_words)
+    return model.scores(model.measured(docs))
 
 
 def _commonest(counts: DataFrame, most_words: int) -> Column:

@@ -1,13 +1,16 @@
 """Words and their hashes, inside a task. A word is a run of anything but space, tab, LF, VT, FF and CR."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from tallymill.llm.batches import offsets_of
+from tallymill.llm.batches import Columns, offsets_of, with_results
+from tallymill.llm.corpus import whole_text
 
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
@@ -67,6 +70,23 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
+class WordMeasure(NamedTuple):
+    """Columns, in DDL, and how to compute them from the words of some texts."""
+
+    schema: str
+    compute: Callable[[Words], Columns]
+
+
+def with_word_measures(docs: DataFrame, *measures: WordMeasure) -> DataFrame:
+    """Add the columns of all ``measures``, over words with A-Z in lower case. The texts are split only once."""
+
+    def compute(texts: pa.Array) -> Columns:
+        words = Words(pc.ascii_lower(texts))
+        return [column for measure in measures for column in measure.compute(words)]
+
+    return with_results(docs, [whole_text()], ", ".join(measure.schema for measure in measures), compute)
+
+
 class WordwiseEncoder:
     """Tokenizes texts word by word and remembers the ids of up to ``most_words`` words, as most words recur."""
 
@@ -75,11 +95,13 @@ class WordwiseEncoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return self.ids_of(Words(texts))
+
+    def ids_of(self, words: Words) -> pa.ListArray:
         while len(self._words) > self._most_words or self._words.nbytes > 32 * self._most_words:
             # Common words are met early, so the oldest entries are the ones to keep.
             kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        words = Words(texts)
         places = words.places_in(self._words)
         new = words.distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
