@@ -56,11 +56,15 @@ def test_pages_from_one_template_are_settled_without_comparing_them_in_tiles(spa
     missing, present = prose(draw, 104), prose(draw, 104)
     pages = [f"{template} page{number} {prose(draw, 19)}" for template in (missing, present) for number in range(300)]
     tile_pairs, tiled = near_dedup._tile_pairs, []
-    monkeypatch.setattr(near_dedup, "_tile_pairs", lambda *tables: tiled.append(tables[0]) or tile_pairs(*tables))
 
+    def count_the_tiled_nodes(unsettled, *others):
+        tiled.append(unsettled.count())
+        return tile_pairs(unsettled, *others)
+
+    monkeypatch.setattr(near_dedup, "_tile_pairs", count_the_tiled_nodes)
     found = near_duplicates(numbered_documents(spark, [*pages, present]), tile_shingles=5000)
     assert_rows(found.select("doc_id", "component_id"), [(number, min(number, 300)) for number in range(601)])
-    assert tiled[0].isEmpty()
+    assert tiled == [0]
 
 
 def test_shuffled_chains_become_stars_around_their_smallest_nodes():
