@@ -36,13 +36,17 @@ def unused_name(rows: DataFrame, wish: str) -> str:
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc`` that ``verdicts`` marks as ``kept``."""
+    """One row of ``docs``, with all its columns, for each ``doc`` that its row in ``verdicts`` marks as ``kept``.
+
+    Every task thins out its repeated rows before the shuffle, so one row may be repeated any number of times.
+    """
     key, place = unused_name(docs, "doc"), unused_name(docs, "place")
-    kept = verdicts.where("kept").select(F.col("doc").alias(key))
-    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.isnull("text"), F.struct(*others).cast("string"))
-    rows = docs.withColumn(key, document_key()).join(kept, key, "left_semi")
-    return rows.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(key, place)
+    numbered = docs.withColumn(key, document_key()).withColumn(place, F.row_number().over(repeats))
+    kept = verdicts.where("kept").select(F.col("doc").alias(key))
+    # Spark would move a semi join below the window, and so shuffle all repeats.
+    return numbered.where(F.col(place) == 1).join(kept, key).drop(key, place)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
