@@ -2,7 +2,8 @@
 
 A text is cut before each word at which the hash of the last 16 bytes is lower than at the words around it.
 A cut depends only on nearby content, so two copies of a passage are cut alike wherever they stand, and an
-insertion disturbs only the chunks next to it. Only the digests of the chunks are compared across the corpus.
+insertion disturbs only the chunks next to it. A stretch without such a word, as where one word is repeated on
+end, is cut at its own lowest hashes. Only the digests of the chunks are compared across the corpus.
 """
 
 from functools import partial
@@ -25,6 +26,7 @@ _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # The first bytes of kana and ideographs. They are written without spaces, so each counts as a word.
 _IS_IDEOGRAPH = np.isin(np.arange(256), range(0xE3, 0xEA))
 _LAST_ID = (1 << 63) - 1
+_LEAST_WORDS = 24
 _RESULTS = (
     "text string, n_chunks bigint, shared_chars bigint, removed_chars bigint,"
     " removed array<struct<start: bigint, end: bigint>>"
@@ -35,10 +37,14 @@ class Chunks:
     """The chunks of a text: their ``digests``, and the ``bytes_before`` and ``words_before`` each cut and the end.
 
     A cut is lowest among ``reach`` words on either side, so a chunk has ``2 * reach + 1`` words on average.
-    All kinds of ASCII white space count as the same character.
+    None has more than ``4 * reach``. All kinds of ASCII white space count as the same character. The digest of
+    a chunk with at most ``reach`` words takes in that many on either side, or any common word would match it.
+
+    In a *repetition*, a row of equal chunks, a digest also stands for the chunks before its own, until together
+    they have ``least_words`` words. A short repetition therefore matches only as much of a longer one as it holds.
     """
 
-    def __init__(self, text: bytes, reach: int):
+    def __init__(self, text: bytes, reach: int, least_words: int = _LEAST_WORDS):
         text = text.translate(_SPACES)
         data = np.frombuffer(text, np.uint8)
         is_space = data == ord(" ")
@@ -50,13 +56,26 @@ class Chunks:
             falls = hashes[distance:] < hashes[:-distance]
             is_cut[distance:] &= falls
             is_cut[:-distance] &= ~falls
-        cuts = np.flatnonzero(is_cut)
-
-        self.bytes_before = [0, *later_words[cuts].tolist(), len(text)] if text else [0]
-        self.words_before = [0, *(cuts + 1).tolist(), len(later_words) + 1] if text else [0]
-        digests = [xxh3_64_intdigest(text[start:end]) for start, end in pairwise(self.bytes_before)]
+        cuts = np.flatnonzero(_with_gaps_cut(is_cut, hashes, max(4 * reach, 1)))
+
+        word_starts = np.concatenate([[0], later_words, [len(text)]])
+        bounds = np.concatenate([[0], cuts + 1, [len(later_words) + 1]]) if text else np.zeros(1, int)
+        self.bytes_before, self.words_before = word_starts[bounds].tolist(), bounds.tolist()
+        sizes = bounds[1:] - bounds[:-1]
+        margins = reach * (sizes <= reach)
+        starts, ends = word_starts.take([bounds[:-1] - margins, bounds[1:] + margins], mode="clip").tolist()
+        digests = [xxh3_64_intdigest(text[start:end], size) for start, end, size in zip(starts, ends, sizes.tolist())]
         self.digests = np.array(digests, np.uint64).view(np.int64)
 
+        indexes = np.arange(len(digests))
+        self._repetition_starts, self._echoes = indexes, np.zeros_like(indexes)
+        is_new = self.digests[1:] != self.digests[:-1]
+        if not is_new.all():
+            self._repetition_starts = np.maximum.accumulate(indexes * np.concatenate([[True], is_new]))
+            most_echoes = max(least_words - 1, 0) // sizes
+            self._echoes = np.minimum(indexes - self._repetition_starts, most_echoes)
+            self.digests += self._echoes
+
     def firsts(self) -> np.ndarray:
         """The indexes of the chunks that do not repeat an earlier one of this text."""
         return np.sort(np.unique(self.digests, return_index=True)[1])
@@ -64,12 +83,23 @@ class Chunks:
     def passages(self, is_marked: np.ndarray, least_words: int) -> list[tuple[int, int]]:
         """The byte ranges of the runs of marked chunks that have enough words."""
         padded = np.concatenate([[False], is_marked, [False]])
-        runs = np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
-        return [
-            (self.bytes_before[first], self.bytes_before[after])
-            for first, after in runs
-            if self.words_before[after] - self.words_before[first] >= least_words
-        ]
+        found = []
+        for marked, after in np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist():
+            first = marked - self._lead(marked, is_marked)
+            if self.words_before[after] - self.words_before[first] >= least_words:
+                if found and first <= found[-1][1]:
+                    first = min(first, found.pop()[0])
+                found.append((first, after))
+        return [(self.bytes_before[first], self.bytes_before[after]) for first, after in found]
+
+    def _lead(self, first: int, is_marked: np.ndarray) -> int:
+        """How many chunks before a run of marked ones belong to the same copy.
+
+        A copy that begins within a repetition holds its last chunks, but it is the first ones that get marked.
+        """
+        if self._echoes[first] or not (first and self._echoes[first - 1]):
+            return int(self._echoes[first])
+        return int(is_marked[self._repetition_starts[first - 1] : first].sum())
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -80,29 +110,50 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def with_repeats_removed(docs: DataFrame, least_words: int = 24, reach: int = 3) -> DataFrame:
+def _with_gaps_cut(is_cut: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+    """Cut each window of ``width`` words that has no cut at its lowest hash, and at every word that ties with it.
+
+    Choosing among ties, or counting from the last cut, would make the chunks depend on where a repetition began.
+    """
+    rim = np.full(width - 1, -1, np.int32)
+    ranks = np.where(is_cut, np.int32(-1), hashes)
+    lowest = _over_windows(np.minimum, np.concatenate([rim, ranks, rim]), width)
+    return ranks == _over_windows(np.maximum, lowest, width)
+
+
+def _over_windows(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` values in a row, computed by doubling."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
+def with_repeats_removed(docs: DataFrame, least_words: int = _LEAST_WORDS, reach: int = 3) -> DataFrame:
     """Cut from each ``text`` the passages that occur earlier in it, or in a row with a smaller id.
 
     A passage is a run of repeated chunks with ``least_words`` words or more; shorter stock phrases stay. The
     chunks at the rim of a copy take in other text and stay too, about a dozen words in all. The defaults are
     set so that copies of over 50 words are found. Added are ``n_chunks``, the ``removed`` ranges of the old text
     in code points, ``removed_chars``, and ``shared_chars`` in passages that any other id has, earlier or later.
+    A passage may overlap its earlier copy, so a word or phrase that is long repeated on end is cut in every text.
 
     A null text becomes empty, and a text of any length is chunked whole. Rows that share an id, repeated rows
     too, are not cut against each other; rows without one share the last id. Further columns pass through unless
     a result replaces them, and an empty table gives no rows.
     """
     key, shared = unused_name(docs, "doc"), unused_name(docs, "shared")
-    marked = docs.withColumn(key, document_key()).join(_shared_chunks(docs, reach).toDF(key, shared), key, "left")
+    indexes = _shared_chunks(docs, least_words, reach).toDF(key, shared)
+    marked = docs.withColumn(key, document_key()).join(indexes, key, "left")
     inputs = [whole_text(), F.col(shared)["anywhere"], F.col(shared)["earlier"]]
     return with_results(marked, inputs, _RESULTS, partial(_cut_texts, least_words, reach)).drop(key, shared)
 
 
-def _shared_chunks(docs: DataFrame, reach: int) -> DataFrame:
+def _shared_chunks(docs: DataFrame, least_words: int, reach: int) -> DataFrame:
     """For each document, the indexes of its chunks that another id has ``anywhere``, and that an ``earlier`` has."""
 
     def chunk(texts: pa.Array) -> Columns:
-        chunked = [Chunks(text, reach) for text in utf8(texts)]
+        chunked = [Chunks(text, reach, least_words) for text in utf8(texts)]
         firsts = [chunks.firsts() for chunks in chunked]
         return firsts, [chunks.digests[indexes] for chunks, indexes in zip(chunked, firsts)]
 
@@ -131,7 +182,7 @@ def _cut_texts(least_words: int, reach: int, texts: pa.Array, anywhere: pa.Array
 
 
 def _cut(text: bytes, anywhere: list[int], earlier: list[int], least_words: int, reach: int) -> tuple:
-    chunks = Chunks(text, reach)
+    chunks = Chunks(text, reach, least_words)
     is_repeat = np.ones(len(chunks.digests), bool)
     is_repeat[chunks.firsts()] = False
     is_repeat[earlier] = True

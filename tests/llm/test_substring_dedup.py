@@ -1,6 +1,9 @@
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from tallymill.llm import queries
 from tallymill.llm.substring_dedup import _GEARS, Chunks, gear_hashes, with_repeats_removed
@@ -9,6 +12,20 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, numbered_documents, prose
 
 
+def _repeated_windows(texts: list[str], size: int) -> list[tuple[list[int], list[int]]]:
+    """By brute force, where each text has ``size`` words that came earlier, and where some that another text has."""
+    places, found = defaultdict(list), [([], []) for _ in texts]
+    for number, words in enumerate(map(str.split, texts)):
+        for start in range(len(words) - size + 1):
+            places[tuple(words[start : start + size])].append((number, start))
+    for copies in places.values():
+        for number, start in copies[1:]:
+            found[number][0].append(start)
+        for number, start in copies if copies[0][0] != copies[-1][0] else []:
+            found[number][1].append(start)
+    return found
+
+
 def test_the_doubled_hash_equals_the_rolling_one():
     data, rolled = np.random.default_rng(0).integers(256, size=200, dtype=np.uint8), [0]
     for byte in data:
@@ -52,6 +69,40 @@ def test_later_copies_go_while_the_first_and_short_phrases_stay(spark, monkeypat
     assert rows[81].text.startswith(refrain) and rows[81].removed_chars > len(refrain) / 2
 
 
+@pytest.mark.parametrize("unit", ["a ", "the ", "ka lo ", "mine ru sate ", "の"])
+def test_chunks_stay_short_where_hashes_tie(unit):
+    assert np.diff(Chunks((unit * 300).encode(), 3).words_before).max() <= 12
+
+
+@pytest.mark.parametrize("period", [1, 2, 3, 5])
+def test_words_repeated_on_end_are_found_as_by_a_search_of_all_windows(spark, period):
+    draw, texts = random.Random(period), []
+    for _ in range(20):
+        words = prose(draw, period).split() * 500
+        for length in draw.sample([51, 52, 60, 131, 474], 5):
+            passage = " ".join(words[draw.randrange(period) :][:length])
+            texts.append(f"{prose(draw, draw.randrange(30))} {passage} {prose(draw, draw.randrange(30))}".strip())
+    rows = sorted(with_repeats_removed(numbered_documents(spark, texts)).collect())
+
+    long, short = _repeated_windows(texts, 51), _repeated_windows(texts, 24)
+    for row, text, (repeats, shared), (short_repeats, _) in zip(rows, texts, long, short):
+        is_gone = [any(start <= word.start() < end for start, end in row.removed) for word in re.finditer(r"\S+", text)]
+        assert all(sum(is_gone[start : start + 51]) >= 24 for start in repeats)
+        assert set(np.flatnonzero(is_gone)) <= {start + step for start in short_repeats for step in range(24)}
+        passage = " ".join(text.split()[min(shared) : max(shared) + 51])
+        assert len(passage) / 2 < row.shared_chars <= len(passage) + 1
+
+
+def test_a_short_repetition_matches_only_as_much_of_a_long_one_as_it_holds(spark):
+    ending = prose(random.Random(4), 12)
+    texts = ["kalo " * 20, "mine " * 20, "kalo " * 200, "rusa " * 22 + ending, "rusa " * 200 + ending]
+    rows = sorted(with_repeats_removed(numbered_documents(spark, texts)).collect())
+    assert [row.shared_chars for row in rows[:3]] == [0, 0, 0]
+    assert rows[0].text == texts[0] and rows[2].removed_chars > 0.9 * len(texts[2])
+    rim = "rusa " * 3
+    assert [row.shared_chars for row in rows[3:]] == [len(texts[3]), len(texts[3]) - len(rim)]
+
+
 def test_the_sample_corpus_equals_one_pass_in_order_of_ids(spark, sample_dir, sample_texts):
     seen, expected = set(), []
     for doc_id, text in sorted(sample_texts.items()):
