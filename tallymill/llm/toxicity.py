@@ -114,16 +114,15 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
-    most_terms: int = 2000,
     most_texts: int = 20_000,
 ) -> Lexicon:
     """Learn terms and weights from the ``label`` (1 for toxic) that ``labels`` gives to some ``doc_id`` of ``docs``.
 
-    All labelled texts are counted to find the ``most_terms`` words and stems that are most typical of toxic ones.
+    All labelled texts are counted to find every word and stem that is typical of toxic ones, however many there are.
     Their weights are fitted on a sample of ``most_texts`` texts, chosen by hash. Null and contradictory labels
     are ignored, and without toxic examples the lexicon is empty.
     """
-    terms = _candidate_terms(labelled_texts(docs, labels), most_terms)
+    terms = _candidate_terms(labelled_texts(docs, labels))
     candidates, numbers = Lexicon(dict.fromkeys(terms, 1.0), exceptions), {term: n for n, term in enumerate(terms)}
 
     def match(texts: pa.Array) -> Columns:
@@ -138,7 +137,7 @@ def learn_lexicon(
     return Lexicon(weighty, exceptions, base_rate)
 
 
-def _candidate_terms(labelled: DataFrame, most_terms: int) -> list[str]:
+def _candidate_terms(labelled: DataFrame) -> list[str]:
     """The words and stems that are several times more frequent in toxic texts, those with the most evidence first.
 
     A word counts once per text. A stem must go on in several ways in toxic texts, or it would only be a reckless
@@ -169,7 +168,8 @@ def _candidate_terms(labelled: DataFrame, most_terms: int) -> list[str]:
     )
     lift = F.col("toxic") / (F.col("clean") + 1) * ((words.measured["clean"] + 1) / (words.measured["toxic"] + 1))
     typical = stems.union(words.rows).where((F.col("toxic") >= _LEAST_TEXTS) & (lift >= _LEAST_LIFT))
-    return [row.term for row in typical.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").take(most_terms)]
+    found = typical.select("term", (F.col("toxic") * F.log(lift)).alias("evidence")).toArrow()
+    return found.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def _fit_weights(sample: pa.Table, size: int) -> tuple[np.ndarray, float]:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -65,6 +66,16 @@ def test_words_and_stems_are_learned_but_not_the_company_they_keep(spark):
     assert lexicon.score(lexicon.densities(f"{prose(draw, 60)} ZXQnew")) >= 0.7
 
 
+def test_rare_insults_are_learned_however_many_commoner_ones_there_are(spark):
+    draw, insults = random.Random(2), ["".join(letters) for letters in product("bcdfghjkmnpqx", repeat=3)]
+    toxic = [*insults * 3, *insults[:2100]]
+    texts = [*toxic, *[prose(draw, 100) for _ in range(300)]]
+    marks = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    lexicon = learn_lexicon(numbered_documents(spark, texts), labels(spark, marks))
+    learned = sum(lexicon.score(lexicon.densities(insult)) >= 0.7 and insult in lexicon.weights for insult in insults)
+    assert learned == len(insults)
+
+
 def test_held_out_documents_of_the_sample_corpus_are_judged_right(spark, sample_dir, sample_labels):
     judged = queries.toxicity_scores(spark, sample_dir).where("held_out").join(sample_labels, "doc_id").collect()
     for mark, least_share in ((0, 0.99), (1, 0.8)):
