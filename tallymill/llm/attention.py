@@ -24,17 +24,19 @@ PACES = {"query": 0.2, "key": 0.2}
 _MASKED = np.float32(-1e4)
 _WIDEST_LOGIT = 60
 _SLACK = 16
+# Rarer subwords all start from the last of these embeddings, so only what they learn sets them apart.
+_RANDOM_STARTS = 2048
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the network. The commonest subwords get ``embeddings`` of their own and the rest share one."""
+    """The network's sizes. Each subword has its own embedding; with fewer ``embeddings``, rare ones share one."""
 
     width: int = 8
     context: int = 8
     window: int = 128
     classes: int = 16
-    embeddings: int = 2048
+    embeddings: int | None = None
 
     def __post_init__(self):
         if not (0 < self.context <= self.window and self.classes >= 2):
@@ -97,7 +99,8 @@ class Network:
         self.architecture = architecture
         mass = counts + 100 / len(counts)
         commonest_first = np.argsort(-mass, kind="stable")
-        self._embedding_rows = np.minimum(np.argsort(commonest_first), architecture.embeddings - 1)
+        embeddings = architecture.embeddings or len(counts)
+        self._embedding_rows = np.minimum(np.argsort(commonest_first), embeddings - 1)
 
         bins = np.zeros(len(mass), int)
         for kind in (False, True):
@@ -109,8 +112,9 @@ class Network:
         self._log_shares = np.log10(mass / class_mass[self._classes]).astype(np.float32)
 
         random, width = np.random.default_rng(seed), architecture.width
+        starts = random.normal(0, 0.3, (width, min(embeddings, _RANDOM_STARTS)))
         initial = {
-            "embeddings": random.normal(0, 0.3, (width, architecture.embeddings)),
+            "embeddings": starts.take(np.arange(embeddings), axis=1, mode="clip"),
             "query": np.zeros((width, width)),
             "key": random.normal(0, width**-0.5, (width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
@@ -134,8 +138,14 @@ class Network:
         scores = np.log10(of_class[:-_SLACK]).reshape(targets.shape) + self._log_shares.take(targets)
         return scores * (targets != PADDING)
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> Weights:
-        """The gradient of the mean number of bits that the targets take."""
+    def used_embeddings(self, inputs: np.ndarray) -> np.ndarray:
+        """The indexes of the embeddings that a batch reads. No other has a gradient."""
+        is_used = np.zeros(self.weights["embeddings"].shape[1], bool)
+        is_used[self._embedding_rows.take(_end_to_end(inputs))] = True
+        return np.flatnonzero(is_used)
+
+    def gradients(self, inputs: np.ndarray, targets: np.ndarray, used: np.ndarray | None = None) -> Weights:
+        """The gradient of the mean number of bits that the targets take, for all embeddings or the ``used`` ones."""
         weights, width, after = self.weights, self.architecture.width, self.architecture.context - 1
         rows, queries, sources, attention, features, logit_slope = self._forward(_end_to_end(inputs))
 
@@ -155,9 +165,14 @@ class Network:
         embedded_slope += _weighted_sums(_by_source(affinity_slope), _band(queries, 0, after), spare)
         embedded_slope += _weighted_sums(_by_source(attention), _band(attended_slope, 0, after), spare)
 
-        by_row = np.empty_like(weights["embeddings"])
+        size = weights["embeddings"].shape[1]
+        if used is not None:
+            places = np.empty(size, np.intp)
+            places[used] = np.arange(len(used))
+            rows, size = places.take(rows), len(used)
+        by_row = np.empty((width, size), embedded_slope.dtype)
         for feature, slope in enumerate(embedded_slope):
-            by_row[feature] = np.bincount(rows, slope, self.architecture.embeddings)
+            by_row[feature] = np.bincount(rows, slope, size)
         query_key, readout = query_slope @ features[:width].T * width**-0.5, logit_slope @ features.T
         return {
             "embeddings": by_row,

@@ -139,8 +139,9 @@ def _descend(model: LanguageModel, rate: float, seed: int, slices: Iterator[pa.R
     descent = Adam(network.weights, PACES)
     for texts in slices:
         windows = model.windows(texts["subwords"])
-        for batch in windows.batches(model.batch_size, random.permutation(len(windows))):
-            descent.step(network.gradients(*batch), rate)
+        for inputs, targets in windows.batches(model.batch_size, random.permutation(len(windows))):
+            used = network.used_embeddings(inputs)
+            descent.step(network.gradients(inputs, targets, used), rate, {"embeddings": used})
         seen += len(windows)
     amounts = np.append(network.flat_weights().astype(np.float64), 1) * seen
     yield np.arange(len(amounts)), amounts

@@ -23,15 +23,26 @@ class Adam:
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def step(self, gradients: Weights, rate: float) -> None:
+    def step(self, gradients: Weights, rate: float, columns: dict[str, np.ndarray] | None = None) -> None:
+        """A weight named in ``columns`` has a gradient for just those; its other columns and their moments rest."""
         self._steps += 1
         # The moments are kept as plain decayed sums, and these are the total weights of their terms.
         in_mean, in_square = ((1 - decay**self._steps) / (1 - decay) for decay in (self._momentum, self._memory))
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
+            cells = None
+            if columns and name in columns:
+                cells = np.arange(0, mean.size, mean.shape[1])[:, None] + columns[name]
+                mean, square = mean.take(cells), square.take(cells)
             # The tiny terms keep the moments of unused weights from decaying into slow subnormal numbers.
             mean *= self._momentum
             mean += gradient + 1e-20
             square *= self._memory
             square += gradient * gradient + 1e-16
-            self._weights[name] -= rate * self._paces[name] * in_square**0.5 / in_mean * mean / np.sqrt(square)
+            change = rate * self._paces[name] * in_square**0.5 / in_mean * mean / np.sqrt(square)
+            if cells is None:
+                self._weights[name] -= change
+            else:
+                self._means[name].put(cells, mean)
+                self._squares[name].put(cells, square)
+                self._weights[name].put(cells, self._weights[name].take(cells) - change)

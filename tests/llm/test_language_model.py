@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from copy import deepcopy
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.attention import PADDING, Architecture, Network, Windows
 from tallymill.llm.language_model import train_language_model, with_log_probability, with_subwords
+from tallymill.llm.learning import Adam
 from tallymill.llm.unigram import unigram_scores
 from tallymill.scratch import materialize
 from tests.comparing import assert_rows
@@ -101,6 +103,26 @@ def test_gradients_equal_finite_differences(network):
             network.weights[name][place] -= 1e-6
 
 
+def test_rare_subwords_are_told_apart_as_context():
+    network = Network(Architecture(), np.arange(32_000, 0, -1), np.arange(32_000) % 2 == 0)
+    ((inputs, targets),) = Windows(np.array([[5000, 1], [30_000, 2]]), BOUNDARY, Architecture()).batches(1)
+    descent = Adam(network.weights)
+    for _ in range(100):
+        descent.step(network.gradients(inputs, targets), 0.02)
+    of_class = 10 ** (network.log10_probabilities(inputs, targets) - network._log_shares[targets])
+    assert of_class[np.isin(targets, [1, 2])].min() > 0.9
+
+
+def test_steps_on_the_used_embeddings_equal_steps_on_all(network):
+    batch, sparse = _batch([[3, 1, 4, 1]]), deepcopy(network)
+    used = sparse.used_embeddings(batch[0])
+    on_all, on_used = Adam(network.weights), Adam(sparse.weights)
+    for _ in range(3):
+        on_all.step(network.gradients(*batch), 0.1)
+        on_used.step(sparse.gradients(*batch, used), 0.1, {"embeddings": used})
+    assert len(used) < TINY.embeddings and sparse.flat_weights() == pytest.approx(network.flat_weights())
+
+
 def test_training_over_several_rounds_learns_what_only_attention_can_see(spark, piece_model):
     draw, names = random.Random(0), "red blue green black".split()
 
