@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.filesystem import Location
 from tallymill.sinks.versions import is_live_file
-from tallymill.sources.generator import generated_stream
 from tallymill.sources.lines import described_text, line_table
 from tallymill.sources.tables import MESSAGES
 
@@ -55,14 +54,11 @@ def stream_messages(spark: SparkSession, source: str, pace: Pace = Pace()) -> Da
 
     * ``kafka://host:port/topic?option=value``, from the latest offsets unless an option says
       otherwise. It needs Spark's Kafka package on the class path.
-    * ``generate://1000``, for that many synthetic messages per second.
     * The location of captured messages in Parquet files.
     """
     address = urlsplit(source)
     if address.scheme == "kafka":
         return from_kafka_records(spark.readStream.format("kafka").options(**kafka_options(source)).load())
-    if address.scheme == "generate":
-        return generated_stream(spark, int(address.netloc))
     return stream_table(spark, source, MESSAGES, pace)
 
 

@@ -52,7 +52,7 @@ def capture_messages(
 
 
 def send_messages(spark: SparkSession, source: str, topic: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
-    """Send generated or captured messages, without keys, to the topic at a kafka://host:port/topic address."""
+    """Send captured messages, without keys, to the topic at a kafka://host:port/topic address."""
     writer = stream_messages(spark, source, pace).select("value").writeStream.format("kafka")
     run(spark, pace, writer.options(checkpointLocation=checkpoint, **kafka_options(topic, "topic")))
 

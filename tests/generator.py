@@ -1,11 +1,14 @@
 """Synthetic ``letter,number`` messages, for putting load on the stream jobs."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.streaming.runner import appending
+
 # A message is one of these letters, a comma, and a number from 0 to 25.
 LETTERS = string.ascii_lowercase
 NUMBERS = 26
@@ -28,3 +31,17 @@ def generated_stream(spark: SparkSession, messages_per_second: int, seed: int =
     ticks = spark.readStream.format("rate").option("rowsPerSecond", messages_per_second).load()
     slots = ticks.selectExpr("0L AS shard_id", "value AS msg_offset", "timestamp AS arrived_at", "timestamp AS sent_at")
     return with_generated_value(slots, ["shard_id", "msg_offset"], seed)
+
+
+@contextmanager
+def growing_capture(spark: SparkSession, folder: str, messages_per_second: int) -> Iterator[str]:
+    """The location of a capture that grows during the block. Its writer is not among the streams of ``spark``."""
+    topic, capture = generated_stream(spark.newSession(), messages_per_second), f"{folder}/messages"
+    feeding = appending(topic, f"{folder}/feeding", capture).trigger(processingTime="1 second").start()
+    try:
+        # A reader must find the writer's log of finished files when it starts.
+        while not (feeding.lastProgress or feeding.awaitTermination(1)):
+            pass
+        yield capture
+    finally:
+        feeding.stop()

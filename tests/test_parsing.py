@@ -13,7 +13,6 @@ from tallymill.functions.clock import date_of_iso_time, parse_compact_date
 from tallymill.functions.numbers import looks_numeric, parse_count, parse_decimal, parse_integer
 from tallymill.functions.text import message_words, pair_number, text_words
 from tallymill.functions.xml import decode_entities
-from tallymill.sources.generator import with_generated_value
 from tallymill.sources.lines import read_numbered_lines
 from tallymill.sources.streams import from_kafka_records, kafka_options
 from tallymill.sources.tables import TEXT_LINES, USER_LINES
@@ -21,6 +20,7 @@ from tallymill.sources.users import check_user_lines, row_attributes, user_recor
 from tallymill.sources.videos import video_records, with_guarded_measures
 from tests.building import NOON, numbered, user
 from tests.comparing import assert_rows
+from tests.generator import with_generated_value
 
 EXAMPLES = {
     parse_integer: {"+007": 7, "-9223372036854775808": -(2**63), "9223372036854775808": None, " 1": None, "1\n": None},

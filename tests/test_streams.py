@@ -27,6 +27,7 @@ from tallymill.streaming.words import count_arriving_words
 from tests.awkward import AWKWARD_ROWS, BIGGEST
 from tests.building import FIRST_BATCH, FIRST_CRAWL, add_file, message, numbered, user, video
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.generator import growing_capture
 
 ONE_FILE_AT_A_TIME = Pace(max_files=1)
 
@@ -325,8 +326,19 @@ def test_a_falling_leader_lets_an_unchanged_user_back_in(spark, tmp_path, places
     assert_rows(top, [(11 - n, n, n) for n in range(1, 11)])
 
 
-def test_a_followed_stream_of_generated_messages_keeps_going_until_stopped(spark, places):
-    job = threading.Thread(target=messages.mean_by_key, args=(spark, "generate://2000", *places, Pace(follow=True)))
+def test_no_source_makes_up_messages(spark):
+    with pytest.raises(Exception, match='No FileSystem for scheme "generate"'):
+        streams.stream_messages(spark, "generate://2000")
+
+
+@pytest.fixture
+def live_capture(spark, tmp_path):
+    with growing_capture(spark, str(tmp_path / "capture"), 2000) as capture:
+        yield capture
+
+
+def test_a_followed_stream_of_generated_messages_keeps_going_until_stopped(spark, places, live_capture):
+    job = threading.Thread(target=messages.mean_by_key, args=(spark, live_capture, *places, Pace(follow=True)))
     job.start()
     table, deadline = messages.KEY_MEANS.at(spark, places[0]), time.monotonic() + 120
     try:
