@@ -1,15 +1,16 @@
 """A one-layer causal self-attention network in NumPy, with its gradients.
 
-Each position attends to itself and the ``context - 1`` before it, with a learned bias for the distance. Only
-that band of the attention matrix is computed. The output layer is factored (Goodman, 2001): the network gives
-the probability of the next subword's class, and the subword has a fixed share of that class.
+Each position attends to itself and the ``context - 1`` before it, with a learned bias for the distance. Only the
+blocks of the attention matrix along that band are computed. The softmax over the vocabulary is factored (Goodman,
+2001): from the context, the network predicts the next subword's class, and the subword among that class's members.
 
-Activations have one row per feature and one column per position, so every step works on long contiguous rows.
+Activations have one row per position.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,23 +20,25 @@ from tallymill.llm.batches import offsets_of
 from tallymill.llm.learning import Weights
 
 PADDING = -1
-# Attention starts even and sharpens slowly. If it locks onto a position early, the others get no gradient.
+# Attention starts broad and sharpens slowly. If it locks onto a position early, the others get no gradient.
 PACES = {"query": 0.2, "key": 0.2}
-_MASKED = np.float32(-1e4)
 _WIDEST_LOGIT = 60
-_SLACK = 16
+_BLOCK = 32
 # Rarer subwords all start from the last of these embeddings, so only what they learn sets them apart.
 _RANDOM_STARTS = 2048
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network's sizes. Each subword has its own embedding; with fewer ``embeddings``, rare ones share one."""
+    """The network's sizes. Each subword has its own embedding; with fewer ``embeddings``, rare ones share one.
 
-    width: int = 8
-    context: int = 8
-    window: int = 128
-    classes: int = 16
+    ``classes`` only divides the work of the softmax: with any number, each subword has its own output weights.
+    """
+
+    width: int = 32
+    context: int = 64
+    window: int = 512
+    classes: int = 64
     embeddings: int | None = None
 
     def __post_init__(self):
@@ -81,18 +84,23 @@ class Windows:
 
 
 class _Activations(NamedTuple):
+    """``sources`` and ``hidden`` end with a constant feature. It is 1, but a source that is padding is all zeros."""
+
     rows: np.ndarray
+    embedded: np.ndarray
     queries: np.ndarray
     sources: np.ndarray
     attention: np.ndarray
-    features: np.ndarray
-    odds: np.ndarray
+    attention_sums: np.ndarray
+    attended: np.ndarray
+    hidden: np.ndarray
 
 
 class Network:
-    """The weights, and what the training counts of the subwords decide: their embeddings, classes and shares.
+    """The weights, and what the training counts of the subwords decide: their embeddings, classes and first biases.
 
-    Subwords that start a word and those that continue one have separate classes, of about equal frequency.
+    Subwords that start a word and those that continue one have separate classes. The commoner its members, the
+    smaller a class is, so that most predictions are cheap.
     """
 
     def __init__(self, architecture: Architecture, counts: np.ndarray, starts_word: np.ndarray, seed: int = 0):
@@ -105,11 +113,10 @@ class Network:
         bins = np.zeros(len(mass), int)
         for kind in (False, True):
             members = commonest_first[starts_word[commonest_first] == kind]
-            share_before = (np.cumsum(mass[members]) - mass[members]) / mass[members].sum()
-            bins[members] = (share_before + kind) * (architecture.classes // 2)
+            room = np.sqrt(mass[members])
+            bins[members] = ((np.cumsum(room) - room) / room.sum() + kind) * (architecture.classes // 2)
         self._classes = np.unique(bins, return_inverse=True)[1]
         class_mass = np.bincount(self._classes, mass)
-        self._log_shares = np.log10(mass / class_mass[self._classes]).astype(np.float32)
 
         random, width = np.random.default_rng(seed), architecture.width
         starts = random.normal(0, 0.3, (width, min(embeddings, _RANDOM_STARTS)))
@@ -118,10 +125,17 @@ class Network:
             "query": np.zeros((width, width)),
             "key": random.normal(0, width**-0.5, (width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
-            "distance_bias": np.zeros((architecture.context, 1)),
+            "distance_bias": -np.log2(np.arange(architecture.context, 0, -1))[:, None],
             "output": random.normal(0, 0.1, (len(class_mass), width)),
             "output_bias": np.log2(class_mass / mass.sum())[:, None],
         }
+        self._places = np.zeros(len(mass), int)
+        for number, total in enumerate(class_mass):
+            members = np.flatnonzero(self._classes == number)
+            self._places[members] = np.arange(len(members))
+            if len(members) > 1:
+                biases = np.log2(mass[members] / total)
+                initial[f"members_{number}"] = np.column_stack([np.zeros((len(members), width)), biases])
         self.weights: Weights = {name: values.astype(np.float32) for name, values in initial.items()}
 
     def flat_weights(self) -> np.ndarray:
@@ -133,10 +147,15 @@ class Network:
 
     def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log10 probability of each target given the inputs up to its own, and 0 for padding."""
-        odds = self._forward(_end_to_end(inputs)).odds
-        of_class = odds.take(self._class_cells(_end_to_end(targets))) / odds.sum(axis=0)
-        scores = np.log10(of_class[:-_SLACK]).reshape(targets.shape) + self._log_shares.take(targets)
-        return scores * (targets != PADDING)
+        scored, wanted = self._by_class(targets)
+        hidden = self._forward(_end_to_end(inputs)).hidden.take(scored, axis=0)
+        log_chances = np.zeros(len(scored), hidden.dtype)
+        for _, layer, part, choices in self._softmaxes(wanted):
+            odds = _odds(layer, hidden[part])
+            log_chances[part] += np.log10(odds[choices, np.arange(len(choices))] / odds.sum(axis=0))
+        scores = np.zeros(targets.shape, hidden.dtype)
+        scores.put(scored, log_chances)
+        return scores
 
     def used_embeddings(self, inputs: np.ndarray) -> np.ndarray:
         """The indexes of the embeddings that a batch reads. No other has a gradient."""
@@ -145,25 +164,29 @@ class Network:
         return np.flatnonzero(is_used)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, used: np.ndarray | None = None) -> Weights:
-        """The gradient of the mean number of bits that the targets take, for all embeddings or the ``used`` ones."""
-        weights, width, after = self.weights, self.architecture.width, self.architecture.context - 1
-        rows, queries, sources, attention, features, logit_slope = self._forward(_end_to_end(inputs))
-
-        targets = _end_to_end(targets)
-        share = (targets != PADDING).astype(logit_slope.dtype)
-        share /= max(share.sum(), 1)
-        logit_slope *= share / logit_slope.sum(axis=0)
-        logit_slope.ravel()[self._class_cells(targets)] -= share
-        embedded_slope, attended_slope = (self._readout().T @ logit_slope).reshape(2, width, -1)
-
-        affinity_slope = _dot_products(attended_slope, sources)
-        affinity_slope -= np.einsum("cn,cn->n", affinity_slope, attention)
+        """The gradient of the mean number of bits that the targets take, for all embeddings or the ``used`` ones.
+
+        The members of a class without a target have no gradient, and are left out.
+        """
+        weights, width, inputs = self.weights, self.architecture.width, _end_to_end(inputs)
+        rows, embedded, queries, sources, attention, attention_sums, attended, hidden = self._forward(inputs)
+        of_output, hidden_slope = self._output_gradients(hidden, targets)
+
+        sums_slope = np.empty_like(hidden)
+        sums_slope[:, :width] = hidden_slope @ weights["value"]
+        sums_slope[:, width] = -np.einsum("nf,nf->n", sums_slope[:, :width], attended)
+        sums_slope /= attention_sums
+        affinity_slope = sources @ _blocks(sums_slope).mT
         affinity_slope *= attention
         affinity_slope *= math.log(2)
-        query_slope, spare = _weighted_sums(affinity_slope, sources, np.empty_like(queries)), np.empty_like(queries)
-        embedded_slope += self._query_key().T @ query_slope
-        embedded_slope += _weighted_sums(_by_source(affinity_slope), _band(queries, 0, after), spare)
-        embedded_slope += _weighted_sums(_by_source(attention), _band(attended_slope, 0, after), spare)
+        query_slope = (affinity_slope.mT @ sources[..., :width]).reshape(-1, width)
+        source_slope = affinity_slope @ _blocks(queries)
+        source_slope += attention @ _blocks(sums_slope)[..., :width]
+
+        embedded_slope = hidden_slope + query_slope @ self._query_key()
+        for back, slope in enumerate(np.split(source_slope, source_slope.shape[1] // _BLOCK, axis=1)[::-1]):
+            _blocks(embedded_slope)[: max(len(slope) - back, 0)] += slope[back:]
+        embedded_slope[inputs == PADDING] = 0
 
         size = weights["embeddings"].shape[1]
         if used is not None:
@@ -171,49 +194,89 @@ class Network:
             places[used] = np.arange(len(used))
             rows, size = places.take(rows), len(used)
         by_row = np.empty((width, size), embedded_slope.dtype)
-        for feature, slope in enumerate(embedded_slope):
+        for feature, slope in enumerate(embedded_slope.T):
             by_row[feature] = np.bincount(rows, slope, size)
-        query_key, readout = query_slope @ features[:width].T * width**-0.5, logit_slope @ features.T
+        query_key = query_slope.T @ embedded * width**-0.5
         return {
             "embeddings": by_row,
             "query": weights["key"] @ query_key,
             "key": weights["query"] @ query_key.T,
-            "value": weights["output"].T @ readout[:, width:],
-            "distance_bias": affinity_slope.sum(axis=1, keepdims=True),
-            "output": readout[:, :width] + readout[:, width:] @ weights["value"].T,
-            "output_bias": logit_slope.sum(axis=1, keepdims=True),
+            "value": hidden_slope.T @ attended,
+            "distance_bias": affinity_slope.sum(axis=0)[self._band_cells()].sum(axis=1, keepdims=True),
+            **of_output,
         }
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
         """Run windows laid end to end. Only an overlap can see into the window before, and it has no targets."""
-        weights, width, before = self.weights, self.architecture.width, self.architecture.context - 1
-        rows = self._embedding_rows.take(inputs)
-        features = np.empty((2 * width, len(inputs)), weights["embeddings"].dtype)
-        embedded = weights["embeddings"].take(rows, axis=1, out=features[:width], mode="clip")
-        queries, sources = self._query_key() @ embedded, _band(embedded, before, 0)
-
-        attention = _dot_products(queries, sources)
-        attention += weights["distance_bias"]
-        attention += _band((inputs[None] == PADDING) * _MASKED, before, 0)[0]
+        weights, width, reach = self.weights, self.architecture.width, self._reach()
+        rows, is_padding = self._embedding_rows.take(inputs), inputs == PADDING
+        laid_out = np.ones((reach + len(inputs), width + 1), weights["embeddings"].dtype)
+        embedded = laid_out[reach:, :width]
+        embedded[:] = weights["embeddings"].T[rows]
+        laid_out[:reach] = laid_out[reach:][is_padding] = 0
+        queries = embedded @ self._query_key().T
+        sources = sliding_window_view(laid_out, reach + _BLOCK, axis=0)[::_BLOCK].mT
+
+        by_distance = np.zeros((reach + _BLOCK, _BLOCK), embedded.dtype)
+        by_distance[self._band_cells()] = np.exp2(weights["distance_bias"])
+        attention = sources[..., :width] @ _blocks(queries).mT
         _exponentiate(attention)
-        attention *= 1 / attention.sum(axis=0)
-        _weighted_sums(attention, sources, features[width:])
-        odds = self._readout() @ features
-        odds += weights["output_bias"]
-        _exponentiate(odds)
-        return _Activations(rows, queries, sources, attention, features, odds)
+        attention *= by_distance
+        sums = (attention.mT @ sources).reshape(-1, width + 1)
+        sums[is_padding, width] += 1
+        attended = sums[:, :width] / sums[:, width:]
+        hidden = np.ones_like(sums)
+        hidden[:, :width] = embedded + attended @ weights["value"].T
+        return _Activations(rows, embedded, queries, sources, attention, sums[:, width:], attended, hidden)
+
+    def _output_gradients(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[Weights, np.ndarray]:
+        """The gradients of the output layers, and that of each position's hidden features."""
+        scored, wanted = self._by_class(targets)
+        features, share, gradients = hidden.take(scored, axis=0), 1 / max(len(scored), 1), {}
+        feature_slope = np.zeros((len(scored), self.architecture.width), hidden.dtype)
+        for name, layer, part, choices in self._softmaxes(wanted):
+            logit_slope = _odds(layer, features[part])
+            logit_slope *= share / logit_slope.sum(axis=0)
+            logit_slope[choices, np.arange(len(choices))] -= share
+            gradients[name] = logit_slope @ features[part]
+            feature_slope[part] += logit_slope.T @ layer[:, :-1]
+        gradients["output"], gradients["output_bias"] = np.hsplit(gradients["output"], [-1])
+        hidden_slope = np.zeros((len(hidden), self.architecture.width), hidden.dtype)
+        hidden_slope[scored] = feature_slope
+        return gradients, hidden_slope
+
+    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions that have a target, and those targets, in the order of their classes."""
+        scored = np.flatnonzero(targets != PADDING)
+        scored = scored[np.argsort(self._classes.take(targets.take(scored)), kind="stable")]
+        return scored, targets.take(scored)
+
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, np.ndarray, slice, np.ndarray]]:
+        """For targets sorted by class, each output layer in use: its name, weights, targets and their rows in it."""
+        classes, places = self._classes.take(targets), self._places.take(targets)
+        yield "output", np.hstack([self.weights["output"], self.weights["output_bias"]]), slice(None), classes
+        for number, (start, end) in enumerate(pairwise(offsets_of(np.bincount(classes)).tolist())):
+            if start < end and (name := f"members_{number}") in self.weights:
+                yield name, self.weights[name], slice(start, end), places[start:end]
 
     def _query_key(self) -> np.ndarray:
         """The query and key matrices as one, so that the embeddings themselves can serve as keys."""
         return self.weights["key"].T @ self.weights["query"] * self.architecture.width**-0.5
 
-    def _readout(self) -> np.ndarray:
-        """The output layer over a position's own embedding and, through the value matrix, the attended ones."""
-        return np.concatenate([self.weights["output"], self.weights["output"] @ self.weights["value"]], axis=1)
+    def _reach(self) -> int:
+        """How many positions before a block are among its sources: the context, in whole blocks."""
+        return math.ceil((self.architecture.context - 1) / _BLOCK) * _BLOCK
 
-    def _class_cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where each position has the odds of its target's class, as an index into the flattened odds."""
-        return self._classes.take(targets) * len(targets) + np.arange(len(targets))
+    def _band_cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The source and the position of each cell of a block that is attended to, the farthest sources first."""
+        positions = np.arange(_BLOCK)
+        return self._reach() + positions - np.arange(self.architecture.context)[::-1, None], positions
+
+
+def _odds(layer: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """The odds of each row of an output layer, with one column per position."""
+    logits = layer @ hidden.T
+    return np.exp2(logits.clip(-_WIDEST_LOGIT, _WIDEST_LOGIT, out=logits), out=logits)
 
 
 def _exponentiate(logits: np.ndarray) -> None:
@@ -233,33 +296,9 @@ def _exponentiate(logits: np.ndarray) -> None:
 
 
 def _end_to_end(windows: np.ndarray) -> np.ndarray:
-    """Windows as one row, with a little padding after them: rows of 2**n numbers would share their cache sets."""
-    return np.concatenate([windows.ravel(), np.full(_SLACK, PADDING)])
-
-
-def _padded(rows: np.ndarray, before: int, after: int) -> np.ndarray:
-    padded = np.empty((len(rows), before + rows.shape[1] + after), rows.dtype)
-    padded[:, :before] = padded[:, before + rows.shape[1] :] = 0
-    padded[:, before : before + rows.shape[1]] = rows
-    return padded
-
-
-def _band(features: np.ndarray, before: int, after: int) -> np.ndarray:
-    """A view with, for each feature, one row per shift from ``before`` positions back to ``after`` ahead."""
-    padded, shape = _padded(features, before, after), (len(features), before + 1 + after, features.shape[1])
-    return np.ndarray(shape, padded.dtype, padded, strides=(*padded.strides, padded.itemsize))
-
-
-def _dot_products(features: np.ndarray, band: np.ndarray) -> np.ndarray:
-    return np.einsum("fn,fcn->cn", features, band)
-
-
-def _weighted_sums(weights: np.ndarray, band: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    # Written transposed, NumPy makes the positions its inner loop instead of the few shifts, at five times the speed.
-    return np.einsum("nc,ncf->nf", weights.T, band.T, order="F", out=sums.T).T
+    """Windows as one row, padded to whole blocks."""
+    return np.concatenate([windows.ravel(), np.full(-windows.size % _BLOCK, PADDING)])
 
 
-def _by_source(weights: np.ndarray) -> np.ndarray:
-    """Transpose a band: row ``d`` holds the weight that each position gets from the one ``d`` after it."""
-    padded = _padded(weights[::-1], 0, len(weights) - 1)
-    return np.ndarray(weights.shape, padded.dtype, padded, strides=(sum(padded.strides), padded.itemsize))
+def _blocks(activations: np.ndarray) -> np.ndarray:
+    return activations.reshape(-1, _BLOCK, activations.shape[1])

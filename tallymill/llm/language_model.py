@@ -29,6 +29,8 @@ _GROWTH = 8
 _FIRST_RATE = 0.02
 _POSITIONS_PER_BATCH = 4096
 _ID_TYPE = np.dtype("<u2")
+# Changes to the weights travel in packed runs. With a row for each, they would outweigh the texts of their shard.
+_RUNS, _RUN_LENGTH, _AMOUNT_TYPE = "amounts binary, position int", 4096, np.dtype("<f4")
 
 
 @dataclass(frozen=True)
@@ -92,10 +94,11 @@ def train_language_model(
         shard = F.pmod("lot", F.lit(shards)) - first
         dealt = texts.where(shard.between(0, tasks - 1)).repartitionById(tasks, shard.cast("int"))
         descend = partial(_descend, model, rate, seed)
-        trained = summarize_partitions(dealt.sortWithinPartitions("lot"), "position int, amount double", descend)
-        sums = summed_vector(trained, len(model.network.flat_weights()) + 1)
-        if sums[-1]:
-            model.network.load(sums[:-1] / sums[-1])
+        changes = summarize_partitions(dealt.sortWithinPartitions("lot"), _RUNS, descend)
+        runs = summarize_partitions(changes.repartition("position"), _RUNS, _add_runs).toArrow().sort_by("position")
+        sums = np.frombuffer(b"".join(runs["amounts"].to_pylist()), _AMOUNT_TYPE)
+        if len(sums) and sums[-1]:
+            model.network.load(model.network.flat_weights() + sums[:-1] / sums[-1])
         first, width, rate = first + tasks, width * _GROWTH, rate / 2
     return model
 
@@ -134,7 +137,7 @@ def _count(size: int, boundary: int, slices: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _descend(model: LanguageModel, rate: float, seed: int, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Train on one shard. Yield the weights times the number of windows seen, and then that number."""
+    """Train on one shard. Yield the weights' changes times the number of windows seen, and then that number."""
     network, random, seen = deepcopy(model.network), np.random.default_rng(seed), 0
     descent = Adam(network.weights, PACES)
     for texts in slices:
@@ -143,5 +146,14 @@ def _descend(model: LanguageModel, rate: float, seed: int, slices: Iterator[pa.R
             used = network.used_embeddings(inputs)
             descent.step(network.gradients(inputs, targets, used), rate, {"embeddings": used})
         seen += len(windows)
-    amounts = np.append(network.flat_weights().astype(np.float64), 1) * seen
-    yield np.arange(len(amounts)), amounts
+    amounts = (np.append(network.flat_weights() - model.network.flat_weights(), 1) * seen).astype(_AMOUNT_TYPE)
+    positions = np.arange(0, len(amounts), _RUN_LENGTH)
+    yield [amounts[position : position + _RUN_LENGTH].tobytes() for position in positions], positions
+
+
+def _add_runs(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    sums = {}
+    for runs in slices:
+        for amounts, position in zip(runs["amounts"].to_pylist(), runs["position"].to_pylist()):
+            sums[position] = sums.get(position, 0) + np.frombuffer(amounts, _AMOUNT_TYPE).astype(np.float64)
+    yield [amounts.astype(_AMOUNT_TYPE).tobytes() for amounts in sums.values()], list(sums)

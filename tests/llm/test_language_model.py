@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.attention import PADDING, Architecture, Network, Windows
+from tallymill.llm.attention import PACES, PADDING, Architecture, Network, Windows
 from tallymill.llm.language_model import train_language_model, with_log_probability, with_subwords
 from tallymill.llm.learning import Adam
 from tallymill.llm.unigram import unigram_scores
@@ -70,8 +70,11 @@ def test_the_band_equals_full_attention_under_a_causal_mask(network):
 
     targets = [*text, BOUNDARY]
     chances = odds[range(len(targets)), network._classes[targets]] / odds.sum(axis=1)
+    for position, target in enumerate(targets):
+        in_class = 2 ** (weights[f"members_{network._classes[target]}"] @ [*hidden[position], 1])
+        chances[position] *= in_class[network._places[target]] / in_class.sum()
     for window in (3, 7, 50):
-        assert _scores(network, text, window) == pytest.approx(np.log10(chances) + network._log_shares[targets])
+        assert _scores(network, text, window) == pytest.approx(np.log10(chances))
 
 
 def test_the_probabilities_of_all_next_subwords_add_up_to_one(network):
@@ -109,8 +112,39 @@ def test_rare_subwords_are_told_apart_as_context():
     descent = Adam(network.weights)
     for _ in range(100):
         descent.step(network.gradients(inputs, targets), 0.02)
-    of_class = 10 ** (network.log10_probabilities(inputs, targets) - network._log_shares[targets])
-    assert of_class[np.isin(targets, [1, 2])].min() > 0.9
+    chances = 10 ** network.log10_probabilities(inputs, targets)
+    assert chances[np.isin(targets, [1, 2])].min() > 0.9
+
+
+@pytest.mark.parametrize("gap", [0, 50])
+def test_an_earlier_subword_decides_between_two_of_the_same_class(gap):
+    network, endings = Network(Architecture(), np.arange(32_000, 0, -1), np.arange(32_000) % 2 == 0), [20_000, 20_002]
+    texts = np.array([[cue, *[9] * gap, ending] for cue, ending in zip([1, 2], endings)])
+    ((inputs, targets),) = Windows(texts, BOUNDARY, Architecture()).batches(999)
+    descent = Adam(network.weights, PACES)
+    for _ in range(300):
+        descent.step(network.gradients(inputs, targets), 0.02)
+    chances = 10 ** network.log10_probabilities(inputs, targets)
+    assert len(set(network._classes[endings])) == 1 and chances[np.isin(targets, endings)].min() > 0.9
+
+
+def test_a_long_context_sees_exactly_its_subwords_and_has_the_right_gradients():
+    draw, sizes = np.random.default_rng(0), replace(TINY, context=64, window=100, embeddings=None)
+    network = Network(sizes, draw.integers(1, 50, VOCABULARY), np.arange(VOCABULARY) % 2 == 0)
+    network.weights = {name: draw.normal(size=values.shape) / 2 for name, values in network.weights.items()}
+    text = draw.integers(2, VOCABULARY, 200)
+
+    def bits(ids: np.ndarray) -> np.ndarray:
+        ((inputs, targets),) = Windows([ids], BOUNDARY, sizes).batches(999)
+        return -network.log10_probabilities(inputs, targets)[targets != PADDING] / math.log10(2)
+
+    start, changed = bits(text), bits(np.where(np.arange(200) == 90, 1, text))
+    assert np.flatnonzero(abs(changed - start) > 1e-12).tolist() == list(range(90, 91 + sizes.context))
+    for name, gradient in network.gradients(*next(Windows([text], BOUNDARY, sizes).batches(999))).items():
+        direction = draw.normal(size=gradient.shape)
+        network.weights[name] += 1e-7 * direction
+        assert (bits(text) - start).mean() / 1e-7 == pytest.approx((gradient * direction).sum(), abs=1e-5)
+        network.weights[name] -= 1e-7 * direction
 
 
 def test_steps_on_the_used_embeddings_equal_steps_on_all(network):
@@ -145,7 +179,10 @@ def test_the_sample_corpus_has_exact_counts_and_scores_junk_lower(spark, sample_
 
     judged = scores.where("held_out").join(sample_labels, "doc_id").collect()
     bad, good = ([row.score / row.n_subwords for row in judged if row.quality == mark] for mark in (0, 1))
-    assert np.median(bad) < np.median(good) and -2.5 < np.median(good) < -1
+    # Junk is padded with subwords that are easy to predict, as in "%%%". Its subwords are likelier, its words are not.
+    assert np.median(bad) > np.median(good) and -2.5 < np.median(good) < -1
+    bad, good = ([row.score / row.n_tokens for row in judged if row.quality == mark] for mark in (0, 1))
+    assert np.median(bad) < np.median(good)
 
 
 @pytest.mark.parametrize("common_words", [0, 3])
