@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.analytics.videos import LEADERS
+from tallymill.graph.cocitation import cocited_nodes
 from tallymill.graph.communities import label_communities
 from tallymill.graph.components import connected_components
 from tallymill.graph.distances import hops_from
 from tallymill.graph.pagerank import pagerank
 from tallymill.graph.triangles import triangle_counts
-from tallymill.operators.ranking import top_n_by_metric, top_n_per_group
+from tallymill.operators.ranking import top_n_by_metric
 from tallymill.operators.skew import salted_join
 from tallymill.scratch import materialize
 from tallymill.sources.videos import related_ids, with_counts
@@ -127,31 +128,9 @@ def video_suggestions(videos: DataFrame, n: int = LEADERS) -> DataFrame:
     """For each video, the ``n`` that others most typically list ``together`` with it and that it does not link to.
 
     ``similarity`` is the share of the videos linking to either that link to both. Pairs are formed only within one
-    record's list, never within the videos that link to a hub, and they are counted before they are shuffled.
+    record's list, never within the videos that link to a hub.
     """
-    nodes, edges = link_graph(videos)
-    names = nodes.select("node", "video_id")
-    targets = edges.groupBy(F.col("dst").alias("node")).count().join(names, "node").toDF("dst", "inlinks", "id")
-    lists = salted_join(edges, targets, "dst").groupBy(F.col("src").alias("node"))
-    lists = lists.agg(F.collect_list(F.struct("id", "inlinks")).alias("listed")).join(names, "node")
-
-    # A video leads its own list, without a count. Its pairs there mark the links that it already has.
-    leader = "named_struct('id', video_id, 'inlinks', bigint(NULL))"
-    candidates = (
-        lists.selectExpr("listed", f"inline(array_prepend(listed, {leader})) AS (video_id, own_inlinks)")
-        .selectExpr("video_id", "own_inlinks", "inline(listed) AS (suggested_id, inlinks)")
-        .where("video_id != suggested_id")
-        .groupBy("video_id", "suggested_id")
-        .agg(
-            F.expr("count(*) AS together"),
-            F.expr("max(own_inlinks + inlinks) AS both_inlinks"),
-            F.expr("bool_or(own_inlinks IS NULL) AS is_linked"),
-        )
-        .where("NOT is_linked")
-        .withColumn("similarity", F.expr("together / (both_inlinks - together)"))
-    )
-    best = top_n_per_group(candidates, n, ["video_id"], [F.desc("similarity"), "suggested_id"])
-    return best.select("video_id", "rank", "suggested_id", "together", "similarity")
+    return cocited_nodes(*link_graph(videos), "video_id", n).withColumnRenamed("suggested", "suggested_id")
 
 
 def _mentions(videos: DataFrame) -> DataFrame:
