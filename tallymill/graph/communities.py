@@ -1,18 +1,22 @@
 """Communities by label propagation (Raghavan, Albert and Kumara, 2007), run until no node wants to move."""
 
 import math
+from contextlib import ExitStack
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.reuse import cached_by
+from tallymill.operators.reuse import cached
 from tallymill.operators.skew import Salting
-from tallymill.scratch import ScratchTable, scratch_folder
-from tallymill.sinks.keyed import Layout
+from tallymill.scratch import ScratchTable, materialize
+from tallymill.session import pinned_partitions
 
-_VOTES_PER_WRITE = 3
-_LABELS = Layout("node bigint, degree bigint, community bigint", keys=("node",))
+_VOTES_PER_HALVING = 3
+# All ballots are counted anew once this share of them changes in one vote, or this many corrections have piled up.
+_RECOUNT_SHARE = 0.25
+_MOST_CORRECTIONS = 24
 
 
 def label_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -23,58 +27,117 @@ def label_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     together. A node also backs its own label, and ties go to the smaller label. In the result,
     every node has the label that it would choose.
     """
-    ballots = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, voter)").union(nodes.select("node", "node"))
-    salting = Salting(ballots, "voter")
-    with cached_by(salting.deal(ballots.distinct()), salting.columns) as ballots:
-        labels = _settle(_vote_everywhere(ballots, salting), ballots, salting)
-    return nodes.join(labels.select("node", "community"), "node")
+    ballots = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)").union(nodes.select("node", "node"))
+    salting = Salting(ballots, "node")
+    placed = salting.deal(ballots).repartition(*salting.columns).distinct().sortWithinPartitions(*salting.columns)
+    with pinned_partitions(nodes.sparkSession), cached(placed) as ballots, ExitStack() as caches:
+        tally = _Tally(ballots, salting, caches)
+        _vote_everywhere(tally)
+        _settle(tally)
+        labels = materialize(tally.labels().select("node", "community"))
+    return nodes.join(labels, "node")
 
 
-def _vote_everywhere(ballots: DataFrame, salting: Salting) -> DataFrame:
+class _Tally:
+    """The support that each label has at each node: a ``weight``, and for the node's ``own`` label its degree.
+
+    It is cached by node, and a node that moves sends its neighbours a correction. So a vote shuffles only the
+    ballots that have changed. Every cached table derives from a stored one, from which a lost partition is rebuilt.
+    """
+
+    def __init__(self, ballots: DataFrame, salting: Salting, caches: ExitStack):
+        self._ballots, self._salting, self._caches = ballots, salting, caches
+        self._partitions = int(ballots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._ballot_count = ballots.count()
+        self._counts: list[DataFrame] = []
+        self._count(ballots.groupBy("node").count().selectExpr("node", "node AS community", "count AS degree"))
+
+    def labels(self) -> DataFrame:
+        """Each ``node`` with its present ``community`` and its ``degree``."""
+        own_ballots = self._summed(self._received().where("own != 0"))
+        return own_ballots.where("own > 0").selectExpr("node", "community", "own AS degree")
+
+    def cast_by(self, voters: DataFrame) -> DataFrame:
+        """A row of ``voters`` for each ``neighbour`` of its ``node``, that node included."""
+        return self._salting.join(self._ballots.hint("merge"), voters)
+
+    def vote(self) -> ScratchTable:
+        """The nodes that would leave their ``present`` label for another ``community``."""
+        support = self._summed(self._received()).where("weight > 0")
+        by_part = support.groupBy(*self._salting.columns).agg(
+            F.expr("min(struct(-weight, community, own)) AS best"),
+            F.expr("max(if(own > 0, community, NULL)) AS present"),
+            F.expr("max(own) AS degree"),
+        )
+        wishes = (
+            by_part.where((F.col("best.own") == 0) | self._salting.is_hot)
+            .groupBy("node")
+            .agg(F.expr("min(best) AS best"), F.expr("max(present) AS present"), F.expr("max(degree) AS degree"))
+            .where("best.own = 0")
+            .select("node", "degree", "present", "best.community")
+        )
+        return ScratchTable(wishes, nodes=F.count("*"), ballots=F.sum("degree"))
+
+    def move(self, moves: DataFrame, most_ballots: int) -> None:
+        """Grant some wishes of a vote, whose nodes cast at most ``most_ballots``."""
+        voices = moves.selectExpr("node", "stack(2, present, -degree, community, degree) AS (community, degree)")
+        if most_ballots > _RECOUNT_SHARE * self._ballot_count or len(self._counts) > _MOST_CORRECTIONS:
+            labels = self.labels().union(voices).groupBy("node", "community").agg(F.sum("degree").alias("degree"))
+            voices = materialize(labels.where("degree > 0"))
+            self._caches.close()
+            self._counts.clear()
+        self._count(voices)
+
+    def _count(self, voices: DataFrame) -> None:
+        """Add the ballots that each ``node`` casts for a ``community``, or with a negative ``degree`` withdraw them."""
+        # Whole-number weights add up the same in any order, which keeps ties reproducible.
+        sent = self.cast_by(voices).selectExpr(
+            "neighbour AS node",
+            "community",
+            "if(degree < 0, -1, 1) * ceil(1e6 / sqrt(abs(degree))) AS weight",
+            "if(node = neighbour, degree, 0) AS own",
+        )
+        to_hubs = _sums(sent.where(self._salting.is_hot), "node", "community")
+        dealt = self._salting.deal(sent.where(~self._salting.is_hot).union(to_hubs), by=["community"])
+        counted = self._summed(dealt.repartition(self._partitions, *self._salting.columns))
+        self._counts.append(self._caches.enter_context(cached(counted)))
+
+    def _received(self) -> DataFrame:
+        """The last full count and its corrections. They are partitioned alike, so adding them takes no shuffle."""
+        return reduce(DataFrame.union, self._counts)
+
+    def _summed(self, support: DataFrame) -> DataFrame:
+        return _sums(support, *self._salting.columns, "community")
+
+
+def _sums(support: DataFrame, *keys: str) -> DataFrame:
+    return support.groupBy(*keys).agg(F.sum("weight").alias("weight"), F.sum("own").alias("own"))
+
+
+def _vote_everywhere(tally: _Tally) -> None:
     """Let all nodes move at once, for as long as that halves the number of those that move."""
-    labels = ballots.groupBy("node").agg(F.count("*").alias("degree")).withColumn("community", F.col("node"))
-    stored, moved_before = None, math.inf
+    moved_before = math.inf
     while True:
-        for _ in range(_VOTES_PER_WRITE):
-            labels = _vote(labels, ballots, salting)
-        earlier, stored = stored, ScratchTable(labels, moved=F.expr("count_if(NOT stayed)"))
-        if earlier:
-            earlier.discard()
-        labels, moved = stored.rows, stored.measured["moved"]
-        if not 0 < moved < moved_before / 2:
-            return labels
+        for _ in range(_VOTES_PER_HALVING):
+            wishes = tally.vote()
+            if not (moved := wishes.measured["nodes"]):
+                return
+            tally.move(wishes.rows, wishes.measured["ballots"])
+        if moved >= moved_before / 2:
+            return
         moved_before = moved
 
 
-def _settle(labels: DataFrame, ballots: DataFrame, salting: Salting) -> DataFrame:
-    """Vote again around the nodes that want to move, until there are none.
+def _settle(tally: _Tally) -> None:
+    """Vote again until no node wants to move.
 
     Neighbours that move together can swap labels for ever, so a node waits while a neighbour with a lower hash
     wants to move. Then every move adds to the weight of the edges inside communities, and the voting ends.
     """
-    table, asked = _LABELS.at(labels.sparkSession, scratch_folder(labels.sparkSession)), ballots
-    table.replace(labels)
     for turn in count():
-        wishes = ScratchTable(_vote(table.read(), asked, salting).where("NOT stayed"), nodes=F.count("*"))
+        wishes = tally.vote()
         if not wishes.measured["nodes"]:
-            return table.read()
-        around = salting.join(ballots, wishes.rows.selectExpr("node AS voter"))
-        waiting = around.where(f"xxhash64({turn}, voter) < xxhash64({turn}, node)").select("node").distinct()
-        table.upsert(wishes.rows.join(waiting, "node", "left_anti"))
-        # Ballots go both ways, so those that a node casts also tell whose it receives.
-        cast = salting.join(ballots, around.selectExpr("node AS voter").distinct())
-        asked = salting.deal(cast.selectExpr("voter AS node", "node AS voter"))
-
-
-def _vote(labels: DataFrame, ballots: DataFrame, salting: Salting) -> DataFrame:
-    # Whole-number weights add up the same in any order, which keeps ties reproducible.
-    voters = labels.selectExpr("node AS voter", "community", "ceil(1e6 / sqrt(degree)) AS weight")
-    support = (
-        salting.join(ballots, voters)
-        .groupBy("node", "community")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("count(*) AS voters"), F.expr("bool_or(node = voter) AS stayed"))
-    )
-    chosen = support.groupBy("node").agg(
-        F.expr("min(struct(-weight, community, stayed)) AS best"), F.expr("sum(voters) AS degree")
-    )
-    return chosen.select("node", "degree", "best.community", "best.stayed")
+            return
+        around = tally.cast_by(wishes.rows.select("node"))
+        waiting = around.where(f"xxhash64({turn}, node) < xxhash64({turn}, neighbour)").selectExpr("neighbour AS node")
+        tally.move(materialize(wishes.rows.join(waiting.distinct(), "node", "left_anti")), wishes.measured["ballots"])

@@ -35,12 +35,19 @@ class Salting:
             parts = F.lit([math.ceil(count / sampled_per_task) for _, count in hot])
             self._parts = F.coalesce(F.try_element_at(F.map_from_arrays(keys, parts), key), F.lit(1))
 
-    def deal(self, facts: DataFrame) -> DataFrame:
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is split into parts."""
+        return F.lit(False) if self._parts is None else self._parts > 1
+
+    def deal(self, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Put each fact into one part of its key, by a hash of the row that a retried task repeats exactly.
 
-        For repeated joins, partition the result by ``columns`` and cache it.
+        ``by`` limits the hash to some columns. For repeated joins, partition the result by ``columns`` and cache it.
         """
-        return facts if self._parts is None else facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), self._parts))
+        if self._parts is None:
+            return facts
+        return facts.withColumn(_SALT, F.pmod(F.hash(*(by or facts.columns)), self._parts))
 
     def join(self, dealt: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join dealt facts to ``lookup``, whose rows are copied into every part of their key."""
