@@ -14,7 +14,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided, sliding_window_view
 
 from tallymill.llm.batches import offsets_of
 from tallymill.llm.learning import Weights
@@ -23,7 +23,11 @@ PADDING = -1
 # Attention starts broad and sharpens slowly. If it locks onto a position early, the others get no gradient.
 PACES = {"query": 0.2, "key": 0.2}
 _WIDEST_LOGIT = 60
-_BLOCK = 32
+_BLOCK = 16
+# BLAS multiplies this many rows where they lie. It would first copy a larger matrix.
+_PANEL = 384
+# The bits of the single-precision number 2 ** n, read as an integer, are (n + _EXPONENT_BIAS) * _EXPONENT_UNIT.
+_EXPONENT_BIAS, _EXPONENT_UNIT = 127, 1 << 23
 # Rarer subwords all start from the last of these embeddings, so only what they learn sets them apart.
 _RANDOM_STARTS = 2048
 
@@ -84,23 +88,41 @@ class Windows:
 
 
 class _Activations(NamedTuple):
-    """``sources`` and ``hidden`` end with a constant feature. It is 1, but a source that is padding is all zeros."""
+    """``sources`` has those of each block as rows, and ``keys`` has them as columns. ``attention`` is a band.
+
+    ``keys`` end with a constant feature. It is 1, but a key that is padding is all zeros.
+    ``queries`` are multiplied by ``_EXPONENT_UNIT``.
+    """
 
-    rows: np.ndarray
     embedded: np.ndarray
     queries: np.ndarray
     sources: np.ndarray
+    keys: np.ndarray
     attention: np.ndarray
     attention_sums: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
 
 
+class _Choices(NamedTuple):
+    """The ``odds`` of all choices of each position, the flat index of the one that it ``wanted``, and their sum."""
+
+    odds: np.ndarray
+    wanted: np.ndarray
+    sums: np.ndarray
+
+    def log10_chances(self) -> np.ndarray:
+        return np.log10(self.odds.take(self.wanted) / self.sums)
+
+
 class Network:
     """The weights, and what the training counts of the subwords decide: their embeddings, classes and first biases.
 
     Subwords that start a word and those that continue one have separate classes. The commoner its members, the
     smaller a class is, so that most predictions are cheap.
+
+    Members of a class that have a count of 0 start alike and are never a target, so every step changes them alike.
+    These *twins* are computed once, as the last row of their class, which counts for all of them.
     """
 
     def __init__(self, architecture: Architecture, counts: np.ndarray, starts_word: np.ndarray, seed: int = 0):
@@ -115,7 +137,7 @@ class Network:
             members = commonest_first[starts_word[commonest_first] == kind]
             room = np.sqrt(mass[members])
             bins[members] = ((np.cumsum(room) - room) / room.sum() + kind) * (architecture.classes // 2)
-        self._classes = np.unique(bins, return_inverse=True)[1]
+        self._classes = np.unique(bins, return_inverse=True)[1].astype(np.min_scalar_type(architecture.classes))
         class_mass = np.bincount(self._classes, mass)
 
         random, width = np.random.default_rng(seed), architecture.width
@@ -129,121 +151,142 @@ class Network:
             "output": random.normal(0, 0.1, (len(class_mass), width)),
             "output_bias": np.log2(class_mass / mass.sum())[:, None],
         }
-        self._places = np.zeros(len(mass), int)
+        self._places, self._twins = np.zeros(len(mass), int), np.ones(len(mass), np.float32)
+        self._class_rows, self._class_twins = np.ones(len(class_mass), int), np.ones(len(class_mass), np.float32)
         for number, total in enumerate(class_mass):
             members = np.flatnonzero(self._classes == number)
-            self._places[members] = np.arange(len(members))
+            twins = members[counts[members] == 0]
+            distinct = np.append(members[counts[members] != 0], twins[:1])
+            self._places[distinct] = np.arange(len(distinct))
+            self._places[twins], self._twins[twins] = len(distinct) - 1, len(twins)
+            self._class_rows[number], self._class_twins[number] = len(distinct), max(len(twins), 1)
             if len(members) > 1:
-                biases = np.log2(mass[members] / total)
-                initial[f"members_{number}"] = np.column_stack([np.zeros((len(members), width)), biases])
-        self.weights: Weights = {name: values.astype(np.float32) for name, values in initial.items()}
+                biases = np.log2(mass[distinct] / total)
+                initial[f"members_{number}"] = np.column_stack([np.zeros((len(distinct), width)), biases])
+        self._store(initial)
 
     def flat_weights(self) -> np.ndarray:
         return np.concatenate([values.ravel() for values in self.weights.values()])
 
     def load(self, flat_weights: np.ndarray) -> None:
-        parts = np.split(flat_weights.astype(np.float32), np.cumsum([part.size for part in self.weights.values()]))
-        self.weights = {name: part.reshape(old.shape) for (name, old), part in zip(self.weights.items(), parts)}
+        parts = np.split(flat_weights, np.cumsum([part.size for part in self.weights.values()]))
+        self._store({name: part.reshape(old.shape) for (name, old), part in zip(self.weights.items(), parts)})
 
     def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log10 probability of each target given the inputs up to its own, and 0 for padding."""
         scored, wanted = self._by_class(targets)
-        hidden = self._forward(_end_to_end(inputs)).hidden.take(scored, axis=0)
-        log_chances = np.zeros(len(scored), hidden.dtype)
-        for _, layer, part, choices in self._softmaxes(wanted):
-            odds = _odds(layer, hidden[part])
-            log_chances[part] += np.log10(odds[choices, np.arange(len(choices))] / odds.sum(axis=0))
-        scores = np.zeros(targets.shape, hidden.dtype)
-        scores.put(scored, log_chances)
+        features = _with_column(self._forward(_end_to_end(inputs)).hidden.take(scored, axis=0), 1)
+        of_class = self._class_choices(features, wanted).log10_chances()
+        in_class = self._member_choices(features, wanted)[0].log10_chances()
+        scores = np.zeros(targets.shape, features.dtype)
+        scores.put(scored, of_class + in_class - np.log10(self._twins.take(wanted), dtype=features.dtype))
         return scores
 
     def used_embeddings(self, inputs: np.ndarray) -> np.ndarray:
         """The indexes of the embeddings that a batch reads. No other has a gradient."""
         is_used = np.zeros(self.weights["embeddings"].shape[1], bool)
-        is_used[self._embedding_rows.take(_end_to_end(inputs))] = True
+        is_used[self._embedding_rows.take(inputs)] = True
         return np.flatnonzero(is_used)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, used: np.ndarray | None = None) -> Weights:
         """The gradient of the mean number of bits that the targets take, for all embeddings or the ``used`` ones.
 
-        The members of a class without a target have no gradient, and are left out.
+        The members of a class without a target have no gradient, and are left out. The row of twins has that of one.
         """
-        weights, width, inputs = self.weights, self.architecture.width, _end_to_end(inputs)
-        rows, embedded, queries, sources, attention, attention_sums, attended, hidden = self._forward(inputs)
+        weights, width, inputs = self.weights, self.architecture.width, _end_to_end(inputs, self._reach())
+        embedded, queries, sources, keys, attention, attention_sums, attended, hidden = self._forward(inputs)
         of_output, hidden_slope = self._output_gradients(hidden, targets)
+        of_value = _summed_outer(hidden_slope, attended)
 
-        sums_slope = np.empty_like(hidden)
-        sums_slope[:, :width] = hidden_slope @ weights["value"]
-        sums_slope[:, width] = -np.einsum("nf,nf->n", sums_slope[:, :width], attended)
-        sums_slope /= attention_sums
-        affinity_slope = sources @ _blocks(sums_slope).mT
+        attended_slope = _product(hidden_slope, weights["value"], hidden)
+        attended_slope /= attention_sums
+        sums_slope = _with_column(attended_slope, -np.vecdot(attended_slope, attended))
+        embedded_slope = hidden_slope
+        embedded_slope += _sum_by_source(attention, attended_slope)
+
+        # The factor ln 2 of this slope is applied to the smaller arrays that are made from it.
+        affinity_slope = _band(sums_slope, keys)
         affinity_slope *= attention
-        affinity_slope *= math.log(2)
-        query_slope = (affinity_slope.mT @ sources[..., :width]).reshape(-1, width)
-        source_slope = affinity_slope @ _blocks(queries)
-        source_slope += attention @ _blocks(sums_slope)[..., :width]
-
-        embedded_slope = hidden_slope + query_slope @ self._query_key()
-        for back, slope in enumerate(np.split(source_slope, source_slope.shape[1] // _BLOCK, axis=1)[::-1]):
-            _blocks(embedded_slope)[: max(len(slope) - back, 0)] += slope[back:]
+        by_distance = np.ones(len(inputs), hidden.dtype) @ affinity_slope * math.log(2)
+        query_slope = (_band_blocks(affinity_slope) @ sources).reshape(-1, width)
+        key_slope = _sum_by_source(affinity_slope, queries)
+        key_slope *= math.log(2) / _EXPONENT_UNIT
+        embedded_slope += key_slope
+        embedded_slope += _product(query_slope, self._query_key() * math.log(2), key_slope)
+        query_key = _summed_outer(query_slope, embedded) * (math.log(2) * width**-0.5)
         embedded_slope[inputs == PADDING] = 0
 
-        size = weights["embeddings"].shape[1]
+        rows, size = self._embedding_rows.take(inputs), weights["embeddings"].shape[1]
         if used is not None:
-            places = np.empty(size, np.intp)
+            places = np.zeros(size, np.intp)
             places[used] = np.arange(len(used))
             rows, size = places.take(rows), len(used)
-        by_row = np.empty((width, size), embedded_slope.dtype)
-        for feature, slope in enumerate(embedded_slope.T):
-            by_row[feature] = np.bincount(rows, slope, size)
-        query_key = query_slope.T @ embedded * width**-0.5
         return {
-            "embeddings": by_row,
+            "embeddings": _sum_by_row(embedded_slope, rows, size).T,
             "query": weights["key"] @ query_key,
             "key": weights["query"] @ query_key.T,
-            "value": hidden_slope.T @ attended,
-            "distance_bias": affinity_slope.sum(axis=0)[self._band_cells()].sum(axis=1, keepdims=True),
+            "value": of_value,
+            "distance_bias": by_distance[self._context_columns(), None],
             **of_output,
         }
 
+    def _store(self, weights: Weights) -> None:
+        """Take ``weights`` in single precision, with the features of each embedding side by side in memory."""
+        self.weights: Weights = {
+            name: values.astype(np.float32, "F" if name == "embeddings" else "C") for name, values in weights.items()
+        }
+
     def _forward(self, inputs: np.ndarray) -> _Activations:
         """Run windows laid end to end. Only an overlap can see into the window before, and it has no targets."""
         weights, width, reach = self.weights, self.architecture.width, self._reach()
-        rows, is_padding = self._embedding_rows.take(inputs), inputs == PADDING
-        laid_out = np.ones((reach + len(inputs), width + 1), weights["embeddings"].dtype)
-        embedded = laid_out[reach:, :width]
-        embedded[:] = weights["embeddings"].T[rows]
-        laid_out[:reach] = laid_out[reach:][is_padding] = 0
-        queries = embedded @ self._query_key().T
-        sources = sliding_window_view(laid_out, reach + _BLOCK, axis=0)[::_BLOCK].mT
-
-        by_distance = np.zeros((reach + _BLOCK, _BLOCK), embedded.dtype)
-        by_distance[self._band_cells()] = np.exp2(weights["distance_bias"])
-        attention = sources[..., :width] @ _blocks(queries).mT
-        _exponentiate(attention)
-        attention *= by_distance
-        sums = (attention.mT @ sources).reshape(-1, width + 1)
-        sums[is_padding, width] += 1
-        attended = sums[:, :width] / sums[:, width:]
-        hidden = np.ones_like(sums)
-        hidden[:, :width] = embedded + attended @ weights["value"].T
-        return _Activations(rows, embedded, queries, sources, attention, sums[:, width:], attended, hidden)
+        inputs = np.concatenate([np.full(reach, PADDING), inputs])
+        laid_out, is_padding = weights["embeddings"].T.take(self._embedding_rows.take(inputs), 0), inputs == PADDING
+        laid_out[is_padding] = 0
+        by_feature = np.empty((width + 1, len(inputs)), laid_out.dtype)
+        by_feature[:width], by_feature[width] = laid_out.T, ~is_padding
+        embedded, sources, keys = laid_out[reach:], _spans(laid_out, reach), _spans(by_feature.T, reach).mT
+
+        queries = np.empty((len(embedded), width + 1), embedded.dtype)
+        _product(embedded, self._query_key().T * _EXPONENT_UNIT, queries[:, :width])
+        queries[:, width] = _EXPONENT_BIAS * _EXPONENT_UNIT
+        by_distance = np.zeros((_BLOCK, reach + _BLOCK + 1), embedded.dtype)
+        by_distance[:, self._context_columns()] = np.exp2(weights["distance_bias"].T)
+        attention = _band(queries, keys)
+        _exponentiate(attention.reshape(-1))
+        np.multiply(_blocks(attention), by_distance, out=_blocks(attention))
+
+        sums = (_band_blocks(attention) @ keys[:, width, :, None]).reshape(-1, 1) + is_padding[reach:, None]
+        attended = (_band_blocks(attention) @ sources).reshape(-1, width)
+        attended /= sums
+        hidden = _product(attended, weights["value"].T)
+        hidden += embedded
+        return _Activations(embedded, queries[:, :width], sources, keys, attention, sums, attended, hidden)
 
     def _output_gradients(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the output layers, and that of each position's hidden features."""
         scored, wanted = self._by_class(targets)
-        features, share, gradients = hidden.take(scored, axis=0), 1 / max(len(scored), 1), {}
-        feature_slope = np.zeros((len(scored), self.architecture.width), hidden.dtype)
-        for name, layer, part, choices in self._softmaxes(wanted):
-            logit_slope = _odds(layer, features[part])
-            logit_slope *= share / logit_slope.sum(axis=0)
-            logit_slope[choices, np.arange(len(choices))] -= share
-            gradients[name] = logit_slope @ features[part]
-            feature_slope[part] += logit_slope.T @ layer[:, :-1]
-        gradients["output"], gradients["output_bias"] = np.hsplit(gradients["output"], [-1])
-        hidden_slope = np.zeros((len(hidden), self.architecture.width), hidden.dtype)
-        hidden_slope[scored] = feature_slope
-        return gradients, hidden_slope
+        features, share, gradients = _with_column(hidden.take(scored, axis=0), 1), 1 / max(len(scored), 1), {}
+        logit_slope, choices, sums = self._class_choices(features, wanted)
+        logit_slope *= (share / sums)[:, None]
+        logit_slope.reshape(-1)[choices] -= share
+        gradients["output"], gradients["output_bias"] = np.hsplit(_summed_outer(features, logit_slope).T, [-1])
+        # One more row stays zero, for the positions without a target.
+        feature_slope = np.zeros((len(scored) + 1, self.architecture.width), hidden.dtype)
+        _product(logit_slope, self.weights["output"], feature_slope[:-1])
+
+        (logit_slope, choices, sums), layers = self._member_choices(features, wanted)
+        logit_slope *= (share / sums).repeat(self._class_rows.take(self._classes.take(wanted)))
+        logit_slope[choices] -= share
+        member_slope = np.zeros(features.shape, features.dtype)
+        for name, part, slope, twins in layers:
+            slope.dot(self.weights[name], member_slope[part])
+            gradients[name] = slope.T.dot(features[part])
+            if twins > 1:
+                gradients[name][-1] /= twins
+        feature_slope[:-1] += member_slope[:, :-1]
+        places = np.full(len(hidden), len(scored))
+        places[scored] = np.arange(len(scored))
+        return gradients, feature_slope.take(places, axis=0)
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions that have a target, and those targets, in the order of their classes."""
@@ -251,13 +294,29 @@ class Network:
         scored = scored[np.argsort(self._classes.take(targets.take(scored)), kind="stable")]
         return scored, targets.take(scored)
 
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, np.ndarray, slice, np.ndarray]]:
-        """For targets sorted by class, each output layer in use: its name, weights, targets and their rows in it."""
-        classes, places = self._classes.take(targets), self._places.take(targets)
-        yield "output", np.hstack([self.weights["output"], self.weights["output_bias"]]), slice(None), classes
-        for number, (start, end) in enumerate(pairwise(offsets_of(np.bincount(classes)).tolist())):
+    def _class_choices(self, features: np.ndarray, targets: np.ndarray) -> _Choices:
+        """The odds of the classes, with one row per target."""
+        odds = _odds(_product(features, np.vstack([self.weights["output"].T, self.weights["output_bias"].T])))
+        wanted = np.arange(0, odds.size, odds.shape[1]) + self._classes.take(targets)
+        return _Choices(odds, wanted, odds @ np.ones(odds.shape[1], odds.dtype))
+
+    def _member_choices(self, features: np.ndarray, targets: np.ndarray) -> tuple[_Choices, list[tuple]]:
+        """For targets sorted by class, the odds of the rows of each one's class, end to end.
+
+        With them comes each layer in use: its name, its targets, a view of their odds and its number of twins.
+        """
+        classes = self._classes.take(targets)
+        offsets, bounds = offsets_of(self._class_rows.take(classes)), offsets_of(np.bincount(classes))
+        logits, layers = np.zeros(offsets[-1], features.dtype), []
+        spans = zip(pairwise(bounds.tolist()), pairwise(offsets[bounds].tolist()), self._class_twins.tolist())
+        for number, ((start, end), (low, high), twins) in enumerate(spans):
             if start < end and (name := f"members_{number}") in self.weights:
-                yield name, self.weights[name], slice(start, end), places[start:end]
+                cells = logits[low:high].reshape(end - start, -1)
+                features[start:end].dot(self.weights[name].T, cells)
+                layers.append((name, slice(start, end), cells, twins))
+        odds = _odds(logits)
+        odds[offsets[1:] - 1] *= self._class_twins.take(classes)
+        return _Choices(odds, offsets[:-1] + self._places.take(targets), np.add.reduceat(odds, offsets[:-1])), layers
 
     def _query_key(self) -> np.ndarray:
         """The query and key matrices as one, so that the embeddings themselves can serve as keys."""
@@ -267,37 +326,98 @@ class Network:
         """How many positions before a block are among its sources: the context, in whole blocks."""
         return math.ceil((self.architecture.context - 1) / _BLOCK) * _BLOCK
 
-    def _band_cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """The source and the position of each cell of a block that is attended to, the farthest sources first."""
-        positions = np.arange(_BLOCK)
-        return self._reach() + positions - np.arange(self.architecture.context)[::-1, None], positions
+    def _context_columns(self) -> slice:
+        """The columns of a band that are attended to, the farthest sources first."""
+        return slice(self._reach() + 1 - self.architecture.context, self._reach() + 1)
 
 
-def _odds(layer: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """The odds of each row of an output layer, with one column per position."""
-    logits = layer @ hidden.T
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """Turn base-2 logits into odds, in place."""
     return np.exp2(logits.clip(-_WIDEST_LOGIT, _WIDEST_LOGIT, out=logits), out=logits)
 
 
-def _exponentiate(logits: np.ndarray) -> None:
-    """Turn base-2 logits into odds, in place.
+def _exponentiate(bits: np.ndarray) -> None:
+    """Turn base-2 logits, biased and scaled like exponent bits, into odds, in place.
 
     In single precision a logit is written straight into the exponent bits (Schraudolph, 1999), which is linear
     between whole powers of two and at most 6% too high. The odds are divided by their own sum, so the model is
     still exactly a distribution.
     """
-    np.clip(logits, -_WIDEST_LOGIT, _WIDEST_LOGIT, out=logits)
-    if logits.dtype != np.float32:
-        np.exp2(logits, out=logits)
-        return
-    logits += 127
-    logits *= 1 << 23
-    np.copyto(logits.view(np.int32), logits, casting="unsafe")
-
-
-def _end_to_end(windows: np.ndarray) -> np.ndarray:
-    """Windows as one row, padded to whole blocks."""
-    return np.concatenate([windows.ravel(), np.full(-windows.size % _BLOCK, PADDING)])
+    bits.clip(*[(_EXPONENT_BIAS + logit) * _EXPONENT_UNIT for logit in (-_WIDEST_LOGIT, _WIDEST_LOGIT)], out=bits)
+    if bits.dtype == np.float32:
+        np.copyto(bits.view(np.int32), bits, casting="unsafe")
+    else:
+        np.exp2(bits / _EXPONENT_UNIT - _EXPONENT_BIAS, out=bits)
+
+
+def _band(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The products of each position's row with the keys of its block, with one column per distance.
+
+    A row of the band is one cell longer than a row of a block, so each starts one source later than the one before.
+    """
+    band = np.empty((len(rows), keys.shape[2] + 1), rows.dtype)
+    _blocks(band)[:, -1, -_BLOCK:] = 0
+    np.matmul(_blocks(rows), keys, out=_band_blocks(band))
+    return band
+
+
+def _band_blocks(band: np.ndarray) -> np.ndarray:
+    """A view of a band by block, position and source."""
+    return band.reshape(len(band) // _BLOCK, -1)[:, :-_BLOCK].reshape(-1, _BLOCK, band.shape[1] - 1)
+
+
+def _sum_by_source(band: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each source, the ``rows`` of the positions that see it, weighted by a band; 0 for the final padding."""
+    span, cell = band.shape[1] - 1, band.itemsize
+    seeing, sums = _spans(rows, span - _BLOCK), np.empty(rows.shape, rows.dtype)
+    strides = _BLOCK * band.strides[0], cell, span * cell
+    by_source = as_strided(band[0, span - _BLOCK :], (len(seeing), _BLOCK, span), strides, writeable=False)
+    np.matmul(by_source, seeing, out=_blocks(sums)[: len(seeing)])
+    _blocks(sums)[len(seeing) :] = 0
+    return sums
+
+
+def _sum_by_row(amounts: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Add up ``amounts`` in the given ``rows`` of a new matrix. Read as complex numbers, they go two at a time."""
+    packed = amounts if amounts.shape[1] % 2 else amounts.view(np.result_type(amounts, np.complex64))
+    sums = np.zeros((size, packed.shape[1]), packed.dtype)
+    np.add.at(sums.reshape(-1), np.arange(sums.size).reshape(sums.shape).take(rows, axis=0).ravel(), packed.ravel())
+    return sums.view(amounts.dtype)
+
+
+def _with_column(rows: np.ndarray, last: np.ndarray | float) -> np.ndarray:
+    wider = np.empty((len(rows), rows.shape[1] + 1), rows.dtype)
+    wider[:, :-1], wider[:, -1] = rows, last
+    return wider
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``rows @ matrix``, a panel at a time."""
+    matrix = np.ascontiguousarray(matrix)
+    out = np.empty((len(rows), matrix.shape[1]), rows.dtype) if out is None else out
+    for panel in _panels(rows):
+        np.matmul(rows[panel], matrix, out[panel])
+    return out
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, a panel at a time."""
+    return sum(left[panel].T @ right[panel] for panel in _panels(left))
+
+
+def _panels(rows: np.ndarray) -> list[slice]:
+    return [slice(start, start + _PANEL) for start in range(0, max(len(rows), 1), _PANEL)]
+
+
+def _spans(activations: np.ndarray, reach: int) -> np.ndarray:
+    """A view of each block together with the ``reach`` rows after it."""
+    shape = (len(activations) - reach) // _BLOCK, _BLOCK + reach, activations.shape[1]
+    return as_strided(activations, shape, (_BLOCK * activations.strides[0], *activations.strides), writeable=False)
+
+
+def _end_to_end(windows: np.ndarray, margin: int = 0) -> np.ndarray:
+    """Windows as one row, padded to whole blocks and then by ``margin``."""
+    return np.concatenate([windows.ravel(), np.full(-windows.size % _BLOCK + margin, PADDING)])
 
 
 def _blocks(activations: np.ndarray) -> np.ndarray:

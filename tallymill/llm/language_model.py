@@ -8,7 +8,7 @@ weights, and the results are averaged. The first round has one shard, and each l
 import math
 from collections.abc import Iterator
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 from itertools import starmap
 from pathlib import Path
@@ -41,9 +41,14 @@ class LanguageModel:
     boundary: int
     trained_subwords: int
 
-    def windows(self, subwords: pa.Array) -> Windows:
-        texts = [np.frombuffer(ids, _ID_TYPE) for ids in subwords.to_pylist()]
-        return Windows(texts, self.boundary, self.network.architecture)
+    def windows(self, subwords: pa.Array, length: int | None = None) -> Windows:
+        texts, sizes = [np.frombuffer(ids, _ID_TYPE) for ids in subwords.to_pylist()], self.network.architecture
+        return Windows(texts, self.boundary, replace(sizes, window=length or sizes.window))
+
+    def scores(self, subwords: pa.Array) -> np.ndarray:
+        """The log10 probability of each text. It is the same in any window, and long ones overlap less."""
+        windows = self.windows(subwords, self.network.architecture.context + _POSITIONS_PER_BATCH)
+        return windows.sums_by_text(starmap(self.network.log10_probabilities, windows.batches(1)))
 
     @property
     def batch_size(self) -> int:
@@ -110,13 +115,8 @@ def with_log_probability(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text scores just its end. Rows are scored one by one, whatever their ids. Further columns
     pass through unless a result replaces them, and an empty table gives no rows.
     """
-
-    def score(subwords: pa.Array) -> Columns:
-        windows = model.windows(subwords)
-        return [windows.sums_by_text(starmap(model.network.log10_probabilities, windows.batches(model.batch_size)))]
-
     counted = encoded.withColumn("n_subwords", F.floor(F.length(_subwords()) / _ID_TYPE.itemsize) + 1)
-    return with_results(counted, [_subwords()], "score double", score)
+    return with_results(counted, [_subwords()], "score double", lambda subwords: [model.scores(subwords)])
 
 
 def _subwords() -> Column:

@@ -1,9 +1,15 @@
 """The few numerical tools that the trained models share."""
 
+from collections.abc import Iterator
+from itertools import accumulate
+
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+# A run of weights ends after this many numbers, so that its step stays in the processor's cache.
+_RUN = 16_384
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
@@ -20,29 +26,54 @@ class Adam:
     ):
         self._paces = dict.fromkeys(weights, 1.0) | (paces or {})
         self._weights, self._momentum, self._memory, self._steps = weights, momentum, memory, 0
-        self._means = {name: np.zeros_like(values) for name, values in weights.items()}
-        self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
+        self._orders = {name: "F" if np.isfortran(values) else "C" for name, values in weights.items()}
+        self._starts = dict(zip(weights, accumulate((values.size for values in weights.values()), initial=0)))
+        # The moments of all weights lie end to end, so that small neighbours can take a step as one.
+        size = sum(values.size for values in weights.values())
+        self._moments = np.zeros((2, size), np.result_type(*{values.dtype for values in weights.values()}))
 
     def step(self, gradients: Weights, rate: float, columns: dict[str, np.ndarray] | None = None) -> None:
         """A weight named in ``columns`` has a gradient for just those; its other columns and their moments rest."""
         self._steps += 1
+        columns = columns or {}
+        for name in gradients.keys() & columns.keys():
+            self._step_columns(name, gradients[name], rate, columns[name])
+        for names, start, end in self._runs({name: gradients[name] for name in gradients if name not in columns}):
+            parts = [gradients[name].ravel(self._orders[name]) for name in names]
+            gradient = np.concatenate(parts) if len(parts) > 1 else parts[0]
+            change = self._change(gradient, *self._moments[:, start:end], rate * self._paces[names[0]])
+            for name in names:
+                values, first = self._weights[name], self._starts[name] - start
+                values -= change[first : first + values.size].reshape(values.shape, order=self._orders[name])
+
+    def _step_columns(self, name: str, gradient: np.ndarray, rate: float, chosen: np.ndarray) -> None:
+        values, start = self._weights[name], self._starts[name]
+        moments = self._moments[:, start : start + values.size]
+        means, squares = (moment.reshape(values.shape, order=self._orders[name]).T for moment in moments)
+        mean, square, old = (matrix.take(chosen, axis=0) for matrix in (means, squares, values.T))
+        values.T[chosen] = old - self._change(gradient.T, mean, square, rate * self._paces[name])
+        means[chosen], squares[chosen] = mean, square
+
+    def _runs(self, gradients: Weights) -> Iterator[tuple[list[str], int, int]]:
+        """The names of neighbours with one pace and precision, and where their moments start and end."""
+        run, start, end, run_kind = [], 0, 0, None
+        for name, gradient in gradients.items():
+            kind = self._paces[name], gradient.dtype
+            if run and (self._starts[name] != end or kind != run_kind or end - start > _RUN):
+                yield run, start, end
+                run = []
+            run.append(name)
+            start, end, run_kind = self._starts[run[0]], self._starts[name] + gradient.size, kind
+        if run:
+            yield run, start, end
+
+    def _change(self, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, rate: float) -> np.ndarray:
+        """Add a gradient to its moments, in place, and return what to take from the weights."""
         # The moments are kept as plain decayed sums, and these are the total weights of their terms.
         in_mean, in_square = ((1 - decay**self._steps) / (1 - decay) for decay in (self._momentum, self._memory))
-        for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            cells = None
-            if columns and name in columns:
-                cells = np.arange(0, mean.size, mean.shape[1])[:, None] + columns[name]
-                mean, square = mean.take(cells), square.take(cells)
-            # The tiny terms keep the moments of unused weights from decaying into slow subnormal numbers.
-            mean *= self._momentum
-            mean += gradient + 1e-20
-            square *= self._memory
-            square += gradient * gradient + 1e-16
-            change = rate * self._paces[name] * in_square**0.5 / in_mean * mean / np.sqrt(square)
-            if cells is None:
-                self._weights[name] -= change
-            else:
-                self._means[name].put(cells, mean)
-                self._squares[name].put(cells, square)
-                self._weights[name].put(cells, self._weights[name].take(cells) - change)
+        # The tiny terms keep the moments of unused weights from decaying into slow subnormal numbers.
+        mean *= self._momentum
+        mean += gradient + 1e-20
+        square *= self._memory
+        square += gradient * gradient + 1e-16
+        return rate * in_square**0.5 / in_mean * mean / np.sqrt(square)

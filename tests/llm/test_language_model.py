@@ -6,11 +6,12 @@ from copy import deepcopy
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallymill.llm import queries
 from tallymill.llm.attention import PACES, PADDING, Architecture, Network, Windows
-from tallymill.llm.language_model import train_language_model, with_log_probability, with_subwords
+from tallymill.llm.language_model import LanguageModel, train_language_model, with_log_probability, with_subwords
 from tallymill.llm.learning import Adam
 from tallymill.llm.unigram import unigram_scores
 from tallymill.scratch import materialize
@@ -157,6 +158,65 @@ def test_steps_on_the_used_embeddings_equal_steps_on_all(network):
     assert len(used) < TINY.embeddings and sparse.flat_weights() == pytest.approx(network.flat_weights())
 
 
+def test_subwords_that_never_occur_add_no_work_to_a_step():
+    def stepped_weights(vocabulary: int) -> int:
+        network = Network(Architecture(), (np.arange(vocabulary) < 500) * 10**6, np.arange(vocabulary) % 2 == 0)
+        ((inputs, targets),) = Windows([np.arange(500)], BOUNDARY, Architecture()).batches(999)
+        gradients = network.gradients(inputs, targets, network.used_embeddings(inputs))
+        return sum(gradient.size for gradient in gradients.values())
+
+    assert stepped_weights(32_000) == stepped_weights(1000)
+
+
+@pytest.mark.parametrize("count", [1, 1000])
+def test_subwords_that_never_occur_score_as_if_each_had_been_trained_apart(count):
+    batch, counts = _batch([[3, 1, 4, 1, 5, 2, 5, 3], [2, 4]]), (np.arange(40) < 6) * count
+
+    def chances(counts: np.ndarray) -> list[float]:
+        network = Network(replace(TINY, classes=8), counts, np.arange(40) % 2 == 0)
+        network.weights = {name: values.astype(float) for name, values in network.weights.items()}
+        descent = Adam(network.weights, PACES)
+        for _ in range(20):
+            descent.step(network.gradients(*batch), 0.02)
+        return [10 ** _scores(network, [3, 30, 4, last])[3] for last in range(40)]
+
+    assert chances(counts) == pytest.approx(chances(counts + 1e-30)) and sum(chances(counts)) == pytest.approx(1)
+
+
+@pytest.mark.parametrize(("width", "context"), [(3, 1), (5, 17), (4, 18)])
+def test_gradients_are_right_when_a_text_fills_its_window(width, context):
+    draw, sizes = np.random.default_rng(0), Architecture(width, context, window=48, classes=16)
+    network = Network(sizes, draw.integers(1, 50, VOCABULARY), np.arange(VOCABULARY) % 2 == 0)
+    network.weights = {name: draw.normal(size=values.shape) / 2 for name, values in network.weights.items()}
+    inputs, targets = next(Windows([draw.integers(1, VOCABULARY, 49 - context)], BOUNDARY, sizes).batches(1))
+    start = network.log10_probabilities(inputs, targets)
+    for name, gradient in network.gradients(inputs, targets).items():
+        direction = draw.normal(size=gradient.shape)
+        network.weights[name] += 1e-7 * direction
+        bits = (start - network.log10_probabilities(inputs, targets))[targets != PADDING].mean() / math.log10(2)
+        assert bits / 1e-7 == pytest.approx((gradient * direction).sum(), abs=1e-5)
+        network.weights[name] -= 1e-7 * direction
+
+
+def test_weights_that_step_together_move_as_each_would_alone():
+    draw, shapes = np.random.default_rng(0), {"a": (3, 2), "b": (4,), "c": (200, 100), "d": (2, 5), "e": (3,)}
+    together, paces = {name: draw.normal(size=shape).T for name, shape in shapes.items()}, {"e": 0.5}
+    apart = deepcopy(together)
+    on_all, on_each = Adam(together, paces), {name: Adam({name: apart[name]}, paces) for name in apart}
+    for names in ("abcde", "acde", "eb", "abcde"):
+        gradients = {name: draw.normal(size=together[name].shape) for name in names}
+        on_all.step(gradients, 0.1)
+        for name, descent in on_each.items():
+            descent.step({name: gradients[name]} if name in names else {}, 0.1)
+    assert all(np.array_equal(together[name], apart[name]) for name in shapes)
+
+
+def test_texts_score_the_same_in_long_windows(network):
+    texts = [np.random.default_rng(0).integers(1, VOCABULARY, length) for length in (0, 9000, 5)]
+    scores = LanguageModel(network, BOUNDARY, 0).scores(pa.array([ids.astype("<u2").tobytes() for ids in texts]))
+    assert scores == pytest.approx([_scores(network, ids, 50).sum() for ids in texts])
+
+
 def test_training_over_several_rounds_learns_what_only_attention_can_see(spark, piece_model):
     draw, names = random.Random(0), "red blue green black".split()
 
